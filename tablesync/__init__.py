@@ -1 +1,41 @@
 """Copies tables into Parquet as a control table says, and keeps the copies complete and current."""
+
+from tablesync.functions.windows import RunTimes, TimeWindow, WindowSeries
+from tablesync.operators.loads import load_full, load_window
+from tablesync.operators.mapping import Shape
+from tablesync.plans.configuration import Configuration
+from tablesync.runs.report import LoadsFailed, RunReport, Status
+from tablesync.runs.runner import Runner, RunOptions
+from tablesync.runs.state import ControlHistory, DatabaseControl
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
+from tablesync.sources.base import FrameTable
+from tablesync.sources.database import Database, DatabaseSource, Slicing
+from tablesync.sources.files import FileLayout, FileSource, FileTable
+
+__all__ = [
+    "Configuration",
+    "ControlHistory",
+    "DailyDestination",
+    "Database",
+    "DatabaseControl",
+    "DatabaseSource",
+    "Destination",
+    "FileLayout",
+    "FileSource",
+    "FileTable",
+    "FrameTable",
+    "LoadsFailed",
+    "RunOptions",
+    "RunReport",
+    "RunTimes",
+    "Runner",
+    "Shape",
+    "Slicing",
+    "Status",
+    "TimeWindow",
+    "WindowSeries",
+    "WindowedDestination",
+    "load_full",
+    "load_window",
+]

@@ -6,6 +6,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.errors import VerificationFailed
 from tablesync.functions.columns import named, row_hash
 from tablesync.session import collect_small
 
@@ -23,7 +24,8 @@ class Checksum(NamedTuple):
 def checksum_table(rows: DataFrame, group: str) -> DataFrame:
     """Return ``group``, ``rows`` and ``hash_sum``. The order of the columns does not matter."""
     hashed = row_hash(sorted(rows.columns)).cast("decimal(28,0)")
-    return rows.groupBy(named(group)).agg(F.count("*").alias("rows"), F.sum(hashed).alias("hash_sum"))
+    measures = F.count("*").alias("rows"), F.sum(hashed).alias("hash_sum")
+    return rows.groupBy(named(group)).agg(*measures)
 
 
 def checksums(rows: DataFrame, group: str) -> dict[Any, Checksum]:
@@ -35,3 +37,10 @@ def checksums(rows: DataFrame, group: str) -> dict[Any, Checksum]:
 def differing_groups(left: Mapping[Any, Checksum], right: Mapping[Any, Checksum]) -> set:
     """Return the groups that only one side has or whose checksums differ."""
     return {group for group in {*left, *right} if left.get(group) != right.get(group)}
+
+
+def require_checksums(rows: DataFrame, group: str, expected: Mapping[Any, Checksum]) -> None:
+    """Raise ``VerificationFailed`` unless the rows have exactly the expected checksums."""
+    if differing := differing_groups(checksums(rows, group), expected):
+        example = min(map(str, differing))
+        raise VerificationFailed(f"{len(differing)} values of {group} differ, such as {example}")

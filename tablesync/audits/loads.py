@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.columns import named, total
-from tablesync.functions.times import DAY, ceil_steps, midnight, time_of
+from tablesync.functions.times import DAY, ceil_steps, day_of, midnight, time_of
 
 LAST_WHOLE_SECOND = DAY - timedelta(seconds=1)
 
@@ -88,7 +88,7 @@ def late_rows(
     Gives the late rows, their total ``amount``, how many different values of ``owner`` they
     concern, and the ``extra_days`` that the load would have had to wait to miss none.
     """
-    day = F.to_date(time_of(rows.schema, column))
+    day = day_of(rows.schema, column)
     overdue = time_of(rows.schema, arrival) - load_time(day, wait)
     late = overdue > timedelta(0)
     return (
@@ -99,6 +99,27 @@ def late_rows(
             F.count_if(late).alias("late_rows"),
             total(F.when(late, named(amount))).alias("late_amount"),
             F.count_distinct(F.when(late, named(owner))).alias("late_owners"),
-            F.greatest(ceil_steps(F.max(overdue), DAY), F.lit(0)).cast("int").alias("extra_days"),
+            _days_to_wait(F.max(overdue)).alias("extra_days"),
         )
     )
+
+
+def lookback_gains(rows: DataFrame, column: str, arrival: str, wait: timedelta) -> DataFrame:
+    """Show what it gains to have each nightly load read more than the day that has just ended.
+
+    There is one row for each value of ``lookback_days`` that catches rows which a shorter
+    look-back does not: ``rows_gained``, and all the ``rows_caught`` and ``rows_missed`` with it.
+    """
+    overdue = time_of(rows.schema, arrival) - load_time(day_of(rows.schema, column), wait)
+    needed = (_days_to_wait(overdue) + 1).alias("lookback_days")
+    gains = rows.where(overdue.isNotNull()).groupBy(needed).agg(F.count("*").alias("rows_gained"))
+    # From here on there is one row for each number of days, so a single task can add them up.
+    return gains.selectExpr(
+        "*",
+        "sum(rows_gained) OVER (ORDER BY lookback_days) AS rows_caught",
+        "sum(rows_gained) OVER (ORDER BY lookback_days DESC) - rows_gained AS rows_missed",
+    )
+
+
+def _days_to_wait(overdue: Column) -> Column:
+    return F.greatest(ceil_steps(overdue, DAY), F.lit(0)).cast("int")

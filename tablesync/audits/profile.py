@@ -1,32 +1,27 @@
 """Column profiles, for choosing keys, window columns and first windows."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from tablesync.functions.columns import quoted, union_all
-from tablesync.functions.times import holds_time, time_of
+from tablesync.functions.columns import quoted
+from tablesync.functions.times import holds_time, time_of, timestamp
 from tablesync.session import small_frame
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Profile every column of some tables, exactly, with one scan of each table.
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Profile every column of a table, exactly, with one scan and one shuffle of its values.
 
-    Gives ``row_count``, ``null_count``, ``distinct_count``, ``max_bytes`` for text and binary
-    columns, ``min_time`` and ``max_time`` for time columns, and ``is_key``.
+    Gives ``column_name``, ``row_count``, ``null_count``, ``distinct_count``, ``max_bytes`` for text
+    and binary columns, ``min_time`` and ``max_time`` for time columns, and ``is_key``.
     """
-    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
-    types = sorted({kind for rows in tables.values() for _, kind in rows.dtypes})
-    cells = union_all(
-        [_cells(rows, columns.index((table, rows.columns[0])), types) for table, rows in tables.items()]
-    )
-    slots = [field for field in cells.schema if field.name != "column_no"]
+    cells = _cells(rows)
+    slots = cells.schema[1:]
     filled = F.expr(" OR ".join(f"{slot.name} IS NOT NULL" for slot in slots))
-    sizes = [F.octet_length(s.name) for s in slots if isinstance(s.dataType, (StringType, BinaryType))]
-    size = _first_of(sizes, "bigint")
-    moment = _first_of([time_of(cells.schema, s.name) for s in slots if holds_time(s)], "timestamp_ntz")
+    sized = [slot.name for slot in slots if isinstance(slot.dataType, (StringType, BinaryType))]
+    size = F.coalesce(*map(F.octet_length, sized), F.lit(None).cast("bigint"))
+    times = [time_of(slots, slot.name) for slot in slots if holds_time(slot)]
+    moment = F.coalesce(*times, timestamp(None))
 
     # Counting equal values first shrinks frequent ones, and nulls, before anything is shuffled.
     values = cells.groupBy(*cells.columns).count()
@@ -38,30 +33,23 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.min(moment).alias("min_time"),
         F.max(moment).alias("max_time"),
     )
-    names = small_frame(
-        cells.sparkSession,
-        ({"column_no": n, "table_name": t, "column_name": c} for n, (t, c) in enumerate(columns)),
-        "column_no int, table_name string, column_name string",
-    )
+    names = ({"column_no": no, "column_name": name} for no, name in enumerate(rows.columns))
     return (
-        names.join(profiles, "column_no", "left")
+        small_frame(rows.sparkSession, names, "column_no int, column_name string")
+        .join(profiles, "column_no", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count"])
-        .withColumn("is_key", F.col("distinct_count") == F.col("row_count"))
-        .drop("column_no")
+        .selectExpr("* EXCEPT (column_no)", "distinct_count = row_count AS is_key")
     )
 
 
-def _cells(rows: DataFrame, first_number: int, types: list[str]) -> DataFrame:
-    """Give one row for each cell: its column's number, and its value in the slot for its type."""
-    numbered = list(enumerate(rows.dtypes, start=first_number))
-    slots = []
-    for position, slot_type in enumerate(types):
-        cases = [f"WHEN {n} THEN {quoted(name)}" for n, (name, kind) in numbered if kind == slot_type]
-        value = f"CASE _column_no {' '.join(cases)} END" if cases else f"CAST(NULL AS {slot_type})"
-        slots.append(f"{value} AS slot_{position}")
-    numbers = f"explode(sequence({first_number}, {numbered[-1][0]})) AS _column_no"
+def _cells(rows: DataFrame) -> DataFrame:
+    """Give one row for each cell: its ``column_no``, then its value in the slot for its type."""
+    cases_by_type = {}
+    for number, (name, data_type) in enumerate(rows.dtypes):
+        cases_by_type.setdefault(data_type, []).append(f"WHEN {number} THEN {quoted(name)}")
+    slots = [
+        f"CASE _column_no {' '.join(cases)} END AS slot_{position}"
+        for position, cases in enumerate(cases_by_type.values())
+    ]
+    numbers = f"explode(sequence(0, {len(rows.columns) - 1})) AS _column_no"
     return rows.selectExpr("*", numbers).selectExpr("_column_no AS column_no", *slots)
-
-
-def _first_of(values: list[Column], data_type: str) -> Column:
-    return F.coalesce(*values, F.lit(None).cast(data_type))

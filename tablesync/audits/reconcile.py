@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tablesync.audits.checksums import checksum_table
 from tablesync.functions.columns import named, packed, quoted, total
 from tablesync.functions.times import day_of, time_of, timestamp
 from tablesync.operators.dedup import latest_per_key
@@ -33,9 +34,9 @@ class Reconciliation:
         landed has ``no_window_value``, is ``not_due`` after ``loaded_through``, or is ``missing``.
         """
         key, moment = named(self.key), time_of(self.source.schema, self.window_column)
-        sides = self.source.select(key, moment.alias("_time"), F.lit(False).alias("_landed")).unionByName(
-            self.landed.select(key, F.lit(True).alias("_landed")), allowMissingColumns=True
-        )
+        in_source = self.source.select(key, moment.alias("_time"), F.lit(False).alias("_landed"))
+        landed = self.landed.select(key, F.lit(True).alias("_landed"))
+        sides = in_source.unionByName(landed, allowMissingColumns=True)
         by_key = sides.groupBy(key).agg(
             F.expr("count_if(_landed) AS landed_copies"),
             F.expr("every(_landed) AS _extra"),
@@ -58,10 +59,13 @@ class Reconciliation:
         def side(rows: DataFrame, name: str) -> DataFrame:
             day = day_of(rows.schema, self.window_column)
             return rows.where(day.isNotNull()).select(
-                day.alias("day"), F.lit(1).alias(f"{name}_row"), named(amount).alias(f"{name}_amount")
+                day.alias("day"),
+                F.lit(1).alias(f"{name}_row"),
+                named(amount).alias(f"{name}_amount"),
             )
 
-        sides = side(self.source, "source").unionByName(side(self.landed, "landed"), True)
+        in_source, landed = side(self.source, "source"), side(self.landed, "landed")
+        sides = in_source.unionByName(landed, allowMissingColumns=True)
         totals = sides.groupBy("day").agg(
             F.count("source_row").alias("source_rows"),
             F.count("landed_row").alias("landed_rows"),
@@ -75,7 +79,29 @@ class Reconciliation:
             "landed_rows = source_rows AND landed_amount = source_amount AS balanced",
         )
 
-    def value_differences(self, compared: Sequence[str], loaded_at: str, updated_at: str) -> DataFrame:
+    def daily_checksums(self, compared: Sequence[str]) -> DataFrame:
+        """Tell for each ``day`` if both sides are ``identical`` in the key and ``compared`` values.
+
+        Unlike totals, checksums notice any changed value, and unlike a join they shuffle no rows.
+        """
+
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            day = day_of(rows.schema, self.window_column)
+            values = map(quoted, [self.key, *compared])
+            dated = rows.where(day.isNotNull()).select(day.alias("day"), *values)
+            return checksum_table(dated, "day").toDF("day", f"{name}_rows", f"{name}_sum")
+
+        both = side(self.source, "source").join(side(self.landed, "landed"), "day", "full")
+        return both.selectExpr(
+            "day",
+            "coalesce(source_rows, 0) AS source_rows",
+            "coalesce(landed_rows, 0) AS landed_rows",
+            "source_rows <=> landed_rows AND source_sum <=> landed_sum AS identical",
+        )
+
+    def value_differences(
+        self, compared: Sequence[str], loaded_at: str, updated_at: str
+    ) -> DataFrame:
         """List each value in which a key's newest landed copy differs from the source.
 
         The ``difference`` is ``null_landed``, ``null_source``, ``cut_short`` or ``other``;
@@ -86,13 +112,11 @@ class Reconciliation:
             key, packed(compared).alias("_source"), named(updated_at).alias("_updated_at")
         )
         pairs = self.newest_copies(compared, loaded_at).join(current, self.key)
-        differences = F.array(
-            *(F.struct(F.lit(n).alias("column_name"), self._difference(n).alias("difference")) for n in compared)
-        )
+        differences = F.inline(F.array(*map(self._difference, compared)))
         changed_since = F.coalesce(F.col("_updated_at") > named(loaded_at), F.lit(False))
         return (
             pairs.where("_landed != _source")
-            .select(key, named(loaded_at), changed_since.alias("changed_since"), F.inline(differences))
+            .select(key, named(loaded_at), changed_since.alias("changed_since"), differences)
             .where("difference IS NOT NULL")
             .select(key, "column_name", named(loaded_at), "difference", "changed_since")
         )
@@ -126,7 +150,8 @@ class Reconciliation:
 
     def newest_copies(self, compared: Sequence[str], loaded_at: str) -> DataFrame:
         """Return each landed key with its newest copy's load time and values, as ``_landed``."""
-        copies = self.landed.select(named(self.key), named(loaded_at), packed(compared).alias("_landed"))
+        values = packed(compared).alias("_landed")
+        copies = self.landed.select(named(self.key), named(loaded_at), values)
         return latest_per_key(copies, [self.key], [loaded_at])
 
     def _difference(self, name: str) -> Column:
@@ -138,4 +163,5 @@ class Reconciliation:
         )
         if isinstance(self.source.schema[name].dataType, StringType):
             difference = difference.when((landed != "") & source.startswith(landed), "cut_short")
-        return difference.otherwise("other")
+        kind = difference.otherwise("other")
+        return F.struct(F.lit(name).alias("column_name"), kind.alias("difference"))

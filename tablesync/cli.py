@@ -1,0 +1,186 @@
+"""Copy tables into Parquet, in full or by a moving time window, as a control table says."""
+
+import os
+import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from tablesync.deployment import Deployment
+from tablesync.errors import TableSyncError
+from tablesync.plans import inspection
+from tablesync.plans.loads import plan_loads
+from tablesync.plans.validation import control_findings, mapping_findings
+from tablesync.runs.report import LoadsFailed, RunReport
+from tablesync.runs.runner import Runner, RunOptions
+from tablesync.session import CONCURRENT_JOBS, SMALL_TABLE_ROWS, build_session
+from tablesync.sources.database import Slicing
+
+# An environment variable such as TABLESYNC_JDBC_password sets the JDBC property of that name.
+LOGIN_PREFIX = "TABLESYNC_JDBC_"
+
+Command = Callable[[Deployment, Namespace], None]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Carry out one command and return the exit status, which is 1 if it or any load failed."""
+    given = _parser().parse_args(arguments)
+    login = {
+        name.removeprefix(LOGIN_PREFIX): value
+        for name, value in os.environ.items()
+        if name.startswith(LOGIN_PREFIX)
+    }
+    deployment = Deployment(
+        build_session(given.default_fs),
+        given.config,
+        given.output,
+        given.source,
+        given.connection_id,
+        login,
+        Slicing(given.connections),
+    )
+    try:
+        given.command(deployment, given)
+    except TableSyncError as error:
+        if isinstance(error, LoadsFailed):
+            _show_report(deployment, error.report)
+        print(f"tablesync: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def run(deployment: Deployment, given: Namespace) -> None:
+    """Refresh the full copies and load the next window of every incremental load."""
+    _show_report(deployment, _runner(deployment, given).run(given.run_time))
+
+
+def catch_up(deployment: Deployment, given: Namespace) -> None:
+    """Load every window that has ended."""
+    until = given.until or given.run_time
+    _show_report(deployment, _runner(deployment, given).catch_up(until, given.run_time))
+
+
+def plan(deployment: Deployment, _: Namespace) -> None:
+    """Show what the next run would try."""
+    _show(deployment.configuration().describe().orderBy("id"))
+
+
+def validate(deployment: Deployment, _: Namespace) -> None:
+    """Check the control table and the mappings against the source tables."""
+    configuration, source = deployment.configuration(), deployment.open_source()
+    _show(control_findings(configuration.control, source).orderBy("id", "finding"))
+    if configuration.field_map is not None:
+        findings = mapping_findings(configuration.control, configuration.field_map, source)
+        _show(findings.orderBy("table_id", "pos", "finding"))
+
+
+def backlog(deployment: Deployment, _: Namespace) -> None:
+    """Show how far each window load is behind its source."""
+    loads = plan_loads(deployment.configuration(), deployment.open_source())
+    _show(inspection.backlog(deployment.spark, loads).orderBy("id"))
+
+
+def preview(deployment: Deployment, given: Namespace) -> None:
+    """Show the first source rows that one load would take."""
+    loads = plan_loads(deployment.configuration(), deployment.open_source())
+    chosen = [load for load in loads if load.id == given.id and load.has_table]
+    if not chosen:
+        raise TableSyncError(f"there is no load {given.id} of a known table")
+    table = chosen[0].table
+    order_by = given.order_by or table.schema.names[0]
+    _show(inspection.preview(table, chosen, order_by).orderBy("row_no"), width=40)
+
+
+def history(deployment: Deployment, _: Namespace) -> None:
+    """Show where the incremental loads stood in every version of the state."""
+    versions = deployment.history().history().where("is_incremental = 1")
+    shown = versions.select("version_no", "id", "window_start", "window_end", "executed_at")
+    _show(shown.orderBy("version_no", "id"))
+
+
+def roll_back(deployment: Deployment, given: Namespace) -> None:
+    """Return to an earlier version of the state, so that its windows are loaded again."""
+    deployment.history().roll_back(given.version)
+
+
+def reconfigure(deployment: Deployment, _: Namespace) -> None:
+    """Take an edited control table into the state; loads that have run keep their position."""
+    deployment.history().reconfigure(deployment.configured_control())
+
+
+def _runner(deployment: Deployment, given: Namespace) -> Runner:
+    options = RunOptions(
+        gated=given.gated,
+        step=timedelta(hours=given.step_hours),
+        closed_windows=not given.half_open,
+        advance_all=given.advance_all,
+        allow_switch=given.allow_switch,
+        allow_column_changes=given.allow_column_changes,
+        concurrent_loads=given.concurrent_loads,
+    )
+    return deployment.runner(options, mapped=not given.all_columns)
+
+
+def _show_report(deployment: Deployment, report: RunReport) -> None:
+    print(f"Run of {report.run_time}")
+    _show(report.to_frame(deployment.spark).drop("run_time", "first_time", "last_time"))
+
+
+def _show(table: DataFrame, width: int = 0) -> None:
+    table.show(SMALL_TABLE_ROWS, truncate=width)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tablesync", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command) -> ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.set_defaults(command=command)
+        _add_addresses(options)
+        return options
+
+    _add_run_options(add(run))
+    catching_up = add(catch_up)
+    _add_run_options(catching_up)
+    catching_up.add_argument("--until", type=_time, help="default: the run time")
+    for command in (plan, validate, backlog, history, reconfigure):
+        add(command)
+    previewing = add(preview)
+    previewing.add_argument("id", type=int, help="the load's id")
+    previewing.add_argument("--order-by", help="default: the table's first column")
+    add(roll_back).add_argument("version", type=int)
+    return parser
+
+
+def _add_addresses(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--config", required=True, help="folder or JDBC URL of the configuration tables")
+    add("--output", required=True, help="folder below which all destinations lie")
+    add("--source", help="folder or JDBC URL of the source tables; default: as in source_conn")
+    add("--connection-id", type=int, default=1, help="the row of source_conn to use")
+    add("--connections", type=int, default=Slicing.connections, help="JDBC connections for a table")
+    add("--default-fs", help="file system of paths without a scheme")
+
+
+def _add_run_options(parser: ArgumentParser) -> None:
+    add, now = parser.add_argument, datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    add("--run-time", type=_time, default=now, help="repeat it to resume a run; default: now (UTC)")
+    add("--all-columns", action="store_true", help="ignore field_map")
+    add("--gated", action="store_true", help="copy whole tables that changed in their window")
+    add("--half-open", action="store_true", help="windows exclude their end")
+    add("--step-hours", type=float, default=24, help="how far a loaded window moves")
+    add("--advance-all", action="store_true", help="every load moves the windows of all rows")
+    add("--allow-switch", action="store_true", help="add windows to destinations of plain files")
+    add("--allow-column-changes", action="store_true", help="accept added and dropped columns")
+    add("--concurrent-loads", type=int, default=CONCURRENT_JOBS, help="loads that run at a time")
+
+
+def _time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo:
+        raise ArgumentTypeError("give the time without a zone, as in the control table")
+    return moment

@@ -17,30 +17,46 @@ from tablesync.sinks.destination import Destination
 
 ABNORMAL_DEVIATIONS = 4.0
 
+# Huge loads hardly scatter at all; this keeps a difference of no practical weight from being odd.
+LEAST_SPREAD = 0.02
+
+_NEVER_TOO_LOW = ("repeated_keys", "known_keys")
+
 
 def measure_loads(
-    landed: DataFrame, key: str, loaded_at: str, window_column: str, amount: str, watched: Sequence[str]
+    landed: DataFrame,
+    key: str,
+    loaded_at: str,
+    window_column: str,
+    amount: str,
+    watched: Sequence[str],
 ) -> DataFrame:
     """Reduce a destination to one row for each load and ``measure``.
 
-    The measures are the volume, the share of rows that repeat a key of their load, the share of
-    nulls in each ``watched`` column and the typical size of ``amount``. Each ``value`` is on a
-    scale where chance scatters it evenly, by about ``noise``. Only the volume has a ``season``:
-    the weekday on which the load's window starts.
+    The measures are the ``volume``, the share of rows with ``repeated_keys`` within the load, the
+    share of ``known_keys`` that an earlier load had landed, the share of nulls in each ``watched``
+    column, and the typical size of ``amount``. Each ``value`` is on a scale where chance scatters
+    it evenly, by about ``noise``. Only the volume has a ``season``: the weekday of its first row.
     """
-    size = F.signum(named(amount)) * F.log1p(F.abs(named(amount)))
-    rows = F.count("*")
+    load = named(loaded_at).alias("loaded_at")
+    size, rows = F.signum(named(amount)) * F.log1p(F.abs(named(amount))), F.count("*")
     weekday = F.weekday(F.min(time_of(landed.schema, window_column)))
-    measures = [
+    of_values = F.array(
         _measure("volume", F.log(rows), F.pow(rows, -0.5), weekday),
-        _share("repeated_keys", rows - F.count_distinct(named(key)), rows),
-        *(_share(f"null_{name}", F.count_if(named(name).isNull()), rows) for name in watched),
         _measure(amount, F.avg(size), F.try_divide(F.stddev(size), F.sqrt(F.count(size)))),
-    ]
-    by_load = landed.groupBy(named(loaded_at).alias("loaded_at")).agg(
-        rows.alias("rows_loaded"), F.array(*measures).alias("measures")
+        *(_share(f"null_{name}", F.count_if(named(name).isNull()), rows) for name in watched),
+    )
+    values = landed.groupBy(load).agg(rows.alias("rows_loaded"), of_values.alias("of_values"))
+
+    is_known = F.col("loaded_at") > F.min("loaded_at").over(Window.partitionBy(named(key)))
+    copies = landed.select(load, named(key)).distinct().withColumn("_is_known", is_known)
+    keys = copies.groupBy("loaded_at").agg(rows.alias("keys"), F.expr("count_if(_is_known) known"))
+    of_keys = F.array(
+        _share("repeated_keys", F.expr("rows_loaded - keys"), F.col("rows_loaded")),
+        _share("known_keys", F.col("known"), F.col("keys")),
     )
-    return by_load.select("loaded_at", "rows_loaded", F.inline("measures"))
+    measures = F.inline(F.concat("of_values", of_keys))
+    return values.join(keys, "loaded_at").select("loaded_at", "rows_loaded", measures)
 
 
 class LoadNorms:
@@ -50,25 +66,30 @@ class LoadNorms:
         self._norms = Destination(spark, path)
 
     def fit(self, measures: DataFrame) -> None:
-        """Learn the norms from the measures of past loads, which may include abnormal ones."""
-        center = F.median("value").over(Window.partitionBy("measure", "season"))
-        deviation = F.median(F.abs(F.col("value") - F.col("center"))).over(Window.partitionBy("measure"))
-        norms = measures.withColumn("center", center).withColumn("spread", deviation * MAD_TO_DEVIATION)
-        self._norms.replace(norms.select("measure", "season", "center", "spread").distinct())
+        """Learn the norms from some weeks of recent loads, which may include abnormal ones."""
+        by_measure = Window.partitionBy("measure")
+        by_season = Window.partitionBy("measure", "season")
+        centered = measures.withColumn("center", F.median("value").over(by_season))
+        spread = F.median(F.expr("abs(value - center)")).over(by_measure) * MAD_TO_DEVIATION
+        norms = centered.select("measure", "season", "center", spread.alias("spread"))
+        self._norms.replace(norms.distinct())
 
     def judge(self, measures: DataFrame, limit: float = ABNORMAL_DEVIATIONS) -> DataFrame:
-        """Return each load with its ``expected_rows``, its ``score`` and whether it ``is_abnormal``.
+        """Return each load with its ``expected_rows``, its ``score`` and if it ``is_abnormal``.
 
         The score is the largest distance of a measure from its norm, in standard deviations.
-        ``reasons`` lists those beyond ``limit``, such as ``low_volume`` for a load that was cut
-        short and ``high_repeated_keys`` for one that was written twice.
+        ``reasons`` lists those beyond ``limit``: ``low_volume`` for a load that was cut short,
+        ``high_repeated_keys`` for one written twice, ``high_known_keys`` for a day loaded again.
         """
-        distance = F.expr("try_divide(value - center, greatest(spread, noise))")
+        signed = F.expr(f"(value - center) / greatest(spread, noise, {LEAST_SPREAD})")
+        harmless = F.col("measure").isin(*_NEVER_TOO_LOW) & (signed < 0)
+        distance = F.when(harmless, 0.0).otherwise(signed)
+        usual_volume = F.max(F.when(F.col("measure") == "volume", F.col("center")))
         scored = measures.join(self._norms.read(), ["measure", "season"], "left")
         reason = F.concat(F.when(distance < 0, "low_").otherwise("high_"), "measure")
         reasons = F.sort_array(F.collect_list(F.when(F.abs(distance) > limit, reason)))
         return scored.groupBy("loaded_at", "rows_loaded").agg(
-            F.expr("bigint(exp(max(center) FILTER (WHERE measure = 'volume')) + 0.5) AS expected_rows"),
+            F.rint(F.exp(usual_volume)).cast("bigint").alias("expected_rows"),
             F.coalesce(F.max(F.abs(distance)), F.lit(0.0)).alias("score"),
             (F.size(reasons) > 0).alias("is_abnormal"),
             F.array_join(reasons, ",").alias("reasons"),

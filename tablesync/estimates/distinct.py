@@ -27,7 +27,9 @@ class KeyCounts:
         if self._sketches.exists():
             (newest,) = self._sketches.read().select(F.max(named(self._loaded_at))).first()
             landed = landed.where(load > timestamp(newest)) if newest else landed
-        sketches = (F.hll_sketch_agg(named(name), REGISTER_BITS).alias(name) for name in self._columns)
+        sketches = [
+            F.hll_sketch_agg(named(name), REGISTER_BITS).alias(name) for name in self._columns
+        ]
         self._sketches.append(
             landed.groupBy(load.alias(self._loaded_at)).agg(F.count("*").alias("rows"), *sketches)
         )

@@ -80,7 +80,7 @@ class VolumeModel:
 
 
 def _fit_trend(daily: np.ndarray, weekdays: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Return which days are ordinary, and a line through their volumes relative to the weekday's."""
+    """Return which days are ordinary, and a line through their volumes relative to the typical."""
     days = np.arange(len(daily))
     typical = np.array([np.median(daily[weekdays == weekday]) for weekday in range(WEEK)])[weekdays]
     relative = daily / np.maximum(typical, 1)

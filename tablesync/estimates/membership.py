@@ -22,7 +22,7 @@ _BLOCKS_NOTE = "blocks"
 
 
 class KeyFilter:
-    """A compact summary of a set of keys. It may take an absent key for present, never the reverse."""
+    """A summary of a set of keys that may take an absent key for present, never the reverse."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._blocks = Destination(spark, path)
@@ -37,7 +37,7 @@ class KeyFilter:
     def certainly_absent(self, rows: DataFrame, key: str) -> DataFrame:
         """Return the rows whose key is certainly not among the summarized ones."""
         hashed = rows.select("*", *_hashes(key, self._blocks.read_note(_BLOCKS_NOTE)))
-        unset = " OR ".join(f"(coalesce(_word_{word}, 0) & {_bit(word)}) = 0" for word in range(WORDS))
+        unset = " OR ".join(f"(coalesce(_word_{n}, 0) & {_bit(n)}) = 0" for n in range(WORDS))
         absent = hashed.join(self._blocks.read(), "_block", "left").where(unset)
         return absent.select(*map(quoted, rows.columns))
 

@@ -32,7 +32,7 @@ def spot_check(
     drawn = lot <= (2**63 - 1) // one_in
     newest = replace(sides, landed=sides.landed.where(drawn)).newest_copies(compared, loaded_at)
     sample = sides.source.where(drawn).select(key, packed(compared).alias("_source"))
-    verdict = F.expr("CASE _landed = _source WHEN true THEN 'same' WHEN false THEN 'different' ELSE 'missing' END")
+    verdict = F.expr("if(_landed IS NULL, 'missing', if(_landed = _source, 'same', 'different'))")
     verdicts.replace(sample.join(newest, sides.key, "left").select(key, verdict.alias("verdict")))
 
     counts = verdicts.read().agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in VERDICTS))

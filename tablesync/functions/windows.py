@@ -44,6 +44,12 @@ class TimeWindow:
         """The last microsecond inside the window."""
         return self.end if self.closed else self.end - MICROSECOND
 
+    @property
+    def date_bounds(self) -> tuple[date, date]:
+        """The first and the last day whose midnight is inside the window."""
+        starts_at_midnight = self.start.time() == time()
+        return (self.start if starts_at_midnight else self.start + DAY).date(), self.last.date()
+
     def shifted(self, by: timedelta) -> TimeWindow:
         return replace(self, start=self.start + by, end=self.end + by)
 
@@ -58,8 +64,7 @@ class TimeWindow:
         """
         column = named(field.name)
         if isinstance(field.dataType, DateType):
-            first_day = self.start.date() if self.start.time() == time() else self.start.date() + DAY
-            return column.between(F.expr(f"DATE '{first_day}'"), F.expr(f"DATE '{self.last.date()}'"))
+            return column.between(*(F.expr(f"DATE '{day}'") for day in self.date_bounds))
         if isinstance(field.dataType, TimestampType):
             return column.between(
                 F.expr(f"TIMESTAMP_LTZ '{self.start}Z'"), F.expr(f"TIMESTAMP_LTZ '{self.last}Z'")

@@ -1,10 +1,12 @@
 """Exact reports on the wallet tables and on what the nightly loads have landed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablesync.audits.loads import late_rows, summarize_loads, window_boundaries
+from tablesync.audits.loads import late_rows, lookback_gains, summarize_loads, window_boundaries
 from tablesync.audits.orphans import find_orphans
-from tablesync.audits.profile import profile_tables
+from tablesync.audits.profile import profile_columns
+from tablesync.functions.columns import union_all
 from tablesync.jobs import wallet
 from tablesync.jobs.upkeep import NEWEST_COPIES_SQL
 from tablesync.jobs.wallet import ACCOUNT_EDITS, LANDED_VALUES, NIGHTLY_WAIT, SOURCE_TABLES
@@ -13,8 +15,12 @@ from tablesync.session import map_concurrently, scratch_folder
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of every source table, to choose keys and window columns."""
-    tables = map_concurrently(spark, lambda name: wallet.read(spark, data_dir, name), SOURCE_TABLES)
-    return profile_tables(dict(zip(SOURCE_TABLES, tables)))
+
+    def profile(name: str) -> DataFrame:
+        columns = profile_columns(wallet.read(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map_concurrently(spark, profile, SOURCE_TABLES))
 
 
 _CELLS_SQL = " UNION ALL ".join(
@@ -95,6 +101,25 @@ GROUP BY booked_day
 """
 
 
+def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each day whether the landed transfers equal the source's in every value."""
+    days = wallet.landed_transfers(spark, data_dir).daily_checksums(LANDED_VALUES)
+    return days.withColumnRenamed("day", "booked_day")
+
+
+IDENTICAL_DAYS_SQL = """
+SELECT booked_at::DATE AS booked_day, sum(in_source)::BIGINT AS source_rows,
+       sum(landed)::BIGINT AS landed_rows, bool_and(in_source = landed) AS identical
+FROM (
+    SELECT transfer_id, account_id, status, amount, memo, booked_at,
+           count(inserted_at) AS in_source, count(loaded_at) AS landed
+    FROM (FROM transfers UNION ALL BY NAME FROM landed_transfers) GROUP BY ALL
+)
+WHERE booked_at IS NOT NULL
+GROUP BY booked_day
+"""
+
+
 def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the landed values that no longer match the source or were cut short on the way."""
     sides = wallet.landed_transfers(spark, data_dir)
@@ -125,7 +150,8 @@ def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 UNLOADED_STRETCHES_SQL = """
 WITH gaps AS (
     SELECT booked_at::DATE AS day, count(*) AS n,
-           count(*) FILTER (transfer_id NOT IN (SELECT transfer_id FROM landed_transfers)) AS missing
+           count(*) FILTER (transfer_id NOT IN (SELECT transfer_id FROM landed_transfers))
+               AS missing
     FROM transfers WHERE booked_at IS NOT NULL GROUP BY day HAVING 2 * missing > n
 )
 SELECT min(day) AS first_day, max(day) AS last_day, count(*)::INT AS day_count,
@@ -173,6 +199,25 @@ GROUP BY booked_day
 """
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many transfers nightly loads catch for each number of days that they look back."""
+    transfers = wallet.read(spark, data_dir, "transfers")
+    return lookback_gains(transfers, "booked_at", "inserted_at", NIGHTLY_WAIT)
+
+
+CAUGHT_BY_LOOKBACK_SQL = """
+SELECT lookback_days, count(*) AS rows_gained,
+       (sum(count(*)) OVER (ORDER BY lookback_days))::BIGINT AS rows_caught,
+       (sum(count(*)) OVER ())::BIGINT - rows_caught AS rows_missed
+FROM (
+    SELECT inserted_at::DATE + (inserted_at::TIME > '02:00:00')::INT AS first_night,
+           greatest(first_night - booked_at::DATE, 1)::INT AS lookback_days
+    FROM transfers WHERE booked_at IS NOT NULL
+)
+GROUP BY lookback_days
+"""
+
+
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transfers whose paying account did not exist when they were written."""
     names = ("transfers", "accounts", "account_edits")

@@ -13,28 +13,19 @@ from tablesync.plans.configuration import CONTROL_SCHEMA, INCREMENTAL
 from tablesync.plans.slicing import split_heavy_days
 from tablesync.runs.runner import Runner
 from tablesync.session import scratch_folder, small_frame
-from tablesync.sinks.destination import DailyDestination, WindowedDestination
+from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
 
 LOCAL_ZONE = "America/New_York"
+TRANSFERS_LOAD = 1
 
 
 def backfill_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load February's and March's transfers as sixty nightly runs with closed windows would."""
-    load = {
-        "id": 1,
-        "table_name": "transfers",
-        "dest_location": "ledger/",
-        "file_name": "transfers",
-        "is_incremental": INCREMENTAL,
-        "window_column": "booked_at",
-        "window_start": FEBRUARY,
-        "window_end": FEBRUARY + DAY,
-    }
-    control = small_frame(spark, [load], CONTROL_SCHEMA)
-    runner = Runner(spark, wallet.source(spark, data_dir), scratch_folder(spark, "backfill"), control)
+    source, output = wallet.source(spark, data_dir), scratch_folder(spark, "backfill")
+    runner = Runner(spark, source, output, _nightly_transfers(spark, FEBRUARY))
     report = runner.catch_up(until=APRIL, run_time=APRIL + NIGHTLY_WAIT)
     window_day = F.to_date(WindowedDestination.LABEL).alias("window_day")
-    landed = runner.destinations(report)[load["id"]].read()
+    landed = runner.destinations(report)[TRANSFERS_LOAD].read()
     return landed.select(window_day, "transfer_id", "account_id", "amount", "booked_at")
 
 
@@ -45,6 +36,38 @@ JOIN transfers ON booked_at BETWEEN start AND start + INTERVAL 1 DAY
 """
 
 
+def take_over_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry on the folder that another loader has appended to, without rewriting its files.
+
+    The last two days of March are still due. They land with a ``window_start``; the rows that were
+    taken over have none.
+    """
+    output = scratch_folder(spark, "take-over")
+    wallet.stored(wallet.read(spark, data_dir, "landed_transfers"), f"{output}/ledger/transfers")
+    run_time = APRIL + NIGHTLY_WAIT
+
+    def as_landed(rows: DataFrame) -> DataFrame:
+        return rows.select(*LANDED_COLUMNS, timestamp(run_time).alias("loaded_at"))
+
+    options = RunOptions(allow_switch=True, transforms={TRANSFERS_LOAD: as_landed})
+    control = _nightly_transfers(spark, wallet.LOADED_THROUGH)
+    runner = Runner(spark, wallet.source(spark, data_dir), output, control, options=options)
+    destination = runner.destinations(runner.catch_up(APRIL, run_time))[TRANSFERS_LOAD]
+    window_start = F.nullif(destination.LABEL, timestamp(destination.FULL_COPY))
+    return destination.read().select(
+        window_start.alias("window_start"), *LANDED_COLUMNS, "loaded_at"
+    )
+
+
+CONTINUED_DESTINATION_SQL = """
+SELECT NULL::TIMESTAMP AS window_start, * FROM landed_transfers
+UNION ALL
+SELECT start, transfer_id, account_id, status, amount, memo, booked_at, TIMESTAMP '2024-04-01 02:00'
+FROM (VALUES (TIMESTAMP '2024-03-30'), (TIMESTAMP '2024-03-31')) w(start)
+JOIN transfers ON booked_at BETWEEN start AND start + INTERVAL 1 DAY
+"""
+
+
 def backfill_half_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole access log into days that start at 06:00, each row exactly once."""
     destination = WindowedDestination(spark, f"{scratch_folder(spark, 'backfill')}/access_log")
@@ -129,3 +152,18 @@ SELECT start AS slice_start, start + to_microseconds(width) AS slice_end, depth,
        n > (FROM most) AS oversized
 FROM slices WHERE n <= (FROM most) OR depth = 10
 """
+
+
+def _nightly_transfers(spark: SparkSession, next_start: datetime) -> DataFrame:
+    """Return a control table with one load, of the transfers by closed daily windows."""
+    load = {
+        "id": TRANSFERS_LOAD,
+        "table_name": "transfers",
+        "dest_location": "ledger/",
+        "file_name": "transfers",
+        "is_incremental": INCREMENTAL,
+        "window_column": "booked_at",
+        "window_start": next_start,
+        "window_end": next_start + DAY,
+    }
+    return small_frame(spark, [load], CONTROL_SCHEMA)

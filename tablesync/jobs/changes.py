@@ -20,7 +20,8 @@ from tablesync.operators.incremental import (
 from tablesync.operators.loads import load_full
 from tablesync.operators.merge import CurrentCopy, merge_by_key
 from tablesync.session import scratch_folder
-from tablesync.sinks.destination import Destination, WindowedDestination
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import WindowedDestination
 from tablesync.sources.base import FrameTable
 
 
@@ -62,7 +63,7 @@ GROUP BY ALL
 
 
 def high_water_mark_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the account edits by a stored mark every midnight, counting the late commits it misses."""
+    """Load the account edits by a stored mark every midnight, and count those that it misses."""
     output = scratch_folder(spark, "high-water-mark")
     load = HighWaterMarkLoad(spark, f"{output}/account_edits", f"{output}/marks")
     midnights = RunTimes(datetime(2024, 2, 2), datetime(2024, 4, 15))
@@ -99,7 +100,9 @@ def full_to_window_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
 
     destination = WindowedDestination(spark, path)
     days = WindowSeries.due(TimeWindow(MARCH, MARCH + DAY, closed=False), until=APRIL)
-    append_windows_by_key(transfers, "transfer_id", "booked_at", days, destination, allow_switch=True)
+    append_windows_by_key(
+        transfers, "transfer_id", "booked_at", days, destination, allow_switch=True
+    )
     copied = F.col(destination.LABEL) == timestamp(destination.FULL_COPY)
     origin = F.when(copied, "full").otherwise("window").alias("origin")
     return destination.read().select("transfer_id", origin, "amount", "booked_at", "inserted_at")
@@ -117,7 +120,8 @@ def merge_changed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = wallet.read(spark, data_dir, "landed_transfers")
     newest = latest_per_key(landed, ["transfer_id"], ["loaded_at"]).select(*LANDED_COLUMNS)
     destination = wallet.stored(newest, f"{scratch_folder(spark, 'merge')}/transfers")
-    transfers, since_march = wallet.read(spark, data_dir, "transfers"), TimeWindow(MARCH, datetime.max)
+    transfers = wallet.read(spark, data_dir, "transfers")
+    since_march = TimeWindow(MARCH, datetime.max)
     extract = modified_within(transfers, "inserted_at", "updated_at", since_march)
     merge_by_key(destination, extract.select(*LANDED_COLUMNS), "transfer_id", outcome_as="outcome")
     return destination.read()
@@ -142,7 +146,7 @@ UNION ALL SELECT *, 'updated' FROM (FROM new EXCEPT FROM old) SEMI JOIN old USIN
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current copy of the accounts by merging three batches of their edits."""
     copy = CurrentCopy(spark, f"{scratch_folder(spark, 'upsert')}/accounts", ACCOUNT_EDITS)
-    copy.initialize(wallet.read(spark, data_dir, "accounts"))
+    copy.start_from(wallet.read(spark, data_dir, "accounts"))
     for batch in wallet.deliveries(wallet.read(spark, data_dir, "account_edits"), "committed_at"):
         copy.merge(batch)
     return copy.read()

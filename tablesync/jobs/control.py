@@ -126,7 +126,7 @@ GROUP BY c.id
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first transfers that each of their loads would take, without writing anything."""
-    loads = [load for load in _loads(spark, data_dir, "load_control") if load.table_name == "transfers"]
+    loads = wallet.loads_of(spark, data_dir, "transfers")
     previews = inspection.preview(wallet.table(spark, data_dir, "transfers"), loads, "transfer_id")
     return previews.select(
         "load_id", "row_no", "transfer_id", "account_id", "amount", "value_date", "booked_at"

@@ -50,7 +50,8 @@ def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     transfers = wallet.read(spark, data_dir, "transfers").select(
         "transfer_id", F.to_date("inserted_at").alias("inserted_day")
     )
-    missing = wallet.stored(landed_ids.certainly_absent(transfers, "transfer_id"), f"{output}/missing")
+    absent = landed_ids.certainly_absent(transfers, "transfer_id")
+    missing = wallet.stored(absent, f"{output}/missing")
     in_source = transfers.groupBy("inserted_day").agg(F.count("*").alias("source_rows"))
     found = missing.read().groupBy("inserted_day").agg(F.count("*").alias("missing_rows"))
     return in_source.join(found, "inserted_day", "left").fillna(0)

@@ -12,10 +12,10 @@ from tablesync.jobs.wallet import APRIL, FEBRUARY, MARCH
 from tablesync.operators.loads import load_full, load_window
 from tablesync.operators.mapping import Shape, map_columns
 from tablesync.operators.quarantine import load_by_text_time, load_complete_rows, read_with_outcomes
-from tablesync.plans.configuration import Configuration
-from tablesync.plans.loads import Load, plan_loads
+from tablesync.plans.loads import Load
 from tablesync.session import map_concurrently, scratch_folder
-from tablesync.sinks.destination import DailyDestination, Destination, WindowedDestination
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
 
 
 def full_load_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,7 @@ FROM embeddings WHERE coalesce(len(embedding), 0) = 0
 
 def window_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each configured window of the transfers into a destination of its own."""
-    control = wallet.read(spark, data_dir, "load_control").where("table_name = 'transfers'")
-    loads = plan_loads(Configuration(control), wallet.source(spark, data_dir))
+    loads = wallet.loads_of(spark, data_dir, "transfers")
     output = scratch_folder(spark, "window-loads")
 
     def land(load: Load) -> DataFrame:
@@ -126,9 +125,9 @@ def window_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             destination.create(load.table.schema)
         return destination.rows().selectExpr(f"{load.id}L AS load_id", "*")
 
-    timed = [load for load in loads if load.is_incremental and "bad_window_column" not in load.findings]
+    timed = [load for load in loads if load.has_window_column]
     if not timed:
-        return wallet.read(spark, data_dir, "transfers").selectExpr("0L AS load_id", "*").where("false")
+        return wallet.read(spark, data_dir, "transfers").selectExpr("0L AS load_id", "*").limit(0)
     return union_all(map_concurrently(spark, land, timed))
 
 
@@ -177,9 +176,10 @@ def mapping_change_append(spark: SparkSession, data_dir: str) -> DataFrame:
     early = F.col("inserted_at") < timestamp(MARCH)
     before = map_columns(transfers.where(early), [*shared, ("channel", "txn_channel")])
     after = map_columns(transfers.where(~early), [*shared, ("status", "txn_state")])
-    destination = Destination(spark, f"{scratch_folder(spark, 'mapping-change')}/transfers")
-    destination.append(before)
-    destination.append(after, allow_column_changes=True)
+    path = f"{scratch_folder(spark, 'mapping-change')}/transfers"
+    Destination(spark, path).append(before)
+    destination = Destination(spark, path, allow_column_changes=True)
+    destination.append(after)
     return destination.read()
 
 
@@ -246,7 +246,9 @@ FROM (
 """
 
 
-def _full_copy(spark: SparkSession, data_dir: str, name: str, shape: Shape = Shape()) -> Destination:
+def _full_copy(
+    spark: SparkSession, data_dir: str, name: str, shape: Shape = Shape()
+) -> Destination:
     destination = Destination(spark, f"{scratch_folder(spark, 'full-load')}/{name}")
     load_full(wallet.table(spark, data_dir, name), destination, shape)
     return destination

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.columns import union_all
-from tablesync.functions.windows import RunTimes, WindowSeries
+from tablesync.functions.windows import RunTimes
 from tablesync.jobs import wallet
 from tablesync.jobs.wallet import CONTROL_SQL
 from tablesync.runs.readback import columns_by_load, rows_by_load, rows_by_window
@@ -205,12 +205,18 @@ def run_gated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = []
     for load_id, destination in destinations.items():
         labels = destination.partitions()
-        snapshots += ({"id": load_id, "window_start": at, "is_current": at == labels[-1]} for at in labels)
+        snapshots += [
+            {"id": load_id, "window_start": label, "is_current": label == labels[-1]}
+            for label in labels
+        ]
     return (
         small_frame(spark, snapshots, "id bigint, window_start timestamp_ntz, is_current boolean")
         .join(rows_by_window(spark, destinations), ["id", "window_start"], "left")
         .selectExpr(
-            "id", "window_start AS snapshot_start", "coalesce(rows, 0) AS snapshot_rows", "is_current"
+            "id",
+            "window_start AS snapshot_start",
+            "coalesce(rows, 0) AS snapshot_rows",
+            "is_current",
         )
     )
 
@@ -227,10 +233,10 @@ def run_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every window load from its own stored position up to the start of April."""
     runner = _runner(spark, data_dir)
     report = runner.catch_up(until=wallet.APRIL, run_time=NIGHTS[0])
-    passed = [small_frame(spark, [], "id bigint, window_start timestamp_ntz, window_end timestamp_ntz")]
+    schema = "id bigint, window_start timestamp_ntz, window_end timestamp_ntz"
+    passed = [small_frame(spark, [], schema)]
     for outcome in report.having(Status.LOADED):
-        windows = WindowSeries(outcome.load.window, outcome.steps).to_frame(spark)
-        passed.append(windows.withColumn("id", F.lit(outcome.load.id)))
+        passed.append(outcome.passed.to_frame(spark).withColumn("id", F.lit(outcome.load.id)))
     return (
         union_all(passed)
         .join(rows_by_window(spark, runner.destinations(report)), ["id", "window_start"], "left")
@@ -252,7 +258,7 @@ GROUP BY ALL
 
 
 def after_run(runner: Runner, report: RunReport, destinations: dict[int, Destination]) -> DataFrame:
-    """Add to a run's report the control state as stored now and the rows now in ``destinations``."""
+    """Add to a run's report the stored control state and the rows now in ``destinations``."""
     state = runner.control.read().selectExpr(
         "id", "window_start AS next_start", "window_end AS next_end", "executed_at"
     )

@@ -67,7 +67,7 @@ def stream_upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the accounts current from a feed of their edits, marking the deleted ones."""
     output = scratch_folder(spark, "stream-upsert")
     copy = CurrentCopy(spark, f"{output}/accounts", wallet.ACCOUNT_EDITS)
-    copy.initialize(wallet.read(spark, data_dir, "accounts"))
+    copy.start_from(wallet.read(spark, data_dir, "accounts"))
     load = Upsert(FileFeed(spark, f"{output}/feed", EDIT_SCHEMA), f"{output}/progress", copy)
     _follow(load, wallet.read(spark, data_dir, "account_edits"), "committed_at")
     return copy.read_with_markers().withColumnRenamed(LAST_CHANGE, "last_edit_id")

@@ -9,7 +9,8 @@ from tablesync.functions.times import timestamp
 from tablesync.jobs import wallet
 from tablesync.jobs.wallet import LANDED_COLUMNS, LOADED_THROUGH
 from tablesync.operators.dedup import latest_per_key
-from tablesync.operators.upkeep import deduplicate, propagate_deletes, repair, roll_back_loads
+from tablesync.operators.repair import repair
+from tablesync.operators.upkeep import deduplicate, propagate_deletes, roll_back_loads
 from tablesync.session import scratch_folder
 from tablesync.sinks.destination import Destination
 
@@ -34,7 +35,8 @@ def propagate_source_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = wallet.read(spark, data_dir, "landed_transfers")
     destination = wallet.stored(landed, f"{output}/transfers")
     archive = Destination(spark, f"{output}/archive")
-    propagate_deletes(destination, wallet.read(spark, data_dir, "transfers"), "transfer_id", archive)
+    transfers = wallet.read(spark, data_dir, "transfers")
+    propagate_deletes(destination, transfers, "transfer_id", archive)
     archive.create(landed.schema)
     kept = destination.read().withColumn("found_in", F.lit("destination"))
     both = kept.unionByName(archive.read().withColumn("found_in", F.lit("archive")))
@@ -95,7 +97,8 @@ wanted AS (
 )
 SELECT booked_at::DATE AS booked_day, count(*) FILTER (kind = 'before') AS rows_before,
        count(*) FILTER (kind = 'removed') AS rows_removed,
-       count(*) FILTER (kind = 'added') AS rows_added, count(*) FILTER (kind = 'after') AS rows_after
+       count(*) FILTER (kind = 'added') AS rows_added,
+       count(*) FILTER (kind = 'after') AS rows_after
 FROM (
     SELECT booked_at, 'before' AS kind FROM landed
     UNION ALL SELECT booked_at, 'removed' FROM (FROM landed EXCEPT ALL FROM wanted)

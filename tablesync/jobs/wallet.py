@@ -9,8 +9,11 @@ from tablesync.audits.reconcile import Reconciliation
 from tablesync.functions.times import timestamp
 from tablesync.operators.backfill import load_by_day
 from tablesync.operators.merge import ChangeFeed
+from tablesync.plans.configuration import Configuration
+from tablesync.plans.loads import Load, plan_loads
 from tablesync.session import scratch_folder
-from tablesync.sinks.destination import DailyDestination, Destination
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import DailyDestination
 from tablesync.sources.base import FrameTable
 from tablesync.sources.files import FileSource, FileTable
 
@@ -26,7 +29,9 @@ CHANGE_COLUMNS = {
     "case_notes": ["created_at"],
 }
 
-ACCOUNT_EDITS = ChangeFeed(key="account_id", changed_at="updated_at", sequence="edit_id", operation="op")
+ACCOUNT_EDITS = ChangeFeed(
+    key="account_id", changed_at="updated_at", sequence="edit_id", operation="op"
+)
 
 # What the nightly load of transfers carries besides the key, when it runs, and how far it has got.
 LANDED_VALUES = ("account_id", "status", "amount", "memo", "booked_at")
@@ -51,6 +56,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table(spark, data_dir, name).read()
 
 
+def loads_of(spark: SparkSession, data_dir: str, name: str) -> list[Load]:
+    """Return the configured loads of one source table."""
+    control = read(spark, data_dir, "load_control").where(F.col("table_name") == name)
+    return plan_loads(Configuration(control), source(spark, data_dir))
+
+
 def landed_transfers(spark: SparkSession, data_dir: str) -> Reconciliation:
     """Pair the transfers with what the nightly loads have landed of them."""
     transfers, landed = (read(spark, data_dir, name) for name in ("transfers", "landed_transfers"))
@@ -74,10 +85,9 @@ def stored(rows: DataFrame, path: str) -> Destination:
 
 def deliveries(rows: DataFrame, arrival: str) -> list[DataFrame]:
     """Divide rows into those that arrived by mid-February, by mid-March, and after that."""
-    arrived_at = F.col(arrival)
-    first, second = timestamp(datetime(2024, 2, 15)), timestamp(datetime(2024, 3, 15))
-    periods = (arrived_at < first, (arrived_at >= first) & (arrived_at < second), arrived_at >= second)
-    return [rows.where(period) for period in periods]
+    early = F.col(arrival) < timestamp(datetime(2024, 2, 15))
+    late = F.col(arrival) >= timestamp(datetime(2024, 3, 15))
+    return [rows.where(period) for period in (early, ~early & ~late, late)]
 
 
 # Common table expressions for the SQL of jobs that follow the control table: every value of every
@@ -95,7 +105,7 @@ times AS (
     UNION ALL SELECT 'case_notes', 'created_at', created_at FROM case_notes
 ),
 sizes AS (
-    {" UNION ALL ".join(f"SELECT '{name}' AS tbl, count(*) AS n FROM {name}" for name in SOURCE_TABLES)}
+    {" UNION ALL ".join(f"SELECT '{t}' AS tbl, count(*) AS n FROM {t}" for t in SOURCE_TABLES)}
 ),
 cols AS (
     SELECT table_name AS tbl, column_name AS col, ordinal_position AS pos,

@@ -22,9 +22,9 @@ from tablesync.functions.windows import TimeWindow, WindowSeries
 from tablesync.operators.loads import Receipt, load_window
 from tablesync.operators.mapping import ColumnMapping, Shape, map_columns
 from tablesync.session import collect_small, small_frame
-from tablesync.sinks.destination import (
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import (
     DailyDestination,
-    Destination,
     PartitionedDestination,
     WindowedDestination,
 )

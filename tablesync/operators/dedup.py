@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.columns import named, packed, quoted
+from tablesync.functions.columns import packed, quoted
 
 # The most copies of one row that a single task writes out again.
 COPIES_PER_TASK = 100_000

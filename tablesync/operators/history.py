@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.columns import named, packed, quoted, row_hash
@@ -39,7 +39,8 @@ def validity_intervals(
 
     # Wrapped in structs, a missing time sorts first and a deleted state is a value like any other.
     state, time = F.struct("_values"), F.col("_time")
-    groups = OrderedGroups(states.withColumn("_time", F.struct("valid_from")), feed.key, "_time", slice_rows)
+    timed = states.withColumn("_time", F.struct("valid_from"))
+    groups = OrderedGroups(timed, feed.key, "_time", slice_rows)
     turns = groups.previous(groups.rows, state, "_before").where("NOT _values <=> _before._values")
     turns = groups.following(turns, time, "_next")
     turns = groups.running_count(turns, F.col("_values").isNotNull(), "version_no")
@@ -80,5 +81,5 @@ def join_as_of(
     return matched.where("_row IS NOT NULL").select("_row.*", "_latest.*")
 
 
-def _position(time, tie_break):
+def _position(time: Column, tie_break: Column) -> Column:
     return F.struct(time.alias("time"), tie_break.alias("tie_break")).alias("_time")

@@ -10,7 +10,8 @@ from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.times import DAY, day_of, midnight, time_field, time_of, timestamp
 from tablesync.functions.windows import RunTimes, TimeWindow, WindowSeries
 from tablesync.session import collect_small, materialized, small_frame
-from tablesync.sinks.destination import Destination, WindowedDestination
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import WindowedDestination
 from tablesync.sources.base import Table
 
 
@@ -22,12 +23,14 @@ def modified_within(rows: DataFrame, inserted: str, updated: str, window: TimeWi
     """
     inserted_field, updated_field = (time_field(rows.schema, name) for name in (inserted, updated))
     # Unlike a test on the coalesced time, this form is handed down to files and databases.
-    touched = window.selects(updated_field) | (named(updated).isNull() & window.selects(inserted_field))
+    only_inserted = named(updated).isNull() & window.selects(inserted_field)
+    touched = window.selects(updated_field) | only_inserted
     inserted_at = time_of(rows.schema, inserted)
+    existed_before = inserted_at < timestamp(window.start)
     return rows.where(touched).withColumns(
         {
             "modified_at": F.coalesce(time_of(rows.schema, updated), inserted_at),
-            "change_kind": F.when(inserted_at < timestamp(window.start), "changed").otherwise("new"),
+            "change_kind": F.when(existed_before, "changed").otherwise("new"),
         }
     )
 
@@ -44,7 +47,7 @@ def append_new_keys(rows: DataFrame, key: str, destination: Destination) -> None
     with materialized(rows) as offered:
         lowest, highest = offered.select(F.min(named(key)), F.max(named(key))).first()
         if lowest is not None:
-            landed = destination.read().where(named(key).between(lowest, highest)).select(named(key))
+            landed = destination.read().where(named(key).between(lowest, highest))
             destination.append(offered.join(landed, key, "left_anti"))
 
 
@@ -86,10 +89,10 @@ def append_windows_by_key(
     This is how a full copy goes over to window loads. Because that changes the destination's
     layout, it is refused without ``allow_switch``.
     """
-    if destination.holds_plain_files():
-        if not allow_switch:
-            raise LayoutConflict(f"{destination.path} holds a full copy; pass allow_switch=True")
-        destination.adopt_plain_files(destination.FULL_COPY)
+    if allow_switch:
+        destination.take_over_full_copy()
+    elif destination.holds_plain_files():
+        raise LayoutConflict(f"{destination.path} holds a full copy; pass allow_switch=True")
     rows = table.read_window(column, windows.span)
     start = windows.first_start_holding(time_of(rows.schema, column))
     labelled = with_new_column(rows, destination.LABEL, start).dropna(subset=[destination.LABEL])
@@ -125,7 +128,8 @@ class HighWaterMarkLoad:
         if runs.count == 0:
             return
         label = self.destination.LABEL
-        seen = with_new_column(rows, label, runs.first_at_or_after(visible_at)).dropna(subset=[label])
+        labelled = with_new_column(rows, label, runs.first_at_or_after(visible_at))
+        seen = labelled.where(named(label).isNotNull())
         newest = dict(collect_small(seen.groupBy(label).agg(F.max(modified_at)), "runs"))
         marks = self._marks(runs, mark, newest)
         bars = marks.select(F.col("run_at").alias(label), F.col("mark_before").alias("_mark"))
@@ -137,7 +141,8 @@ class HighWaterMarkLoad:
             F.count_if(taken).alias("rows_loaded"),
             (F.count("*") - F.count_if(taken)).alias("rows_missed"),
         )
-        self.log.append(marks.drop("mark_before").join(counts, "run_at", "left").fillna(0).coalesce(1))
+        entries = marks.drop("mark_before").join(counts, "run_at", "left").fillna(0)
+        self.log.append(entries.coalesce(1))
 
     def _position(self) -> tuple[datetime | None, datetime | None]:
         if not self.log.exists():

@@ -12,7 +12,8 @@ from tablesync.functions.columns import find_field
 from tablesync.functions.times import holds_time, time_of
 from tablesync.functions.windows import TimeWindow
 from tablesync.operators.mapping import Shape
-from tablesync.sinks.destination import BeforeSwitch, Destination, WindowedDestination
+from tablesync.sinks.destination import BeforeSwitch, Destination
+from tablesync.sinks.partitioned import WindowedDestination
 from tablesync.sources.base import Table
 
 _RECEIPT_NOTE = "receipt"

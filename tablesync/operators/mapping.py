@@ -21,10 +21,8 @@ def map_columns(rows: DataFrame, mapping: ColumnMapping, keep: Sequence[str] = (
     """
     if not mapping:
         return rows
-    entries = [*mapping, *((name, name) for name in keep)]
-    return rows.selectExpr(
-        *(f"{quoted(source)} AS {quoted(target)}" for source, target in _resolve(rows.schema, entries))
-    )
+    entries = _resolve(rows.schema, [*mapping, *((name, name) for name in keep)])
+    return rows.selectExpr(*(f"{quoted(source)} AS {quoted(target)}" for source, target in entries))
 
 
 @dataclass(frozen=True)

@@ -6,16 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructField
 
 from tablesync.functions.columns import named, packed, quoted
 from tablesync.operators.dedup import latest_per_key
 from tablesync.session import collect_small
-from tablesync.sinks.destination import Destination, PartitionedDestination
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import PartitionedDestination
 
 LAST_CHANGE = "last_change"
 IS_DELETED = "is_deleted"
 
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+
 
 def merge_by_key(
     destination: Destination, extract: DataFrame, key: str, outcome_as: str | None = None
@@ -26,7 +30,10 @@ def merge_by_key(
     merge ``inserted`` or ``updated`` a row, found it ``unchanged``, or ``kept`` it unseen.
     """
     values = [name for name in extract.columns if name != key]
-    merged = [quoted(n) if n == key else f"coalesce(_new, _old).{quoted(n)} AS {quoted(n)}" for n in extract.columns]
+    merged = [
+        quoted(key) if name == key else f"coalesce(_new, _old).{quoted(name)} AS {quoted(name)}"
+        for name in extract.columns
+    ]
     if outcome_as:
         merged.append(
             f"""CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'kept'
@@ -86,7 +93,8 @@ class ChangeFeed:
         """Return ``rows`` as they are after all ``changes``."""
         winners = self.winners(changes)
         untouched = rows.join(winners, self.key, "left_anti")
-        return winners.where(~self.is_delete).select(*map(quoted, rows.columns)).unionByName(untouched)
+        changed = winners.where(~self.is_delete).select(*map(quoted, rows.columns))
+        return changed.unionByName(untouched)
 
 
 class CurrentCopy:
@@ -101,12 +109,12 @@ class CurrentCopy:
     _LAYOUT_NOTE = "layout"
 
     def __init__(self, spark: SparkSession, path: str, feed: ChangeFeed):
-        self._stored = PartitionedDestination(spark, path, self._BUCKET, IntegerType())
+        self._stored = PartitionedDestination(spark, path, StructField(self._BUCKET, IntegerType()))
         self._feed = feed
 
-    def initialize(self, rows: DataFrame, rows_per_bucket: int = 2_000_000, min_buckets: int = 8) -> None:
-        """Start from a full copy, which has the feed's ``changed_at`` column and each key once."""
-        buckets = max(min_buckets, math.ceil(rows.count() / rows_per_bucket))
+    def start_from(self, rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+        """Begin with a full copy, which has the feed's ``changed_at`` column and each key once."""
+        buckets = max(MIN_BUCKETS, math.ceil(rows.count() / rows_per_bucket))
         unchanged = rows.withColumns(
             {
                 LAST_CHANGE: F.lit(None).cast("bigint"),
@@ -119,7 +127,8 @@ class CurrentCopy:
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. If this stops halfway, merging the batch again completes it."""
         feed = self._feed
-        bucketed = changes.withColumn(self._BUCKET, self._bucket(self._stored.read_note(self._LAYOUT_NOTE)))
+        buckets = self._stored.read_note(self._LAYOUT_NOTE)
+        bucketed = changes.withColumn(self._BUCKET, self._bucket(buckets))
         touched = collect_small(bucketed.select(self._BUCKET).distinct(), "buckets")
         if not touched:
             return

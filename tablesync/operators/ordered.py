@@ -18,6 +18,7 @@ MAX_SLICES = 50_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 64
 
+_HOT = "_hot"
 _SLICE = "_slice"
 _SUMMARY = "_summary"
 _CARRIED = "_carried"
@@ -29,9 +30,9 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 class OrderedGroups:
     """The rows of each ``key`` in the order of the column ``order``; neither may be null.
 
-    Start from ``rows``, filter and add columns at will between the calls below, and finish with
-    ``release``. All calls share one shuffle. The input is read a few times, so it should be
-    stored data. Rows that tie on ``order`` stay in one slice.
+    Start from ``rows``, which has two helper columns more than the input, and filter or add
+    columns at will between the calls below. All calls share one shuffle. The input is read a few
+    times, so it should be stored data. Rows that tie on ``order`` stay in one slice.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: str, slice_rows: int | None = None):
@@ -46,7 +47,7 @@ class OrderedGroups:
             self.rows = self._assign_slices(rows, max(len(row["_cuts"]) for row in hot_keys))
         else:
             self._cuts = None
-            self.rows = rows.withColumn(_SLICE, F.lit(None).cast("int"))
+            self.rows = rows.withColumns({_HOT: F.lit(False), _SLICE: F.lit(0)})
 
     def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the ``value``, which must not be null, of the row before each row."""
@@ -89,10 +90,6 @@ class OrderedGroups:
             merge=lambda in_slice, carried: in_slice + F.coalesce(carried, F.lit(0)),
         )
 
-    def release(self, rows: DataFrame) -> DataFrame:
-        """Drop the slice numbers."""
-        return rows.drop(_SLICE)
-
     def _find_cuts(self, rows: DataFrame, slice_rows: int | None) -> DataFrame | None:
         """Return the sorted cut points of each hot key, or None if all rows fit in one slice.
 
@@ -113,9 +110,13 @@ class OrderedGroups:
         return cuts.groupBy(key).agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
 
     def _assign_slices(self, rows: DataFrame, most_cuts: int) -> DataFrame:
-        """Number the slices of hot keys by binary search in their cuts; other keys get null."""
+        """Number the slices of hot keys by binary search in their cuts; other keys have one.
+
+        Nothing may filter on the slice number: Spark would push the filter down by inlining every
+        step of the search into the next, which grows exponentially.
+        """
         rows = rows.join(F.broadcast(self._cuts), self._key, "left")
-        rows = rows.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+        rows = rows.withColumns({_HOT: F.col("_cuts").isNotNull(), _SLICE: F.lit(0)})
         for bit in reversed(range(most_cuts.bit_length())):
             ahead = F.col(_SLICE) + 2**bit
             passed = F.get("_cuts", ahead - 1) <= named(self._order)
@@ -134,7 +135,7 @@ class OrderedGroups:
         if self._cuts is None:
             return rows.withColumn(name, in_slice)
         key, place = named(self._key), [self._key, _SLICE]
-        summaries = rows.dropna(subset=[_SLICE]).groupBy(key, _SLICE).agg(summary.alias(_SUMMARY))
+        summaries = rows.where(_HOT).groupBy(key, _SLICE).agg(summary.alias(_SUMMARY))
         carried = summaries.select(
             key, _SLICE, carry(Window.partitionBy(key).rowsBetween(*_BEFORE)).alias(_CARRIED)
         )

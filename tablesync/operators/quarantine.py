@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.text import parse_time, unreadable_time_reason
 from tablesync.operators.mapping import Transform
-from tablesync.sinks.destination import DailyDestination, Destination
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import DailyDestination
 
 OUTCOME = "outcome"
 

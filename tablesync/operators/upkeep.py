@@ -1,30 +1,25 @@
-"""Jobs that rewrite a destination. Readers keep the old content until the new one is complete."""
+"""Jobs that take rows out of a destination. Readers keep the old rows until the job is complete."""
 
-import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.audits.checksums import checksums, differing_groups
-from tablesync.errors import VerificationFailed
-from tablesync.functions.columns import named, quoted, with_new_column
-from tablesync.functions.times import DAY, MICROSECOND, day_of, microseconds, time_of, timestamp
+from tablesync.functions.columns import named, quoted
+from tablesync.functions.times import DAY, MICROSECOND, microseconds, time_of, timestamp
 from tablesync.operators.dedup import halve_copies, latest_per_key
-from tablesync.session import collect_small, materialized, small_frame
-from tablesync.sinks.destination import DailyDestination, Destination
-
-FILE_BYTES = 256 * 2**20
+from tablesync.session import collect_small, materialized
+from tablesync.sinks.destination import Destination
 
 _OVERLAP_NOTE = "overlap_undone"
-_REPAIR_COUNTS = ("rows_before", "rows_removed", "rows_added", "rows_after")
 
 
 def deduplicate(
     destination: Destination, key: str, loaded_at: str, count_as: str | None = None
 ) -> None:
     """Keep only the newest copy of each key, optionally with the number of copies it had."""
-    destination.replace(latest_per_key(destination.read(), [key], [loaded_at], count_as))
+    landed = destination.read().drop(count_as) if count_as else destination.read()
+    destination.replace(latest_per_key(landed, [key], [loaded_at], count_as))
 
 
 def undo_window_overlap(
@@ -39,8 +34,7 @@ def undo_window_overlap(
         return
     landed = destination.read()
     offset = microseconds(time_of(landed.schema, column) - timestamp(any_bound))
-    on_bound = F.pmod(offset, F.lit(step // MICROSECOND)) == 0
-    repaired = halve_copies(landed, on_bound)
+    repaired = halve_copies(landed, F.pmod(offset, F.lit(step // MICROSECOND)) == 0)
     destination.replace(repaired, lambda staged: staged.write_note(_OVERLAP_NOTE, True))
 
 
@@ -49,118 +43,57 @@ def propagate_deletes(
 ) -> None:
     """Move every landed row whose key the source no longer holds to the archive.
 
-    The archive is written first, so a stop in between loses nothing, and a second attempt does
-    not archive the same rows again.
+    Only keys are compared, and only the files or partitions with such rows are rewritten. The
+    archive is written first, so a stop in between loses nothing, and the next attempt does not
+    archive the same rows again.
     """
     landed = destination.read()
-    landed_keys = landed.select(named(key)).dropna().distinct()
+    columns = [quoted(name) for name in landed.columns]
+    placed = landed.select(named(key), destination.part.alias("_part"))
+    gone = placed.where(named(key).isNotNull()).distinct().join(source, key, "left_anti")
     # Stored, the deleted keys have a size: Spark broadcasts few, and splits hot keys against many.
-    with materialized(landed_keys.join(source, key, "left_anti")) as deleted:
-        if deleted.isEmpty():
+    with materialized(gone) as deleted:
+        parts = _parts_of(deleted)
+        if not parts:
             return
-        removed = landed.join(deleted, key, "left_semi").select(*map(quoted, landed.columns))
+        removed = landed.join(deleted, key, "left_semi").select(columns)
         if archive.exists():
-            archived = archive.read().join(deleted, key, "left_semi")
-            removed = removed.exceptAll(archived.select(*map(quoted, landed.columns)))
+            archived = archive.read().join(deleted, key, "left_semi").select(columns)
+            removed = removed.exceptAll(archived)
         archive.append(removed)
-        destination.replace(landed.join(deleted, key, "left_anti").select(*map(quoted, landed.columns)))
+        destination.rewrite_parts(
+            parts, lambda rows: rows.join(deleted, key, "left_anti").select(columns)
+        )
 
 
 def roll_back_loads(
     destination: Destination, loaded_at: str, to: datetime, window_column: str, undone: Destination
 ) -> None:
-    """Remove the rows loaded after the time ``to``.
+    """Remove the rows loaded after ``to``, rewriting only the files or partitions that hold any.
 
     Each undone load is first recorded in ``undone`` with its rows and the range of its
     ``window_column``, which is what has to be loaded again.
     """
     landed = destination.read()
-    too_late = F.coalesce(time_of(landed.schema, loaded_at) > timestamp(to), F.lit(False))
+    too_late = time_of(landed.schema, loaded_at) > timestamp(to)
     moment = time_of(landed.schema, window_column)
-    later_loads = (
+    by_part = (
         landed.where(too_late)
-        .groupBy(named(loaded_at))
-        .agg(F.count("*").alias("rows_removed"), F.min(moment).alias("first_time"), F.max(moment).alias("last_time"))
+        .groupBy(named(loaded_at), destination.part.alias("_part"))
+        .agg(F.count("*").alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last"))
     )
-    with materialized(later_loads) as loads:
-        if loads.isEmpty():
+    with materialized(by_part) as found:
+        parts = _parts_of(found)
+        if not parts:
             return
+        loads = found.groupBy(named(loaded_at)).agg(
+            F.sum("rows").alias("rows_removed"),
+            F.min("first").alias("first_time"),
+            F.max("last").alias("last_time"),
+        )
         undone.append(loads.subtract(undone.read()) if undone.exists() else loads)
-    destination.replace(landed.where(~too_late))
-
-
-def compact(
-    destination: Destination, column: str, day_column: str, file_bytes: int = FILE_BYTES
-) -> DailyDestination:
-    """Rewrite a destination in place by the day of ``column``, in files of about ``file_bytes``.
-
-    Each day gets as many tasks as it needs files, so a heavy day is shared. Readers are switched
-    over only if every day has the same checksum as before.
-    """
-    spark, landed = destination.spark, destination.read()
-    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
-    place = F.expr("xxhash64(_metadata.file_path, _metadata.row_index)")
-    dated = landed.withColumns({"_place": place, day_column: day_of(landed.schema, column)})
-    before = checksums(dated.drop("_place"), day_column)
-
-    row_bytes = destination.size() / max(1, sum(checksum.rows for checksum in before.values()))
-    shares, file_count = [], 0
-    for day, checksum in before.items():
-        files = math.ceil(checksum.rows * row_bytes / file_bytes)
-        shares.append({"_day": day, "_first_file": file_count, "_files": files})
-        file_count += files
-    by_day = small_frame(spark, shares, "_day date, _first_file int, _files int")
-    file_number = F.expr("int(_first_file + pmod(_place, _files))")
-    arranged = (
-        dated.join(F.broadcast(by_day), named(day_column).eqNullSafe(F.col("_day")))
-        .repartitionById(max(1, file_count), file_number)
-        .drop("_place", *by_day.columns)
-        .sortWithinPartitions(named(day_column), named(column))
-    )
-    compacted = DailyDestination(spark, destination.path, day_column)
-    compacted.replace(arranged, lambda new: _verify(new, before, day_column), arranged=True)
-    return compacted
-
-
-def repair(destination: DailyDestination, wanted: DataFrame, column: str) -> DataFrame:
-    """Make the destination hold exactly the ``wanted`` rows, rewriting only the days that differ.
-
-    Checksums find those days without a shuffle of rows, and verify the new days before readers
-    see them. Returns, for each day, ``rows_before``, ``rows_removed``, ``rows_added`` and
-    ``rows_after``; an outdated row counts as removed and as added.
-    """
-    day, landed = destination.column, destination.read()
-    wanted = with_new_column(wanted, day, day_of(wanted.schema, column))
-    wanted = wanted.select(*map(quoted, landed.columns))
-    before, goal = checksums(landed, day), checksums(wanted, day)
-    wrong_days = differing_groups(before, goal)
-
-    kept = {d: checksum.rows for d, checksum in before.items() if d not in wrong_days}
-    if wrong_days:
-        days = small_frame(destination.spark, ({"_day": d} for d in wrong_days), "_day date")
-        mended = wanted.join(F.broadcast(days), named(day).eqNullSafe(F.col("_day")), "left_semi")
-        kept |= _shared_rows(destination.read_partitions(wrong_days), mended, day)
-        expected = {d: checksum for d, checksum in goal.items() if d in wrong_days}
-        destination.replace_partitions(mended, wrong_days, lambda new: _verify(new, expected, day))
-
-    after = dict(collect_small(destination.read().groupBy(named(day)).count(), "days"))
-    report = []
-    for d in before | after:
-        had, has, same = before[d].rows if d in before else 0, after.get(d, 0), kept.get(d, 0)
-        report.append({day: d, **dict(zip(_REPAIR_COUNTS, (had, had - same, has - same, has)))})
-    counts = ", ".join(f"{name} bigint" for name in _REPAIR_COUNTS)
-    return small_frame(destination.spark, report, f"{quoted(day)} date, {counts}")
-
-
-def _shared_rows(left: DataFrame, right: DataFrame, day: str) -> dict:
-    """Count, for each day, the rows that both sides hold, each copy matching at most one."""
-    sides = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
-    matches = sides.groupBy(*map(quoted, left.columns)).agg(
-        F.expr("least(count_if(_left), count_if(NOT _left)) AS _shared")
-    )
-    return dict(collect_small(matches.groupBy(named(day)).sum("_shared"), "days"))
+    destination.rewrite_parts(parts, lambda rows: rows.where(~too_late | too_late.isNull()))
 
 
-def _verify(staged: Destination, expected: dict, day: str) -> None:
-    if days := differing_groups(checksums(staged.read(), day), expected):
-        raise VerificationFailed(f"{len(days)} days in {staged.path} are not as expected")
+def _parts_of(rows: DataFrame) -> list:
+    return [part for (part,) in collect_small(rows.select("_part").distinct(), "files")]

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablesync.functions.times import holds_time
 from tablesync.session import map_concurrently, small_frame
@@ -21,6 +22,7 @@ class Lookup:
     """A table that was found, the error that prevented it, or neither for an unknown table."""
 
     table: Table | None = None
+    schema: StructType | None = None
     error: Exception | None = None
 
 
@@ -48,7 +50,7 @@ class Catalog:
         The column lists are null for a table that is unknown or could not be reached.
         """
         found = [
-            {"found_schema": schema_name, "found_table": table_name, **_columns(lookup.table)}
+            {"found_schema": schema_name, "found_table": table_name, **_columns(lookup.schema)}
             for (schema_name, table_name), lookup in self._lookups.items()
             if lookup.table or lookup.error
         ]
@@ -67,15 +69,15 @@ def _name(control_row: Row) -> tuple[str | None, str | None]:
 def _look_up(source: Source, schema_name: str | None, table_name: str) -> Lookup:
     try:
         table = source.find(table_name, schema_name)
-        return Lookup(table if table and table.schema.fields else None)
+        return Lookup(table, table.schema) if table else Lookup()
     except Exception as error:
         return Lookup(error=error)
 
 
-def _columns(table: Table | None) -> dict[str, list[str]]:
-    if table is None:
+def _columns(schema: StructType | None) -> dict[str, list[str]]:
+    if schema is None:
         return {}
     return {
-        "source_columns": [field.name.lower() for field in table.schema],
-        "time_columns": [field.name.lower() for field in table.schema if holds_time(field)],
+        "source_columns": [field.name.lower() for field in schema],
+        "time_columns": [field.name.lower() for field in schema if holds_time(field)],
     }

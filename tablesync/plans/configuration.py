@@ -48,14 +48,15 @@ class Configuration:
 
     def loads(self) -> DataFrame:
         """Return each control row with its addresses and its mapping entries in order."""
-        loads = as_control(self.control).withColumn(
-            "source_url", F.concat(self._connection_url(), "schema_name")
+        destination = F.concat("dest_location", "file_name")
+        loads = as_control(self.control).withColumns(
+            {
+                "source_url": F.concat(self._connection_url(), "schema_name"),
+                "source_name": F.concat("schema_name", F.lit("."), "table_name"),
+                "destination": destination,
+                "destination_uses": F.count(destination).over(Window.partitionBy(destination)),
+            }
         )
-        loads = loads.selectExpr(
-            "*",
-            "concat(schema_name, '.', table_name) AS source_name",
-            "concat(dest_location, file_name) AS destination",
-        ).withColumn("destination_uses", F.count("destination").over(Window.partitionBy("destination")))
         if self.field_map is None:
             return loads.withColumn("fields", F.expr(_NO_FIELDS))
         entry = "struct(int(pos) AS pos, source_field AS source, destination_field AS destination)"

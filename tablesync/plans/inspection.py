@@ -24,7 +24,9 @@ _BACKLOG = """
     next_time timestamp_ntz, newest_time timestamp_ntz
 """
 _UPDATE_TIMES = "id bigint, table_name string, last_modified timestamp_ntz, gate_open boolean"
-_UNMAPPED = "id bigint, table_name string, column_name string, table_rows bigint, filled_rows bigint"
+_UNMAPPED = """
+    id bigint, table_name string, column_name string, table_rows bigint, filled_rows bigint
+"""
 
 # Gives, for a load and its table's schema, the aggregates that make up each of its result rows.
 Measures = Callable[[Load, StructType], Iterable[Sequence[Column]]]
@@ -92,7 +94,8 @@ def preview(table: Table, loads: Iterable[Load], order_by: str) -> DataFrame:
     def first_rows(load_id: int | None, rows: DataFrame, count: int) -> DataFrame:
         row_no = F.row_number().over(Window.orderBy(named(order_by)))
         first = rows.orderBy(named(order_by)).limit(count)
-        return first.select(F.lit(load_id).cast("bigint").alias("load_id"), row_no.alias("row_no"), "*")
+        label = F.lit(load_id).cast("bigint")
+        return first.select(label.alias("load_id"), row_no.alias("row_no"), "*")
 
     previews = []
     for load in loads:
@@ -104,7 +107,9 @@ def preview(table: Table, loads: Iterable[Load], order_by: str) -> DataFrame:
     return union_all(previews or [first_rows(None, table.read(), 0)])
 
 
-def _measure(spark: SparkSession, loads: Iterable[Load], measures: Measures, schema: str) -> DataFrame:
+def _measure(
+    spark: SparkSession, loads: Iterable[Load], measures: Measures, schema: str
+) -> DataFrame:
     row_type = StructType.fromDDL(schema)
     by_table = defaultdict(list)
     for load in loads:

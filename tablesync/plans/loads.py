@@ -44,11 +44,14 @@ class Load:
     def has_table(self) -> bool:
         return "unknown_table" not in self.findings
 
+    @property
+    def has_window_column(self) -> bool:
+        """Whether this is an incremental load that names a time column of its table."""
+        return self.is_incremental and self.has_table and "bad_window_column" not in self.findings
+
     @property
     def selects_by_window(self) -> bool:
-        """Whether this is an incremental load whose window can be applied to its table."""
-        usable = self.has_table and not self.findings & {"bad_window_column", "null_bound"}
-        return self.is_incremental and usable
+        return self.has_window_column and self.window is not None
 
     @property
     def gate_open(self) -> bool:

@@ -62,7 +62,7 @@ def mapping_findings(control: DataFrame, field_map: DataFrame, source: Source) -
     Besides ``MAPPING_RULES``, an entry that belongs to no control row gets ``no_load``.
     """
     strays = field_map.selectExpr("table_id AS id").distinct().join(control, "id", "left_anti")
-    all_ids = control.unionByName(strays.selectExpr("id", "true AS stray"), allowMissingColumns=True)
+    all_ids = control.unionByName(strays.selectExpr("id", "true stray"), allowMissingColumns=True)
     return (
         _checked(Configuration(all_ids, field_map), source)
         .selectExpr("id AS table_id", "stray", "inline(field_findings)")

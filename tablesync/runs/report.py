@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.errors import TableSyncError
-from tablesync.functions.windows import TimeWindow
+from tablesync.functions.windows import TimeWindow, WindowSeries
 from tablesync.operators.loads import Receipt
 from tablesync.plans.loads import Load
 from tablesync.session import small_frame
@@ -31,14 +31,14 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
-    """The result for one load. ``steps`` is how far its window has yet to be moved."""
+    """The result for one load. ``passed`` are the windows that its state has to move past."""
 
     load: Load
     status: Status
     window: TimeWindow | None = None
     receipt: Receipt | None = None
     problem: str | None = None
-    steps: int = 0
+    passed: WindowSeries | None = None
 
 
 @dataclass(frozen=True)

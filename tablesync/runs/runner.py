@@ -22,7 +22,8 @@ from tablesync.runs.layout import OutputLayout
 from tablesync.runs.report import LoadsFailed, Outcome, RunReport, Status
 from tablesync.runs.state import ControlHistory, ControlStore
 from tablesync.session import CONCURRENT_JOBS, started_concurrently
-from tablesync.sinks.destination import Destination, WindowedDestination
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import WindowedDestination
 from tablesync.sources.base import Source
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,7 @@ class RunOptions:
         closed_windows: Windows include their end. Without it, windows that touch share no row.
         advance_all: Move windows as ``ControlStore.advance_all`` does.
         allow_switch: Let an incremental load add to a destination that holds a full copy.
+        allow_column_changes: Let a window add or leave out columns of its destination.
         transforms: Clean-up for the mapped rows of a load, by load id.
         concurrent_loads: How many loads run at a time.
     """
@@ -55,6 +57,7 @@ class RunOptions:
     closed_windows: bool = True
     advance_all: bool = False
     allow_switch: bool = False
+    allow_column_changes: bool = False
     transforms: Mapping[int, Transform] = field(default_factory=dict)
     concurrent_loads: int = CONCURRENT_JOBS
 
@@ -111,8 +114,10 @@ class Runner:
         return self._run_each(lambda load: self._load_due_windows(load, until), run_time)
 
     def destination(self, load: Load) -> Destination:
+        """Return where a load's rows go: by window if it is incremental, else a plain folder."""
         kind = WindowedDestination if load.is_incremental else Destination
-        return kind(self.spark, self._layout.path(load.destination))
+        path = self._layout.path(load.destination)
+        return kind(self.spark, path, self._options.allow_column_changes)
 
     def destinations(self, report: RunReport) -> dict[int, Destination]:
         """Return, by load id, the destinations that a run loaded."""
@@ -142,7 +147,7 @@ class Runner:
             return Outcome(load, Status.SKIPPED)
         fatal = _FATAL if self._options.gated else _FATAL | _FATAL_FOR_WINDOWS
         problems = sorted(load.findings & fatal)
-        problems += [f"mapping: {name}" for name in sorted(load.mapping_findings & _FATAL_IN_MAPPING)]
+        problems += sorted(f"mapping: {name}" for name in load.mapping_findings & _FATAL_IN_MAPPING)
         if load.destination in unsafe:
             problems.append("unsafe_destination")
         return Outcome(load, Status.INVALID, problem=", ".join(problems)) if problems else None
@@ -162,7 +167,8 @@ class Runner:
             receipt = load_snapshot(load.table, window.start, self._windows(load), shape, run_time)
         else:
             return Outcome(load, Status.WAITING, window)
-        return Outcome(load, Status.LOADED, window, receipt, steps=1)
+        passed = WindowSeries(window, 1, self._options.step)
+        return Outcome(load, Status.LOADED, window, receipt, passed=passed)
 
     def _load_due_windows(self, load: Load, until: datetime) -> Outcome:
         if load.is_full:
@@ -170,8 +176,9 @@ class Runner:
         due = WindowSeries.due(load.window, until, self._options.step)
         if due.count == 0:
             return Outcome(load, Status.WAITING, load.window)
-        receipt = backfill(load.table, load.window_column, due, self._windows(load), self._shape(load))
-        return Outcome(load, Status.LOADED, due.span, receipt, steps=due.count)
+        table, column = load.table, load.window_column
+        receipt = backfill(table, column, due, self._windows(load), self._shape(load))
+        return Outcome(load, Status.LOADED, due.span, receipt, passed=due)
 
     def _finished_earlier(self, load: Load, run_time: datetime) -> Outcome | None:
         """Recognize, by its receipt, a load that an earlier attempt of this run completed."""
@@ -190,22 +197,21 @@ class Runner:
         return Outcome(load, Status.LOADED, window, receipt)
 
     def _advance(self, outcomes: Sequence[Outcome], run_time: datetime) -> None:
-        step = self._options.step
-        shifts = {outcome.load.id: step * outcome.steps for outcome in outcomes if outcome.steps}
-        if not shifts:
+        loaded = {outcome.load.id: outcome.passed for outcome in outcomes if outcome.passed}
+        if not loaded:
             return
         if self._options.advance_all:
-            self.control.advance_all(F.col("id").isin(*shifts), run_time, step)
+            self.control.advance_all(F.col("id").isin(*loaded), run_time, self._options.step)
         else:
-            self.control.advance(shifts, run_time)
+            self.control.advance(loaded, run_time)
 
     def _shape(self, load: Load) -> Shape:
         return Shape(load.mapping, self._options.transforms.get(load.id))
 
     def _windows(self, load: Load) -> WindowedDestination:
         destination = self.destination(load)
-        if self._options.allow_switch and destination.holds_plain_files():
-            destination.adopt_plain_files(WindowedDestination.FULL_COPY)
+        if self._options.allow_switch:
+            destination.take_over_full_copy()
         return destination
 
 

@@ -1,21 +1,24 @@
 """The control state: where each load's next window is kept, and how it moves."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructField
 
 from tablesync.errors import ConcurrentUpdate, TableSyncError
 from tablesync.functions.times import DAY, timestamp
+from tablesync.functions.windows import WindowSeries
 from tablesync.plans.configuration import CONTROL_COLUMNS, as_control
 from tablesync.session import collect_small, small_frame
-from tablesync.sinks.destination import Destination, PartitionedDestination
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import PartitionedDestination
 from tablesync.sources.database import Database, Slicing, Transaction
 
 POSITION_COLUMNS = ("window_start", "window_end", "executed_at")
+VERSION = StructField("version_no", IntegerType())
 
 StateChange = Callable[[DataFrame], DataFrame]
 
@@ -31,11 +34,17 @@ class ControlStore(ABC):
     def update(self, change: StateChange) -> None:
         """Store ``change`` applied to the current rows."""
 
-    def advance(self, shifts: Mapping[int, timedelta], run_time: datetime) -> None:
-        """Move the windows of the loads in ``shifts`` by the given times, and stamp them."""
-        shift = _by_id({load_id: F.lit(by) for load_id, by in shifts.items()})
-        no_shift = F.lit(timedelta(0))
-        self.update(lambda rows: _moved(rows, F.coalesce(shift, no_shift), shift.isNotNull(), run_time))
+    def advance(self, loaded: Mapping[int, WindowSeries], run_time: datetime) -> None:
+        """Move each load, named by its id, past the windows that it has loaded, and stamp it.
+
+        A load that no longer stands at the first of those windows is left alone. It was moved by
+        someone else in the meantime, and moving it again would skip a window.
+        """
+        first_start = _by_id({key: timestamp(done.first.start) for key, done in loaded.items()})
+        distance = _by_id({key: F.lit(done.step * done.count) for key, done in loaded.items()})
+        stands_there = F.col("window_start") == first_start
+        shift = F.when(stands_there, distance).otherwise(timedelta(0))
+        self.update(lambda rows: _moved(rows, shift, stands_there, run_time))
 
     def advance_all(self, loaded: Column, run_time: datetime, step: timedelta = DAY) -> None:
         """Move every row's window by one step for each ``loaded`` row, and stamp those rows.
@@ -65,11 +74,14 @@ class ControlHistory(ControlStore):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = PartitionedDestination(spark, path, "version_no", IntegerType())
+        self._versions = PartitionedDestination(spark, path, VERSION)
+
+    def exists(self) -> bool:
+        return self._versions.exists()
 
     def initialize(self, control: DataFrame) -> None:
         """Store ``control`` as version 0, unless there is state already."""
-        if not self._versions.partitions():
+        if not self.exists():
             self._publish(0, as_control(control))
 
     def current_version(self) -> int:
@@ -82,7 +94,10 @@ class ControlHistory(ControlStore):
         return self.read_version(self.current_version())
 
     def read_version(self, version: int) -> DataFrame:
-        return self._versions.partition(version).read()
+        stored = self._versions.partition(version)
+        if not stored.exists():
+            raise TableSyncError(f"there is no version {version} in {self._versions.path}")
+        return stored.read()
 
     def history(self) -> DataFrame:
         """Return the rows of all versions, with ``version_no`` and ``is_current``."""
@@ -130,8 +145,8 @@ class DatabaseControl(ControlStore):
     def update(self, change: StateChange) -> None:
         current = self.read()
         before = {row.id: row for row in collect_small(current, "loads")}
-        snapshot = small_frame(current.sparkSession, map(Row.asDict, before.values()), current.schema)
-        after = change(snapshot).collect()
+        records = map(Row.asDict, before.values())
+        after = change(small_frame(current.sparkSession, records, current.schema)).collect()
         with self._database.transaction() as transaction:
             for row in after:
                 self._update_row(transaction, before[row.id], row)
@@ -141,18 +156,21 @@ class DatabaseControl(ControlStore):
         changed = [name for name in CONTROL_COLUMNS if before[name] != after[name]]
         if not changed:
             return
-        column = {name.lower(): self._database.quote(name) for name in self._table.schema.names}
-        expected = ["id", *changed]
-        assignments = ", ".join(f"{column[name]} = ?" for name in changed)
-        conditions = " AND ".join(
-            f"{column[name]} IS NULL" if before[name] is None else f"{column[name]} = ?"
-            for name in expected
+        assignments, new_values = self._terms(after, changed, if_null="= NULL")
+        conditions, old_values = self._terms(before, ["id", *changed], if_null="IS NULL")
+        statement = (
+            f"UPDATE {self._table.sql_name} SET {', '.join(assignments)} "
+            f"WHERE {' AND '.join(conditions)}"
         )
-        statement = f"UPDATE {self._table.sql_name} SET {assignments} WHERE {conditions}"
-        old_values = [before[name] for name in expected if before[name] is not None]
-        if transaction.execute(statement, [after[name] for name in changed] + old_values) != 1:
+        if transaction.execute(statement, new_values + old_values) != 1:
             raise ConcurrentUpdate(f"control row {before.id} was changed by someone else")
 
+    def _terms(self, row: Row, names: Sequence[str], if_null: str) -> tuple[list[str], list]:
+        """Return ``column = ?`` for each name, and the row's values to bind to the marks."""
+        column = {name.lower(): self._database.quote(name) for name in self._table.schema.names}
+        terms = [f"{column[name]} {if_null if row[name] is None else '= ?'}" for name in names]
+        return terms, [row[name] for name in names if row[name] is not None]
+
 
 def _moved(rows: DataFrame, shift: Column, stamped: Column, run_time: datetime) -> DataFrame:
     return rows.withColumns(

@@ -1,50 +1,49 @@
-"""Parquet destinations: plain folders that any engine can read.
+"""A Parquet destination: a plain folder that any engine can read.
 
-The objects here are the writer's handles, and a destination has one writer at a time.
+A ``Destination`` is the writer's handle on its folder, and a folder has one writer at a time.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable, Iterable
-from datetime import date, datetime
+from collections.abc import Callable, Collection
 from typing import Any, Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    IntegerType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
-
-from tablesync.errors import LayoutConflict, SchemaMismatch
-from tablesync.functions.columns import named, quoted
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tablesync.errors import SchemaMismatch, TableSyncError
+from tablesync.functions.columns import quoted
 from tablesync.session import small_frame
-from tablesync.sinks.schemas import differing_columns, retyped_columns, widened
-from tablesync.sinks.switch import Change, ChangeLog, Move
+from tablesync.sinks.schemas import clashing_columns, differing_columns, widened
+from tablesync.sinks.switch import Change, ChangeLog
 from tablesync.storage import VISIBLE, StoragePath
 
 # Parquet readers take a folder's schema from this file in preference to any data file.
 SCHEMA_FILE = "_common_metadata"
 
-# The folder name that Spark gives to the null value of a partition column.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Called with new content once it is complete; if it raises, readers never see that content.
-# The write that it was passed to returns its result.
+# Called with new content once it is complete. If it raises, readers never see that content;
+# otherwise the write that it was passed to returns its result.
 BeforeSwitch = Callable[["Destination"], Any]
 
 
 class Destination:
-    """A folder of Parquet files."""
+    """A folder of Parquet files.
+
+    Rows that are added to it must have its column names and types, in any order, or else
+    ``SchemaMismatch`` is raised before anything is written. With ``allow_column_changes``, columns
+    may be added or left out, though never retyped. They read as null in the files that lack them,
+    and no earlier file is rewritten.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | StoragePath):
+    def __init__(
+        self, spark: SparkSession, path: str | StoragePath, allow_column_changes: bool = False
+    ):
         self.spark = spark
-        self._open(StoragePath.of(spark, path) if isinstance(path, str) else path)
+        self._root = StoragePath.of(spark, path) if isinstance(path, str) else path
+        self._allow_column_changes = allow_column_changes
 
     @property
     def path(self) -> str:
@@ -55,6 +54,10 @@ class Destination:
         folder = self._folder()
         return folder.count(VISIBLE) > 0 or (folder / SCHEMA_FILE).exists()
 
+    def size(self) -> int:
+        """Return the bytes stored."""
+        return self._folder().size()
+
     def file_schema(self) -> StructType:
         """Return the columns that the files hold."""
         return self.read().schema
@@ -70,33 +73,17 @@ class Destination:
         """Read none of the files' columns, which is the cheapest way to count rows."""
         return self.spark.read.schema(StructType()).parquet(self._folder().pattern)
 
-    def size(self) -> int:
-        """Return the bytes stored."""
-        return self._folder().size()
-
     def create(self, schema: StructType) -> None:
         """Make an absent destination readable, with these columns and no rows."""
         if not self.exists():
             self._declare_schema(schema)
 
-    def append(self, rows: DataFrame, allow_column_changes: bool = False) -> None:
-        """Add rows by column name, creating the destination if it is absent.
-
-        Other names or types raise ``SchemaMismatch`` before anything is written. With
-        ``allow_column_changes``, columns may be added or left out, though never retyped; they
-        read as null in the files that lack them, and no earlier file is rewritten.
-        """
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the destination if it is absent."""
         if not self.exists():
             self.replace(rows)
             return
-        stored = self.schema()
-        compare = retyped_columns if allow_column_changes else differing_columns
-        if differing := compare(stored, rows.schema):
-            raise SchemaMismatch(self.path, differing)
-        schema = widened(stored, rows.schema)
-        if differing_columns(stored, rows.schema):
-            self._declare_schema(schema)
-        in_order = [quoted(name) for name in schema.names if name in rows.columns]
+        in_order = [quoted(name) for name in self._admit(rows.schema).names if name in rows.columns]
         self._writer(rows.selectExpr(*in_order)).mode("append").parquet(self.path)
 
     def replace(
@@ -107,16 +94,34 @@ class Destination:
         The present content stays readable until the new one is complete. ``arranged`` says that
         the rows are already divided among tasks the way they should be divided into files.
         """
-        folder, change = self._folder(), self._changes.begin()
-        result = self._stage(rows, change.staged, before_switch, arranged)
-        change.switch(_swap(folder, change.staged, change.previous))
+        change = self._begin_change()
+        result = self._stage(rows, change, before_switch, arranged)
+        change.switch_whole()
         return result
 
+    @property
+    def part(self) -> Column:
+        """For a row of ``read``, the part that has to be rewritten to change it: its file."""
+        return F.col("_metadata.file_name")
+
+    def rewrite_parts(self, parts: Collection, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some parts with what ``rewrite`` makes of them."""
+        change, names = self._begin_change(), [unquote(part) for part in parts]
+        self._stage(rewrite(self._read_children(names)), change)
+        change.switch_children(removed=names)
+
     def previous(self) -> Self | None:
-        """Return what the latest replacement took out of this destination, if there was one."""
-        contents = self._changes.previous_contents()
+        """Return the content that the latest ``replace`` took out, if there was any."""
+        contents = ChangeLog(self._folder()).previous_contents()
         return self._at(contents[-1]) if contents else None
 
+    def restore_previous(self) -> None:
+        """Undo the latest ``replace`` by renaming alone. What it undoes becomes ``previous``."""
+        previous = self.previous()
+        if previous is None:
+            raise TableSyncError(f"{self.path} has no previous content")
+        self._begin_change().switch_whole(previous._root)
+
     def write_note(self, name: str, value: Any) -> None:
         """Keep a small value with the data, in a file that Parquet readers pass over."""
         (self._folder() / f"_{name}.json").write_json(value)
@@ -124,205 +129,57 @@ class Destination:
     def read_note(self, name: str) -> Any:
         return (self._folder() / f"_{name}.json").read_json()
 
-    def _open(self, root: StoragePath) -> None:
-        self._root = root
-        self._changes = ChangeLog(root)
-
     def _at(self, root: StoragePath) -> Self:
         """Return a destination with this one's layout in another folder."""
         other = copy.copy(self)
-        other._open(root)
+        other._root = root
         return other
 
     def _folder(self) -> StoragePath:
-        self._changes.complete_unfinished()
+        ChangeLog(self._root).complete_unfinished()
         return self._root
 
-    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
-        return rows.write
-
-    def _stage(
-        self,
-        rows: DataFrame,
-        folder: StoragePath,
-        before_switch: BeforeSwitch | None,
-        arranged: bool = False,
-    ) -> Any:
-        self._writer(rows, arranged).parquet(folder.uri)
-        if folder.count(VISIBLE) == 0:
-            self._write_schema_file(rows.schema, folder)
-        return before_switch(self._at(folder)) if before_switch else None
-
-    def _declare_schema(self, schema: StructType) -> None:
-        folder, change = self._folder(), self._changes.begin()
-        self._write_schema_file(schema, change.staged)
-        change.switch(_swap_child(folder, change, SCHEMA_FILE))
-
-    def _write_schema_file(self, schema: StructType, folder: StoragePath) -> None:
-        written = folder.parent / "schema"
-        small_frame(self.spark, [], schema).write.parquet(written.uri)
-        (written / written.names()[0]).move_to(folder / SCHEMA_FILE)
-
-
-class PartitionedDestination(Destination):
-    """A destination with one folder for each value of a date, timestamp or integer column."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str, data_type: DataType):
-        super().__init__(spark, path)
-        self.column = column
-        self._field = StructField(column, data_type)
-
-    def partitions(self) -> list:
-        """List the stored values of the partition column other than null, in order."""
-        parse = _PARSERS[self._field.dataType]
-        texts = (unquote(name.partition("=")[2]) for name in self._partition_names())
-        return sorted(parse(text) for text in texts if text != NULL_PARTITION)
-
-    def partition(self, value: Any) -> Destination:
-        """Return one partition for reading on its own, without the partition column."""
-        return Destination(self.spark, self._folder() / self._name_of(value))
-
-    def file_schema(self) -> StructType:
-        # One partition tells the schema without listing the files of all.
-        folder = self._folder()
-        names = [] if (folder / SCHEMA_FILE).exists() else self._partition_names()
-        sample = self.spark.read.parquet((folder / names[0] if names else folder).pattern)
-        return StructType([field for field in sample.schema if field.name != self.column])
-
-    def schema(self) -> StructType:
-        return StructType([*self.file_schema(), self._field])
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self._folder().pattern)
-
-    def read_without_values(self) -> DataFrame:
-        return self.spark.read.schema(StructType([self._field])).parquet(self._folder().pattern)
+    def _begin_change(self) -> Change:
+        return ChangeLog(self._folder()).begin()
 
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        """Read some partitions without listing the files of the others."""
-        folder = self._folder()
-        names = set(map(self._name_of, values)) & set(self._partition_names())
+    def _read_children(self, names: Collection[str]) -> DataFrame:
         if not names:
             return small_frame(self.spark, [], self.schema())
-        reader = self.spark.read.schema(self.schema()).option("basePath", folder.uri)
-        return reader.parquet(*((folder / name).pattern for name in sorted(names)))
-
-    def append(self, rows: DataFrame, allow_column_changes: bool = False) -> None:
-        self._require_partitioned()
-        super().append(rows, allow_column_changes)
+        reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
+        return reader.parquet(*((self._root / name).pattern for name in sorted(names)))
 
-    def write_partition(
-        self, value: Any, rows: DataFrame, before_switch: BeforeSwitch | None = None
-    ) -> Any:
-        """Create or replace one partition, without a shuffle. The rows lack its column."""
-        if self.column.lower() in map(str.lower, rows.columns):
-            raise LayoutConflict(f"column {self.column} is kept for the partitions of {self.path}")
-        self._require_schema(StructType([*rows.schema, self._field]))
-        folder, change, name = self._folder(), self._changes.begin(), self._name_of(value)
-        result = self.partition(value)._stage(rows, change.staged, before_switch)
-        change.switch(_swap(folder / name, change.staged, change.previous / name))
-        return result
+    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        return rows.write
 
-    def replace_partitions(
+    def _stage(
         self,
         rows: DataFrame,
-        clear: Iterable = (),
+        change: Change,
         before_switch: BeforeSwitch | None = None,
         arranged: bool = False,
     ) -> Any:
-        """Replace the partitions that ``rows`` fall into, leaving the files of all others alone.
-
-        The partitions in ``clear`` end up empty if no row falls into them, which Spark's dynamic
-        partition overwrite cannot do.
-        """
-        if not self.exists():
-            return self.replace(rows, before_switch, arranged)
-        self._require_schema(rows.schema)
-        folder, change = self._folder(), self._changes.begin()
-        result = self._stage(rows, change.staged, before_switch, arranged)
-        written = change.staged.names()
-        emptied = set(map(self._name_of, clear)).intersection(self._partition_names()) - set(written)
-        moves = [move for name in written for move in _swap_child(folder, change, name)]
-        change.switch(moves + [(folder / name, change.previous / name) for name in sorted(emptied)])
-        return result
-
-    def holds_plain_files(self) -> bool:
-        """Tell whether there is data outside the partition folders, as a full load leaves it."""
-        folder = self._folder()
-        return folder.count(VISIBLE) > folder.count(f"{self.column}=*")
-
-    def adopt_plain_files(self, value: Any) -> None:
-        """Make the data outside the partition folders the partition ``value``, by renaming only."""
-        folder, target = self._folder(), self._name_of(value)
-        names = set(folder.names()) - set(self._partition_names())
-        self._changes.begin().switch([(folder / name, folder / target / name) for name in names])
-
-    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
-        # Rebalancing gathers each partition into few files, yet splits a heavy one among tasks.
-        gathered = rows if arranged else rows.hint("rebalance", named(self.column))
-        return gathered.write.partitionBy(self.column)
-
-    def _require_partitioned(self) -> None:
-        if self.holds_plain_files():
-            raise LayoutConflict(f"{self.path} holds a full copy; allow the switch to add to it")
-
-    def _require_schema(self, offered: StructType) -> None:
-        if self.exists():
-            self._require_partitioned()
-            if differing := differing_columns(self.schema(), offered):
-                raise SchemaMismatch(self.path, differing)
+        self._writer(rows, arranged).parquet(change.staged.uri)
+        if change.staged.count(VISIBLE) == 0:
+            self._stage_schema_file(rows.schema, change)
+        return before_switch(self._at(change.staged)) if before_switch else None
 
-    def _partition_names(self) -> list[str]:
-        return self._folder().names(f"{self.column}=*")
-
-    def _name_of(self, value: Any) -> str:
-        """Return the folder name that Spark's writer gives to a value."""
-        text = NULL_PARTITION if value is None else str(value)
-        if isinstance(value, datetime) and value.microsecond:
-            text = text.rstrip("0")
-        return f"{self.column}={text.replace(':', '%3A')}"
-
-
-class DailyDestination(PartitionedDestination):
-    """A destination with one folder for each calendar day."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str = "window_day"):
-        super().__init__(spark, path, column, DateType())
-
-
-class WindowedDestination(PartitionedDestination):
-    """A destination with one folder for each loaded window, labelled with the window's start.
-
-    Because a window has a place of its own, loading it again replaces it instead of doubling it.
-    """
-
-    LABEL = "load_window"
-
-    # The label of a full copy that was there before the first window.
-    FULL_COPY = datetime.min
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, self.LABEL, TimestampNTZType())
-
-    def rows(self) -> DataFrame:
-        """Read all windows as one table, without their labels."""
-        return self.read().drop(self.LABEL)
-
-    def latest(self) -> DataFrame:
-        """Read only the newest window, which for a gated load is its current snapshot."""
-        return self.partition(self.partitions()[-1]).read()
-
-
-_PARSERS = {
-    DateType(): date.fromisoformat,
-    TimestampNTZType(): datetime.fromisoformat,
-    IntegerType(): int,
-}
-
-
-def _swap(live: StoragePath, staged: StoragePath, previous: StoragePath) -> list[Move]:
-    return [(live, previous), (staged, live)] if live.exists() else [(staged, live)]
+    def _admit(self, offered: StructType) -> StructType:
+        """Check columns that are about to be added, and return the schema with them."""
+        stored = self.schema()
+        refuse = clashing_columns if self._allow_column_changes else differing_columns
+        if refused := refuse(stored, offered):
+            raise SchemaMismatch(self.path, refused)
+        schema = widened(stored, offered)
+        if differing_columns(stored, offered):
+            self._declare_schema(schema)
+        return schema
 
+    def _declare_schema(self, schema: StructType) -> None:
+        change = self._begin_change()
+        self._stage_schema_file(schema, change)
+        change.switch_children([SCHEMA_FILE])
 
-def _swap_child(folder: StoragePath, change: Change, name: str) -> list[Move]:
-    return _swap(folder / name, change.staged / name, change.previous / name)
+    def _stage_schema_file(self, schema: StructType, change: Change) -> None:
+        written = change.staged / "_schema"
+        small_frame(self.spark, [], schema).write.parquet(written.uri)
+        (written / written.names()[0]).move_to(change.staged / SCHEMA_FILE)

@@ -13,10 +13,10 @@ def differing_columns(stored: StructType, offered: StructType) -> list[str]:
     return sorted(name for name in left | right if left.get(name) != right.get(name))
 
 
-def retyped_columns(stored: StructType, offered: StructType) -> list[str]:
-    """Return, sorted, the names that both sides have with different types."""
-    shared = set(stored.names) & set(offered.names)
-    return [name for name in differing_columns(stored, offered) if name in shared]
+def clashing_columns(stored: StructType, offered: StructType) -> list[str]:
+    """Return, sorted, the names that both sides have, but with another type or in another case."""
+    shared = set(map(str.lower, stored.names)) & set(map(str.lower, offered.names))
+    return [name for name in differing_columns(stored, offered) if name.lower() in shared]
 
 
 def widened(stored: StructType, offered: StructType) -> StructType:

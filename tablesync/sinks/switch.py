@@ -1,61 +1,89 @@
 """Switching a destination over to content that was written beside it.
 
 Spark's overwrite mode deletes before it writes, so a job that fails leaves nothing to read. Here
-new content is complete before a few renames put it in place. What it replaces is kept:
+new content is complete before renames put it in place, and what it replaces is kept:
 
-    lake/accounts                                   the destination
-    lake/_changes/accounts/<change>/staged          new content, until the switch
-    lake/_changes/accounts/<change>/previous        old content, after the switch
+    lake/accounts                               the destination
+    lake/_changes/accounts/<change>/staged      new content, until the switch
+    lake/_changes/accounts/<change>/previous    the whole old content, if all was replaced
+    lake/_changes/accounts/<change>/parts       the old files or partitions, if only some were
 """
 
 import uuid
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from collections.abc import Collection, Sequence
+from datetime import UTC, datetime
 
 from tablesync.storage import StoragePath
 
 CHANGES_FOLDER = "_changes"
+
+_PREVIOUS = "previous"
 _UNFINISHED = "_unfinished.json"
 
 Move = tuple[StoragePath, StoragePath]
 
 
 class Change:
-    """One change to a destination, with room for its new and its previous content."""
-
-    def __init__(self, log: StoragePath, name: str):
-        self._log = log
-        self._home = log / name
-        self.staged = self._home / "staged"
-        self.previous = self._home / "previous"
-
-    def switch(self, moves: Sequence[Move]) -> None:
-        """Carry out the moves in order. Several are noted first, so they can be completed later."""
-        noted = len(moves) > 1
-        if noted:
-            note = self._home / "moves.json"
-            pairs = [(source.uri, target.uri) for source, target in moves]
-            note.write_json({"note": note.uri, "moves": pairs})
-            note.move_to(self._log / _UNFINISHED)
+    """One change to the folder ``live``, with room for its new and its old content."""
+
+    def __init__(self, live: StoragePath, home: StoragePath):
+        self.staged = home / "staged"
+        self._live = live
+        self._home = home
+
+    def switch_whole(self, content: StoragePath | None = None) -> None:
+        """Put the staged folder, or else ``content``, in the place of the live one."""
+        retired = [(self._live, self._home / _PREVIOUS)] if self._live.exists() else []
+        self._carry_out([*retired, (content or self.staged, self._live)])
+
+    def switch_as_child(self, name: str) -> None:
+        """Make the staged folder the live one's child ``name``."""
+        self._carry_out([*self._retiring(name), (self.staged, self._live / name)])
+
+    def switch_children(
+        self, names: Sequence[str] | None = None, removed: Collection[str] = ()
+    ) -> None:
+        """Move in the staged children, or only ``names``, and take out the ``removed`` ones."""
+        names = self.staged.names() if names is None else names
+        moves = []
+        for name in names:
+            moves += [*self._retiring(name), (self.staged / name, self._live / name)]
+        for name in sorted(set(removed) - set(names)):
+            moves += self._retiring(name)
+        self._carry_out(moves)
+
+    def nest_children(self, names: Sequence[str], folder: str) -> None:
+        """Move some of the live folder's children down into its child ``folder``."""
+        self._carry_out([(self._live / name, self._live / folder / name) for name in names])
+
+    def _retiring(self, name: str) -> list[Move]:
+        child = self._live / name
+        return [(child, self._home / "parts" / name)] if child.exists() else []
+
+    def _carry_out(self, moves: Sequence[Move]) -> None:
+        """Rename in order. Several renames are noted first, so that a stop cannot strand them."""
+        note, marker = self._home / "moves.json", self._home.parent / _UNFINISHED
+        if len(moves) > 1:
+            note.write_json({"note": note.uri, "moves": [(old.uri, new.uri) for old, new in moves]})
+            moves = [(note, marker), *moves, (marker, note)]
         for source, target in moves:
             source.move_to(target)
-        if noted:
-            (self._log / _UNFINISHED).move_to(note)
 
 
 class ChangeLog:
-    """All changes to one destination, oldest first."""
+    """All changes to the folder ``live``."""
 
-    def __init__(self, destination: StoragePath):
-        self._folder = destination.parent / CHANGES_FOLDER / destination.name
+    def __init__(self, live: StoragePath):
+        self._live = live
+        self._folder = live.parent / CHANGES_FOLDER / live.name
 
     def begin(self) -> Change:
-        now = datetime.now(timezone.utc)
-        return Change(self._folder, f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        return Change(self._live, self._folder / name)
 
     def previous_contents(self) -> list[StoragePath]:
-        """List the folders that hold what each change replaced."""
-        folders = (Change(self._folder, name).previous for name in self._folder.names())
+        """List the whole contents that were replaced, oldest first."""
+        folders = (self._folder / name / _PREVIOUS for name in self._folder.names())
         return [folder for folder in folders if folder.exists()]
 
     def complete_unfinished(self) -> None:

@@ -46,7 +46,7 @@ class StoragePath:
 
     @property
     def parent(self) -> StoragePath:
-        return self.at(self._path.getParent().toString())
+        return self.at(self.uri.rpartition("/")[0])
 
     @property
     def pattern(self) -> str:

@@ -12,7 +12,11 @@ class FileFeed:
     """Arriving files with a declared schema. A backlog is read ``batch_bytes`` at a time."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        batch_bytes: int = BATCH_BYTES,
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.spark = spark

@@ -50,7 +50,12 @@ class MappedAppend(StreamLoad):
     """
 
     def __init__(
-        self, feed: FileFeed, progress_path: str, path: str, column: str, mapping: ColumnMapping = ()
+        self,
+        feed: FileFeed,
+        progress_path: str,
+        path: str,
+        column: str,
+        mapping: ColumnMapping = (),
     ):
         super().__init__(feed, progress_path)
         self._path = path
@@ -64,7 +69,8 @@ class MappedAppend(StreamLoad):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         by_day = self._mapped(stream).hint("rebalance", DAY_COLUMN)
-        return by_day.writeStream.format("parquet").partitionBy(DAY_COLUMN).option("path", self._path)
+        writer = by_day.writeStream.format("parquet").option("path", self._path)
+        return writer.partitionBy(DAY_COLUMN)
 
     def _mapped(self, stream: DataFrame) -> DataFrame:
         dated = with_new_column(stream, DAY_COLUMN, day_of(stream.schema, self._column))
@@ -126,6 +132,7 @@ class DailyTotals(StreamLoad):
         self._wait = wait
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        loaded_at = load_time(F.col(DAY_COLUMN), self._wait)
         totals = (
             stream.where(self._moment.isNotNull())
             .groupBy(F.to_date(self._moment).alias(DAY_COLUMN))
@@ -136,7 +143,7 @@ class DailyTotals(StreamLoad):
                 F.max(self._moment).alias("last_time"),
                 F.max(self._arrived_at).alias("last_arrival"),
             )
-            .withColumn("needs_reload", F.col("last_arrival") > load_time(F.col(DAY_COLUMN), self._wait))
+            .withColumn("needs_reload", F.col("last_arrival") > loaded_at)
         )
         writer = totals.writeStream.outputMode("complete")
         return writer.foreachBatch(lambda batch, _: self._report.replace(batch))

@@ -5,13 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.times import DAY, local_midnight_in_utc
+from tablesync.functions.times import DAY, local_midnight_in_utc, timestamp
 from tablesync.jobs import wallet
 from tablesync.jobs.wallet import APRIL, FEBRUARY, LANDED_COLUMNS, NIGHTLY_WAIT
 from tablesync.operators.backfill import load_by_day, load_history, reload_days
 from tablesync.plans.configuration import CONTROL_SCHEMA, INCREMENTAL
 from tablesync.plans.slicing import split_heavy_days
-from tablesync.runs.runner import Runner
+from tablesync.runs.runner import Runner, RunOptions
 from tablesync.session import scratch_folder, small_frame
 from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
 

@@ -6,7 +6,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructField
 
 from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.times import (
@@ -109,7 +109,7 @@ class MonthlyBackfill:
     _PROGRESS_SCHEMA = f"{MONTH} date, attempt int"
 
     def __init__(self, spark: SparkSession, path: str, progress_path: str):
-        self.destination = PartitionedDestination(spark, path, self.MONTH, DateType())
+        self.destination = PartitionedDestination(spark, path, StructField(self.MONTH, DateType()))
         self._spark = spark
         self._progress = Destination(spark, progress_path)
 

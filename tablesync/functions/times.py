@@ -61,10 +61,17 @@ def microseconds(duration: Column) -> Column:
     return F.call_function("div", duration, F.lit(MICROSECOND))
 
 
+def floor_div(length: Column, step: timedelta) -> Column:
+    """Return the greatest n, negative ones included, with ``n * step <= length`` microseconds."""
+    unit = step // MICROSECOND
+    # ``div`` rounds towards zero, so the length is first lifted above it by whole steps.
+    lift = 2**62 // unit
+    return F.call_function("div", length + lift * unit, F.lit(unit)) - lift
+
+
 def floor_steps(duration: Column, step: timedelta) -> Column:
     """Return the greatest n, negative ones included, with ``n * step <= duration``."""
-    length, unit = microseconds(duration), F.lit(step // MICROSECOND)
-    return F.call_function("div", length - F.pmod(length, unit), unit)
+    return floor_div(microseconds(duration), step)
 
 
 def ceil_steps(duration: Column, step: timedelta) -> Column:

@@ -15,7 +15,8 @@ from tablesync.functions.times import (
     DAY,
     MICROSECOND,
     ceil_steps,
-    floor_steps,
+    floor_div,
+    microseconds,
     steps_after,
     timestamp,
 )
@@ -92,6 +93,12 @@ class WindowSeries:
         """Return the windows from ``first`` on that end at or before ``until``."""
         return cls(first, max(0, (until - first.end) // step + 1), step)
 
+    @classmethod
+    def before(cls, following: TimeWindow, since: datetime, step: timedelta = DAY) -> WindowSeries:
+        """Return the windows that lead up to ``following`` and start at or after ``since``."""
+        count = max(0, (following.start - since) // step)
+        return cls(following.shifted(-step * count), count, step)
+
     def __iter__(self) -> Iterator[TimeWindow]:
         return (self.first.shifted(self.step * index) for index in range(self.count))
 
@@ -111,12 +118,17 @@ class WindowSeries:
         The windows of a row follow from arithmetic on its time, so any number of windows costs
         one scan and no join.
         """
-        numbered = with_new_column(rows, name, F.explode(self._indexes_holding(moment)))
-        return numbered.withColumn(name, steps_after(self.first.start, named(name), self.step))
+        earliest, latest = self._indexes_holding(named(name))
+        return (
+            with_new_column(rows, name, self._offset(moment))
+            .withColumn(name, F.explode(F.when(earliest <= latest, F.sequence(earliest, latest))))
+            .withColumn(name, steps_after(self.first.start, named(name), self.step))
+        )
 
     def first_start_holding(self, moment: Column) -> Column:
         """Return the start of the earliest window that holds ``moment``, or null."""
-        return steps_after(self.first.start, F.get(self._indexes_holding(moment), 0), self.step)
+        earliest, latest = self._indexes_holding(self._offset(moment))
+        return F.when(earliest <= latest, steps_after(self.first.start, earliest, self.step))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """List the windows as ``window_start`` and ``window_end``."""
@@ -125,11 +137,15 @@ class WindowSeries:
             steps_after(self.first.end, F.col("id"), self.step).alias("window_end"),
         )
 
-    def _indexes_holding(self, moment: Column) -> Column:
-        earliest = ceil_steps(moment - timestamp(self.first.last), self.step)
-        latest = floor_steps(moment - timestamp(self.first.start), self.step)
-        earliest, latest = F.greatest(earliest, F.lit(0)), F.least(latest, F.lit(self.count - 1))
-        return F.when(moment.isNotNull() & (earliest <= latest), F.sequence(earliest, latest))
+    def _offset(self, moment: Column) -> Column:
+        return microseconds(moment - timestamp(self.first.start))
+
+    def _indexes_holding(self, offset: Column) -> tuple[Column, Column]:
+        """Return the first window not over at an offset, and the last one begun, by number."""
+        reach = (self.first.last - self.first.start) // MICROSECOND
+        earliest = F.greatest(-floor_div(reach - offset, self.step), F.lit(0))
+        latest = F.least(floor_div(offset, self.step), F.lit(self.count - 1))
+        return earliest, F.when(offset.isNotNull(), latest)
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from tablesync.session import small_frame
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import DailyDestination
 
-FILE_BYTES = 256 * 2**20
+FILE_BYTES = 128 * 2**20
 
 
 def compact(
@@ -38,7 +38,6 @@ def compact(
         dated.join(F.broadcast(by_day), named(day_column).eqNullSafe(F.col("_day")))
         .repartitionById(file_count, F.expr("int(_first_file + pmod(_place, _files))"))
         .drop("_place", *by_day.columns)
-        .sortWithinPartitions(named(day_column), named(column))
     )
     compacted = DailyDestination(spark, destination.path, day_column)
     compacted.replace(

@@ -140,7 +140,7 @@ class CurrentCopy:
         rivals = (
             stored.unionByName(incoming.select(*map(quoted, stored.columns)))
             .withColumn("_is_change", F.col(LAST_CHANGE).isNotNull())
-            .repartition(self._BUCKET)
+            .repartitionById(buckets, self._BUCKET)
         )
         order = ["_is_change", feed.changed_at, LAST_CHANGE]
         merged = latest_per_key(rivals, [self._BUCKET, feed.key], order).drop("_is_change")

@@ -56,14 +56,13 @@ def propagate_deletes(
         parts = _parts_of(deleted)
         if not parts:
             return
-        removed = landed.join(deleted, key, "left_semi").select(columns)
+        affected = destination.read_parts(parts)
+        removed = affected.join(deleted, key, "left_semi").select(columns)
         if archive.exists():
             archived = archive.read().join(deleted, key, "left_semi").select(columns)
             removed = removed.exceptAll(archived)
         archive.append(removed)
-        destination.rewrite_parts(
-            parts, lambda rows: rows.join(deleted, key, "left_anti").select(columns)
-        )
+        destination.replace_parts(parts, affected.join(deleted, key, "left_anti").select(columns))
 
 
 def roll_back_loads(
@@ -92,7 +91,8 @@ def roll_back_loads(
             F.max("last").alias("last_time"),
         )
         undone.append(loads.subtract(undone.read()) if undone.exists() else loads)
-    destination.rewrite_parts(parts, lambda rows: rows.where(~too_late | too_late.isNull()))
+    kept = destination.read_parts(parts).where(~too_late | too_late.isNull())
+    destination.replace_parts(parts, kept)
 
 
 def _parts_of(rows: DataFrame) -> list:

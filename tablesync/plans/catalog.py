@@ -3,19 +3,12 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Row, SparkSession
 from pyspark.sql.types import StructType
 
-from tablesync.functions.times import holds_time
-from tablesync.session import map_concurrently, small_frame
+from tablesync.session import map_concurrently
 from tablesync.sources.base import Source, Table
 
-_SCHEMA = """
-    found_schema string, found_table string, source_columns array<string>,
-    time_columns array<string>
-"""
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -30,7 +23,6 @@ class Catalog:
     """Looks up each table named by some control rows once, reading its schema but no rows."""
 
     def __init__(self, spark: SparkSession, source: Source, control_rows: Iterable[Row]):
-        self._spark = spark
         names = list({_name(row) for row in control_rows if row.table_name is not None})
         lookups = map_concurrently(spark, lambda name: _look_up(source, *name), names)
         self._lookups = dict(zip(names, lookups))
@@ -44,23 +36,6 @@ class Catalog:
             if lookup.error:
                 raise lookup.error
 
-    def annotate(self, loads: DataFrame) -> DataFrame:
-        """Add ``table_known`` and the lower-cased ``source_columns`` and ``time_columns``.
-
-        The column lists are null for a table that is unknown or could not be reached.
-        """
-        found = [
-            {"found_schema": schema_name, "found_table": table_name, **_columns(lookup.schema)}
-            for (schema_name, table_name), lookup in self._lookups.items()
-            if lookup.table or lookup.error
-        ]
-        same_table = F.expr("schema_name <=> found_schema AND table_name = found_table")
-        return (
-            loads.join(small_frame(self._spark, found, _SCHEMA), same_table, "left")
-            .withColumn("table_known", F.col("found_table").isNotNull())
-            .drop("found_schema", "found_table")
-        )
-
 
 def _name(control_row: Row) -> tuple[str | None, str | None]:
     return control_row.schema_name, control_row.table_name
@@ -72,12 +47,3 @@ def _look_up(source: Source, schema_name: str | None, table_name: str) -> Lookup
         return Lookup(table, table.schema) if table else Lookup()
     except Exception as error:
         return Lookup(error=error)
-
-
-def _columns(schema: StructType | None) -> dict[str, list[str]]:
-    if schema is None:
-        return {}
-    return {
-        "source_columns": [field.name.lower() for field in schema],
-        "time_columns": [field.name.lower() for field in schema if holds_time(field)],
-    }

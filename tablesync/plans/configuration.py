@@ -1,10 +1,13 @@
 """The three configuration tables, and the loads that they describe together."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.functions.columns import find_field, named, quoted
+
 FULL = 0
 INCREMENTAL = 1
 
@@ -23,13 +26,39 @@ CONTROL_COLUMNS = {
 }
 CONTROL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CONTROL_COLUMNS.items())
 
+# A control table may do without these if none of its loads needs them.
+OPTIONAL_COLUMNS = ("schema_name", "window_column", "last_modified")
+
 _NO_FIELDS = "CAST(array() AS array<struct<pos: int, source: string, destination: string>>)"
 
 
 def as_control(rows: DataFrame) -> DataFrame:
     """Give control rows their standard types; the flag may be a boolean, the bounds dates."""
-    casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in CONTROL_COLUMNS.items()]
-    return rows.selectExpr(*casts, f"* EXCEPT ({', '.join(CONTROL_COLUMNS)})")
+    absent = [name for name in OPTIONAL_COLUMNS if not find_field(rows.schema, name)]
+    casts = [
+        f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}"
+        for name, kind in CONTROL_COLUMNS.items()
+    ]
+    others = [quoted(name) for name in rows.columns if name.lower() not in CONTROL_COLUMNS]
+    return rows.selectExpr(*casts, *others)
+
+
+@dataclass(frozen=True)
+class StoredNames:
+    """The names under which an existing installation keeps one configuration table.
+
+    ``columns`` gives, for each standard column that is called otherwise there, its stored name.
+    """
+
+    table: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def of(self, standard_name: str) -> str:
+        return self.columns.get(standard_name, standard_name)
+
+    def standardize(self, rows: DataFrame) -> DataFrame:
+        """Add the standard columns to stored rows."""
+        return rows.withColumns({name: named(stored) for name, stored in self.columns.items()})
 
 
 @dataclass(frozen=True)
@@ -38,7 +67,8 @@ class Configuration:
 
     ``control`` has one row for each load, with the columns of ``CONTROL_COLUMNS``. ``field_map``
     (table_id, pos, source_field, destination_field) chooses and renames columns; a load without
-    entries carries them all. ``connections`` (id, jdbc_url) says where the sources live.
+    entries carries them all, and without ``pos`` the entries go by name. ``connections`` (id,
+    jdbc_url) says where the sources live.
     """
 
     control: DataFrame
@@ -60,7 +90,7 @@ class Configuration:
         if self.field_map is None:
             return loads.withColumn("fields", F.expr(_NO_FIELDS))
         entry = "struct(int(pos) AS pos, source_field AS source, destination_field AS destination)"
-        fields = self.field_map.groupBy(F.col("table_id").alias("id")).agg(
+        fields = _with_positions(self.field_map).groupBy(F.col("table_id").alias("id")).agg(
             F.expr(f"sort_array(collect_list({entry})) AS fields")
         )
         return loads.join(fields, "id", "left").withColumn(
@@ -91,5 +121,12 @@ class Configuration:
         return self.connections.where(F.col("id") == self.connection_id).select("jdbc_url").scalar()
 
 
+def _with_positions(field_map: DataFrame) -> DataFrame:
+    if find_field(field_map.schema, "pos"):
+        return field_map
+    by_name = Window.partitionBy("table_id").orderBy("destination_field", "source_field")
+    return field_map.withColumn("pos", F.row_number().over(by_name))
+
+
 def _listed(side: str) -> Column:
     return F.expr(f"if(size(fields) = 0, '*', array_join(fields.{side}, ', ', ''))")

@@ -6,10 +6,9 @@ from datetime import datetime
 from pyspark.sql import Row
 
 from tablesync.functions.windows import TimeWindow
-from tablesync.plans.catalog import Catalog, Lookup
+from tablesync.plans.catalog import Lookup
 from tablesync.plans.configuration import FULL, INCREMENTAL, Configuration
-from tablesync.plans.validation import with_findings
-from tablesync.session import collect_small, small_frame
+from tablesync.plans.validation import check
 from tablesync.sources.base import Source, Table
 
 
@@ -69,13 +68,10 @@ class Load:
 
 
 def plan_loads(configuration: Configuration, source: Source, closed: bool = True) -> list[Load]:
-    """Read the configuration with one action, however many loads it has, and check it."""
-    spark, loads = configuration.control.sparkSession, configuration.loads()
-    rows = collect_small(loads, "loads")
-    catalog = Catalog(spark, source, rows)
-    snapshot = small_frame(spark, (row.asDict(recursive=True) for row in rows), loads.schema)
-    checked = sorted(with_findings(snapshot, catalog).collect(), key=lambda row: row.id)
-    return [_to_load(row, catalog.lookup(row), closed) for row in checked]
+    """Read and check the configuration. ``closed`` says whether windows include their end."""
+    checked, catalog = check(configuration, source)
+    rows = sorted(checked.collect(), key=lambda row: row.id)
+    return [_to_load(row, catalog.lookup(row), closed) for row in rows]
 
 
 def _to_load(row: Row, lookup: Lookup, closed: bool) -> Load:

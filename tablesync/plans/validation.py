@@ -3,15 +3,20 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tablesync.plans.catalog import Catalog
+from tablesync.functions.times import holds_time
+from tablesync.plans.catalog import Catalog, Lookup
 from tablesync.plans.configuration import FULL, INCREMENTAL, Configuration
-from tablesync.session import collect_small
+from tablesync.session import collect_small, small_frame
 from tablesync.sources.base import Source
 
 _BY_WINDOW = f"is_incremental = {INCREMENTAL}"
 _WIDTH = "window_end - window_start"
 
+# What the rules know of a load's table. The lower-cased names are null if it could not be read.
+_TABLE_FACTS = "table_known boolean, source_columns array<string>, time_columns array<string>"
+
 # What can be wrong with a control row. The last two assume closed windows that move daily.
 CONTROL_RULES = {
     "unknown_flag": f"is_incremental IS NULL OR is_incremental NOT IN ({FULL}, {INCREMENTAL})",
@@ -41,14 +46,23 @@ MAPPING_RULES = {
 }
 
 
-def with_findings(loads: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add to each load its ``findings`` and, for each mapping entry, its ``field_findings``."""
+def check(configuration: Configuration, source: Source) -> tuple[DataFrame, Catalog]:
+    """Read the configuration with one action, however many loads it has, and apply the rules.
+
+    Returns each load with its ``findings`` and its entries' ``field_findings``, and their tables.
+    """
+    spark, loads = configuration.control.sparkSession, configuration.loads()
+    rows = collect_small(loads, "loads")
+    catalog = Catalog(spark, source, rows)
+    records = (row.asDict(recursive=True) | _facts(catalog.lookup(row)) for row in rows)
+    schema = StructType([*loads.schema, *StructType.fromDDL(_TABLE_FACTS)])
     of_entry = f"struct(entry.pos AS pos, {_broken(MAPPING_RULES)} AS findings)"
-    return catalog.annotate(loads).selectExpr(
+    checked = small_frame(spark, records, schema).selectExpr(
         "*",
         f"{_broken(CONTROL_RULES)} AS findings",
         f"transform(fields, entry -> {of_entry}) AS field_findings",
     )
+    return checked, catalog
 
 
 def control_findings(control: DataFrame, source: Source) -> DataFrame:
@@ -75,10 +89,19 @@ def mapping_findings(control: DataFrame, field_map: DataFrame, source: Source) -
 
 
 def _checked(configuration: Configuration, source: Source) -> DataFrame:
-    names = collect_small(configuration.control.select("schema_name", "table_name"), "loads")
-    catalog = Catalog(configuration.control.sparkSession, source, names)
+    checked, catalog = check(configuration, source)
     catalog.require_reachable()
-    return with_findings(configuration.loads(), catalog)
+    return checked
+
+
+def _facts(lookup: Lookup) -> dict:
+    if lookup.schema is None:
+        return {"table_known": lookup.error is not None}
+    return {
+        "table_known": True,
+        "source_columns": [field.name.lower() for field in lookup.schema],
+        "time_columns": [field.name.lower() for field in lookup.schema if holds_time(field)],
+    }
 
 
 def _broken(rules: Mapping[str, str]) -> str:

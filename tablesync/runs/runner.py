@@ -4,7 +4,7 @@ import logging
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +89,7 @@ class Runner:
         self._source = source
         self._layout = OutputLayout(output_root)
         self._settings = (field_map, connections, connection_id)
-        self._options = options
+        self.options = options
         self.reports = Destination(spark, self._layout.reports)
         if isinstance(control, ControlStore):
             self.control = control
@@ -109,43 +109,72 @@ class Runner:
 
     def catch_up(self, until: datetime, run_time: datetime) -> RunReport:
         """Load all windows that end at or before ``until``, with one scan for each load."""
-        if self._options.gated or self._options.advance_all:
+        if self.options.gated or self.options.advance_all:
             raise TableSyncError("only loads that select rows by their own window can catch up")
         return self._run_each(lambda load: self._load_due_windows(load, until), run_time)
 
+    def reload(self, since: datetime, run_time: datetime) -> RunReport:
+        """Load the past windows from ``since`` on again, to pick up rows that came late or changed.
+
+        This costs one scan for each load and leaves the control state alone.
+        """
+        if self.options.gated:
+            raise TableSyncError("a past snapshot cannot be loaded again")
+        return self._run_each(lambda load: self._load_past_windows(load, since), run_time)
+
+    def runnable_loads(self) -> list[Load]:
+        """Return the loads that a run would neither skip nor find invalid."""
+        loads, refusals = self._plan()
+        return [load for load in loads if not refusals[load.id]]
+
+    def past_windows(self, load: Load, since: datetime) -> WindowSeries:
+        """Return a load's windows from ``since``, but not before its first, up to its next one."""
+        stored = self.destination(load).window_starts()
+        first_start = max(since, stored[0]) if stored else load.window.start
+        return WindowSeries.before(load.window, first_start, self.options.step)
+
+    def shape(self, load: Load) -> Shape:
+        """Return what a load makes of its source rows."""
+        return Shape(load.mapping, self.options.transforms.get(load.id))
+
     def destination(self, load: Load) -> Destination:
         """Return where a load's rows go: by window if it is incremental, else a plain folder."""
         kind = WindowedDestination if load.is_incremental else Destination
         path = self._layout.path(load.destination)
-        return kind(self.spark, path, self._options.allow_column_changes)
+        return kind(self.spark, path, self.options.allow_column_changes)
 
     def destinations(self, report: RunReport) -> dict[int, Destination]:
         """Return, by load id, the destinations that a run loaded."""
         return {o.load.id: self.destination(o.load) for o in report.having(Status.LOADED)}
 
     def _run_each(self, carry_out: Callable[[Load], Outcome], run_time: datetime) -> RunReport:
-        configuration = Configuration(self.control.read(), *self._settings)
-        loads = plan_loads(configuration, self._source, self._options.closed_windows)
-        unsafe = self._layout.unsafe({load.destination for load in loads} - {None})
+        loads, refusals = self._plan()
 
         def attempt(load: Load) -> Outcome:
-            return self._refusal(load, unsafe) or _guarded(carry_out, load)
+            return refusals[load.id] or _guarded(carry_out, load)
 
-        report = RunReport(run_time, [])
-        workers = self._options.concurrent_loads
+        workers = self.options.concurrent_loads
         with started_concurrently(self.spark, attempt, loads, workers) as attempts:
-            for outcomes in _finished_in_order(attempts):
+            with_state = [future for load, future in zip(loads, attempts) if load.is_incremental]
+            for outcomes in _finished_in_order(with_state):
                 self._advance(outcomes, run_time)
-                report.outcomes.extend(outcomes)
+            report = RunReport(run_time, [future.result() for future in attempts])
         self.reports.append(report.to_frame(self.spark).coalesce(1))
         if report.having(Status.FAILED):
             raise LoadsFailed(report)
         return report
 
+    def _plan(self) -> tuple[list[Load], dict[int, Outcome | None]]:
+        """Return all loads, and by id the outcome of each that may not run."""
+        configuration = Configuration(self.control.read(), *self._settings)
+        loads = plan_loads(configuration, self._source, self.options.closed_windows)
+        unsafe = self._layout.unsafe({load.destination for load in loads} - {None})
+        return loads, {load.id: self._refusal(load, unsafe) for load in loads}
+
     def _refusal(self, load: Load, unsafe: set[str]) -> Outcome | None:
-        if not (load.is_incremental or load.is_full and self._options.full_loads):
+        if not (load.is_incremental or load.is_full and self.options.full_loads):
             return Outcome(load, Status.SKIPPED)
-        fatal = _FATAL if self._options.gated else _FATAL | _FATAL_FOR_WINDOWS
+        fatal = _FATAL if self.options.gated else _FATAL | _FATAL_FOR_WINDOWS
         problems = sorted(load.findings & fatal)
         problems += sorted(f"mapping: {name}" for name in load.mapping_findings & _FATAL_IN_MAPPING)
         if load.destination in unsafe:
@@ -155,30 +184,38 @@ class Runner:
     def _load_once(self, load: Load, run_time: datetime) -> Outcome:
         if finished := self._finished_earlier(load, run_time):
             return finished
-        shape = self._shape(load)
+        shape = self.shape(load)
         if load.is_full:
             receipt = load_full(load.table, self.destination(load), shape, run_time)
             return Outcome(load, Status.LOADED, receipt=receipt)
         window = load.window
-        if not self._options.gated:
+        if not self.options.gated:
             table, column = load.table, load.window_column
             receipt = load_window(table, column, window, self._windows(load), shape, run_time)
         elif load.gate_open:
             receipt = load_snapshot(load.table, window.start, self._windows(load), shape, run_time)
         else:
             return Outcome(load, Status.WAITING, window)
-        passed = WindowSeries(window, 1, self._options.step)
+        passed = WindowSeries(window, 1, self.options.step)
         return Outcome(load, Status.LOADED, window, receipt, passed=passed)
 
     def _load_due_windows(self, load: Load, until: datetime) -> Outcome:
         if load.is_full:
             return Outcome(load, Status.SKIPPED)
-        due = WindowSeries.due(load.window, until, self._options.step)
-        if due.count == 0:
+        due = WindowSeries.due(load.window, until, self.options.step)
+        return replace(self._load_windows(load, due), passed=due if due.count else None)
+
+    def _load_past_windows(self, load: Load, since: datetime) -> Outcome:
+        if load.is_full:
+            return Outcome(load, Status.SKIPPED)
+        return self._load_windows(load, self.past_windows(load, since))
+
+    def _load_windows(self, load: Load, windows: WindowSeries) -> Outcome:
+        if windows.count == 0:
             return Outcome(load, Status.WAITING, load.window)
         table, column = load.table, load.window_column
-        receipt = backfill(table, column, due, self._windows(load), self._shape(load))
-        return Outcome(load, Status.LOADED, due.span, receipt, passed=due)
+        receipt = backfill(table, column, windows, self._windows(load), self.shape(load))
+        return Outcome(load, Status.LOADED, windows.span, receipt)
 
     def _finished_earlier(self, load: Load, run_time: datetime) -> Outcome | None:
         """Recognize, by its receipt, a load that an earlier attempt of this run completed."""
@@ -200,17 +237,14 @@ class Runner:
         loaded = {outcome.load.id: outcome.passed for outcome in outcomes if outcome.passed}
         if not loaded:
             return
-        if self._options.advance_all:
-            self.control.advance_all(F.col("id").isin(*loaded), run_time, self._options.step)
+        if self.options.advance_all:
+            self.control.advance_all(F.col("id").isin(*loaded), run_time, self.options.step)
         else:
             self.control.advance(loaded, run_time)
 
-    def _shape(self, load: Load) -> Shape:
-        return Shape(load.mapping, self._options.transforms.get(load.id))
-
     def _windows(self, load: Load) -> WindowedDestination:
         destination = self.destination(load)
-        if self._options.allow_switch:
+        if self.options.allow_switch:
             destination.take_over_full_copy()
         return destination
 

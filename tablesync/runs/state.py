@@ -6,12 +6,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablesync.errors import ConcurrentUpdate, TableSyncError
+from tablesync.functions.columns import find_field
 from tablesync.functions.times import DAY, timestamp
 from tablesync.functions.windows import WindowSeries
-from tablesync.plans.configuration import CONTROL_COLUMNS, as_control
+from tablesync.plans.configuration import CONTROL_COLUMNS, StoredNames, as_control
 from tablesync.session import collect_small, small_frame
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import PartitionedDestination
@@ -75,6 +76,7 @@ class ControlHistory(ControlStore):
 
     def __init__(self, spark: SparkSession, path: str):
         self._versions = PartitionedDestination(spark, path, VERSION)
+        self._known_schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
         return self._versions.exists()
@@ -97,7 +99,9 @@ class ControlHistory(ControlStore):
         stored = self._versions.partition(version)
         if not stored.exists():
             raise TableSyncError(f"there is no version {version} in {self._versions.path}")
-        return stored.read()
+        rows = stored.read(self._known_schemas.get(version))
+        self._known_schemas[version] = rows.schema
+        return rows
 
     def history(self) -> DataFrame:
         """Return the rows of all versions, with ``version_no`` and ``is_current``."""
@@ -125,22 +129,28 @@ class ControlHistory(ControlStore):
         self.update(change)
 
     def _publish(self, version: int, rows: DataFrame) -> None:
+        stored = self._versions.partition(version)
+
         def require_unused(_: Destination) -> None:
-            if self._versions.partition(version).exists():
+            if stored.exists():
                 raise ConcurrentUpdate(f"version {version} was published by someone else")
 
-        self._versions.write_partition(version, rows, require_unused)
+        stored.replace(rows, require_unused)
+        self._known_schemas[version] = rows.schema
 
 
 class DatabaseControl(ControlStore):
     """Control state kept in a database table and updated there, in one transaction at a time."""
 
-    def __init__(self, database: Database, table_name: str, schema_name: str | None = None):
+    def __init__(
+        self, database: Database, table: str | StoredNames, schema_name: str | None = None
+    ):
         self._database = database
-        self._table = database.table(table_name, schema_name, Slicing(connections=1))
+        self._names = StoredNames(table) if isinstance(table, str) else table
+        self._table = database.table(self._names.table, schema_name, Slicing(connections=1))
 
     def read(self) -> DataFrame:
-        return as_control(self._table.read())
+        return as_control(self._names.standardize(self._table.read()))
 
     def update(self, change: StateChange) -> None:
         current = self.read()
@@ -167,10 +177,15 @@ class DatabaseControl(ControlStore):
 
     def _terms(self, row: Row, names: Sequence[str], if_null: str) -> tuple[list[str], list]:
         """Return ``column = ?`` for each name, and the row's values to bind to the marks."""
-        column = {name.lower(): self._database.quote(name) for name in self._table.schema.names}
-        terms = [f"{column[name]} {if_null if row[name] is None else '= ?'}" for name in names]
+        terms = [f"{self._column(n)} {if_null if row[n] is None else '= ?'}" for n in names]
         return terms, [row[name] for name in names if row[name] is not None]
 
+    def _column(self, name: str) -> str:
+        field = find_field(self._table.schema, self._names.of(name))
+        if field is None:
+            raise TableSyncError(f"{self._table.sql_name} has no column for {name}")
+        return self._database.quote(field.name)
+
 
 def _moved(rows: DataFrame, shift: Column, stamped: Column, run_time: datetime) -> DataFrame:
     return rows.withColumns(

@@ -18,7 +18,7 @@ from tablesync.errors import SchemaMismatch, TableSyncError
 from tablesync.functions.columns import quoted
 from tablesync.session import small_frame
 from tablesync.sinks.schemas import clashing_columns, differing_columns, widened
-from tablesync.sinks.switch import Change, ChangeLog
+from tablesync.sinks.switch import Change, ChangeLog, Leftover
 from tablesync.storage import VISIBLE, StoragePath
 
 # Parquet readers take a folder's schema from this file in preference to any data file.
@@ -66,12 +66,14 @@ class Destination:
         """Return the columns that readers get."""
         return self.file_schema()
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._folder().pattern)
+    def read(self, file_schema: StructType | None = None) -> DataFrame:
+        """Return all rows. A caller that knows the files' schema saves the job that finds it."""
+        reader = self.spark.read if file_schema is None else self.spark.read.schema(file_schema)
+        return reader.parquet(self._folder().pattern)
 
     def read_without_values(self) -> DataFrame:
         """Read none of the files' columns, which is the cheapest way to count rows."""
-        return self.spark.read.schema(StructType()).parquet(self._folder().pattern)
+        return self.read(StructType())
 
     def create(self, schema: StructType) -> None:
         """Make an absent destination readable, with these columns and no rows."""
@@ -104,11 +106,15 @@ class Destination:
         """For a row of ``read``, the part that has to be rewritten to change it: its file."""
         return F.col("_metadata.file_name")
 
-    def rewrite_parts(self, parts: Collection, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some parts with what ``rewrite`` makes of them."""
-        change, names = self._begin_change(), [unquote(part) for part in parts]
-        self._stage(rewrite(self._read_children(names)), change)
-        change.switch_children(removed=names)
+    def read_parts(self, parts: Collection) -> DataFrame:
+        """Read some parts without listing the others."""
+        return self._read_children([unquote(part) for part in parts])
+
+    def replace_parts(self, parts: Collection, rows: DataFrame) -> None:
+        """Put ``rows``, which may be computed from some parts, in the place of those parts."""
+        change = self._begin_change()
+        self._stage(rows, change)
+        change.switch_children(removed=[unquote(part) for part in parts])
 
     def previous(self) -> Self | None:
         """Return the content that the latest ``replace`` took out, if there was any."""
@@ -122,6 +128,10 @@ class Destination:
             raise TableSyncError(f"{self.path} has no previous content")
         self._begin_change().switch_whole(previous._root)
 
+    def leftovers(self) -> list[Leftover]:
+        """List what changes have left beside the destination. Readers need none of it."""
+        return ChangeLog(self._root).leftovers()
+
     def write_note(self, name: str, value: Any) -> None:
         """Keep a small value with the data, in a file that Parquet readers pass over."""
         (self._folder() / f"_{name}.json").write_json(value)

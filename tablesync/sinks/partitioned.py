@@ -1,6 +1,6 @@
 """Destinations with one folder for each day, window or number, which can be replaced alone."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 from typing import Any
 from urllib.parse import unquote
@@ -53,11 +53,9 @@ class PartitionedDestination(Destination):
     def schema(self) -> StructType:
         return StructType([*self.file_schema(), self._field])
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self._folder().pattern)
-
-    def read_without_values(self) -> DataFrame:
-        return self.spark.read.schema(StructType([self._field])).parquet(self._folder().pattern)
+    def read(self, file_schema: StructType | None = None) -> DataFrame:
+        stored = self.file_schema() if file_schema is None else file_schema
+        return super().read(StructType([*stored, self._field]))
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """Read some partitions without listing the files of the others."""
@@ -103,8 +101,11 @@ class PartitionedDestination(Destination):
         """For a row of ``read``, the part that has to be rewritten to change it: its partition."""
         return named(self.column)
 
-    def rewrite_parts(self, parts: Collection, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        self.replace_partitions(rewrite(self.read_partitions(parts)), clear=parts)
+    def read_parts(self, parts: Collection) -> DataFrame:
+        return self.read_partitions(parts)
+
+    def replace_parts(self, parts: Collection, rows: DataFrame) -> None:
+        self.replace_partitions(rows, clear=parts)
 
     def holds_plain_files(self) -> bool:
         """Tell whether there is data outside the partition folders, as a full load leaves it."""
@@ -163,6 +164,10 @@ class WindowedDestination(PartitionedDestination):
         label = StructField(self.LABEL, TimestampNTZType())
         super().__init__(spark, path, label, allow_column_changes)
 
+    def window_starts(self) -> list[datetime]:
+        """List the starts of the stored windows, in order."""
+        return [label for label in self.partitions() if label != self.FULL_COPY]
+
     def rows(self) -> DataFrame:
         """Read all windows as one table, without their labels."""
         return self.read().drop(self.LABEL)

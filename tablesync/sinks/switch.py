@@ -12,6 +12,7 @@ new content is complete before renames put it in place, and what it replaces is
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from tablesync.storage import StoragePath
 
@@ -19,10 +20,19 @@ CHANGES_FOLDER = "_changes"
 
 _PREVIOUS = "previous"
 _UNFINISHED = "_unfinished.json"
+_TIME_FORMAT = "%Y%m%dT%H%M%S%f"
 
 Move = tuple[StoragePath, StoragePath]
 
 
+class Leftover(NamedTuple):
+    """The folder of one change, with content that it replaced or that never went live."""
+
+    path: str
+    begun_at: datetime
+    size: int
+
+
 class Change:
     """One change to the folder ``live``, with room for its new and its old content."""
 
@@ -78,7 +88,7 @@ class ChangeLog:
         self._folder = live.parent / CHANGES_FOLDER / live.name
 
     def begin(self) -> Change:
-        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        name = f"{datetime.now(UTC):{_TIME_FORMAT}}-{uuid.uuid4().hex[:8]}"
         return Change(self._live, self._folder / name)
 
     def previous_contents(self) -> list[StoragePath]:
@@ -86,6 +96,13 @@ class ChangeLog:
         folders = (self._folder / name / _PREVIOUS for name in self._folder.names())
         return [folder for folder in folders if folder.exists()]
 
+    def leftovers(self) -> list[Leftover]:
+        """List the folders of all changes, oldest first, or none while a switch is unfinished."""
+        if (self._folder / _UNFINISHED).exists():
+            return []
+        homes = (self._folder / name for name in self._folder.names())
+        return [Leftover(home.uri, _begun_at(home), home.size()) for home in homes]
+
     def complete_unfinished(self) -> None:
         """Complete the switch that a stopped writer left half done, if there is one."""
         marker = self._folder / _UNFINISHED
@@ -96,3 +113,7 @@ class ChangeLog:
             if source.exists() and not target.exists():
                 source.move_to(target)
         marker.move_to(marker.at(unfinished["note"]))
+
+
+def _begun_at(home: StoragePath) -> datetime:
+    return datetime.strptime(home.name.partition("-")[0], _TIME_FORMAT)

@@ -2,7 +2,7 @@
 
 import sys
 
-from tablesync.cli import main
+from tablesync.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

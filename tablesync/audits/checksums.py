@@ -21,6 +21,9 @@ class Checksum(NamedTuple):
     hash_sum: int
 
 
+NO_ROWS = Checksum(0, 0)
+
+
 def checksum_table(rows: DataFrame, group: str) -> DataFrame:
     """Return ``group``, ``rows`` and ``hash_sum``. The order of the columns does not matter."""
     hashed = row_hash(sorted(rows.columns)).cast("decimal(28,0)")

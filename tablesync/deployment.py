@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.errors import TableSyncError
-from tablesync.plans.configuration import Configuration
+from tablesync.plans.configuration import Configuration, StoredNames
 from tablesync.runs.layout import OutputLayout
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.runs.state import ControlHistory, DatabaseControl
 from tablesync.sources.base import Source
-from tablesync.sources.database import Database, DatabaseSource, Slicing
+from tablesync.sources.database import UNSLICED, Database, DatabaseSource, Slicing
 from tablesync.sources.files import FileSource
 
 CONTROL_TABLE = "load_control"
@@ -31,6 +31,8 @@ class Deployment:
         source: Holds the source tables. Without it, each is read at the ``jdbc_url`` of
             connection ``connection_id`` followed by its schema name.
         login: The JDBC properties for all databases.
+        names: For each configuration table that has another name or other column names in
+            ``config``, what they are.
     """
 
     spark: SparkSession
@@ -40,11 +42,12 @@ class Deployment:
     connection_id: int = 1
     login: Mapping[str, str] = field(default_factory=dict, repr=False)
     slicing: Slicing = Slicing()
+    names: Mapping[str, StoredNames] = field(default_factory=dict)
 
     def runner(self, options: RunOptions = RunOptions(), mapped: bool = True) -> Runner:
         """Return the runner; without ``mapped``, every load carries all its columns."""
         if _is_database(self.config):
-            control = DatabaseControl(self._database(self.config), CONTROL_TABLE)
+            control = DatabaseControl(self._database(self.config), self._names_of(CONTROL_TABLE))
         else:
             control = self.configured_control()
         return Runner(
@@ -98,11 +101,17 @@ class Deployment:
 
     def _config_table(self, name: str) -> DataFrame | None:
         if _is_database(self.config):
-            whole = Slicing(connections=1)
-            table = DatabaseSource(self._database(self.config), default_slicing=whole).find(name)
+            tables = DatabaseSource(self._database(self.config), default_slicing=UNSLICED)
         else:
-            table = FileSource(self.spark, self.config).find(name)
-        return table.read() if table else None
+            tables = FileSource(self.spark, self.config)
+        names = self._names_of(name)
+        table = tables.find(names.table)
+        if table is None and name in self.names:
+            raise TableSyncError(f"the configuration has no table {names.table}")
+        return names.standardize(table.read()) if table else None
+
+    def _names_of(self, name: str) -> StoredNames:
+        return self.names.get(name, StoredNames(name))
 
     def _database(self, url: str) -> Database:
         return Database(self.spark, url, self.login)

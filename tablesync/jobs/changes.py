@@ -27,7 +27,7 @@ from tablesync.sources.base import FrameTable
 
 def last_modified_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the transfers that were added or changed in March, whenever they were booked."""
-    transfers = wallet.read(spark, data_dir, "transfers")
+    transfers = wallet.table(spark, data_dir, "transfers")
     destination = Destination(spark, f"{scratch_folder(spark, 'modified')}/transfers")
     march = TimeWindow(MARCH, APRIL)
     destination.append(modified_within(transfers, "inserted_at", "updated_at", march))
@@ -67,7 +67,7 @@ def high_water_mark_load(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "high-water-mark")
     load = HighWaterMarkLoad(spark, f"{output}/account_edits", f"{output}/marks")
     midnights = RunTimes(datetime(2024, 2, 2), datetime(2024, 4, 15))
-    edits = wallet.read(spark, data_dir, "account_edits")
+    edits = wallet.table(spark, data_dir, "account_edits")
     load.run(edits, key="edit_id", modified="updated_at", visible="committed_at", runs=midnights)
     return load.log.read().selectExpr(
         "run_at", "mark", "rows_loaded AS edits_loaded", "rows_missed AS edits_missed"
@@ -119,12 +119,13 @@ def merge_changed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the transfers added or changed since March began into the landed ones, by key."""
     landed = wallet.read(spark, data_dir, "landed_transfers")
     newest = latest_per_key(landed, ["transfer_id"], ["loaded_at"]).select(*LANDED_COLUMNS)
-    destination = wallet.stored(newest, f"{scratch_folder(spark, 'merge')}/transfers")
-    transfers = wallet.read(spark, data_dir, "transfers")
+    unmarked = newest.withColumn("outcome", F.lit(None).cast("string"))
+    destination = wallet.stored(unmarked, f"{scratch_folder(spark, 'merge')}/transfers")
+    transfers = wallet.table(spark, data_dir, "transfers")
     since_march = TimeWindow(MARCH, datetime.max)
     extract = modified_within(transfers, "inserted_at", "updated_at", since_march)
     merge_by_key(destination, extract.select(*LANDED_COLUMNS), "transfer_id", outcome_as="outcome")
-    return destination.read()
+    return destination.read().fillna({"outcome": "kept"})
 
 
 MERGED_TRANSFERS_SQL = """

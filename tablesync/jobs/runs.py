@@ -9,11 +9,10 @@ from tablesync.functions.columns import union_all
 from tablesync.functions.windows import RunTimes
 from tablesync.jobs import wallet
 from tablesync.jobs.wallet import CONTROL_SQL
-from tablesync.runs.readback import columns_by_load, rows_by_load, rows_by_window
-from tablesync.runs.report import RunReport, Status
+from tablesync.runs.readback import after_run, columns_by_load, rows_by_window
+from tablesync.runs.report import Status
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.session import scratch_folder, small_frame
-from tablesync.sinks.destination import Destination
 
 NIGHTS = RunTimes(datetime(2024, 5, 1, 2), datetime(2024, 5, 3, 2)).to_list()
 
@@ -257,15 +256,6 @@ GROUP BY ALL
 """
 
 
-def after_run(runner: Runner, report: RunReport, destinations: dict[int, Destination]) -> DataFrame:
-    """Add to a run's report the stored control state and the rows now in ``destinations``."""
-    state = runner.control.read().selectExpr(
-        "id", "window_start AS next_start", "window_end AS next_end", "executed_at"
-    )
-    counts = rows_by_load(runner.spark, destinations)
-    return report.to_frame(runner.spark).join(state, "id").join(counts, "id", "left")
-
-
 def _runner(spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()) -> Runner:
     source, control = wallet.source(spark, data_dir), wallet.read(spark, data_dir, "load_control")
     return Runner(spark, source, scratch_folder(spark, "run"), control, options=options)

@@ -43,15 +43,22 @@ def backfill(
         # A transform may combine rows, so it has to see one window at a time.
         receipts = (load_window(table, column, window, destination, shape) for window in windows)
         return sum(receipts, Receipt(0))
-    rows = table.read_window(column, windows.span)
-    labelled = windows.label(rows, time_of(rows.schema, column), destination.LABEL)
-    mapped = map_columns(labelled, shape.mapping, keep=[destination.LABEL])
-    loaded_before = filter(windows.starts_at, destination.partitions())
     return destination.replace_partitions(
-        mapped, loaded_before, lambda staged: Receipt.of(staged.read(), shape.name_of(column))
+        label_windows(table, column, windows, shape.mapping),
+        clear=filter(windows.starts_at, destination.partitions()),
+        before_switch=lambda staged: Receipt.of(staged.read(), shape.name_of(column)),
     )
 
 
+def label_windows(
+    table: Table, column: str, windows: WindowSeries, mapping: ColumnMapping = ()
+) -> DataFrame:
+    """Return the mapped rows of all windows, each with the label of its window."""
+    rows, label = table.read_window(column, windows.span), WindowedDestination.LABEL
+    labelled = windows.label(rows, time_of(rows.schema, column), label)
+    return map_columns(labelled, mapping, keep=[label])
+
+
 def load_history(
     table: Table,
     column: str,

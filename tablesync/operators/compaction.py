@@ -39,10 +39,13 @@ def compact(
         .repartitionById(file_count, F.expr("int(_first_file + pmod(_place, _files))"))
         .drop("_place", *by_day.columns)
     )
+
+    def verify(staged: Destination) -> None:
+        require_checksums(staged.read(), day_column, before)
+        destination.copy_notes_to(staged)
+
     compacted = DailyDestination(spark, destination.path, day_column)
-    compacted.replace(
-        arranged, lambda staged: require_checksums(staged.read(), day_column, before), arranged=True
-    )
+    compacted.replace(arranged, verify, arranged=True)
     return compacted
 
 

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.errors import LayoutConflict
 from tablesync.functions.columns import named, with_new_column
-from tablesync.functions.times import DAY, day_of, midnight, time_field, time_of, timestamp
+from tablesync.functions.times import DAY, day_of, midnight, time_of, timestamp
 from tablesync.functions.windows import RunTimes, TimeWindow, WindowSeries
 from tablesync.session import collect_small, materialized, small_frame
 from tablesync.sinks.destination import Destination
@@ -15,19 +15,16 @@ from tablesync.sinks.partitioned import WindowedDestination
 from tablesync.sources.base import Table
 
 
-def modified_within(rows: DataFrame, inserted: str, updated: str, window: TimeWindow) -> DataFrame:
+def modified_within(table: Table, inserted: str, updated: str, window: TimeWindow) -> DataFrame:
     """Select the rows last touched in ``window``, adding ``modified_at`` and ``change_kind``.
 
     A row was last touched at ``updated``, or at ``inserted`` if it never changed. It is ``new``
     unless it was inserted before the window, in which case it is ``changed``.
     """
-    inserted_field, updated_field = (time_field(rows.schema, name) for name in (inserted, updated))
-    # Unlike a test on the coalesced time, this form is handed down to files and databases.
-    only_inserted = named(updated).isNull() & window.selects(inserted_field)
-    touched = window.selects(updated_field) | only_inserted
+    rows = table.read_modified(updated, inserted, window)
     inserted_at = time_of(rows.schema, inserted)
     existed_before = inserted_at < timestamp(window.start)
-    return rows.where(touched).withColumns(
+    return rows.withColumns(
         {
             "modified_at": F.coalesce(time_of(rows.schema, updated), inserted_at),
             "change_kind": F.when(existed_before, "changed").otherwise("new"),
@@ -113,33 +110,43 @@ class HighWaterMarkLoad:
         self.log = Destination(spark, log_path)
         self._spark = spark
 
-    def run(self, rows: DataFrame, key: str, modified: str, visible: str, runs: RunTimes) -> None:
-        """Carry out those of ``runs`` that the log lacks. Rows that share a key land once.
+    def run(self, table: Table, key: str, modified: str, visible: str, runs: RunTimes) -> None:
+        """Carry out those of ``runs`` that the log lacks. Copies of a row, by ``key``, land once.
 
-        A row is taken by the first run that sees it or never, since the mark does not fall. The
-        marks of all runs therefore follow from one aggregate, and all rows land in one write.
-        The log is written last, and a run that is not in it replaces what it wrote before.
+        A run sees the rows whose ``visible`` time is not after its own; for a table that keeps no
+        such time, name ``modified`` twice. A row is taken by the first run that sees it or never,
+        since the mark does not fall, so a whole schedule costs one extract and one write.
         """
-        modified_at, visible_at = time_of(rows.schema, modified), time_of(rows.schema, visible)
         last_run, mark = self._position()
-        if last_run:
-            runs = runs.after(last_run)
-            rows = rows.where((visible_at > timestamp(last_run)) | (modified_at > timestamp(mark)))
+        runs = runs.after(last_run) if last_run else runs
         if runs.count == 0:
             return
+        modified_at, visible_at = time_of(table.schema, modified), time_of(table.schema, visible)
+        if mark is None:
+            rows = table.read()
+        else:
+            is_new = (visible_at > timestamp(last_run)) | (modified_at > timestamp(mark))
+            recently = TimeWindow(min(mark, last_run), runs.last)
+            rows = table.read_window(visible, recently).where(is_new)
         label = self.destination.LABEL
         labelled = with_new_column(rows, label, runs.first_at_or_after(visible_at))
-        seen = labelled.where(named(label).isNotNull())
-        newest = dict(collect_small(seen.groupBy(label).agg(F.max(modified_at)), "runs"))
+        with materialized(labelled.dropna(subset=[label]).dropDuplicates([key])) as seen:
+            self._load(seen, modified_at, runs, mark)
+
+    def _load(
+        self, seen: DataFrame, modified: Column, runs: RunTimes, mark: datetime | None
+    ) -> None:
+        """Write the rows, then the log. A run that is not in the log replaces what it wrote."""
+        label = self.destination.LABEL
+        newest = dict(collect_small(seen.groupBy(label).agg(F.max(modified)), "runs"))
         marks = self._marks(runs, mark, newest)
         bars = marks.select(F.col("run_at").alias(label), F.col("mark_before").alias("_mark"))
-        judged = seen.dropDuplicates([key]).join(bars, label)
-        taken = F.col("_mark").isNull() | (modified_at > F.col("_mark"))
+        judged = seen.join(bars, label)
+        taken = modified.isNotNull() & (F.col("_mark").isNull() | (modified > F.col("_mark")))
 
         self.destination.replace_partitions(judged.where(taken).drop("_mark"), clear=runs.to_list())
         counts = judged.groupBy(F.col(label).alias("run_at")).agg(
-            F.count_if(taken).alias("rows_loaded"),
-            (F.count("*") - F.count_if(taken)).alias("rows_missed"),
+            F.count_if(taken).alias("rows_loaded"), F.count_if(~taken).alias("rows_missed")
         )
         entries = marks.drop("mark_before").join(counts, "run_at", "left").fillna(0)
         self.log.append(entries.coalesce(1))

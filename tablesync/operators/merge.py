@@ -1,45 +1,51 @@
-"""Keeping one current row for each key: merges, change feeds and differences between copies."""
+"""Keeping one current row for each key: merges, change feeds and differences between copies.
 
-import math
-from collections.abc import Sequence
+A merge reads only the key column of the whole destination. It then rewrites just the files or
+partitions that hold one of its keys, so a night's changes do not cost a copy of the table.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField
 
 from tablesync.functions.columns import named, packed, quoted
 from tablesync.operators.dedup import latest_per_key
-from tablesync.session import collect_small
-from tablesync.sinks.destination import Destination
-from tablesync.sinks.partitioned import PartitionedDestination
+from tablesync.session import materialized
+from tablesync.sinks.destination import PART, Destination, distinct_parts
 
 LAST_CHANGE = "last_change"
 IS_DELETED = "is_deleted"
 
-ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 8
-
 
 def merge_by_key(
     destination: Destination, extract: DataFrame, key: str, outcome_as: str | None = None
 ) -> None:
-    """Insert the extracted rows or let them replace the stored rows that have their key.
+    """Insert the extracted rows, or let their values replace those stored under their key.
 
-    Both sides hold a key once. ``outcome_as`` names a column in which to record whether this
-    merge ``inserted`` or ``updated`` a row, found it ``unchanged``, or ``kept`` it unseen.
+    Both sides hold a key once. ``outcome_as`` names a text column of the destination in which an
+    extracted row is marked ``inserted``, ``updated`` or ``unchanged``.
     """
     values = [name for name in extract.columns if name != key]
-    merged = [
-        quoted(key) if name == key else f"coalesce(_new, _old).{quoted(name)} AS {quoted(name)}"
-        for name in extract.columns
-    ]
+    new = F.col("_new")
+    updates = {name: new[name] for name in values}
     if outcome_as:
-        merged.append(
-            f"""CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'kept'
-                WHEN _old = _new THEN 'unchanged' ELSE 'updated' END AS {quoted(outcome_as)}"""
+        updates[outcome_as] = (
+            F.when(F.col("_is_stored").isNull(), "inserted")
+            .when(packed(values) == new, "unchanged")
+            .otherwise("updated")
         )
-    destination.replace(_paired(destination.read(), extract, key, values).selectExpr(*merged))
+    merged = {
+        name: F.when(new.isNull(), named(name)).otherwise(value) for name, value in updates.items()
+    }
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        offered = incoming.select(named(key), packed(values).alias("_new"))
+        both = stored.withColumn("_is_stored", F.lit(True)).join(offered, key, "full")
+        return both.withColumns(merged).select(*map(quoted, stored.columns))
+
+    _rewrite_matching_parts(destination, extract, key, combine)
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
@@ -51,7 +57,8 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str, compared: Sequence[
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in compared)
     return (
-        _paired(old, new, key, compared)
+        old.select(named(key), packed(compared).alias("_old"))
+        .join(new.select(named(key), packed(compared).alias("_new")), key, "full")
         .where(~before.eqNullSafe(after))
         .select(
             named(key),
@@ -61,12 +68,6 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str, compared: Sequence[
     )
 
 
-def _paired(old: DataFrame, new: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Give each key its ``_old`` and ``_new`` values as structs, null on a side that lacks it."""
-    before = old.select(named(key), packed(values).alias("_old"))
-    return before.join(new.select(named(key), packed(values).alias("_new")), key, "full")
-
-
 @dataclass(frozen=True)
 class ChangeFeed:
     """How to read a trail of changes, each of which carries the whole row after the change.
@@ -102,49 +103,23 @@ class CurrentCopy:
 
     Each row remembers the change that made it, and a deleted row stays as a marker. Batches may
     therefore come late, out of order or twice, and an old change never revives a deleted row.
-    Rows are stored in buckets by the hash of their key; a batch rewrites only those it touches.
     """
 
-    _BUCKET = "key_bucket"
-    _LAYOUT_NOTE = "layout"
-
     def __init__(self, spark: SparkSession, path: str, feed: ChangeFeed):
-        self._stored = PartitionedDestination(spark, path, StructField(self._BUCKET, IntegerType()))
+        self._stored = Destination(spark, path)
         self._feed = feed
 
-    def start_from(self, rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+    def start_from(self, rows: DataFrame) -> None:
         """Begin with a full copy, which has the feed's ``changed_at`` column and each key once."""
-        buckets = max(MIN_BUCKETS, math.ceil(rows.count() / rows_per_bucket))
-        unchanged = rows.withColumns(
-            {
-                LAST_CHANGE: F.lit(None).cast("bigint"),
-                IS_DELETED: F.lit(False),
-                self._BUCKET: self._bucket(buckets),
-            }
-        )
-        self._stored.replace(unchanged, lambda new: new.write_note(self._LAYOUT_NOTE, buckets))
+        markers = {LAST_CHANGE: F.lit(None).cast("bigint"), IS_DELETED: F.lit(False)}
+        self._stored.replace(rows.withColumns(markers))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. If this stops halfway, merging the batch again completes it."""
         feed = self._feed
-        buckets = self._stored.read_note(self._LAYOUT_NOTE)
-        bucketed = changes.withColumn(self._BUCKET, self._bucket(buckets))
-        touched = collect_small(bucketed.select(self._BUCKET).distinct(), "buckets")
-        if not touched:
-            return
-        stored = self._stored.read_partitions(bucket for (bucket,) in touched)
-        incoming = feed.winners(bucketed).withColumns(
-            {LAST_CHANGE: named(feed.sequence).cast("bigint"), IS_DELETED: feed.is_delete}
-        )
-        # Each side holds a key once, so one shuffle by bucket serves both the merge and the write.
-        rivals = (
-            stored.unionByName(incoming.select(*map(quoted, stored.columns)))
-            .withColumn("_is_change", F.col(LAST_CHANGE).isNotNull())
-            .repartitionById(buckets, self._BUCKET)
-        )
-        order = ["_is_change", feed.changed_at, LAST_CHANGE]
-        merged = latest_per_key(rivals, [self._BUCKET, feed.key], order).drop("_is_change")
-        self._stored.replace_partitions(merged, arranged=True)
+        markers = {LAST_CHANGE: named(feed.sequence).cast("bigint"), IS_DELETED: feed.is_delete}
+        winners = feed.winners(changes).withColumns(markers)
+        _rewrite_matching_parts(self._stored, winners, feed.key, self._newest)
 
     def read(self) -> DataFrame:
         """Return the rows that exist now."""
@@ -152,8 +127,26 @@ class CurrentCopy:
 
     def read_with_markers(self) -> DataFrame:
         """Return every key ever seen, with its ``last_change`` and whether it ``is_deleted``."""
-        return self._stored.read().drop(self._BUCKET)
+        return self._stored.read()
 
-    def _bucket(self, buckets: int) -> Column:
-        # Hashing the text keeps a key in its bucket even if a batch has a wider integer type.
-        return F.pmod(F.xxhash64(named(self._feed.key).cast("string")), F.lit(buckets)).cast("int")
+    def _newest(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        rivals = stored.unionByName(incoming.select(*map(quoted, stored.columns)))
+        # Any change is newer than the full copy, whatever their times say.
+        ranked = rivals.withColumn("_is_change", F.col(LAST_CHANGE).isNotNull())
+        order = ["_is_change", self._feed.changed_at, LAST_CHANGE]
+        return latest_per_key(ranked, [self._feed.key], order).drop("_is_change")
+
+
+def _rewrite_matching_parts(
+    destination: Destination,
+    rows: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Replace the parts that share a key with ``rows`` by their content combined with ``rows``."""
+    # Stored, the rows cannot change between their two uses, and Spark knows if they are few.
+    with materialized(rows) as incoming:
+        placed = destination.read().select(named(key), destination.part.alias(PART))
+        parts = distinct_parts(placed.join(incoming, key, "left_semi"))
+        if parts or not incoming.isEmpty():
+            destination.replace_parts(parts, combine(destination.read_parts(parts), incoming))

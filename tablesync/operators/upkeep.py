@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.columns import named, quoted
 from tablesync.functions.times import DAY, MICROSECOND, microseconds, time_of, timestamp
+from tablesync.functions.windows import TimeWindow
 from tablesync.operators.dedup import halve_copies, latest_per_key
-from tablesync.session import collect_small, materialized
-from tablesync.sinks.destination import Destination
+from tablesync.session import materialized
+from tablesync.sinks.destination import PART, Destination, distinct_parts
 
-_OVERLAP_NOTE = "overlap_undone"
+_OVERLAP_NOTE = "overlap_undone_before"
 
 
 def deduplicate(
@@ -23,19 +24,30 @@ def deduplicate(
 
 
 def undo_window_overlap(
-    destination: Destination, column: str, any_bound: datetime, step: timedelta = DAY
+    destination: Destination,
+    column: str,
+    any_bound: datetime,
+    step: timedelta = DAY,
+    first_start: datetime = datetime.min,
+    last_end: datetime = datetime.max,
 ) -> None:
     """Undo the doubling that closed windows cause on their bounds, in a table without a key.
 
-    The bounds lie whole steps from ``any_bound``. Halving twice would lose rows, so the repaired
-    content is marked, and a marked destination is left alone.
+    The bounds lie whole steps from ``any_bound``. Rows on the ``first_start`` and the ``last_end``
+    of the loaded windows landed only once and are left alone. Halving twice would lose rows, so
+    the destination remembers how far it was repaired, and a later call goes on from there.
     """
-    if destination.read_note(_OVERLAP_NOTE):
+    noted = destination.read_note(_OVERLAP_NOTE)
+    since = datetime.fromisoformat(noted) if noted else first_start + MICROSECOND
+    if since >= last_end:
         return
     landed = destination.read()
-    offset = microseconds(time_of(landed.schema, column) - timestamp(any_bound))
-    repaired = halve_copies(landed, F.pmod(offset, F.lit(step // MICROSECOND)) == 0)
-    destination.replace(repaired, lambda staged: staged.write_note(_OVERLAP_NOTE, True))
+    moment = time_of(landed.schema, column)
+    on_bound = F.pmod(microseconds(moment - timestamp(any_bound)), F.lit(step // MICROSECOND)) == 0
+    doubled = on_bound & TimeWindow(since, last_end, closed=False).contains(moment)
+    destination.replace(
+        halve_copies(landed, doubled), lambda new: new.write_note(_OVERLAP_NOTE, str(last_end))
+    )
 
 
 def propagate_deletes(
@@ -49,11 +61,11 @@ def propagate_deletes(
     """
     landed = destination.read()
     columns = [quoted(name) for name in landed.columns]
-    placed = landed.select(named(key), destination.part.alias("_part"))
+    placed = landed.select(named(key), destination.part.alias(PART))
     gone = placed.where(named(key).isNotNull()).distinct().join(source, key, "left_anti")
     # Stored, the deleted keys have a size: Spark broadcasts few, and splits hot keys against many.
     with materialized(gone) as deleted:
-        parts = _parts_of(deleted)
+        parts = distinct_parts(deleted)
         if not parts:
             return
         affected = destination.read_parts(parts)
@@ -78,11 +90,11 @@ def roll_back_loads(
     moment = time_of(landed.schema, window_column)
     by_part = (
         landed.where(too_late)
-        .groupBy(named(loaded_at), destination.part.alias("_part"))
+        .groupBy(named(loaded_at), destination.part.alias(PART))
         .agg(F.count("*").alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last"))
     )
     with materialized(by_part) as found:
-        parts = _parts_of(found)
+        parts = distinct_parts(found)
         if not parts:
             return
         loads = found.groupBy(named(loaded_at)).agg(
@@ -93,7 +105,3 @@ def roll_back_loads(
         undone.append(loads.subtract(undone.read()) if undone.exists() else loads)
     kept = destination.read_parts(parts).where(~too_late | too_late.isNull())
     destination.replace_parts(parts, kept)
-
-
-def _parts_of(rows: DataFrame) -> list:
-    return [part for (part,) in collect_small(rows.select("_part").distinct(), "files")]

@@ -57,8 +57,10 @@ class StoredNames:
         return self.columns.get(standard_name, standard_name)
 
     def standardize(self, rows: DataFrame) -> DataFrame:
-        """Add the standard columns to stored rows."""
-        return rows.withColumns({name: named(stored) for name, stored in self.columns.items()})
+        """Give stored rows the standard column names."""
+        taken = {name.lower() for pair in self.columns.items() for name in pair}
+        others = [quoted(name) for name in rows.columns if name.lower() not in taken]
+        return rows.select(*(named(old).alias(new) for new, old in self.columns.items()), *others)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from tablesync.plans.configuration import CONTROL_COLUMNS, StoredNames, as_contr
 from tablesync.session import collect_small, small_frame
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import PartitionedDestination
-from tablesync.sources.database import Database, Slicing, Transaction
+from tablesync.sources.database import UNSLICED, Database, Transaction
 
 POSITION_COLUMNS = ("window_start", "window_end", "executed_at")
 VERSION = StructField("version_no", IntegerType())
@@ -147,7 +147,7 @@ class DatabaseControl(ControlStore):
     ):
         self._database = database
         self._names = StoredNames(table) if isinstance(table, str) else table
-        self._table = database.table(self._names.table, schema_name, Slicing(connections=1))
+        self._table = database.table(self._names.table, schema_name, UNSLICED)
 
     def read(self) -> DataFrame:
         return as_control(self._names.standardize(self._table.read()))

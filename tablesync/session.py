@@ -23,7 +23,7 @@ CONCURRENT_JOBS = 8
 
 def build_session(default_file_system: str | None = None) -> SparkSession:
     """Return a session for the command line; all other settings come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("tablesync")
+    builder = SparkSession.builder.appName("tablesync").config("spark.ui.enabled", "false")
     if default_file_system:
         builder = builder.config("spark.hadoop.fs.defaultFS", default_file_system)
     return builder.getOrCreate()
@@ -107,7 +107,9 @@ def started_concurrently(
         pool.shutdown(cancel_futures=True)
 
 
-def map_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
+def map_concurrently(
+    spark: SparkSession, work: Callable, items: Iterable, workers: int = CONCURRENT_JOBS
+) -> list:
     """Return ``work(item)`` for every item, running several calls at a time."""
-    with started_concurrently(spark, work, items) as futures:
+    with started_concurrently(spark, work, items, workers) as futures:
         return [future.result() for future in futures]

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tablesync.errors import SchemaMismatch, TableSyncError
 from tablesync.functions.columns import quoted
-from tablesync.session import small_frame
+from tablesync.session import collect_small, small_frame
 from tablesync.sinks.schemas import clashing_columns, differing_columns, widened
 from tablesync.sinks.switch import Change, ChangeLog, Leftover
 from tablesync.storage import VISIBLE, StoragePath
@@ -24,6 +24,12 @@ from tablesync.storage import VISIBLE, StoragePath
 # Parquet readers take a folder's schema from this file in preference to any data file.
 SCHEMA_FILE = "_common_metadata"
 
+# The name under which jobs carry ``Destination.part`` along with rows.
+PART = "_part"
+
+# Spark has to list the files of a folder to read it, which ends at about this many.
+MOST_FILES = 10_000_000
+
 # Called with new content once it is complete. If it raises, readers never see that content;
 # otherwise the write that it was passed to returns its result.
 BeforeSwitch = Callable[["Destination"], Any]
@@ -112,6 +118,7 @@ class Destination:
 
     def replace_parts(self, parts: Collection, rows: DataFrame) -> None:
         """Put ``rows``, which may be computed from some parts, in the place of those parts."""
+        self._admit(rows.schema)
         change = self._begin_change()
         self._stage(rows, change)
         change.switch_children(removed=[unquote(part) for part in parts])
@@ -139,6 +146,10 @@ class Destination:
     def read_note(self, name: str) -> Any:
         return (self._folder() / f"_{name}.json").read_json()
 
+    def copy_notes_to(self, other: Destination) -> None:
+        for file_name in self._folder().names("_*.json"):
+            (other._folder() / file_name).write_json((self._root / file_name).read_json())
+
     def _at(self, root: StoragePath) -> Self:
         """Return a destination with this one's layout in another folder."""
         other = copy.copy(self)
@@ -193,3 +204,8 @@ class Destination:
         written = change.staged / "_schema"
         small_frame(self.spark, [], schema).write.parquet(written.uri)
         (written / written.names()[0]).move_to(change.staged / SCHEMA_FILE)
+
+
+def distinct_parts(rows: DataFrame) -> list:
+    """List the files or partitions that occur in the column ``PART`` of some rows."""
+    return [part for (part,) in collect_small(rows.select(PART).distinct(), "files", MOST_FILES)]

@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType, Ti
 from tablesync.errors import LayoutConflict
 from tablesync.functions.columns import find_field, named
 from tablesync.sinks.destination import SCHEMA_FILE, BeforeSwitch, Destination
+from tablesync.sinks.switch import Change
 from tablesync.storage import VISIBLE
 
 # The folder name that Spark gives to the null value of a partition column.
@@ -75,11 +76,7 @@ class PartitionedDestination(Destination):
         return result
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        clear: Iterable = (),
-        before_switch: BeforeSwitch | None = None,
-        arranged: bool = False,
+        self, rows: DataFrame, clear: Iterable = (), before_switch: BeforeSwitch | None = None
     ) -> Any:
         """Replace the partitions that ``rows`` fall into, leaving the files of all others alone.
 
@@ -87,12 +84,8 @@ class PartitionedDestination(Destination):
         partition overwrite cannot do.
         """
         if not self.exists():
-            return self.replace(rows, before_switch, arranged)
-        schema, change = self._admit(rows.schema), self._begin_change()
-        result = self._stage(rows, change, before_switch, arranged)
-        if change.staged.count(VISIBLE) == 0:
-            # The destination has to stay readable even if its last partition goes.
-            self._declare_schema(schema)
+            return self.replace(rows, before_switch)
+        change, result = self._stage_partitions(rows, before_switch)
         change.switch_children(removed=self._stored_names(clear))
         return result
 
@@ -105,7 +98,9 @@ class PartitionedDestination(Destination):
         return self.read_partitions(parts)
 
     def replace_parts(self, parts: Collection, rows: DataFrame) -> None:
-        self.replace_partitions(rows, clear=parts)
+        """Replace the partitions ``parts``. Rows that fall into other ones are added to those."""
+        change, _ = self._stage_partitions(rows)
+        change.merge_children(replaced=self._stored_names(parts))
 
     def holds_plain_files(self) -> bool:
         """Tell whether there is data outside the partition folders, as a full load leaves it."""
@@ -122,6 +117,16 @@ class PartitionedDestination(Destination):
         gathered = rows if arranged else rows.hint("rebalance", named(self.column))
         return gathered.write.partitionBy(self.column)
 
+    def _stage_partitions(
+        self, rows: DataFrame, before_switch: BeforeSwitch | None = None
+    ) -> tuple[Change, Any]:
+        schema, change = self._admit(rows.schema), self._begin_change()
+        result = self._stage(rows, change, before_switch)
+        if change.staged.count(VISIBLE) == 0:
+            # The destination has to stay readable even if its last partition goes.
+            self._declare_schema(schema)
+        return change, result
+
     def _admit(self, offered: StructType) -> StructType:
         if self.holds_plain_files():
             raise LayoutConflict(f"{self.path} holds a full copy; allow the switch to add to it")

@@ -54,17 +54,29 @@ class Change:
         self, names: Sequence[str] | None = None, removed: Collection[str] = ()
     ) -> None:
         """Move in the staged children, or only ``names``, and take out the ``removed`` ones."""
-        names = self.staged.names() if names is None else names
+        self._carry_out(self._exchanging(self.staged.names() if names is None else names, removed))
+
+    def merge_children(self, replaced: Collection[str]) -> None:
+        """Replace or take out some folders, and add the files of other staged folders to theirs."""
+        staged = set(self.staged.names())
+        additions = [
+            (self.staged / folder / name, self._live / folder / name)
+            for folder in sorted(staged - set(replaced))
+            for name in (self.staged / folder).names()
+        ]
+        self._carry_out([*additions, *self._exchanging(sorted(staged & set(replaced)), replaced)])
+
+    def nest_children(self, names: Sequence[str], folder: str) -> None:
+        """Move some of the live folder's children down into its child ``folder``."""
+        self._carry_out([(self._live / name, self._live / folder / name) for name in names])
+
+    def _exchanging(self, names: Sequence[str], removed: Collection[str]) -> list[Move]:
         moves = []
         for name in names:
             moves += [*self._retiring(name), (self.staged / name, self._live / name)]
         for name in sorted(set(removed) - set(names)):
             moves += self._retiring(name)
-        self._carry_out(moves)
-
-    def nest_children(self, names: Sequence[str], folder: str) -> None:
-        """Move some of the live folder's children down into its child ``folder``."""
-        self._carry_out([(self._live / name, self._live / folder / name) for name in names])
+        return moves
 
     def _retiring(self, name: str) -> list[Move]:
         child = self._live / name

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tablesync.functions.columns import named
 from tablesync.functions.times import time_field
 from tablesync.functions.windows import TimeWindow
 
@@ -24,6 +25,13 @@ class Table(ABC):
         """Return the rows whose ``column``, named in any case, lies in ``window``."""
         return self.read().where(window.selects(time_field(self.schema, column)))
 
+    def read_modified(self, updated: str, inserted: str, window: TimeWindow) -> DataFrame:
+        """Return the rows whose ``updated`` time, or without one ``inserted``, is in ``window``."""
+        first, fallback = time_field(self.schema, updated), time_field(self.schema, inserted)
+        # Unlike a test on the coalesced time, this form can be handed down to the scan.
+        never_updated = named(first.name).isNull()
+        return self.read().where(window.selects(first) | never_updated & window.selects(fallback))
+
 
 class FrameTable(Table):
     """Any DataFrame as a source table."""

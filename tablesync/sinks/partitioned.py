@@ -162,8 +162,9 @@ class WindowedDestination(PartitionedDestination):
 
     LABEL = "load_window"
 
-    # The label of whatever the destination held before its first window.
-    FULL_COPY = datetime.min
+    # The label of whatever the destination held before its first window: a time at which no
+    # schedule starts, but not so ancient that readers of the folder would trip over it.
+    FULL_COPY = datetime(1901, 1, 1, 1, 1, 1)
 
     def __init__(self, spark: SparkSession, path: str, allow_column_changes: bool = False):
         label = StructField(self.LABEL, TimestampNTZType())

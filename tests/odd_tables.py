@@ -12,11 +12,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-DAYS = [
-    date(2024, month, day)
-    for month, days in {1: [31], 2: [1, 2, 14, 15, 29], 3: [1, 9, 10, 11, 15, 30, 31], 4: [1]}.items()
-    for day in days
-]
+DAYS_BY_MONTH = {1: [31], 2: [1, 2, 14, 15, 29], 3: [1, 9, 10, 11, 15, 30, 31], 4: [1]}
+DAYS = [date(2024, month, day) for month, days in DAYS_BY_MONTH.items() for day in days]
 CLOCK_TIMES = ["00:00", "00:00:00.000001", "02:00", "02:30", "06:00", "12:00", "23:59:59.5"]
 TIMES = [datetime.fromisoformat(f"{day} {clock}") for day in DAYS for clock in CLOCK_TIMES] + [
     datetime(1969, 12, 31, 23, 59, 59, 999999),

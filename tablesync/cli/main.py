@@ -1,8 +1,8 @@
 """Copy tables into Parquet, in full or by a moving time window, as a control table says."""
 
+import logging
 import os
 import sys
-import tomllib
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -11,9 +11,9 @@ from pathlib import Path
 from tablesync.cli import commands
 from tablesync.deployment import Deployment
 from tablesync.errors import TableSyncError
-from tablesync.plans.configuration import StoredNames
 from tablesync.runs.report import LoadsFailed
 from tablesync.session import CONCURRENT_JOBS, build_session
+from tablesync.settings import TableSettings
 from tablesync.sources.database import Slicing
 
 # An environment variable such as TABLESYNC_JDBC_password sets the JDBC property of that name.
@@ -23,6 +23,8 @@ LOGIN_PREFIX = "TABLESYNC_JDBC_"
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command and return the exit status, which is 1 if it or any load failed."""
     given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tablesync").setLevel(logging.INFO)
     deployment = Deployment(
         build_session(given.default_fs),
         config=given.config,
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         connection_id=given.connection_id,
         login=_login(),
         slicing=Slicing(given.connections),
-        names=given.names,
+        tables=given.settings,
     )
     try:
         given.command(deployment, given)
@@ -89,7 +91,7 @@ def _addresses() -> ArgumentParser:
     add("--config", required=True, help="folder or JDBC URL of the configuration tables")
     add("--output", required=True, help="folder below which all destinations lie")
     add("--source", help="folder or JDBC URL of the source tables; default: as in source_conn")
-    add("--names", type=_names, default={}, help="TOML file with the configuration's own names")
+    add("--settings", type=_settings, default=TableSettings(), help="TOML file on single tables")
     add("--connection-id", type=int, default=1, help="the row of source_conn to use")
     add("--connections", type=int, default=Slicing.connections, help="JDBC connections for a table")
     add("--default-fs", help="file system of paths without a scheme")
@@ -119,12 +121,8 @@ def _time(text: str) -> datetime:
     return moment
 
 
-def _names(path: str) -> dict[str, StoredNames]:
+def _settings(path: str) -> TableSettings:
     try:
-        tables = tomllib.loads(Path(path).read_text())
-    except (OSError, tomllib.TOMLDecodeError) as error:
+        return TableSettings.parse(Path(path).read_text())
+    except (OSError, ValueError) as error:
         raise ArgumentTypeError(error) from error
-    return {
-        name: StoredNames(stored.get("table", name), stored.get("columns", {}))
-        for name, stored in tables.items()
-    }

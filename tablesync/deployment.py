@@ -11,6 +11,7 @@ from tablesync.plans.configuration import Configuration, StoredNames
 from tablesync.runs.layout import OutputLayout
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.runs.state import ControlHistory, DatabaseControl
+from tablesync.settings import TableSettings
 from tablesync.sources.base import Source
 from tablesync.sources.database import UNSLICED, Database, DatabaseSource, Slicing
 from tablesync.sources.files import FileSource
@@ -31,8 +32,7 @@ class Deployment:
         source: Holds the source tables. Without it, each is read at the ``jdbc_url`` of
             connection ``connection_id`` followed by its schema name.
         login: The JDBC properties for all databases.
-        names: For each configuration table that has another name or other column names in
-            ``config``, what they are.
+        slicing: How extracts are divided, for the tables of which ``tables`` does not say it.
     """
 
     spark: SparkSession
@@ -42,7 +42,7 @@ class Deployment:
     connection_id: int = 1
     login: Mapping[str, str] = field(default_factory=dict, repr=False)
     slicing: Slicing = Slicing()
-    names: Mapping[str, StoredNames] = field(default_factory=dict)
+    tables: TableSettings = TableSettings()
 
     def runner(self, options: RunOptions = RunOptions(), mapped: bool = True) -> Runner:
         """Return the runner; without ``mapped``, every load carries all its columns."""
@@ -86,10 +86,10 @@ class Deployment:
 
     def open_source(self) -> Source:
         if self.source and not _is_database(self.source):
-            return FileSource(self.spark, self.source)
+            return FileSource(self.spark, self.source, layouts=self.tables.files)
         database = self._database(self.source or self._connection_url())
         by_schema = self.source is None
-        return DatabaseSource(database, default_slicing=self.slicing, address_by_schema=by_schema)
+        return DatabaseSource(database, self.tables.slicing, self.slicing, by_schema)
 
     def _connection_url(self) -> str:
         connections = self._config_table(CONNECTION_TABLE)
@@ -101,17 +101,17 @@ class Deployment:
 
     def _config_table(self, name: str) -> DataFrame | None:
         if _is_database(self.config):
-            tables = DatabaseSource(self._database(self.config), default_slicing=UNSLICED)
+            config = DatabaseSource(self._database(self.config), default_slicing=UNSLICED)
         else:
-            tables = FileSource(self.spark, self.config)
+            config = FileSource(self.spark, self.config)
         names = self._names_of(name)
-        table = tables.find(names.table)
-        if table is None and name in self.names:
+        table = config.find(names.table)
+        if table is None and name in self.tables.names:
             raise TableSyncError(f"the configuration has no table {names.table}")
         return names.standardize(table.read()) if table else None
 
     def _names_of(self, name: str) -> StoredNames:
-        return self.names.get(name, StoredNames(name))
+        return self.tables.names.get(name, StoredNames(name))
 
     def _database(self, url: str) -> Database:
         return Database(self.spark, url, self.login)

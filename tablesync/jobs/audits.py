@@ -47,7 +47,9 @@ GROUP BY table_name, column_name
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what each past load of transfers delivered, and how much of it was new."""
     landed = wallet.read(spark, data_dir, "landed_transfers")
-    loads = summarize_loads(landed, "transfer_id", "loaded_at", "booked_at", "amount")
+    loads = summarize_loads(
+        landed, key="transfer_id", loaded_at="loaded_at", window_column="booked_at", amount="amount"
+    )
     report = loads.withColumnsRenamed({"key_count": "transfer_count", "new_keys": "new_transfers"})
     return wallet.stored(report, f"{scratch_folder(spark, 'report')}/loads").read()
 
@@ -181,7 +183,14 @@ GROUP BY window_day
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the transfers and money that reach the source after their day was loaded."""
     transfers = wallet.read(spark, data_dir, "transfers")
-    late = late_rows(transfers, "booked_at", "inserted_at", NIGHTLY_WAIT, "amount", "account_id")
+    late = late_rows(
+        transfers,
+        column="booked_at",
+        arrival="inserted_at",
+        wait=NIGHTLY_WAIT,
+        amount="amount",
+        owner="account_id",
+    )
     return late.withColumnsRenamed({"day": "booked_day", "late_owners": "late_accounts"})
 
 

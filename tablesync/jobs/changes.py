@@ -48,7 +48,15 @@ def lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     transfers = wallet.table(spark, data_dir, "transfers")
     destination = Destination(spark, f"{scratch_folder(spark, 'lookback')}/transfers")
     nights = RunTimes(datetime(2024, 2, 2, 2), datetime(2024, 4, 3, 2))
-    load_with_lookback(transfers, "transfer_id", "booked_at", "inserted_at", 3, nights, destination)
+    load_with_lookback(
+        transfers,
+        key="transfer_id",
+        column="booked_at",
+        arrival="inserted_at",
+        days=3,
+        runs=nights,
+        destination=destination,
+    )
     return destination.read().select("transfer_id", "run_day", "booked_at", "inserted_at", "amount")
 
 

@@ -76,9 +76,14 @@ def forecast_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_abnormal_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what a normal load of transfers looks like and flag those that were not."""
     output = scratch_folder(spark, "load-norms")
-    landed = wallet.read(spark, data_dir, "landed_transfers")
-    watched = ["status", "amount", "memo"]
-    measured = measure_loads(landed, "transfer_id", "loaded_at", "booked_at", "amount", watched)
+    measured = measure_loads(
+        wallet.read(spark, data_dir, "landed_transfers"),
+        key="transfer_id",
+        loaded_at="loaded_at",
+        window_column="booked_at",
+        amount="amount",
+        watched=["status", "amount", "memo"],
+    )
     measures = wallet.stored(measured, f"{output}/measures").read()
     norms = LoadNorms(spark, f"{output}/norms")
     norms.fit(measures)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.columns import packed, quoted
 
-# The most copies of one row that a single task writes out again.
-COPIES_PER_TASK = 100_000
+# The column that says how many copies of a row there are.
+COPIES = "_copies"
+
+# The copies of one row are written out again in shares of at most this many.
+COPIES_PER_SHARE = 10_000
 
 
 def latest_per_key(
@@ -28,9 +31,15 @@ def latest_per_key(
     return latest.selectExpr(*unpacked, *([quoted(count_as)] if count_as else []))
 
 
-def count_copies(rows: DataFrame, count_as: str) -> DataFrame:
-    """Return each different row once, with the number of its copies."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(count_as))
+def copy_balances(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Return each different row once, with its copies in ``rows`` less those in ``others``."""
+    signed = rows.withColumn(COPIES, F.lit(1)).unionByName(others.withColumn(COPIES, F.lit(-1)))
+    return signed.groupBy(*map(quoted, rows.columns)).agg(F.sum(COPIES).alias(COPIES))
+
+
+def subtract_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Like ``exceptAll``, which would hold all copies of a row in the memory of one task."""
+    return _repeat(copy_balances(rows, others).where(F.col(COPIES) > 0))
 
 
 def halve_copies(rows: DataFrame, doubled: Column) -> DataFrame:
@@ -39,16 +48,16 @@ def halve_copies(rows: DataFrame, doubled: Column) -> DataFrame:
     Each of them keeps half of its copies, so a row that the source itself repeats stays repeated.
     Of an odd number the larger half stays. All other rows pass through without a shuffle.
     """
-    halved = count_copies(rows.where(doubled), "_copies").withColumn(
-        "_copies", F.expr("(_copies + 1) div 2")
-    )
+    half = F.expr("(count(*) + 1) div 2").alias(COPIES)
+    halved = rows.where(doubled).groupBy(*map(quoted, rows.columns)).agg(half)
     return rows.where(~doubled | doubled.isNull()).unionByName(_repeat(halved))
 
 
 def _repeat(counted: DataFrame) -> DataFrame:
-    """Give each row ``_copies`` times, sharing the copies of a frequent row among tasks."""
-    shares = counted.withColumn(
-        "_done", F.expr(f"explode(sequence(0L, _copies - 1, {COPIES_PER_TASK}L))")
-    ).hint("rebalance")
-    copies = F.expr(f"explode(sequence(1L, least(_copies - _done, {COPIES_PER_TASK}L)))")
-    return shares.withColumn("_copy", copies).drop("_copies", "_done", "_copy")
+    """Give each row ``COPIES`` times, sharing the copies of a frequent row among tasks."""
+    done = F.expr(f"explode(sequence(0L, {COPIES} - 1, {COPIES_PER_SHARE}L))")
+    # Left to choose the number of tasks, Spark would merge the shares, which look tiny.
+    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    shares = counted.withColumn("_done", done).repartition(tasks)
+    copy = F.expr(f"explode(sequence(1L, least({COPIES} - _done, {COPIES_PER_SHARE}L)))")
+    return shares.withColumn("_copy", copy).drop(COPIES, "_done", "_copy")

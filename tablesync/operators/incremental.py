@@ -141,7 +141,7 @@ class HighWaterMarkLoad:
         newest = dict(collect_small(seen.groupBy(label).agg(F.max(modified)), "runs"))
         marks = self._marks(runs, mark, newest)
         bars = marks.select(F.col("run_at").alias(label), F.col("mark_before").alias("_mark"))
-        judged = seen.join(bars, label)
+        judged = seen.join(F.broadcast(bars), label)
         taken = modified.isNotNull() & (F.col("_mark").isNull() | (modified > F.col("_mark")))
 
         self.destination.replace_partitions(judged.where(taken).drop("_mark"), clear=runs.to_list())

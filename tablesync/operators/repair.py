@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.audits.checksums import checksums, differing_groups, require_checksums
 from tablesync.functions.columns import named, quoted, with_new_column
 from tablesync.functions.times import day_of
+from tablesync.operators.dedup import COPIES, copy_balances
 from tablesync.session import collect_small, map_concurrently, small_frame
 from tablesync.sinks.partitioned import DailyDestination
 
@@ -55,11 +56,13 @@ def repair(destination: DailyDestination, wanted: DataFrame, column: str) -> Dat
 
 def _surplus_and_lack(landed: DataFrame, wanted: DataFrame, day: str) -> tuple[Counter, Counter]:
     """Count by day the landed rows without a wanted match, and the wanted ones without a landed."""
-    signed = landed.withColumn("_sign", F.lit(1)).unionByName(wanted.withColumn("_sign", F.lit(-1)))
-    balances = signed.groupBy(*map(quoted, landed.columns)).agg(F.sum("_sign").alias("_balance"))
-    by_day = balances.groupBy(named(day).alias("day")).agg(
-        F.expr("sum(greatest(_balance, 0)) AS surplus"),
-        F.expr("sum(greatest(-_balance, 0)) AS lack"),
+    by_day = (
+        copy_balances(landed, wanted)
+        .groupBy(named(day).alias("day"))
+        .agg(
+            F.expr(f"sum(greatest({COPIES}, 0)) AS surplus"),
+            F.expr(f"sum(greatest(-{COPIES}, 0)) AS lack"),
+        )
     )
     days = collect_small(by_day, "days")
     return Counter({d.day: d.surplus for d in days}), Counter({d.day: d.lack for d in days})

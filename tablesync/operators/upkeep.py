@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.columns import named, quoted
 from tablesync.functions.times import DAY, MICROSECOND, microseconds, time_of, timestamp
 from tablesync.functions.windows import TimeWindow
-from tablesync.operators.dedup import halve_copies, latest_per_key
+from tablesync.operators.dedup import halve_copies, latest_per_key, subtract_copies
 from tablesync.session import materialized
 from tablesync.sinks.destination import PART, Destination, distinct_parts
 
@@ -72,7 +72,7 @@ def propagate_deletes(
         removed = affected.join(deleted, key, "left_semi").select(columns)
         if archive.exists():
             archived = archive.read().join(deleted, key, "left_semi").select(columns)
-            removed = removed.exceptAll(archived)
+            removed = subtract_copies(removed, archived)
         archive.append(removed)
         destination.replace_parts(parts, affected.join(deleted, key, "left_anti").select(columns))
 

@@ -1,6 +1,7 @@
 """The main job: carry out every configured load, then move the windows on."""
 
 import logging
+import time
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
@@ -251,13 +252,17 @@ class Runner:
 
 def _guarded(carry_out: Callable[[Load], Outcome], load: Load) -> Outcome:
     """Turn the failure of one load into its outcome, so that the others go on."""
+    began = time.monotonic()
     try:
-        return carry_out(load)
+        outcome = carry_out(load)
     except Exception as error:
+        log.exception("load %s of %s failed", load.id, load.table_name)
         problem = " ".join(f"{type(error).__name__}: {error}".splitlines()[:2])
-        log.error("load %s of %s failed: %s", load.id, load.source_name, problem)
         window = load.window if load.is_incremental else None
         return Outcome(load, Status.FAILED, window, problem=problem)
+    seconds = time.monotonic() - began
+    log.info("load %s of %s: %s after %.1f s", load.id, load.table_name, outcome.status, seconds)
+    return outcome
 
 
 def _finished_in_order(attempts: Sequence[Future]) -> Iterator[list[Outcome]]:

@@ -57,7 +57,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below the shared one that the cluster sets in ``spark.checkpoint.dir``."""
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise TableSyncError(f"set {SCRATCH_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="tablesync-")
         spark.sparkContext.setCheckpointDir(shared)

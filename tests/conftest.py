@@ -13,14 +13,21 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose two time zones differ and change their clocks; no result may show it."""
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone=Australia/Adelaide -Dderby.system.home={home}"
+    java_options = [
+        "-Duser.timezone=Australia/Adelaide",
+        f"-Dderby.system.home={home}",
+        # Jobs this short are over before optimized code would pay for its compilation.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+    ]
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", " ".join(java_options))
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.sql.session.timeZone", "America/New_York")

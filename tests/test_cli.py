@@ -3,6 +3,7 @@
 import pytest
 
 from tablesync.cli.main import main
+from tablesync.settings import TableSettings
 from tests.helpers import control_table, full_load, march, values, window_load
 
 TIMED = "id int, at timestamp_ntz"
@@ -90,9 +91,20 @@ def test_failed_load_shows_in_the_report_and_the_exit_status(spark, call, store,
     assert landed(1) == [1, 2]
 
 
-def test_configuration_may_keep_its_own_names(spark, call, store, tmp_path, landed):
-    store("jobs", control_table(spark, full_load(5, "events")).withColumnRenamed("id", "job_no"))
-    names = tmp_path / "names.toml"
-    names.write_text('[load_control]\ntable = "jobs"\ncolumns = { id = "job_no" }\n')
-    call(f"run --names {names}")
+def test_settings_give_other_names_and_formats(spark, frame, call, store, tmp_path, landed):
+    store("jobs", control_table(spark, full_load(5, "visits")).withColumnRenamed("id", "job_no"))
+    frame(TIMED, EVENTS).write.orc(f"{tmp_path}/in/visits.orc")
+    (tmp_path / "settings.toml").write_text(
+        """
+        names.load_control = { table = "jobs", columns = { id = "job_no" } }
+        files.visits.format = "orc"
+        """
+    )
+    call(f"run --settings {tmp_path}/settings.toml")
     assert landed(5) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("toml", ["slices.t.key = 'id'", "slicing.t.keys = 'id'", "[files"])
+def test_misspelled_settings_are_refused(toml):
+    with pytest.raises(ValueError):
+        TableSettings.parse(toml)

@@ -80,12 +80,20 @@ def test_overlap_is_undone_once_for_each_bound(destination, frame):
 
 
 def test_copies_are_halved_exactly_when_tasks_share_them(frame, monkeypatch):
-    monkeypatch.setattr(dedup, "COPIES_PER_TASK", 3)
+    monkeypatch.setattr(dedup, "COPIES_PER_SHARE", 3)
     rows = frame("id int, doubled boolean", [(None, True)] * 20 + [(1, False), (2, None)] * 2)
     halved = dedup.halve_copies(rows, F.col("doubled"))
     assert_rows(halved, [(None, True)] * 10 + [(1, False), (2, None)] * 2)
 
 
+def test_the_copies_of_one_row_are_written_out_by_all_tasks(spark):
+    copies = spark.range(1_000_000).selectExpr("0 AS id")
+    left = dedup.subtract_copies(copies, copies.limit(1))
+    by_task = values(left.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == 999_999
+    assert len(by_task) == min(100, spark.sparkContext.defaultParallelism)
+
+
 def test_deletes_are_archived_once_despite_a_stop(spark, destination, first_load_files, folder):
     source, archive = spark.range(1, 3), Destination(spark, f"{folder.parent}/archive")
     with stopped_at(Destination, "replace_parts"):

@@ -11,6 +11,7 @@ from tablesync.operators.mapping import map_columns
 from tablesync.plans import inspection
 from tablesync.plans.loads import Load, plan_loads
 from tablesync.plans.validation import control_findings, mapping_findings
+from tablesync.runs.gates import refresh_update_times
 from tablesync.runs.report import RunReport
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.runs.verification import verify_loads
@@ -83,6 +84,12 @@ def reconfigure(deployment: Deployment, _: Namespace) -> None:
     deployment.history().reconfigure(deployment.configured_control())
 
 
+def refresh_gates(deployment: Deployment, _: Namespace) -> None:
+    """Derive each table's update time from the change columns that the settings name for it."""
+    control, columns = deployment.runner().control, deployment.tables.change_columns
+    _show(refresh_update_times(control, deployment.open_source(), columns).orderBy("id"))
+
+
 def restore(deployment: Deployment, given: Namespace) -> None:
     """Put back the full copy that one load has last replaced."""
     runner = deployment.runner()
@@ -111,6 +118,7 @@ def _runner(deployment: Deployment, given: Namespace) -> Runner:
         advance_all=given.advance_all,
         allow_switch=given.allow_switch,
         allow_column_changes=given.allow_column_changes,
+        gather_files=given.gather_files,
         concurrent_loads=given.concurrent_loads,
     )
     return deployment.runner(options, mapped=not given.all_columns)

@@ -80,6 +80,7 @@ def _parser() -> ArgumentParser:
     add(commands.history)
     add(commands.roll_back).add_argument("version", type=int, help="as shown by history")
     add(commands.reconfigure)
+    add(commands.refresh_gates)
     add(commands.restore).add_argument("id", type=int, help="the load's id")
     add(commands.leftovers)
     return parser
@@ -110,6 +111,7 @@ def _run_options() -> ArgumentParser:
     add("--advance-all", action="store_true", help="every load moves the windows of all rows")
     add("--allow-switch", action="store_true", help="add windows to destinations of plain files")
     add("--allow-column-changes", action="store_true", help="accept added and dropped columns")
+    add("--gather-files", action="store_true", help="shuffle each load into well-sized files")
     add("--concurrent-loads", type=int, default=CONCURRENT_JOBS, help="loads that run at a time")
     return parser
 

@@ -55,10 +55,14 @@ class VolumeModel:
             raise TableSyncError("a weekly rhythm cannot be learned from less than a week")
         hours = sorted(collect_small(hourly_counts(table, column, first_day, last_day), "hours"))
         counts = np.array([hour.rows for hour in hours], dtype=float).reshape(-1, 24)
-        weekdays = (first_day.weekday() + np.arange(len(counts))) % WEEK
-        ordinary, level, growth = _fit_trend(counts.sum(axis=1), weekdays)
-        trend = level + growth * np.arange(len(counts))
-        rhythm = _fit_rhythm((counts / trend[:, None])[ordinary], weekdays[ordinary])
+        days = np.arange(len(counts))
+        weekdays = (first_day.weekday() + days) % WEEK
+        ordinary = _ordinary_days(counts.sum(axis=1), weekdays)
+        counts, days, weekdays = counts[ordinary], days[ordinary], weekdays[ordinary]
+        growth = _fit_growth(counts.sum(axis=1), days, weekdays)
+        level = 1 - growth * days.mean()
+        usual_level = _weekday_means(level + growth * days, weekdays)
+        rhythm = _fit_rhythm(counts, weekdays) / usual_level[:, None]
         lines = (
             {
                 "weekday": weekday,
@@ -79,32 +83,44 @@ class VolumeModel:
         return hours.join(lines, same_hour).withColumn("predicted_rows", line).drop(*lines.columns)
 
 
-def _fit_trend(daily: np.ndarray, weekdays: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Return which days are ordinary, and a line through their volumes relative to the typical."""
-    days = np.arange(len(daily))
+def _weekday_means(values: np.ndarray, weekdays: np.ndarray) -> np.ndarray:
+    return np.array([values[weekdays == weekday].mean(axis=0) for weekday in range(WEEK)])
+
+
+def _ordinary_days(daily: np.ndarray, weekdays: np.ndarray) -> np.ndarray:
+    """Mark the days near a line drawn through medians, which odd days cannot pull."""
+    days, half = np.arange(len(daily)), len(daily) // 2
     typical = np.array([np.median(daily[weekdays == weekday]) for weekday in range(WEEK)])[weekdays]
     relative = daily / np.maximum(typical, 1)
-    everything = np.ones(len(daily), dtype=bool)
-    # Medians give a first line that odd days cannot pull; least squares then refines it.
-    half = len(daily) // 2
     slope = (np.median(relative[-half:]) - np.median(relative[:half])) / (len(daily) - half)
     expected = typical * (np.median(relative - slope * days) + slope * days)
     surprise = np.abs(daily - expected) / np.sqrt(np.maximum(expected, 1))
     ordinary = surprise <= OUTLIER_DEVIATIONS * max(1, MAD_TO_DEVIATION * np.median(surprise))
-    if len(set(weekdays[ordinary])) < WEEK or np.count_nonzero(typical[ordinary]) < 2:
-        return everything, 1.0, 0.0
-    growth, level = np.polyfit(days[ordinary], relative[ordinary], 1, w=np.sqrt(typical[ordinary]))
-    stays_positive = min(level, level + growth * days[-1]) > 0
-    return (ordinary, level, growth) if stays_positive else (everything, 1.0, 0.0)
+    # A weekday without one ordinary day keeps all that it has.
+    return ordinary | ~np.isin(weekdays, weekdays[ordinary])
+
+
+def _fit_growth(daily: np.ndarray, days: np.ndarray, weekdays: np.ndarray) -> float:
+    """Return by what share of its mean the volume grows in a day, comparing equal weekdays only.
+
+    Growth that chance alone could explain is discounted, and the line stays above zero.
+    """
+    lateness = days - _weekday_means(days, weekdays)[weekdays]
+    rise = (daily * lateness).sum()
+    variance = (_weekday_means(daily, weekdays)[weekdays] * lateness**2).sum()
+    if rise**2 <= variance:
+        return 0.0
+    steepest = 1 / np.ptp(days)
+    return float(np.clip(rise / variance * (1 - variance / rise**2), -steepest, steepest))
 
 
 def _fit_rhythm(counts: np.ndarray, weekdays: np.ndarray) -> np.ndarray:
-    """Return the rows of each weekday and hour, given counts from which the trend is removed.
+    """Return the mean rows of each weekday and hour.
 
     Each mean is drawn towards one daily curve shared by all weekdays, as far as their differences
     from it look like noise. That steadies thin data and leaves a true weekend curve alone.
     """
-    means = np.array([counts[weekdays == weekday].mean(axis=0) for weekday in range(WEEK)])
+    means = _weekday_means(counts, weekdays)
     if not means.any():
         return means
     shared = np.outer(means.sum(axis=1), means.sum(axis=0)) / means.sum()

@@ -11,8 +11,9 @@ from tablesync.plans import inspection
 from tablesync.plans.configuration import INCREMENTAL, Configuration
 from tablesync.plans.loads import Load, plan_loads
 from tablesync.plans.validation import control_findings, mapping_findings
+from tablesync.runs.gates import refresh_update_times
 from tablesync.runs.state import ControlHistory
-from tablesync.session import collect_small, scratch_folder, small_frame
+from tablesync.session import scratch_folder
 
 
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +149,7 @@ QUALIFY row_no <= shown
 def refresh_gate_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each table's true update time, so that gates open only for tables that changed."""
     history = _control_history(spark, data_dir)
-    loads = plan_loads(Configuration(history.read()), wallet.source(spark, data_dir))
-    measured = inspection.update_times(spark, loads, wallet.CHANGE_COLUMNS)
-    times = collect_small(measured, "loads")
-    history.set_last_modified({row.id: row.last_modified for row in times})
-    return small_frame(spark, (row.asDict() for row in times), measured.schema)
+    return refresh_update_times(history, wallet.source(spark, data_dir), wallet.CHANGE_COLUMNS)
 
 
 UPDATE_TIMES_SQL = f"""

@@ -27,14 +27,21 @@ def map_columns(rows: DataFrame, mapping: ColumnMapping, keep: Sequence[str] = (
 
 @dataclass(frozen=True)
 class Shape:
-    """What a load makes of its source rows: first the mapping, then the caller's transform."""
+    """What a load makes of its source rows: first the mapping, then the caller's transform.
+
+    Each task of the scan writes a file of its own. Where the rows of a window lie scattered over a
+    large table, ``gather_files`` spends a shuffle of those rows on a few well-sized files instead.
+    """
 
     mapping: ColumnMapping = ()
     transform: Transform | None = None
+    gather_files: bool = False
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        mapped = map_columns(rows, self.mapping)
-        return self.transform(mapped) if self.transform else mapped
+        rows = map_columns(rows, self.mapping)
+        if self.transform:
+            rows = self.transform(rows)
+        return rows.hint("rebalance") if self.gather_files else rows
 
     def name_of(self, source_column: str) -> str | None:
         """Return the name under which the mapping delivers a source column, if it does."""

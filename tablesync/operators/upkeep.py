@@ -28,7 +28,7 @@ def undo_window_overlap(
     column: str,
     any_bound: datetime,
     step: timedelta = DAY,
-    first_start: datetime = datetime.min,
+    first_start: datetime | None = None,
     last_end: datetime = datetime.max,
 ) -> None:
     """Undo the doubling that closed windows cause on their bounds, in a table without a key.
@@ -37,8 +37,9 @@ def undo_window_overlap(
     of the loaded windows landed only once and are left alone. Halving twice would lose rows, so
     the destination remembers how far it was repaired, and a later call goes on from there.
     """
-    noted = destination.read_note(_OVERLAP_NOTE)
-    since = datetime.fromisoformat(noted) if noted else first_start + MICROSECOND
+    since = first_start + MICROSECOND if first_start else datetime.min
+    if noted := destination.read_note(_OVERLAP_NOTE):
+        since = datetime.fromisoformat(noted)
     if since >= last_end:
         return
     landed = destination.read()

@@ -49,6 +49,7 @@ class RunOptions:
         allow_switch: Let an incremental load add to a destination that holds a full copy.
         allow_column_changes: Let a window add or leave out columns of its destination.
         transforms: Clean-up for the mapped rows of a load, by load id.
+        gather_files: Shuffle the rows of each load into well-sized files; see ``Shape``.
         concurrent_loads: How many loads run at a time.
     """
 
@@ -60,6 +61,7 @@ class RunOptions:
     allow_switch: bool = False
     allow_column_changes: bool = False
     transforms: Mapping[int, Transform] = field(default_factory=dict)
+    gather_files: bool = False
     concurrent_loads: int = CONCURRENT_JOBS
 
 
@@ -136,7 +138,7 @@ class Runner:
 
     def shape(self, load: Load) -> Shape:
         """Return what a load makes of its source rows."""
-        return Shape(load.mapping, self.options.transforms.get(load.id))
+        return Shape(load.mapping, self.options.transforms.get(load.id), self.options.gather_files)
 
     def destination(self, load: Load) -> Destination:
         """Return where a load's rows go: by window if it is incremental, else a plain folder."""
@@ -149,6 +151,7 @@ class Runner:
         return {o.load.id: self.destination(o.load) for o in report.having(Status.LOADED)}
 
     def _run_each(self, carry_out: Callable[[Load], Outcome], run_time: datetime) -> RunReport:
+        log.info("run of %s begins", run_time.isoformat())
         loads, refusals = self._plan()
 
         def attempt(load: Load) -> Outcome:

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from tablesync.plans.configuration import StoredNames
 from tablesync.sources.database import Slicing
 from tablesync.sources.files import FileLayout
 
-_SECTIONS = {"names": StoredNames, "slicing": Slicing, "files": FileLayout}
+_SECTIONS = {
+    "names": lambda entry: StoredNames(**entry),
+    "slicing": lambda entry: Slicing(**entry),
+    "files": lambda entry: FileLayout(**entry),
+    "change_columns": list,
+}
 
 
 @dataclass(frozen=True)
@@ -21,11 +26,13 @@ class TableSettings:
         names: What a configuration table and its columns are called, if not by standard names.
         slicing: How the extracts of a database table are divided.
         files: How the files of a table are read.
+        change_columns: The columns that record when a row changed.
     """
 
     names: Mapping[str, StoredNames] = field(default_factory=dict)
     slicing: Mapping[str, Slicing] = field(default_factory=dict)
     files: Mapping[str, FileLayout] = field(default_factory=dict)
+    change_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def parse(cls, toml: str) -> TableSettings:
@@ -35,7 +42,7 @@ class TableSettings:
             if section not in _SECTIONS:
                 raise ValueError(f"there is no section {section!r}, only {', '.join(_SECTIONS)}")
             try:
-                sections[section] = {name: _SECTIONS[section](**tables[name]) for name in tables}
+                sections[section] = {name: _SECTIONS[section](tables[name]) for name in tables}
             except TypeError as error:
                 raise ValueError(f"in section {section!r}: {error}") from error
         return cls(**sections)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.errors import SchemaMismatch, TableSyncError
+from tablesync.errors import LayoutConflict, SchemaMismatch, TableSyncError
 from tablesync.functions.columns import quoted
 from tablesync.session import collect_small, small_frame
 from tablesync.sinks.schemas import clashing_columns, differing_columns, widened
@@ -184,8 +184,13 @@ class Destination:
             self._stage_schema_file(rows.schema, change)
         return before_switch(self._at(change.staged)) if before_switch else None
 
+    def _require_own_layout(self) -> None:
+        if self._folder().count("*=*"):
+            raise LayoutConflict(f"{self.path} has partition folders and cannot take plain files")
+
     def _admit(self, offered: StructType) -> StructType:
         """Check columns that are about to be added, and return the schema with them."""
+        self._require_own_layout()
         stored = self.schema()
         refuse = clashing_columns if self._allow_column_changes else differing_columns
         if refused := refuse(stored, offered):

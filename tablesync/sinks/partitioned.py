@@ -110,6 +110,8 @@ class PartitionedDestination(Destination):
     def adopt_plain_files(self, value: Any) -> None:
         """Make the data outside the partition folders the partition ``value``, by renaming only."""
         plain = set(self._folder().names()) - set(self._partition_names())
+        if any("=" in name for name in plain):
+            raise LayoutConflict(f"{self.path} is divided by a column other than {self.column}")
         self._begin_change().nest_children(sorted(plain), self._name_of(value))
 
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
@@ -127,10 +129,9 @@ class PartitionedDestination(Destination):
             self._declare_schema(schema)
         return change, result
 
-    def _admit(self, offered: StructType) -> StructType:
+    def _require_own_layout(self) -> None:
         if self.holds_plain_files():
             raise LayoutConflict(f"{self.path} holds a full copy; allow the switch to add to it")
-        return super()._admit(offered)
 
     def _partition_names(self) -> list[str]:
         return self._folder().names(f"{self.column}=*")

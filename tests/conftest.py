@@ -5,13 +5,16 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import make_frame
+from tests.helpers import TABLE_SETS, make_frame
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session whose two time zones differ and change their clocks; no result may show it."""
+    """A session whose two time zones differ and change their clocks; no result may show it.
+
+    As on a cluster, a task that fails is tried again.
+    """
     home = tmp_path_factory.mktemp("spark")
     java_options = [
         "-Duser.timezone=Australia/Adelaide",
@@ -22,7 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "-XX:+UseParallelGC",
     ]
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -64,7 +67,7 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request) -> str:
     """Each folder of wallet tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -15,6 +15,9 @@ from tablesync.session import small_frame
 from tablesync.sources.base import FrameTable, Source, Table
 from tablesync.storage import StoragePath
 
+# The folders of wallet tables, each of which has a fixture named after it.
+TABLE_SETS = ("sample", "odd", "empty")
+
 
 class Stopped(BaseException):
     """Ends a job the way a kill would: nothing in the library catches it."""

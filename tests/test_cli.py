@@ -104,6 +104,14 @@ def test_settings_give_other_names_and_formats(spark, frame, call, store, tmp_pa
     assert landed(5) == [1, 2, 3]
 
 
+def test_gate_opens_once_the_update_time_is_derived_from_the_rows(call, tmp_path, landed):
+    assert "waiting" in call("run --gated")
+    (tmp_path / "settings.toml").write_text('change_columns.events = ["at"]')
+    call(f"refresh-gates --settings {tmp_path}/settings.toml")
+    call("run --gated")
+    assert landed(1) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("toml", ["slices.t.key = 'id'", "slicing.t.keys = 'id'", "[files"])
 def test_misspelled_settings_are_refused(toml):
     with pytest.raises(ValueError):

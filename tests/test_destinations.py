@@ -164,3 +164,11 @@ def test_windows_join_a_full_copy_only_once_it_is_taken_over(spark, plain, frame
     assert values(destination.rows(), "id") == [1, 2]
     assert values(destination.latest(), "id") == [2]
     assert destination.window_starts() == [march(9)]
+
+
+def test_a_folder_divided_by_day_takes_neither_plain_files_nor_windows(spark, daily):
+    with pytest.raises(LayoutConflict):
+        Destination(spark, daily.path).append(daily.read())
+    with pytest.raises(LayoutConflict):
+        WindowedDestination(spark, daily.path).take_over_full_copy()
+    assert_rows(daily.read(), THREE_DAYS)

@@ -156,6 +156,26 @@ def test_stored_forecast_owes_nothing_to_rows_outside_its_days(spark, sample_dir
     assert_rows(from_all.predict(hours), from_part.predict(hours).collect())
 
 
+def daily_forecast(spark, frame, path: str, volumes: list[int]) -> list[float]:
+    """Learn from four weeks of March with these daily rows, and predict the next three days."""
+    rows = [(march(day, "12:00"),) for day, count in enumerate(volumes, 1) for _ in range(count)]
+    table, model = FrameTable(frame("at timestamp_ntz", rows)), VolumeModel(spark, path)
+    model.fit(table, "at", date(2024, 3, 1), date(2024, 3, 28))
+    noons = frame("hour_start timestamp_ntz", [(march(day, "12:00"),) for day in (29, 30, 31)])
+    return [row.predicted_rows for row in sorted(model.predict(noons).collect())]
+
+
+def test_forecast_follows_growth_but_not_a_single_peak(spark, frame, tmp_path):
+    volumes = [500 + 10 * day + (3000 if day == 22 else 0) for day in range(1, 29)]
+    predicted = daily_forecast(spark, frame, f"{tmp_path}/model", volumes)
+    assert predicted == pytest.approx([790, 800, 810], rel=0.02)
+
+
+def test_forecast_from_a_handful_of_rows_stays_modest(spark, frame, tmp_path):
+    predicted = daily_forecast(spark, frame, f"{tmp_path}/model", [1] + [0] * 13 + [1, 0] * 7)
+    assert all(0 <= rows < 2 for rows in predicted)
+
+
 def test_norms_flag_the_spoiled_loads_and_no_others(spark, frame, tmp_path):
     # Made up for the test: eight weeks of loads with quiet weekends, five of them spoiled.
     chance, loads = random.Random(3), {}

@@ -1,6 +1,8 @@
 """Every wallet job that SQL can state, against that SQL, on sample, awkward and empty tables."""
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future
 
 import pytest
 
@@ -16,7 +18,9 @@ from tablesync.jobs import (
     upkeep,
 )
 from tablesync.jobs.__main__ import all_jobs, main
+from tablesync.session import started_concurrently
 from tests.comparison import assert_matches_sql
+from tests.helpers import TABLE_SETS
 from tests.odd_tables import write_empty_tables
 
 SQL_BY_JOB = {
@@ -84,9 +88,25 @@ def name_of(job) -> str:
     return job.__name__
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """Starts all selected comparisons, a few at a time, as one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.function is test_job_matches_its_sql]
+    cases = [item.callspec.params for item in tests]
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for tables in TABLE_SETS}
+
+    def compare(case: dict) -> None:
+        job, data_dir = case["job"], folders[case["tables"]]
+        assert_matches_sql(job(spark, data_dir), SQL_BY_JOB[job], data_dir)
+
+    with started_concurrently(spark, compare, cases, workers=4) as futures:
+        yield {item.name: future for item, future in zip(tests, futures)}
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=name_of)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), SQL_BY_JOB[job], data_dir)
+def test_job_matches_its_sql(request, comparisons, job, tables):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize(

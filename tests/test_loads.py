@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablesync.errors import MappingError
@@ -96,6 +97,25 @@ def test_a_load_reads_each_source_row_once(spark, tmp_path):
     assert load_full(table, Destination(spark, f"{tmp_path}/copy")).rows == reads.value == 100
 
 
+def test_tasks_that_fail_halfway_and_run_again_count_and_land_once(spark, tmp_path):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(lost_on_first_attempt, "id bigint")
+    destination = Destination(spark, f"{tmp_path}/copy")
+    assert load_full(FrameTable(rows), destination).rows == 50_000
+    assert values(destination.read(), "id") == list(range(50_000))
+
+
+@pytest.mark.parametrize(("gather_files", "files"), [(False, 20), (True, 1)])
+def test_scattered_rows_can_be_gathered_into_few_files(spark, tmp_path, gather_files, files):
+    table, shape = FrameTable(spark.range(100, numPartitions=20)), Shape(gather_files=gather_files)
+    assert load_full(table, Destination(spark, f"{tmp_path}/copy"), shape).rows == 100
+    assert len(data_files(tmp_path)) == files
+
+
 @pytest.mark.parametrize(
     "shape",
     [Shape(), Shape([("id", "at")]), Shape(transform=lambda rows: rows.groupBy().count())],

@@ -10,11 +10,9 @@ from tablesync.audits.checksums import checksums, require_checksums
 from tablesync.functions.columns import named
 from tablesync.functions.times import day_of
 from tablesync.session import small_frame
-from tablesync.sinks.destination import Destination
+from tablesync.sinks.destination import FILE_BYTES, Destination
 from tablesync.sinks.partitioned import DailyDestination
 
-FILE_BYTES = 128 * 2**20
-
 
 def compact(
     destination: Destination, column: str, day_column: str, file_bytes: int = FILE_BYTES

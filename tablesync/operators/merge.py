@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tablesync.functions.columns import named, packed, quoted
 from tablesync.operators.dedup import latest_per_key
 from tablesync.session import materialized
-from tablesync.sinks.destination import PART, Destination, distinct_parts
+from tablesync.sinks.destination import FILE_BYTES, PART, Destination, distinct_parts
 
 LAST_CHANGE = "last_change"
 IS_DELETED = "is_deleted"
 
+# Up to this size, rewriting a destination costs less than finding the parts to rewrite.
+SMALL_DESTINATION_BYTES = FILE_BYTES
+
 
 def merge_by_key(
     destination: Destination, extract: DataFrame, key: str, outcome_as: str | None = None
@@ -144,9 +147,12 @@ def _rewrite_matching_parts(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
     """Replace the parts that share a key with ``rows`` by their content combined with ``rows``."""
+    if destination.size() <= SMALL_DESTINATION_BYTES:
+        destination.rewrite(lambda stored: combine(stored, rows))
+        return
     # Stored, the rows cannot change between their two uses, and Spark knows if they are few.
     with materialized(rows) as incoming:
         placed = destination.read().select(named(key), destination.part.alias(PART))
         parts = distinct_parts(placed.join(incoming, key, "left_semi"))
         if parts or not incoming.isEmpty():
-            destination.replace_parts(parts, combine(destination.read_parts(parts), incoming))
+            destination.rewrite_parts(parts, lambda stored: combine(stored, incoming))

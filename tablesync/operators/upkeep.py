@@ -61,7 +61,6 @@ def propagate_deletes(
     archive the same rows again.
     """
     landed = destination.read()
-    columns = [quoted(name) for name in landed.columns]
     placed = landed.select(named(key), destination.part.alias(PART))
     gone = placed.where(named(key).isNotNull()).distinct().join(source, key, "left_anti")
     # Stored, the deleted keys have a size: Spark broadcasts few, and splits hot keys against many.
@@ -69,13 +68,15 @@ def propagate_deletes(
         parts = distinct_parts(deleted)
         if not parts:
             return
-        affected = destination.read_parts(parts)
-        removed = affected.join(deleted, key, "left_semi").select(columns)
+
+        def compared(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(deleted, key, how).select(*map(quoted, landed.columns))
+
+        removed = compared(destination.read_parts(parts), "left_semi")
         if archive.exists():
-            archived = archive.read().join(deleted, key, "left_semi").select(columns)
-            removed = subtract_copies(removed, archived)
+            removed = subtract_copies(removed, compared(archive.read(), "left_semi"))
         archive.append(removed)
-        destination.replace_parts(parts, affected.join(deleted, key, "left_anti").select(columns))
+        destination.rewrite_parts(parts, lambda rows: compared(rows, "left_anti"))
 
 
 def roll_back_loads(
@@ -104,5 +105,4 @@ def roll_back_loads(
             F.max("last").alias("last_time"),
         )
         undone.append(loads.subtract(undone.read()) if undone.exists() else loads)
-    kept = destination.read_parts(parts).where(~too_late | too_late.isNull())
-    destination.replace_parts(parts, kept)
+    destination.rewrite_parts(parts, lambda rows: rows.where(~too_late | too_late.isNull()))

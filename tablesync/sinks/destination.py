@@ -24,6 +24,9 @@ from tablesync.storage import VISIBLE, StoragePath
 # Parquet readers take a folder's schema from this file in preference to any data file.
 SCHEMA_FILE = "_common_metadata"
 
+# The size of a well-sized data file.
+FILE_BYTES = 128 * 2**20
+
 # The name under which jobs carry ``Destination.part`` along with rows.
 PART = "_part"
 
@@ -34,6 +37,8 @@ MOST_FILES = 10_000_000
 # otherwise the write that it was passed to returns its result.
 BeforeSwitch = Callable[["Destination"], Any]
 
+Rewrite = Callable[[DataFrame], DataFrame]
+
 
 class Destination:
     """A folder of Parquet files.
@@ -116,8 +121,19 @@ class Destination:
         """Read some parts without listing the others."""
         return self._read_children([unquote(part) for part in parts])
 
-    def replace_parts(self, parts: Collection, rows: DataFrame) -> None:
-        """Put ``rows``, which may be computed from some parts, in the place of those parts."""
+    def rewrite(self, change_rows: Rewrite) -> None:
+        """Replace all rows by what ``change_rows`` makes of them, keeping columns and notes."""
+        rows = change_rows(self.read())
+        self._admit(rows.schema)
+        self.replace(rows, self.copy_notes_to)
+
+    def rewrite_parts(self, parts: Collection, change_rows: Rewrite) -> None:
+        """Like ``rewrite``, for a change that leaves the rows outside ``parts`` as they are."""
+        if len(parts) > self._folder().count(VISIBLE) / 2:
+            # At no more than twice the cost, the switch then takes two renames, not two per file.
+            self.rewrite(change_rows)
+            return
+        rows = change_rows(self.read_parts(parts))
         self._admit(rows.schema)
         change = self._begin_change()
         self._stage(rows, change)

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType, Ti
 
 from tablesync.errors import LayoutConflict
 from tablesync.functions.columns import find_field, named
-from tablesync.sinks.destination import SCHEMA_FILE, BeforeSwitch, Destination
+from tablesync.sinks.destination import SCHEMA_FILE, BeforeSwitch, Destination, Rewrite
 from tablesync.sinks.switch import Change
 from tablesync.storage import VISIBLE
 
@@ -97,9 +97,9 @@ class PartitionedDestination(Destination):
     def read_parts(self, parts: Collection) -> DataFrame:
         return self.read_partitions(parts)
 
-    def replace_parts(self, parts: Collection, rows: DataFrame) -> None:
-        """Replace the partitions ``parts``. Rows that fall into other ones are added to those."""
-        change, _ = self._stage_partitions(rows)
+    def rewrite_parts(self, parts: Collection, change_rows: Rewrite) -> None:
+        """Rewrite the partitions ``parts``. Rows that fall into other ones are added to those."""
+        change, _ = self._stage_partitions(change_rows(self.read_partitions(parts)))
         change.merge_children(replaced=self._stored_names(parts))
 
     def holds_plain_files(self) -> bool:

@@ -120,8 +120,8 @@ def test_partition_switch_that_stops_is_all_or_nothing(spark, daily, frame, rena
     assert_rows(DailyDestination(spark, daily.path).read(), switched if renames else THREE_DAYS)
 
 
-def test_rows_that_leave_a_rewritten_partition_are_added_to_their_new_one(daily, frame):
-    daily.replace_parts([MONDAY], frame(DATED, [(1, TUESDAY)]))
+def test_rows_that_leave_a_rewritten_partition_are_added_to_their_new_one(daily):
+    daily.rewrite_parts([MONDAY], lambda rows: rows.withColumn("window_day", F.lit(TUESDAY)))
     assert_rows(daily.read(), [(1, TUESDAY), *THREE_DAYS[1:]])
 
 

@@ -6,9 +6,11 @@ from itertools import permutations
 import pytest
 
 from tablesync.errors import SchemaMismatch
+from tablesync.jobs import changes
 from tablesync.operators.merge import ChangeFeed, CurrentCopy, diff_snapshots, merge_by_key
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import DailyDestination
+from tests.comparison import assert_matches_sql
 from tests.helpers import assert_rows, data_files, march, stopped_after_renames
 
 FEED = ChangeFeed(key="id", changed_at="at", sequence="no", operation="op")
@@ -23,6 +25,12 @@ BATCHES = [
 CURRENT = [(1, None, march(2)), (3, "old", march(1)), (4, "back", march(3))]
 
 
+@pytest.fixture(autouse=True)
+def large_destinations(monkeypatch):
+    """Has every merge search for the parts to rewrite. The jobs' tests cover small destinations."""
+    monkeypatch.setattr("tablesync.operators.merge.SMALL_DESTINATION_BYTES", 0)
+
+
 @pytest.fixture
 def copy(spark, frame, tmp_path):
     copy = CurrentCopy(spark, f"{tmp_path}/copy", FEED)
@@ -46,6 +54,18 @@ def test_merge_replaces_values_and_rewrites_only_files_with_extracted_keys(spark
     assert untouched < data_files(tmp_path / "rows")
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (changes.merge_changed_transfers, changes.MERGED_TRANSFERS_SQL),
+        (changes.upsert_accounts, changes.CURRENT_ACCOUNTS_SQL),
+    ],
+    ids=["transfers", "accounts"],
+)
+def test_wallet_merges_do_not_depend_on_the_size_of_the_destination(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
 def test_merge_moves_a_row_to_another_day_without_losing_that_day(spark, frame, tmp_path):
     dated, (first, second, third) = "id int, window_day date", (date(2024, 3, n) for n in (1, 2, 3))
     destination = DailyDestination(spark, f"{tmp_path}/rows")
@@ -69,10 +89,10 @@ def test_batches_may_come_in_any_order_and_again(copy, frame, order):
 
 
 def test_merge_that_stopped_while_switching_is_completed_by_the_next(copy, frame):
-    changes = frame(CHANGE, sum(BATCHES, []))
+    batch = frame(CHANGE, sum(BATCHES, []))
     with stopped_after_renames(2):
-        copy.merge(changes)
-    copy.merge(changes)
+        copy.merge(batch)
+    copy.merge(batch)
     assert_rows(copy.read(), CURRENT)
 
 

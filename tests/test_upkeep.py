@@ -96,7 +96,7 @@ def test_the_copies_of_one_row_are_written_out_by_all_tasks(spark):
 
 def test_deletes_are_archived_once_despite_a_stop(spark, destination, first_load_files, folder):
     source, archive = spark.range(1, 3), Destination(spark, f"{folder.parent}/archive")
-    with stopped_at(Destination, "replace_parts"):
+    with stopped_at(Destination, "rewrite_parts"):
         propagate_deletes(destination, source, "id", archive)
     for _ in range(2):
         propagate_deletes(destination, source, "id", archive)
@@ -107,7 +107,7 @@ def test_deletes_are_archived_once_despite_a_stop(spark, destination, first_load
 
 def test_rollback_is_recorded_once_despite_a_stop(spark, destination, first_load_files, folder):
     undone = Destination(spark, f"{folder.parent}/undone")
-    with stopped_at(Destination, "replace_parts"):
+    with stopped_at(Destination, "rewrite_parts"):
         roll_back_loads(destination, "loaded_at", march(2), "at", undone)
     for _ in range(2):
         roll_back_loads(destination, "loaded_at", march(2), "at", undone)

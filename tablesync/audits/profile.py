@@ -1,13 +1,16 @@
 """Column profiles, for choosing keys, window columns and first windows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, StructField
 
 from tablesync.functions.columns import quoted
 from tablesync.functions.times import holds_time, time_of, timestamp
 from tablesync.session import small_frame
 
+# Longer values are told apart by their length and SHA-256 digest instead of being shuffled whole.
+LONG_VALUE_BYTES = 256
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Profile every column of a table, exactly, with one scan and one shuffle of its values.
@@ -18,8 +21,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     cells = _cells(rows)
     slots = cells.schema[1:]
     filled = F.expr(" OR ".join(f"{slot.name} IS NOT NULL" for slot in slots))
-    sized = [slot.name for slot in slots if isinstance(slot.dataType, (StringType, BinaryType))]
-    size = F.coalesce(*map(F.octet_length, sized), F.lit(None).cast("bigint"))
+    sized = [slot for slot in slots if isinstance(slot.dataType, (StringType, BinaryType))]
+    size = F.coalesce(*(F.octet_length(slot.name) for slot in sized), F.lit(None).cast("bigint"))
+    cells = cells.withColumn("bytes", size).withColumns({s.name: _shortened(s) for s in sized})
     times = [time_of(slots, slot.name) for slot in slots if holds_time(slot)]
     moment = F.coalesce(*times, timestamp(None))
 
@@ -29,7 +33,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.sum("count").alias("row_count"),
         F.sum(F.when(~filled, F.col("count"))).alias("null_count"),
         F.count_if(filled).alias("distinct_count"),
-        F.max(size).alias("max_bytes"),
+        F.max("bytes").alias("max_bytes"),
         F.min(moment).alias("min_time"),
         F.max(moment).alias("max_time"),
     )
@@ -53,3 +57,9 @@ def _cells(rows: DataFrame) -> DataFrame:
     ]
     numbers = f"explode(sequence(0, {len(rows.columns) - 1})) AS _column_no"
     return rows.selectExpr("*", numbers).selectExpr("_column_no AS column_no", *slots)
+
+
+def _shortened(slot: StructField) -> Column:
+    value = F.col(slot.name)
+    digest = F.sha2(value, 256).cast(slot.dataType)
+    return F.when(F.octet_length(value) > LONG_VALUE_BYTES, digest).otherwise(value)

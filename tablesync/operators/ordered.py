@@ -31,14 +31,16 @@ class OrderedGroups:
     """The rows of each ``key`` in the order of the column ``order``; neither may be null.
 
     Start from ``rows``, which has two helper columns more than the input, and filter or add
-    columns at will between the calls below. All calls share one shuffle. The input is read a few
-    times, so it should be stored data. Rows that tie on ``order`` stay in one slice.
+    columns at will between the calls below. Only the rows of hot keys are shuffled more than once.
+    The input is read a few times, so it should be stored data. Rows that tie on ``order`` stay in
+    one slice.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: str, slice_rows: int | None = None):
         self._key = key
         self._order = order
-        self._within_slice = Window.partitionBy(named(key), _SLICE).orderBy(named(order))
+        # Naming ``_HOT`` changes no window, but lets summaries leave out other keys before sorting.
+        self._within_slice = Window.partitionBy(named(key), _SLICE, _HOT).orderBy(named(order))
         found = self._find_cuts(rows, slice_rows)
         hot_keys = [] if found is None else collect_small(found, "hot keys", 2 * MAX_SLICES)
         if hot_keys:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.audits.checksums import checksums, differing_groups, require_checksums
-from tablesync.functions.columns import named, with_new_column
+from tablesync.errors import SchemaMismatch
+from tablesync.functions.columns import named, row_hash, with_new_column
 from tablesync.functions.times import day_of
 from tablesync.operators.dedup import COPIES, copy_balances
 from tablesync.session import collect_small, map_concurrently, small_frame
 from tablesync.sinks.partitioned import DailyDestination
+from tablesync.sinks.schemas import differing_columns
 
 _REPORT_SCHEMA = """
     day date, rows_before bigint, rows_removed bigint, rows_added bigint, rows_after bigint
@@ -26,6 +28,8 @@ def repair(destination: DailyDestination, wanted: DataFrame, column: str) -> Dat
     """
     spark, day, landed = destination.spark, destination.column, destination.read()
     wanted = with_new_column(wanted, day, day_of(wanted.schema, column))
+    if differing := differing_columns(landed.schema, wanted.schema):
+        raise SchemaMismatch(destination.path, differing)
     found, goal = map_concurrently(spark, lambda rows: checksums(rows, day), (landed, wanted))
     before = Counter({value: checksum.rows for value, checksum in found.items()})
     removed, added = Counter(), Counter()
@@ -55,9 +59,13 @@ def repair(destination: DailyDestination, wanted: DataFrame, column: str) -> Dat
 
 
 def _surplus_and_lack(landed: DataFrame, wanted: DataFrame, day: str) -> tuple[Counter, Counter]:
-    """Count by day the landed rows without a wanted match, and the wanted ones without a landed."""
+    """Count by day the landed rows without a wanted match, and the wanted ones without a landed.
+
+    Rows are matched by 128 bits of hash, so that their values need not be shuffled.
+    """
+    hashes = [row_hash(landed.columns, seed).alias(f"_hash_{seed}") for seed in (1, 2)]
     by_day = (
-        copy_balances(landed, wanted)
+        copy_balances(landed.select(named(day), *hashes), wanted.select(named(day), *hashes))
         .groupBy(named(day).alias("day"))
         .agg(
             F.expr(f"sum(greatest({COPIES}, 0)) AS surplus"),

@@ -26,7 +26,7 @@ NO_ROWS = Checksum(0, 0)
 
 def checksum_table(rows: DataFrame, group: str) -> DataFrame:
     """Return ``group``, ``rows`` and ``hash_sum``. The order of the columns does not matter."""
-    hashed = row_hash(sorted(rows.columns)).cast("decimal(28,0)")
+    hashed = row_hash(rows.schema).cast("decimal(28,0)")
     measures = F.count("*").alias("rows"), F.sum(hashed).alias("hash_sum")
     return rows.groupBy(named(group)).agg(*measures)
 

@@ -115,6 +115,7 @@ def _runner(deployment: Deployment, given: Namespace) -> Runner:
         gated=given.gated,
         step=timedelta(hours=given.step_hours),
         closed_windows=not given.half_open,
+        ended_only=given.ended_only,
         advance_all=given.advance_all,
         allow_switch=given.allow_switch,
         allow_column_changes=given.allow_column_changes,

@@ -107,6 +107,7 @@ def _run_options() -> ArgumentParser:
     add("--all-columns", action="store_true", help="ignore field_map")
     add("--gated", action="store_true", help="copy whole tables that changed in their window")
     add("--half-open", action="store_true", help="windows exclude their end")
+    add("--ended-only", action="store_true", help="a window that has not ended yet waits")
     add("--step-hours", type=float, default=24, help="how far a loaded window moves")
     add("--advance-all", action="store_true", help="every load moves the windows of all rows")
     add("--allow-switch", action="store_true", help="add windows to destinations of plain files")

@@ -38,9 +38,14 @@ def packed(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
-def row_hash(names: Iterable[str], seed: int = 0) -> Column:
-    """Hash a row to 64 bits. Spark's hash skips nulls, so their positions are hashed as well."""
-    parts = [f"{name} IS NULL, {name}" for name in map(quoted, names)]
+def row_hash(schema: StructType, seed: int = 0) -> Column:
+    """Hash a row to 64 bits, whatever the order of its columns."""
+    parts = []
+    for field in sorted(schema, key=lambda field: field.name):
+        name = quoted(field.name)
+        # Spark's hash refuses maps, and passes over nulls without a trace of where they were.
+        value = f"string({name})" if "map<" in field.dataType.simpleString() else name
+        parts += [f"{name} IS NULL", value]
     return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
 
 

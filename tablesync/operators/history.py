@@ -72,7 +72,7 @@ def join_as_of(
     )
     row_events = rows.select(
         named(key),
-        _position(time_of(rows.schema, at), row_hash(rows.columns)),
+        _position(time_of(rows.schema, at), row_hash(rows.schema)),
         packed(rows.columns).alias("_row"),
     )
     timeline = state_events.unionByName(row_events, allowMissingColumns=True)

@@ -63,7 +63,7 @@ def _surplus_and_lack(landed: DataFrame, wanted: DataFrame, day: str) -> tuple[C
 
     Rows are matched by 128 bits of hash, so that their values need not be shuffled.
     """
-    hashes = [row_hash(landed.columns, seed).alias(f"_hash_{seed}") for seed in (1, 2)]
+    hashes = [row_hash(landed.schema, seed).alias(f"_hash_{seed}") for seed in (1, 2)]
     by_day = (
         copy_balances(landed.select(named(day), *hashes), wanted.select(named(day), *hashes))
         .groupBy(named(day).alias("day"))

@@ -45,6 +45,7 @@ class RunOptions:
         full_loads: Refresh the full copies too; without it they are skipped.
         step: How far a window moves after it was loaded.
         closed_windows: Windows include their end. Without it, windows that touch share no row.
+        ended_only: A window that has not ended by the run time waits instead of being loaded.
         advance_all: Move windows as ``ControlStore.advance_all`` does.
         allow_switch: Let an incremental load add to a destination that holds a full copy.
         allow_column_changes: Let a window add or leave out columns of its destination.
@@ -57,6 +58,7 @@ class RunOptions:
     full_loads: bool = True
     step: timedelta = DAY
     closed_windows: bool = True
+    ended_only: bool = False
     advance_all: bool = False
     allow_switch: bool = False
     allow_column_changes: bool = False
@@ -193,16 +195,21 @@ class Runner:
             receipt = load_full(load.table, self.destination(load), shape, run_time)
             return Outcome(load, Status.LOADED, receipt=receipt)
         window = load.window
-        if not self.options.gated:
-            table, column = load.table, load.window_column
-            receipt = load_window(table, column, window, self._windows(load), shape, run_time)
-        elif load.gate_open:
-            receipt = load_snapshot(load.table, window.start, self._windows(load), shape, run_time)
-        else:
+        if self._has_to_wait(load, run_time):
             return Outcome(load, Status.WAITING, window)
+        table, destination = load.table, self._windows(load)
+        if self.options.gated:
+            receipt = load_snapshot(table, window.start, destination, shape, run_time)
+        else:
+            receipt = load_window(table, load.window_column, window, destination, shape, run_time)
         passed = WindowSeries(window, 1, self.options.step)
         return Outcome(load, Status.LOADED, window, receipt, passed=passed)
 
+    def _has_to_wait(self, load: Load, run_time: datetime) -> bool:
+        if self.options.gated and not load.gate_open:
+            return True
+        return self.options.ended_only and load.window.end > run_time
+
     def _load_due_windows(self, load: Load, until: datetime) -> Outcome:
         if load.is_full:
             return Outcome(load, Status.SKIPPED)

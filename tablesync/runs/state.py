@@ -135,7 +135,7 @@ class ControlHistory(ControlStore):
             if stored.exists():
                 raise ConcurrentUpdate(f"version {version} was published by someone else")
 
-        stored.replace(rows, require_unused)
+        stored.replace(rows.coalesce(1), require_unused)
         self._known_schemas[version] = rows.schema
 
 

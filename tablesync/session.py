@@ -29,6 +29,15 @@ def build_session(default_file_system: str | None = None) -> SparkSession:
     return builder.getOrCreate()
 
 
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """Return a session that differs from ``spark`` only in its number of shuffle partitions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", count)
+    return session
+
+
 def small_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

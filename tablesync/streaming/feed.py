@@ -27,6 +27,7 @@ class FileFeed:
         """Add rows to the feed. Each file appears only once it is complete."""
         rows.to(self.schema).write.mode("append").parquet(self._folder.uri)
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+    def stream(self, spark: SparkSession | None = None) -> DataFrame:
+        """Return the arriving rows, in the feed's own session or in another."""
+        reader = (spark or self.spark).readStream.schema(self.schema)
         return reader.option("maxBytesPerTrigger", self._batch_bytes).parquet(self._folder.pattern)

@@ -13,11 +13,15 @@ from tablesync.functions.times import day_of, time_of
 from tablesync.operators.incremental import append_new_keys
 from tablesync.operators.mapping import ColumnMapping, map_columns
 from tablesync.operators.merge import CurrentCopy
+from tablesync.session import with_shuffle_partitions
 from tablesync.sinks.destination import Destination
 from tablesync.streaming.feed import FileFeed
 
 DAY_COLUMN = "window_day"
 
+# Every batch commits one state store for each shuffle partition; daily totals need only a few.
+STATE_STORES = 4
+
 
 class StreamLoad(ABC):
     """A load of a feed, which keeps its progress in the shared folder ``progress_path``."""
@@ -35,11 +39,11 @@ class StreamLoad(ABC):
         self._start(availableNow=True).awaitTermination()
 
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Say what becomes of the stream."""
+    def _writer(self) -> DataStreamWriter:
+        """Say what becomes of the feed's stream."""
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self._writer(self.feed.stream()).option("checkpointLocation", self._progress_path)
+        writer = self._writer().option("checkpointLocation", self._progress_path)
         return writer.trigger(**trigger).start()
 
 
@@ -64,15 +68,15 @@ class MappedAppend(StreamLoad):
 
     def read(self) -> DataFrame:
         """Return the rows of all committed batches."""
-        schema = self._mapped(self.feed.stream()).schema
-        return self.feed.spark.read.schema(schema).parquet(self._path)
+        return self.feed.spark.read.schema(self._mapped().schema).parquet(self._path)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        by_day = self._mapped(stream).hint("rebalance", DAY_COLUMN)
+    def _writer(self) -> DataStreamWriter:
+        by_day = self._mapped().hint("rebalance", DAY_COLUMN)
         writer = by_day.writeStream.format("parquet").option("path", self._path)
         return writer.partitionBy(DAY_COLUMN)
 
-    def _mapped(self, stream: DataFrame) -> DataFrame:
+    def _mapped(self) -> DataFrame:
+        stream = self.feed.stream()
         dated = with_new_column(stream, DAY_COLUMN, day_of(stream.schema, self._column))
         return map_columns(dated, self._mapping, keep=[DAY_COLUMN])
 
@@ -89,11 +93,11 @@ class DedupAppend(StreamLoad):
         self._destination = destination
         self._key = key
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self) -> DataStreamWriter:
         def append(batch: DataFrame, _: int) -> None:
             append_new_keys(batch.dropDuplicates([self._key]), self._key, self._destination)
 
-        return stream.writeStream.foreachBatch(append)
+        return self.feed.stream().writeStream.foreachBatch(append)
 
 
 class Upsert(StreamLoad):
@@ -103,8 +107,8 @@ class Upsert(StreamLoad):
         super().__init__(feed, progress_path)
         self._copy = copy
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda batch, _: self._copy.merge(batch))
+    def _writer(self) -> DataStreamWriter:
+        return self.feed.stream().writeStream.foreachBatch(lambda batch, _: self._copy.merge(batch))
 
 
 class DailyTotals(StreamLoad):
@@ -131,7 +135,8 @@ class DailyTotals(StreamLoad):
         self._amount = named(amount)
         self._wait = wait
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self) -> DataStreamWriter:
+        stream = self.feed.stream(with_shuffle_partitions(self.feed.spark, STATE_STORES))
         loaded_at = load_time(F.col(DAY_COLUMN), self._wait)
         totals = (
             stream.where(self._moment.isNotNull())

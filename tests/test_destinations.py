@@ -133,11 +133,12 @@ def test_destination_stays_readable_without_its_last_partition(daily, frame):
     assert_rows(daily.read(), [(5, MONDAY)])
 
 
-def test_a_heavy_partition_is_written_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "copies of one row"])
+def test_a_heavy_partition_is_written_by_several_tasks(spark, tmp_path, value):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    day = F.when(F.col("id") >= 10, F.lit(MONDAY)).otherwise(F.lit(TUESDAY))
-    rows = session.range(200_000, numPartitions=8).withColumn("window_day", day)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    day = F.when(F.col("id") >= 10, F.lit(MONDAY)).otherwise(F.lit(TUESDAY)).alias("window_day")
+    rows = session.range(400_000, numPartitions=8).select(F.expr(f"{value} AS value"), day)
     DailyDestination(session, f"{tmp_path}/table").replace(rows)
     assert len(data_files(tmp_path / "table" / f"window_day={MONDAY}")) == 8
     assert len(data_files(tmp_path / "table" / f"window_day={TUESDAY}")) == 1

@@ -178,6 +178,13 @@ def test_second_catch_up_adds_nothing(runner_for, landed, tmp_path):
     assert (landed(1), positions(runner)[1]) == ([1, 2, 2, 3, 4], march(12))
 
 
+def test_a_window_can_be_made_to_wait_for_its_end(runner_for, landed):
+    runner = runner_for(window_load(1, "events"), ended_only=True)
+    assert statuses(runner.run(march(10))) == ["loaded"]
+    assert statuses(runner.run(march(10, "23:59"))) == ["waiting"]
+    assert (landed(1), positions(runner)) == ([1, 2], {1: march(10)})
+
+
 def test_windows_move_by_the_chosen_step(runner_for):
     runner = runner_for(window_load(1, "events"), step=6 * HOUR)
     runner.run(FIRST_NIGHT)

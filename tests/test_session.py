@@ -6,7 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from tablesync.errors import TableSyncError, TooManyRows
-from tablesync.session import SCRATCH_SETTING, collect_small, materialized, scratch_folder
+from tablesync.session import (
+    SCRATCH_SETTING,
+    collect_small,
+    materialized,
+    scratch_folder,
+    with_shuffle_partitions,
+)
 from tablesync.storage import StoragePath
 from tests.helpers import data_files, values
 
@@ -17,6 +23,14 @@ def test_a_result_that_should_be_small_is_never_cut_short(spark):
         collect_small(spark.range(4), "rows", bound=3)
 
 
+def test_other_shuffle_partitions_leave_all_other_settings_and_sessions_alone(spark):
+    original = spark.newSession()
+    original.conf.set("spark.sql.files.maxRecordsPerFile", 7)
+    derived = with_shuffle_partitions(original, 2)
+    assert derived.conf.getAll == original.conf.getAll | {"spark.sql.shuffle.partitions": "2"}
+    assert original.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_scratch_tables_lie_in_the_shared_folder_for_the_length_of_a_block(spark):
     shared = Path(spark.conf.get(SCRATCH_SETTING))
     before = data_files(shared)

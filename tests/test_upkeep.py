@@ -175,3 +175,8 @@ def test_checksums_ignore_order_but_nothing_else(frame, other):
     require_checksums(frame(schema, rows[::-1]).select("b", "a", "part"), "part", expected)
     with pytest.raises(VerificationFailed):
         require_checksums(frame(schema, other), "part", expected)
+
+
+def test_checksums_cover_maps(spark):
+    one, other = (spark.range(1).selectExpr("id", f"array(map('a', {n})) AS tags") for n in (1, 2))
+    assert checksums(one, "id") == checksums(one, "id") != checksums(other, "id")

@@ -113,6 +113,7 @@ def show_report(deployment: Deployment, report: RunReport) -> None:
 def _runner(deployment: Deployment, given: Namespace) -> Runner:
     options = RunOptions(
         gated=given.gated,
+        only=given.only,
         step=timedelta(hours=given.step_hours),
         closed_windows=not given.half_open,
         ended_only=given.ended_only,

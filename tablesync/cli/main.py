@@ -104,6 +104,7 @@ def _run_options() -> ArgumentParser:
     add = parser.add_argument_group("how loads run").add_argument
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     add("--run-time", type=_time, default=now, help="repeat it to resume a run; default: now (UTC)")
+    add("--only", type=int, nargs="+", metavar="ID", help="skip all loads but these")
     add("--all-columns", action="store_true", help="ignore field_map")
     add("--gated", action="store_true", help="copy whole tables that changed in their window")
     add("--half-open", action="store_true", help="windows exclude their end")

@@ -3,7 +3,7 @@
 import logging
 import time
 from collections import deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
@@ -43,6 +43,7 @@ class RunOptions:
         gated: An incremental load copies its whole table if the table's update time lies in the
             window, instead of copying the rows that do.
         full_loads: Refresh the full copies too; without it they are skipped.
+        only: The ids of the loads to carry out, if not all; the others are skipped.
         step: How far a window moves after it was loaded.
         closed_windows: Windows include their end. Without it, windows that touch share no row.
         ended_only: A window that has not ended by the run time waits instead of being loaded.
@@ -56,6 +57,7 @@ class RunOptions:
 
     gated: bool = False
     full_loads: bool = True
+    only: Collection[int] | None = None
     step: timedelta = DAY
     closed_windows: bool = True
     ended_only: bool = False
@@ -66,6 +68,11 @@ class RunOptions:
     gather_files: bool = False
     concurrent_loads: int = CONCURRENT_JOBS
 
+    def include(self, load: Load) -> bool:
+        """Tell whether a run takes up a load rather than skipping it."""
+        is_chosen = self.only is None or load.id in self.only
+        return is_chosen and (load.is_incremental or (load.is_full and self.full_loads))
+
 
 class Runner:
     """Loads the tables of a source into Parquet destinations below an output root.
@@ -178,7 +185,7 @@ class Runner:
         return loads, {load.id: self._refusal(load, unsafe) for load in loads}
 
     def _refusal(self, load: Load, unsafe: set[str]) -> Outcome | None:
-        if not (load.is_incremental or load.is_full and self.options.full_loads):
+        if not self.options.include(load):
             return Outcome(load, Status.SKIPPED)
         fatal = _FATAL if self.options.gated else _FATAL | _FATAL_FOR_WINDOWS
         problems = sorted(load.findings & fatal)

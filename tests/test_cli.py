@@ -62,6 +62,12 @@ def test_nightly_runs_catch_up_and_rewind(call, landed):
     assert landed(1) == [1, 2, 3]
 
 
+def test_chosen_loads_run_alone(call, tmp_path, landed):
+    assert "skipped" in call("run --only 2")
+    assert landed(2) == [1, 2, 3]
+    assert not (tmp_path / "out" / "lake" / "load_1").exists()
+
+
 def test_late_rows_are_found_and_reloaded(call, store, frame, landed):
     call("run")
     assert "false" not in call("verify")

@@ -209,13 +209,13 @@ def test_full_load_goes_over_to_windows_only_if_allowed(spark, runner_for, lande
     assert landed(1) == [1, 1, 2, 2, 3, 4]
 
 
-def test_new_source_column_is_loaded_only_if_allowed(runner_for, source):
+def test_new_source_column_is_loaded_only_if_allowed(spark, runner_for, source, tmp_path):
     runner_for(window_load(1, "events")).run(FIRST_NIGHT)
     source.tables["events"] = source.tables["events"].withColumn("size", F.lit(5))
     with pytest.raises(LoadsFailed, match="size"):
         runner_for().run(SECOND_NIGHT)
-    runner = runner_for(allow_column_changes=True)
-    rows = runner.destinations(runner.run(SECOND_NIGHT))[1].read()
+    runner_for(allow_column_changes=True).run(SECOND_NIGHT)
+    rows = spark.read.parquet(f"{tmp_path}/lake/load_1")
     assert_rows(rows.select("id", "size"), [(1, None), (2, None), (2, 5), (3, 5)])
 
 

@@ -68,6 +68,10 @@ class RunOptions:
     gather_files: bool = False
     concurrent_loads: int = CONCURRENT_JOBS
 
+    def __post_init__(self) -> None:
+        if self.step <= timedelta(0):
+            raise TableSyncError("windows have to move forward")
+
     def include(self, load: Load) -> bool:
         """Tell whether a run takes up a load rather than skipping it."""
         is_chosen = self.only is None or load.id in self.only

@@ -173,7 +173,7 @@ class Destination:
         return other
 
     def _folder(self) -> StoragePath:
-        ChangeLog(self._root).complete_unfinished()
+        ChangeLog(self._root).settle()
         return self._root
 
     def _begin_change(self) -> Change:

@@ -9,8 +9,9 @@ new content is complete before renames put it in place, and what it replaces is
     lake/_changes/accounts/<change>/parts       the old files or partitions, if only some were
 """
 
+import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ from tablesync.storage import StoragePath
 
 CHANGES_FOLDER = "_changes"
 
+# A writer that makes no rename for this long in the middle of a switch counts as stopped.
+STALL_SECONDS = 10
+
 _PREVIOUS = "previous"
 _UNFINISHED = "_unfinished.json"
 _TIME_FORMAT = "%Y%m%dT%H%M%S%f"
@@ -115,16 +119,24 @@ class ChangeLog:
         homes = (self._folder / name for name in self._folder.names())
         return [Leftover(home.uri, _begun_at(home), home.size()) for home in homes]
 
-    def complete_unfinished(self) -> None:
-        """Complete the switch that a stopped writer left half done, if there is one."""
-        marker = self._folder / _UNFINISHED
-        unfinished = marker.read_json()
-        if unfinished is None:
-            return
-        for source, target in (map(marker.at, move) for move in unfinished["moves"]):
-            if source.exists() and not target.exists():
-                source.move_to(target)
-        marker.move_to(marker.at(unfinished["note"]))
+    def settle(self) -> None:
+        """Wait for a switch that is under way, or complete it if its writer has stopped."""
+        marker, last_seen = self._folder / _UNFINISHED, None
+        while (unfinished := marker.read_json()) is not None:
+            moves = [(marker.at(old), marker.at(new)) for old, new in unfinished["moves"]]
+            progress = (unfinished["note"], next(_outstanding(moves), None))
+            if progress == last_seen:
+                for source, target in _outstanding(moves):
+                    source.move_to(target)
+                marker.move_to(marker.at(unfinished["note"]))
+            else:
+                last_seen = progress
+                time.sleep(STALL_SECONDS)
+
+
+def _outstanding(moves: Sequence[Move]) -> Iterator[Move]:
+    """Yield the moves still to be made, looking at each only when its turn has come."""
+    return ((source, target) for source, target in moves if source.exists() and not target.exists())
 
 
 def _begun_at(home: StoragePath) -> datetime:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark's readers pass over names that begin with an underscore or a dot.
@@ -78,21 +79,20 @@ class StoragePath:
 
     def write_json(self, value: Any) -> None:
         """Store a small value in a new file."""
-        stream = self._file_system.create(self._path, False)
-        try:
+        with closing(self._file_system.create(self._path, False)) as stream:
             stream.write(json.dumps(value).encode() + b"\n")
-        finally:
-            stream.close()
 
     def read_json(self) -> Any:
-        """Return the value that ``write_json`` stored, or None if there is no such file."""
+        """Return the value that ``write_json`` stored, or None if the file is absent or gone."""
         if not self.exists():
             return None
-        stream = self._file_system.open(self._path)
         try:
-            return json.loads(stream.readLine())
-        finally:
-            stream.close()
+            with closing(self._file_system.open(self._path)) as stream:
+                return json.loads(stream.readLine())
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return None
 
     @contextmanager
     def temporary(self) -> Iterator[None]:

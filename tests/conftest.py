@@ -42,6 +42,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_waiting_for_stopped_writers(monkeypatch):
+    monkeypatch.setattr("tablesync.sinks.switch.STALL_SECONDS", 0)
+
+
 @pytest.fixture
 def frame(spark):
     """Makes a DataFrame from a schema and a list of tuples."""

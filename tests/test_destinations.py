@@ -1,14 +1,18 @@
 """Destinations stay readable and whole through refused, failed and stopped writes."""
 
+import time
 from datetime import date
+from threading import Event
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tablesync.errors import LayoutConflict, SchemaMismatch, TableSyncError
+from tablesync.session import started_concurrently
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
+from tablesync.storage import StoragePath
 from tests.helpers import assert_rows, data_files, failing, march, stopped_after_renames, values
 
 MONDAY, TUESDAY, WEDNESDAY = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 6)
@@ -104,6 +108,22 @@ def test_replace_that_stops_while_switching_is_all_or_nothing(spark, plain, fram
     assert_rows(Destination(spark, plain.path).read(), [(7,)] if renames else [(1, "a")])
 
 
+def test_a_reader_waits_for_a_switch_that_is_under_way(spark, plain, frame, monkeypatch):
+    move, under_way = StoragePath.move_to, Event()
+
+    def slow_move(source, target):
+        move(source, target)
+        under_way.set()
+        time.sleep(0.2)
+
+    monkeypatch.setattr(StoragePath, "move_to", slow_move)
+    monkeypatch.setattr("tablesync.sinks.switch.STALL_SECONDS", 2)
+    with started_concurrently(spark, plain.replace, [frame("other int", [(7,)])]) as (writer,):
+        under_way.wait(timeout=60)
+        assert_rows(Destination(spark, plain.path).read(), [(7,)])
+        assert writer.exception() is None
+
+
 def test_only_the_given_partitions_are_replaced_or_cleared(daily, frame, folder):
     untouched = data_files(folder / f"window_day={WEDNESDAY}")
     daily.replace_partitions(frame(DATED, [(10, MONDAY), (40, None)]), clear=[MONDAY, TUESDAY])

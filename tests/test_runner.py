@@ -189,6 +189,8 @@ def test_windows_move_by_the_chosen_step(runner_for):
     runner = runner_for(window_load(1, "events"), step=6 * HOUR)
     runner.run(FIRST_NIGHT)
     assert positions(runner) == {1: march(9, "06:00")}
+    with pytest.raises(TableSyncError):
+        RunOptions(step=0 * HOUR)
 
 
 def test_advance_all_moves_every_window_once_for_each_load(runner_for):

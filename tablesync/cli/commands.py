@@ -99,9 +99,8 @@ def restore(deployment: Deployment, given: Namespace) -> None:
 
 def leftovers(deployment: Deployment, _: Namespace) -> None:
     """List the time, bytes and folder of all replaced content, which no reader needs."""
-    runner = deployment.runner()
-    for load in runner.runnable_loads():
-        for leftover in runner.destination(load).leftovers():
+    for destination in deployment.destinations():
+        for leftover in destination.leftovers():
             print(f"{leftover.begun_at:%Y-%m-%dT%H:%M:%S}\t{leftover.size}\t{leftover.path}")
 
 

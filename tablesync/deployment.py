@@ -11,7 +11,9 @@ from tablesync.plans.configuration import Configuration, StoredNames
 from tablesync.runs.layout import OutputLayout
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.runs.state import ControlHistory, DatabaseControl
+from tablesync.session import collect_small
 from tablesync.settings import TableSettings
+from tablesync.sinks.destination import Destination
 from tablesync.sources.base import Source
 from tablesync.sources.database import UNSLICED, Database, DatabaseSource, Slicing
 from tablesync.sources.files import FileSource
@@ -84,7 +86,16 @@ class Deployment:
             raise TableSyncError("a control table in a database has no versions; edit it there")
         return ControlHistory(self.spark, OutputLayout(self.output_root).control)
 
+    def destinations(self) -> list[Destination]:
+        """Return the folders that the control rows name, whether or not their loads can run."""
+        layout = OutputLayout(self.output_root)
+        named = self.configuration().loads().select("destination").dropna()
+        names = {name for (name,) in collect_small(named, "loads")}
+        safe = sorted(names - layout.unsafe(names))
+        return [Destination(self.spark, layout.path(name)) for name in safe]
+
     def open_source(self) -> Source:
+        """Return the tables that the control rows can name."""
         if self.source and not _is_database(self.source):
             return FileSource(self.spark, self.source, layouts=self.tables.files)
         database = self._database(self.source or self._connection_url())

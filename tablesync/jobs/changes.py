@@ -124,7 +124,10 @@ FROM transfers WHERE origin = 'full' OR booked_at::DATE BETWEEN '2024-03-01' AND
 
 
 def merge_changed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the transfers added or changed since March began into the landed ones, by key."""
+    """Merge the transfers added or changed since March began into the landed ones, by key.
+
+    A merge needs each key once, so the landed transfers are first reduced to their newest copies.
+    """
     landed = wallet.read(spark, data_dir, "landed_transfers")
     newest = latest_per_key(landed, ["transfer_id"], ["loaded_at"]).select(*LANDED_COLUMNS)
     unmarked = newest.withColumn("outcome", F.lit(None).cast("string"))

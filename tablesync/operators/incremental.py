@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.errors import LayoutConflict
+from tablesync.errors import LayoutConflict, TableSyncError
 from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.times import DAY, day_of, midnight, time_of, timestamp
 from tablesync.functions.windows import RunTimes, TimeWindow, WindowSeries
-from tablesync.session import collect_small, materialized, small_frame
+from tablesync.session import collect_small, small_frame
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import WindowedDestination
 from tablesync.sources.base import Table
@@ -38,14 +38,17 @@ def append_new_keys(rows: DataFrame, key: str, destination: Destination) -> None
     Repeating the call adds nothing, also after one that stopped halfway. Of the destination only
     the key column is read, and only where Parquet's statistics allow keys in the offered range.
     """
+    keys = named(key)
+    lowest, highest, keyless = rows.agg(F.min(keys), F.max(keys), F.count_if(keys.isNull())).first()
+    if keyless:
+        raise TableSyncError(f"{keyless} rows have no {key}, so they would land again every time")
     if not destination.exists():
         destination.append(rows)
-        return
-    with materialized(rows) as offered:
-        lowest, highest = offered.select(F.min(named(key)), F.max(named(key))).first()
-        if lowest is not None:
-            landed = destination.read().where(named(key).between(lowest, highest))
-            destination.append(offered.join(landed, key, "left_anti"))
+    elif lowest is not None:
+        # A row outside this range can only have reached a live source just now, after this load.
+        in_range = keys.between(lowest, highest)
+        landed = destination.read().where(in_range)
+        destination.append(rows.where(in_range).join(landed, key, "left_anti"))
 
 
 def load_with_lookback(
@@ -115,7 +118,8 @@ class HighWaterMarkLoad:
 
         A run sees the rows whose ``visible`` time is not after its own; for a table that keeps no
         such time, name ``modified`` twice. A row is taken by the first run that sees it or never,
-        since the mark does not fall, so a whole schedule costs one extract and one write.
+        since the mark does not fall, so a whole schedule costs one extract and two narrow scans.
+        The log is written last, and a run that is not in it replaces what it wrote before.
         """
         last_run, mark = self._position()
         runs = runs.after(last_run) if last_run else runs
@@ -129,27 +133,23 @@ class HighWaterMarkLoad:
             recently = TimeWindow(min(mark, last_run), runs.last)
             rows = table.read_window(visible, recently).where(is_new)
         label = self.destination.LABEL
-        labelled = with_new_column(rows, label, runs.first_at_or_after(visible_at))
-        with materialized(labelled.dropna(subset=[label]).dropDuplicates([key])) as seen:
-            self._load(seen, modified_at, runs, mark)
-
-    def _load(
-        self, seen: DataFrame, modified: Column, runs: RunTimes, mark: datetime | None
-    ) -> None:
-        """Write the rows, then the log. A run that is not in the log replaces what it wrote."""
-        label = self.destination.LABEL
-        newest = dict(collect_small(seen.groupBy(label).agg(F.max(modified)), "runs"))
+        seen = with_new_column(rows, label, runs.first_at_or_after(visible_at))
+        newest = dict(collect_small(seen.groupBy(label).agg(F.max(modified_at)), "runs"))
         marks = self._marks(runs, mark, newest)
-        bars = marks.select(F.col("run_at").alias(label), F.col("mark_before").alias("_mark"))
-        judged = seen.join(F.broadcast(bars), label)
-        taken = modified.isNotNull() & (F.col("_mark").isNull() | (modified > F.col("_mark")))
-
-        self.destination.replace_partitions(judged.where(taken).drop("_mark"), clear=runs.to_list())
-        counts = judged.groupBy(F.col(label).alias("run_at")).agg(
-            F.count_if(taken).alias("rows_loaded"), F.count_if(~taken).alias("rows_missed")
-        )
-        entries = marks.drop("mark_before").join(counts, "run_at", "left").fillna(0)
-        self.log.append(entries.coalesce(1))
+
+        judged = seen.join(F.broadcast(marks.toDF(label, "_before", "_after")), label)
+        passed_over = F.col("_before").isNotNull() & (modified_at <= F.col("_before"))
+        # A row beyond the new mark has reached a live source just now, and is left to the next run.
+        due = judged.where(modified_at <= F.col("_after")).withColumn("_missed", passed_over)
+        taken = due.where("NOT _missed").drop("_before", "_after", "_missed").dropDuplicates([key])
+        self.destination.replace_partitions(taken, clear=runs.to_list())
+        self._record(marks, due.select(F.col(label).alias("run_at"), named(key), "_missed"))
+
+    def _record(self, marks: DataFrame, verdicts: DataFrame) -> None:
+        loaded = F.expr("count_if(NOT _missed) AS rows_loaded")
+        missed = F.expr("count_if(_missed) AS rows_missed")
+        counts = verdicts.distinct().groupBy("run_at").agg(loaded, missed)
+        self.log.append(marks.join(counts, "run_at", "left").fillna(0).coalesce(1))
 
     def _position(self) -> tuple[datetime | None, datetime | None]:
         if not self.log.exists():

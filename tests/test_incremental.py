@@ -2,10 +2,11 @@
 
 import pytest
 
-from tablesync.errors import LayoutConflict
+from tablesync.errors import LayoutConflict, TableSyncError
 from tablesync.functions.windows import RunTimes, TimeWindow, WindowSeries
 from tablesync.operators.incremental import (
     HighWaterMarkLoad,
+    append_new_keys,
     append_windows_by_key,
     load_with_lookback,
 )
@@ -77,6 +78,11 @@ def test_stop_before_the_mark_is_stored_doubles_nothing(frame, marked):
     assert values(marked.destination.read(), "id") == [1, 4, 5]
 
 
+def test_rows_without_a_key_are_refused_rather_than_lost_or_doubled(spark, frame, tmp_path):
+    with pytest.raises(TableSyncError, match="no id"):
+        append_new_keys(frame("id int", [(1,), (None,)]), "id", Destination(spark, str(tmp_path)))
+
+
 def test_cutover_adds_only_new_keys_and_only_if_allowed(spark, frame, tmp_path):
     Destination(spark, f"{tmp_path}/rows").replace(frame(SCHEMA, ROWS[:4]))
     destination = WindowedDestination(spark, f"{tmp_path}/rows")

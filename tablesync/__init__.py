@@ -1,5 +1,7 @@
 """Copies tables into Parquet as a control table says, and keeps the copies complete and current."""
 
+import logging
+
 from tablesync.functions.windows import RunTimes, TimeWindow, WindowSeries
 from tablesync.operators.loads import load_full, load_window
 from tablesync.operators.mapping import Shape
@@ -39,3 +41,5 @@ __all__ = [
     "load_full",
     "load_window",
 ]
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

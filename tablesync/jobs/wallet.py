@@ -45,6 +45,7 @@ APRIL = datetime(2024, 4, 1)
 
 
 def source(spark: SparkSession, data_dir: str) -> FileSource:
+    """Return the six tables that control rows can name."""
     return FileSource(spark, data_dir, SOURCE_TABLES)
 
 

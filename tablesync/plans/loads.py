@@ -50,6 +50,7 @@ class Load:
 
     @property
     def selects_by_window(self) -> bool:
+        """Whether the load has both a time column and a window to apply to it."""
         return self.has_window_column and self.window is not None
 
     @property

@@ -52,6 +52,7 @@ class RunReport:
         return [outcome for outcome in self.outcomes if outcome.status is status]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Return one row of ``REPORT_SCHEMA`` for each control row."""
         return small_frame(spark, map(self._record, self.outcomes), REPORT_SCHEMA)
 
     def _record(self, outcome: Outcome) -> dict:

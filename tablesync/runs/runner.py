@@ -196,7 +196,10 @@ class Runner:
         problems += sorted(f"mapping: {name}" for name in load.mapping_findings & _FATAL_IN_MAPPING)
         if load.destination in unsafe:
             problems.append("unsafe_destination")
-        return Outcome(load, Status.INVALID, problem=", ".join(problems)) if problems else None
+        if not problems:
+            return None
+        log.warning("load %s of %s is invalid: %s", load.id, load.table_name, ", ".join(problems))
+        return Outcome(load, Status.INVALID, problem=", ".join(problems))
 
     def _load_once(self, load: Load, run_time: datetime) -> Outcome:
         if finished := self._finished_earlier(load, run_time):

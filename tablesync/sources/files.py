@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesync.errors import TableSyncError
 from tablesync.functions.columns import named
 from tablesync.functions.times import time_field, timestamp
 from tablesync.functions.windows import TimeWindow
@@ -79,8 +80,10 @@ class FileSource(Source):
     def find(self, table_name: str, schema_name: str | None = None) -> FileTable | None:
         layout = self._layouts.get(table_name, self._default_layout)
         path = self._folder / f"{table_name}.{layout.format}"
-        if self._tables is None:
+        if self._tables is not None:
+            known = table_name in self._tables
+        elif self._folder.exists():
             known = "/" not in table_name and path.exists()
         else:
-            known = table_name in self._tables
+            raise TableSyncError(f"there is no folder {self._folder.uri}")
         return FileTable(self._spark, path.pattern, layout) if known else None

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from tablesync.errors import TableSyncError
 from tablesync.functions.windows import TimeWindow
 from tablesync.operators.mapping import map_columns
 from tablesync.sources.files import FileLayout, FileSource
@@ -42,6 +43,10 @@ def test_declared_day_folders_outside_the_window_are_not_opened(spark, frame, tm
 def test_unknown_tables_differ_from_unreachable_ones(spark, frame, tmp_path):
     frame(SCHEMA, ROWS).write.parquet(f"{tmp_path}/outside.parquet")
     by_content = FileSource(spark, f"{tmp_path}/tables")
+    with pytest.raises(TableSyncError, match="no folder"):
+        by_content.find("events")
+
+    (tmp_path / "tables").mkdir()
     assert by_content.find("events") is None
     assert by_content.find("../outside") is None
     with pytest.raises(AnalysisException):

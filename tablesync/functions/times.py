@@ -5,7 +5,7 @@ pass through the session or machine time zone and so move times that fall into a
 gap. The expressions here stay in ``timestamp_ntz`` throughout.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def timestamp(value: datetime | None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value}'" if value else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
+def calendar_day(value: date) -> Column:
+    """Return a ``date`` literal; unlike ``lit``, this takes placeholder years such as 1."""
+    return F.expr(f"DATE '{value}'")
+
+
 def holds_time(field: StructField) -> bool:
     """Tell whether a window can apply to this column."""
     return isinstance(field.dataType, (DateType, TimestampNTZType, TimestampType))

@@ -14,6 +14,7 @@ from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.times import (
     DAY,
     MICROSECOND,
+    calendar_day,
     ceil_steps,
     floor_div,
     microseconds,
@@ -65,7 +66,7 @@ class TimeWindow:
         """
         column = named(field.name)
         if isinstance(field.dataType, DateType):
-            return column.between(*(F.expr(f"DATE '{day}'") for day in self.date_bounds))
+            return column.between(*map(calendar_day, self.date_bounds))
         if isinstance(field.dataType, TimestampType):
             return column.between(
                 F.expr(f"TIMESTAMP_LTZ '{self.start}Z'"), F.expr(f"TIMESTAMP_LTZ '{self.last}Z'")

@@ -1,7 +1,8 @@
 """Loading many windows at once: one scan and one write instead of one job for each window."""
 
+from calendar import monthrange
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import DateType, StructField
 from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.times import (
     DAY,
+    calendar_day,
     day_of,
     floor_steps,
     local_day,
@@ -151,10 +153,13 @@ class MonthlyBackfill:
         self._progress.append(small_frame(self._spark, records, self._PROGRESS_SCHEMA).coalesce(1))
 
     def _load(self, table: Table, column: str, months: Sequence[date]) -> None:
-        month_after = (months[-1] + 31 * DAY).replace(day=1)
-        rows = table.read_window(column, TimeWindow.of_days(months[0], month_after - DAY))
+        _, last_day = monthrange(months[-1].year, months[-1].month)
+        start = datetime.combine(months[0], time.min)
+        end = datetime.combine(months[-1].replace(day=last_day), time.max)
+        rows = table.read_window(column, TimeWindow(start, end))
         dated = with_new_column(rows, self.MONTH, F.trunc(day_of(rows.schema, column), "month"))
-        self.destination.replace_partitions(dated.where(named(self.MONTH).isin(*months)))
+        is_pending = named(self.MONTH).isin(*map(calendar_day, months))
+        self.destination.replace_partitions(dated.where(is_pending))
 
 
 def months_with_rows(table: Table, column: str) -> list[date]:

@@ -179,6 +179,13 @@ def test_monthly_backfill_resumes_without_redoing_or_doubling(spark, frame, tmp_
     assert data_files(tmp_path / "data" / "window_month=2024-01-01") == january
 
 
+def test_monthly_backfill_takes_the_first_and_last_possible_times(spark, frame, tmp_path):
+    rows = [(1, datetime.min), (2, datetime.max)]
+    monthly = MonthlyBackfill(spark, f"{tmp_path}/data", f"{tmp_path}/progress")
+    monthly.run(FrameTable(frame(TIMED, rows)), "at")
+    assert_rows(monthly.destination.read().select("id", "at"), rows)
+
+
 def test_incomplete_rows_are_set_aside_raw(spark, frame, tmp_path):
     rows = frame("code string, a int, b int", [(" Ok ", 1, 1), (" X", None, None), (" Y", 1, None)])
     loaded, quarantine = (Destination(spark, f"{tmp_path}/{name}") for name in ("good", "bad"))

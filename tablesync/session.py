@@ -1,10 +1,13 @@
 """Helpers around the Spark session: small tables, shared scratch space and concurrent jobs."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 import pyarrow
@@ -20,6 +23,8 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 1_000_000
 CONCURRENT_JOBS = 8
 
+_SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
+
 
 def build_session(default_file_system: str | None = None) -> SparkSession:
     """Return a session for the command line; all other settings come from ``spark-submit``."""
@@ -63,23 +68,33 @@ def collect_small(frame: DataFrame, what: str, bound: int = SMALL_TABLE_ROWS) ->
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder below the shared one that the cluster sets in ``spark.checkpoint.dir``."""
+    """Name a new folder below the shared one that the cluster sets in ``spark.checkpoint.dir``.
+
+    Only a session whose tasks all run in this process may leave that unset.
+    """
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _SINGLE_PROCESS.fullmatch(spark.sparkContext.master):
             raise TableSyncError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tablesync-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = Path(_own_scratch_space().name).as_uri()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _own_scratch_space() -> tempfile.TemporaryDirectory:
+    """Make a folder that goes when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="tablesync-", ignore_cleanup_errors=True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to shared scratch space and read it back.
 
     The result is computed once, survives the loss of executors, and has a true size from which
-    Spark can decide whether to broadcast it.
+    Spark can decide whether to broadcast it. Its files are removed when the application ends.
     """
-    return _store(frame, StoragePath.of(frame.sparkSession, _scratch_table_folder(frame)))
+    folder = StoragePath.of(frame.sparkSession, _scratch_table_folder(frame))
+    folder.create_until_exit()
+    return _store(frame, folder / "rows")
 
 
 @contextmanager
@@ -90,6 +105,21 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         yield _store(frame, folder / "rows")
 
 
+class ScratchTable(AbstractContextManager):
+    """The state of an iteration in shared scratch space; only its latest version is kept."""
+
+    def __init__(self):
+        self._latest = ExitStack()
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame``, which may read the version before it, and then remove that one."""
+        with self._latest.pop_all():
+            return self._latest.enter_context(materialized(frame))
+
+    def __exit__(self, *error) -> None:
+        self._latest.close()
+
+
 def _scratch_table_folder(frame: DataFrame) -> str:
     return scratch_folder(frame.sparkSession, "table")
 

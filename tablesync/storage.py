@@ -77,10 +77,14 @@ class StoragePath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small content in a new file."""
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(content)
+
     def write_json(self, value: Any) -> None:
         """Store a small value in a new file."""
-        with closing(self._file_system.create(self._path, False)) as stream:
-            stream.write(json.dumps(value).encode() + b"\n")
+        self.write_bytes(json.dumps(value).encode() + b"\n")
 
     def read_json(self) -> Any:
         """Return the value that ``write_json`` stored, or None if the file is absent or gone."""
@@ -97,14 +101,22 @@ class StoragePath:
     @contextmanager
     def temporary(self) -> Iterator[None]:
         """Create this folder for the length of a block; one that is there already is refused."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._file_system.mkdirs(self._path)
+        self._create()
         try:
             yield
         finally:
             self._file_system.delete(self._path, True)
 
+    def create_until_exit(self) -> None:
+        """Create this folder until the application ends; one that is there already is refused."""
+        self._create()
+        self._file_system.deleteOnExit(self._path)
+
+    def _create(self) -> None:
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._file_system.mkdirs(self._path)
+
     @property
     def _path(self) -> Any:
         return self._path_class(self.uri)

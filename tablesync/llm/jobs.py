@@ -1,23 +1,48 @@
 """The operators at work on a folder of corpus tables, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.llm.boosting import Forest
 from tablesync.llm.bpe import round_trip
+from tablesync.llm.divergence import apply_rules, language_references
+from tablesync.llm.language import identify_language, train_language_model
+from tablesync.llm.neighbours import nearest_neighbours
 from tablesync.llm.packing import pack
+from tablesync.llm.quality import score_quality, train_quality_model
 from tablesync.llm.simhash import near_duplicate_groups
 from tablesync.llm.token_counts import count_tokens
+from tablesync.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tablesync.llm.vocabulary import Vocabulary
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+QUERY_EVERY = 20
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out_of_languages() -> Column:
+    """Mark the quarter of the documents whose language is never learned from."""
+    return (_checksum() % 4 == 2).alias("held_out")
+
+
+def held_out_of_labels() -> Column:
+    """Mark the fifth of the documents whose labels are never learned from."""
+    return (_checksum() % 5 == 0).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    return train_toxicity_model(*_labelled(spark, data_dir))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> Forest:
+    return train_quality_model(*_labelled(spark, data_dir))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Count the tokens of documents and place them in batches."""
     return pack(count_tokens(docs.select("doc_id", "text"), Vocabulary.load(BYTE_TOKENIZER)))
@@ -47,7 +72,48 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document from its text alone."""
+    docs = read(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~held_out_of_languages()))
+    identified = identify_language(docs, model)
+    return identified.select("doc_id", held_out_of_languages(), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    scored = score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out_of_labels(), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality."""
+    scored = score_quality(read(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", held_out_of_labels(), "score", "predicted")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the twenty nearest embeddings of those whose id is divisible by twenty."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the base rules and by its distance from its language."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return apply_rules(docs, language_references(docs)).drop("text", "lang")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint and the first document of its near duplicates."""
     groups = near_duplicate_groups(read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    labels = read(spark, data_dir, "labels").where(~held_out_of_labels())
+    return read(spark, data_dir, "documents"), labels

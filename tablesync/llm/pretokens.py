@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from tablesync.llm.segments import offsets_of
+from tablesync.llm.segments import Coded, offsets_of
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
@@ -25,15 +25,6 @@ _BEYOND_LATIN = re.compile(r"[^\x00-\u02ff\u2010-\u2027]")
 _SURROGATES = slice(0xD800, 0xE000)
 
 
-@dataclass(frozen=True)
-class PreTokens:
-    """The pre-tokens of some texts: text ``i`` is ``distinct[indices[offsets[i]:offsets[i+1]]]``."""
-
-    distinct: pa.BinaryArray
-    indices: np.ndarray
-    offsets: np.ndarray
-
-
 @dataclass(frozen=True)
 class Splitter:
     """The rules by which one tokenizer cuts texts.
@@ -47,7 +38,7 @@ class Splitter:
     special: re.Pattern
     normalizer: normalizers.Normalizer | None
 
-    def split(self, texts: pa.Array) -> PreTokens:
+    def split(self, texts: pa.Array) -> Coded:
         parts, special_parts, part_counts = [], [], []
         for text in texts.to_pylist():
             first, *others = self.special.split(text)
@@ -69,9 +60,7 @@ class Splitter:
         if self.normalizer:
             kept = classes[cuts] != SPACE
             pieces, cuts = pieces.filter(kept), cuts[kept]
-        coded = pieces.dictionary_encode()
-        offsets = np.searchsorted(cuts, bounds[offsets_of(part_counts)])
-        return PreTokens(coded.dictionary, coded.indices.to_numpy(), offsets)
+        return Coded.of(pieces, np.searchsorted(cuts, bounds[offsets_of(part_counts)]))
 
     def _normalized(self, text: str) -> bytes:
         if self.normalizer is None:

@@ -1,9 +1,14 @@
 """Many short sequences in one flat array, told apart by the offsets at which they start."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -48,3 +53,62 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Return the elements and offsets of lists of numbers; a null list is an empty one."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
+
+
+@dataclass(frozen=True)
+class Coded:
+    """The parts of some texts: text ``i`` is ``distinct[indices[offsets[i] : offsets[i + 1]]]``."""
+
+    distinct: pa.Array
+    indices: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, parts: pa.Array, offsets: np.ndarray) -> Coded:
+        coded = parts.dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
+
+    @classmethod
+    def of_parts(cls, lists: pa.ListArray) -> Coded:
+        """Take lists of strings, leaving out the empty strings."""
+        parts, offsets = lists.flatten(), offsets_of(lists.value_lengths().to_numpy())
+        filled = pc.binary_length(parts).to_numpy() > 0
+        left_out = np.searchsorted(np.flatnonzero(~filled), offsets)
+        return cls.of(parts.filter(filled), offsets - left_out)
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A sparse matrix, row after row."""
+
+    SCHEMA: ClassVar[str] = "struct<columns: array<int>, values: array<float>>"
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, rows: pa.StructArray) -> SparseRows:
+        columns, offsets = from_lists(rows.field("columns"))
+        return cls(offsets, columns, from_lists(rows.field("values"))[0])
+
+    def to_arrow(self) -> pa.StructArray:
+        lists = [to_lists(self.columns, self.offsets), to_lists(self.values, self.offsets)]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        places, offsets = gathered(self.offsets, rows)
+        return SparseRows(offsets, self.columns[places], self.values[places])
+
+    def where(self, kept: np.ndarray) -> SparseRows:
+        """Keep the marked entries, and all rows."""
+        places = np.flatnonzero(kept)
+        offsets = np.searchsorted(places, self.offsets)
+        return SparseRows(offsets, self.columns[places], self.values[places])
+
+    def dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the columns in use, and the matrix of just those; repeated entries add up."""
+        used, places = np.unique(self.columns, return_inverse=True)
+        shape = (len(self.offsets) - 1, len(used))
+        cells = owners_of(self.offsets) * np.int64(len(used)) + places
+        return used, np.bincount(cells, self.values, shape[0] * shape[1]).reshape(shape)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.bpe import encode_words
 from tablesync.llm.execution import share, sliced_function, slices, whole_text, with_fields
-from tablesync.llm.pretokens import PreTokens, flat_bytes
-from tablesync.llm.segments import sums_of, to_lists
+from tablesync.llm.pretokens import flat_bytes
+from tablesync.llm.segments import Coded, sums_of, to_lists
 from tablesync.llm.vocabulary import Vocabulary
 
 TABLE_ENTRIES = 1 << 16
@@ -160,7 +160,7 @@ def _short_keys(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return short, keys.view(np.uint64)
 
 
-def _tally(pieces: PreTokens) -> pa.Table:
+def _tally(pieces: Coded) -> pa.Table:
     counts = np.bincount(pieces.indices, minlength=len(pieces.distinct))
     tally = pa.table({"word": pieces.distinct, "count": counts})
     return tally.filter(pc.less_equal(pc.binary_length(pieces.distinct), KEY_BYTES))

@@ -26,6 +26,14 @@ def find_field(schema: StructType, name: str | None) -> StructField | None:
     return next((field for field in schema if field.name.lower() == name.lower()), None)
 
 
+def unused_name(stem: str, taken: Iterable[str]) -> str:
+    """Return ``stem``, with as many underscores as it needs to differ from the taken names."""
+    lowered = {name.lower() for name in taken}
+    while stem.lower() in lowered:
+        stem += "_"
+    return stem
+
+
 def with_new_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column, refusing to replace one of the caller's that has the same name."""
     if find_field(rows.schema, name):

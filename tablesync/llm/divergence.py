@@ -14,8 +14,8 @@ from math import log, log2, sqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.columns import named
-from tablesync.llm.execution import spare_name, whole_text, with_fields
+from tablesync.functions.columns import named, unused_name
+from tablesync.llm.execution import whole_text, with_fields
 from tablesync.session import collect_small
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -126,7 +126,7 @@ def apply_rules(
     rules. Without references the base rules decide alone. A value equal to its limit passes.
     Repeated rows stay repeated, and an empty table stays empty. Nothing is shuffled.
     """
-    original = spare_name(docs, "original")
+    original = unused_name("original", docs.columns)
     rows = docs.select(
         F.struct("*").alias(original),
         whole_text(text).alias("text"),
@@ -145,7 +145,7 @@ def apply_rules(
     n_words, nearest = F.col("n_words"), F.col("nearest")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
-    outcome = spare_name(docs, "outcome")
+    outcome = unused_name("outcome", docs.columns)
     verdict = F.struct(
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed.alias("base_failed"),

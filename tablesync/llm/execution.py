@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.columns import named
+from tablesync.functions.columns import named, unused_name
 from tablesync.session import scratch_folder
 from tablesync.storage import StoragePath
 
@@ -30,21 +30,13 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """Return a column name that ``rows`` does not use."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names.
 
     The struct passes through a generator of one row. Spark then computes it once, instead of
     copying its expression into every later filter and lambda that uses a field.
     """
-    held = spare_name(rows, "record")
+    held = unused_name("record", rows.columns)
     rows = rows.withColumn(held, F.explode(F.array(record)))
     return rows.drop(*rows.schema[held].dataType.names).select("*", f"{held}.*").drop(held)
 

@@ -104,6 +104,31 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(docs, language_references(docs)).drop("text", "lang")
 
 
+# The counts and the base verdict of ``rule_verdicts``, for DuckDB.
+BASE_RULES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+windows AS (
+    SELECT doc_id, place, words[place:place + 2] AS three
+    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS place FROM split)
+    QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+),
+repeats AS (
+    SELECT doc_id, count(DISTINCT word_no) AS n
+    FROM (SELECT doc_id, place + unnest([0, 1, 2]) AS word_no FROM windows) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(len(list_aggr(words, 'string_agg', '')), 0) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM (SELECT *, regexp_extract_all(whole, '[^\n]*[^\x20\x09-\x0D][^\n]*') AS lines FROM split)
+LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint and the first document of its near duplicates."""
     groups = near_duplicate_groups(read(spark, data_dir, "documents"))

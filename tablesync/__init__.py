@@ -10,10 +10,13 @@ from tablesync.runs.report import LoadsFailed, RunReport, Status
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.runs.state import ControlHistory, DatabaseControl
 from tablesync.sinks.destination import Destination
-from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
+from tablesync.sinks.flat_windows import FlatWindowedDestination
+from tablesync.sinks.partitioned import DailyDestination, KeyRangeDestination, WindowedDestination
+from tablesync.sinks.retention import RetainingDestination
 from tablesync.sources.base import FrameTable
-from tablesync.sources.database import Database, DatabaseSource, Slicing
+from tablesync.sources.database import Database, DatabaseSource
 from tablesync.sources.files import FileLayout, FileSource, FileTable
+from tablesync.sources.slices import Slicing
 
 __all__ = [
     "Configuration",
@@ -26,8 +29,11 @@ __all__ = [
     "FileLayout",
     "FileSource",
     "FileTable",
+    "FlatWindowedDestination",
     "FrameTable",
+    "KeyRangeDestination",
     "LoadsFailed",
+    "RetainingDestination",
     "RunOptions",
     "RunReport",
     "RunTimes",

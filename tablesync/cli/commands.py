@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tablesync.deployment import Deployment
 from tablesync.errors import TableSyncError
+from tablesync.operators import compaction
 from tablesync.operators.mapping import map_columns
 from tablesync.plans import inspection
 from tablesync.plans.loads import Load, plan_loads
@@ -31,7 +32,8 @@ def catch_up(deployment: Deployment, given: Namespace) -> None:
 
 def reload(deployment: Deployment, given: Namespace) -> None:
     """Load past windows again, to pick up rows that came late or changed."""
-    show_report(deployment, _runner(deployment, given).reload(given.since, given.run_time))
+    report = _runner(deployment, given).reload(given.since, given.run_time, given.until)
+    show_report(deployment, report)
 
 
 def verify(deployment: Deployment, given: Namespace) -> None:
@@ -39,15 +41,24 @@ def verify(deployment: Deployment, given: Namespace) -> None:
     _show(verify_loads(_runner(deployment, given), given.since).orderBy("id", "window_start"))
 
 
+def compact(deployment: Deployment, given: Namespace) -> None:
+    """Rewrite the small files of loaded windows into few large ones; runs go on as before."""
+    runner = _runner(deployment, given)
+    for load in runner.runnable_loads():
+        if load.is_incremental and (destination := runner.destination(load)).recover().exists():
+            compaction.compact(destination, file_bytes=given.file_megabytes * 2**20)
+
+
 def plan(deployment: Deployment, _: Namespace) -> None:
     """Show what the next run would try."""
     _show(deployment.configuration().describe().orderBy("id"))
 
 
 def validate(deployment: Deployment, _: Namespace) -> None:
-    """Check the control table and the mappings against the source tables."""
+    """Check the control table and the mappings against the source tables and the output roots."""
     configuration, source = deployment.configuration(), deployment.open_source()
-    _show(control_findings(configuration.control, source).orderBy("id", "finding"))
+    findings = control_findings(configuration.control, source)
+    _show(findings.union(deployment.unsafe_destinations()).orderBy("id", "finding"))
     if configuration.field_map is not None:
         findings = mapping_findings(configuration.control, configuration.field_map, source)
         _show(findings.orderBy("table_id", "pos", "finding"))
@@ -120,6 +131,10 @@ def _runner(deployment: Deployment, given: Namespace) -> Runner:
         allow_switch=given.allow_switch,
         allow_column_changes=given.allow_column_changes,
         gather_files=given.gather_files,
+        rows_per_file=given.rows_per_file,
+        plain_folders=given.plain_folders,
+        label=given.label,
+        share_scans=not given.separate_scans,
         concurrent_loads=given.concurrent_loads,
     )
     return deployment.runner(options, mapped=not given.all_columns)

@@ -14,7 +14,9 @@ from tablesync.errors import TableSyncError
 from tablesync.runs.report import LoadsFailed
 from tablesync.session import CONCURRENT_JOBS, build_session
 from tablesync.settings import TableSettings
-from tablesync.sources.database import Slicing
+from tablesync.sinks.destination import FILE_BYTES
+from tablesync.sinks.partitioned import WindowedDestination
+from tablesync.sources.slices import Slicing
 
 # An environment variable such as TABLESYNC_JDBC_password sets the JDBC property of that name.
 LOGIN_PREFIX = "TABLESYNC_JDBC_"
@@ -34,6 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         login=_login(),
         slicing=Slicing(given.connections),
         tables=given.settings,
+        other_roots=given.other_root,
     )
     try:
         given.command(deployment, given)
@@ -69,8 +72,11 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--until", type=_time, help="default: the run time")
     reload = add(commands.reload, _run_options())
     reload.add_argument("--since", type=_time, required=True, help="start of the first window")
+    reload.add_argument("--until", type=_time, default=datetime.max, help="first start to leave")
     verify = add(commands.verify, _run_options())
     verify.add_argument("--since", type=_time, default=datetime.min, help="default: all windows")
+    compact = add(commands.compact, _run_options())
+    compact.add_argument("--file-megabytes", type=int, default=FILE_BYTES >> 20, help="target size")
     add(commands.plan)
     add(commands.validate)
     add(commands.backlog)
@@ -90,7 +96,8 @@ def _addresses() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     add = parser.add_argument_group("where things are").add_argument
     add("--config", required=True, help="folder or JDBC URL of the configuration tables")
-    add("--output", required=True, help="folder below which all destinations lie")
+    add("--output", required=True, help="folder of the state and of relative destinations")
+    add("--other-root", action="append", default=[], help="another folder for destinations")
     add("--source", help="folder or JDBC URL of the source tables; default: as in source_conn")
     add("--settings", type=_settings, default=TableSettings(), help="TOML file on single tables")
     add("--connection-id", type=int, default=1, help="the row of source_conn to use")
@@ -114,6 +121,10 @@ def _run_options() -> ArgumentParser:
     add("--allow-switch", action="store_true", help="add windows to destinations of plain files")
     add("--allow-column-changes", action="store_true", help="accept added and dropped columns")
     add("--gather-files", action="store_true", help="shuffle each load into well-sized files")
+    add("--rows-per-file", type=int, help="the most rows in one file")
+    add("--plain-folders", action="store_true", help="windows share one folder and show no label")
+    add("--label", default=WindowedDestination.LABEL, help="column that shows a row's window")
+    add("--separate-scans", action="store_true", help="every load scans its file table itself")
     add("--concurrent-loads", type=int, default=CONCURRENT_JOBS, help="loads that run at a time")
     return parser
 

@@ -1,22 +1,23 @@
 """One installation of the loader: where its configuration, its sources and its output lie."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.errors import TableSyncError
 from tablesync.plans.configuration import Configuration, StoredNames
-from tablesync.runs.layout import OutputLayout
+from tablesync.runs.layout import UNSAFE, OutputLayout
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.runs.state import ControlHistory, DatabaseControl
-from tablesync.session import collect_small
+from tablesync.session import collect_small, small_frame
 from tablesync.settings import TableSettings
 from tablesync.sinks.destination import Destination
 from tablesync.sources.base import Source
-from tablesync.sources.database import UNSLICED, Database, DatabaseSource, Slicing
+from tablesync.sources.database import Database, DatabaseSource
 from tablesync.sources.files import FileSource
+from tablesync.sources.slices import UNSLICED, Slicing
 
 CONTROL_TABLE = "load_control"
 FIELD_MAP_TABLE = "field_map"
@@ -35,6 +36,7 @@ class Deployment:
             connection ``connection_id`` followed by its schema name.
         login: The JDBC properties for all databases.
         slicing: How extracts are divided, for the tables of which ``tables`` does not say it.
+        other_roots: Folders besides ``output_root`` in which destinations may lie.
     """
 
     spark: SparkSession
@@ -45,6 +47,7 @@ class Deployment:
     login: Mapping[str, str] = field(default_factory=dict, repr=False)
     slicing: Slicing = Slicing()
     tables: TableSettings = TableSettings()
+    other_roots: Sequence[str] = ()
 
     def runner(self, options: RunOptions = RunOptions(), mapped: bool = True) -> Runner:
         """Return the runner; without ``mapped``, every load carries all its columns."""
@@ -60,7 +63,7 @@ class Deployment:
             self._config_table(FIELD_MAP_TABLE) if mapped else None,
             self._config_table(CONNECTION_TABLE),
             self.connection_id,
-            options,
+            replace(options, other_roots=[*options.other_roots, *self.other_roots]),
         )
 
     def configuration(self) -> Configuration:
@@ -84,16 +87,21 @@ class Deployment:
         """Return the versions of the state below the output root."""
         if _is_database(self.config):
             raise TableSyncError("a control table in a database has no versions; edit it there")
-        return ControlHistory(self.spark, OutputLayout(self.output_root).control)
+        return ControlHistory(self.spark, self._layout().control)
 
     def destinations(self) -> list[Destination]:
         """Return the folders that the control rows name, whether or not their loads can run."""
-        layout = OutputLayout(self.output_root)
-        named = self.configuration().loads().select("destination").dropna()
-        names = {name for (name,) in collect_small(named, "loads")}
+        layout, names = self._layout(), set(self._destination_names().values())
         safe = sorted(names - layout.unsafe(names))
         return [Destination(self.spark, layout.path(name)) for name in safe]
 
+    def unsafe_destinations(self) -> DataFrame:
+        """List ``id`` and ``finding`` for the control rows whose destination a run would refuse."""
+        names = self._destination_names()
+        unsafe = self._layout().unsafe(set(names.values()))
+        found = ({"id": key, "finding": UNSAFE} for key, name in names.items() if name in unsafe)
+        return small_frame(self.spark, found, "id bigint, finding string")
+
     def open_source(self) -> Source:
         """Return the tables that the control rows can name."""
         if self.source and not _is_database(self.source):
@@ -102,6 +110,13 @@ class Deployment:
         by_schema = self.source is None
         return DatabaseSource(database, self.tables.slicing, self.slicing, by_schema)
 
+    def _layout(self) -> OutputLayout:
+        return OutputLayout(self.output_root, self.other_roots)
+
+    def _destination_names(self) -> dict[int, str]:
+        named = self.configuration().loads().select("id", "destination").dropna()
+        return dict(collect_small(named, "loads"))
+
     def _connection_url(self) -> str:
         connections = self._config_table(CONNECTION_TABLE)
         if connections is not None:

@@ -23,6 +23,14 @@ class LayoutConflict(TableSyncError):
     """A write would mix partition folders and plain files in one destination."""
 
 
+class SwitchUnfinished(TableSyncError):
+    """A reader gave up waiting for a destination to be switched over to its new content."""
+
+
+class RecordConflict(TableSyncError):
+    """What was asked of past windows contradicts the record of how they were loaded."""
+
+
 class VerificationFailed(TableSyncError):
     """Rewritten content is not what it should be, so it was not published."""
 

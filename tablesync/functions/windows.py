@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, StructField, TimestampType
 from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.times import (
     DAY,
+    EPOCH,
     MICROSECOND,
     calendar_day,
     ceil_steps,
@@ -55,6 +56,16 @@ class TimeWindow:
     def shifted(self, by: timedelta) -> TimeWindow:
         return replace(self, start=self.start + by, end=self.end + by)
 
+    def surroundings(self) -> tuple[TimeWindow, TimeWindow]:
+        """Return all time before the window, and all that is neither before nor inside it."""
+        never = TimeWindow(EPOCH + DAY, EPOCH)
+        before = TimeWindow(datetime.min, self.start, closed=False)
+        if self.last == datetime.max:
+            after = never
+        else:
+            after = TimeWindow(max(self.start, self.last + MICROSECOND), datetime.max)
+        return never if self.start == datetime.min else before, after
+
     def contains(self, moment: Column) -> Column:
         """Test a ``timestamp_ntz`` expression; a null is in no window."""
         return moment.between(timestamp(self.start), timestamp(self.last))
@@ -94,12 +105,6 @@ class WindowSeries:
         """Return the windows from ``first`` on that end at or before ``until``."""
         return cls(first, max(0, (until - first.end) // step + 1), step)
 
-    @classmethod
-    def before(cls, following: TimeWindow, since: datetime, step: timedelta = DAY) -> WindowSeries:
-        """Return the windows that lead up to ``following`` and start at or after ``since``."""
-        count = max(0, (following.start - since) // step)
-        return cls(following.shifted(-step * count), count, step)
-
     def __iter__(self) -> Iterator[TimeWindow]:
         return (self.first.shifted(self.step * index) for index in range(self.count))
 
@@ -108,11 +113,6 @@ class WindowSeries:
         """The stretch from the first window's start to the last one's end."""
         return replace(self.first, end=self.first.end + self.step * (self.count - 1))
 
-    def starts_at(self, moment: datetime) -> bool:
-        """Tell whether one of the windows starts at ``moment``."""
-        index, rest = divmod(moment - self.first.start, self.step)
-        return not rest and 0 <= index < self.count
-
     def label(self, rows: DataFrame, moment: Column, name: str) -> DataFrame:
         """Give each row once per window that holds it, with that window's start as ``name``.
 

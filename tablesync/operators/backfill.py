@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField
 
-from tablesync.functions.columns import named, with_new_column
+from tablesync.functions.columns import named, unused_name, with_new_column
 from tablesync.functions.times import (
     DAY,
     calendar_day,
@@ -21,8 +21,9 @@ from tablesync.functions.times import (
     timestamp,
 )
 from tablesync.functions.windows import TimeWindow, WindowSeries
-from tablesync.operators.loads import Receipt, load_window
+from tablesync.operators.loads import load_window, receipt_measures
 from tablesync.operators.mapping import ColumnMapping, Shape, map_columns
+from tablesync.operators.records import LoadedWindows, Receipt
 from tablesync.session import collect_small, small_frame
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import (
@@ -30,7 +31,7 @@ from tablesync.sinks.partitioned import (
     PartitionedDestination,
     WindowedDestination,
 )
-from tablesync.sources.base import Table
+from tablesync.sources.base import Selection, Table
 
 
 def backfill(
@@ -39,26 +40,35 @@ def backfill(
     windows: WindowSeries,
     destination: WindowedDestination,
     shape: Shape = Shape(),
+    run_time: datetime | None = None,
 ) -> Receipt:
-    """Load a series of windows, leaving the rows that loading them one by one would leave."""
+    """Load a series of windows, leaving the rows and the record that single loads would leave."""
     if shape.transform:
         # A transform may combine rows, so it has to see one window at a time.
-        receipts = (load_window(table, column, window, destination, shape) for window in windows)
-        return sum(receipts, Receipt(0))
-    return destination.replace_partitions(
-        label_windows(table, column, windows, shape.mapping),
-        clear=filter(windows.starts_at, destination.partitions()),
-        before_switch=lambda staged: Receipt.of(staged.read(), shape.name_of(column)),
-    )
+        loads = (load_window(table, column, one, destination, shape, run_time) for one in windows)
+        return sum(loads, Receipt(0))
+    labelled = label_windows(table, column, windows, shape.mapping, destination.column)
+    zero_dates = table.count_zero_dates(shape.sources, Selection(column, windows.span))
+
+    def measure(staged: Destination) -> Receipt:
+        written = staged.read(labelled.drop(destination.column).schema)
+        measured = written.select(*receipt_measures(written, shape.name_of(column))).first()
+        return Receipt(**measured.asDict(), run_time=run_time, zero_dates=zero_dates)
+
+    receipt = destination.replace_partitions(labelled, (one.start for one in windows), measure)
+    LoadedWindows(windows, column, shape.mapping, receipt).record_in(destination)
+    return receipt
 
 
 def label_windows(
-    table: Table, column: str, windows: WindowSeries, mapping: ColumnMapping = ()
+    table: Table, column: str, windows: WindowSeries, mapping: ColumnMapping, label: str
 ) -> DataFrame:
-    """Return the mapped rows of all windows, each with the label of its window."""
-    rows, label = table.read_window(column, windows.span), WindowedDestination.LABEL
-    labelled = windows.label(rows, time_of(rows.schema, column), label)
-    return map_columns(labelled, mapping, keep=[label])
+    """Return the mapped rows of all windows, each with the start of its window as ``label``."""
+    rows = table.read_window(column, windows.span)
+    start = unused_name(label, [*rows.columns, *(target or "" for _, target in mapping)])
+    labelled = windows.label(rows, time_of(rows.schema, column), start)
+    mapped = map_columns(labelled, mapping, keep=[start])
+    return mapped if start == label else with_new_column(mapped, label, named(start)).drop(start)
 
 
 def load_history(
@@ -75,7 +85,7 @@ def load_history(
     moment = time_of(table.schema, column)
     start = steps_after(any_start, floor_steps(moment - timestamp(any_start), width), width)
     rows = table.read().where(moment.isNotNull())
-    destination.replace_partitions(with_new_column(rows, destination.LABEL, start))
+    destination.replace_partitions(with_new_column(rows, destination.column, start))
 
 
 def load_by_day(
@@ -102,7 +112,8 @@ def reload_days(
     """Make a range of days hold exactly what the source now has for them, be it nothing."""
     rows = table.read_window(column, TimeWindow.of_days(first_day, last_day))
     dated = with_new_column(rows, destination.column, day_of(rows.schema, column))
-    stored_days = [day for day in destination.partitions() if first_day <= day <= last_day]
+    stored = destination.recover().partitions()
+    stored_days = [day for day in stored if first_day <= day <= last_day]
     mapped = map_columns(dated, mapping, keep=[destination.column])
     destination.replace_partitions(mapped, clear=stored_days)
 
@@ -110,12 +121,11 @@ def reload_days(
 class MonthlyBackfill:
     """A backfill by calendar month that resumes after a stop.
 
-    Months are recorded as finished only after their data is in place. A later attempt leaves
-    them alone and replaces whatever a stopped attempt wrote for the others.
+    Each month is put in place and then recorded as finished, before the next one is touched. A
+    later attempt leaves recorded months alone and replaces what a stopped one wrote for the others.
     """
 
     MONTH = "window_month"
-    _PROGRESS_SCHEMA = f"{MONTH} date, attempt int"
 
     def __init__(self, spark: SparkSession, path: str, progress_path: str):
         self.destination = PartitionedDestination(spark, path, StructField(self.MONTH, DateType()))
@@ -124,42 +134,39 @@ class MonthlyBackfill:
 
     def finished(self) -> DataFrame:
         """Return the finished months, each with the number of the attempt that finished it."""
-        return self._progress.read().dropna()
+        records = ({self.MONTH: month, "attempt": n} for month, n in self._finished().items())
+        return small_frame(self._spark, records, f"{self.MONTH} date, attempt int")
 
     def run(
-        self, table: Table, column: str, through: date = date.max, months_per_step: int = 48
+        self, table: Table, column: str, through: date = date.max, months_per_step: int = 24
     ) -> None:
         """Load the unfinished months that hold rows, up to the one that contains ``through``.
 
-        A step is one scan and one write, and is the most work that a stop can lose.
+        The months of a step share one scan, which is the most work that a stop can lose.
         """
-        records = collect_small(self._progress.read(), "months") if self._progress.exists() else []
-        finished = {month for month, _ in records}
-        attempt = max((number for _, number in records), default=0) + 1
-        # A record without a month counts the attempt even if it finishes nothing.
-        self._append_progress([None], attempt)
+        finished, attempt = self._finished(), len(self._progress.entries("attempts")) + 1
+        self._progress.add_entry("attempts", attempt)
         pending = [m for m in months_with_rows(table, column) if m not in finished and m <= through]
         for months in batched(pending, months_per_step):
-            self._load(table, column, months)
-            self.record(months, attempt)
+            rows = self._rows_of(table, column, months)
+            for month in self.destination.replace_partitions_in_turn(rows):
+                self.record(month, attempt)
         self.destination.create(table.schema)
 
-    def record(self, months: Sequence[date], attempt: int) -> None:
-        """Record months as finished."""
-        self._append_progress(months, attempt)
+    def record(self, month: date, attempt: int) -> None:
+        """Record a month as finished."""
+        self._progress.add_entry("months", [str(month), attempt])
 
-    def _append_progress(self, months: Sequence[date | None], attempt: int) -> None:
-        records = ({self.MONTH: month, "attempt": attempt} for month in months)
-        self._progress.append(small_frame(self._spark, records, self._PROGRESS_SCHEMA).coalesce(1))
+    def _finished(self) -> dict[date, int]:
+        return {date.fromisoformat(month): n for month, n in self._progress.entries("months")}
 
-    def _load(self, table: Table, column: str, months: Sequence[date]) -> None:
+    def _rows_of(self, table: Table, column: str, months: Sequence[date]) -> DataFrame:
         _, last_day = monthrange(months[-1].year, months[-1].month)
         start = datetime.combine(months[0], time.min)
         end = datetime.combine(months[-1].replace(day=last_day), time.max)
         rows = table.read_window(column, TimeWindow(start, end))
         dated = with_new_column(rows, self.MONTH, F.trunc(day_of(rows.schema, column), "month"))
-        is_pending = named(self.MONTH).isin(*map(calendar_day, months))
-        self.destination.replace_partitions(dated.where(is_pending))
+        return dated.where(named(self.MONTH).isin(*map(calendar_day, months)))
 
 
 def months_with_rows(table: Table, column: str) -> list[date]:

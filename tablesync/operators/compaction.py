@@ -1,57 +1,101 @@
-"""Rewriting many small files into few large ones, arranged by day."""
+"""Rewriting many small files into few large ones.
+
+Each new file is written by a task of its own, so a heavy day is shared among many. Readers are
+switched over only if every day or window has the same checksum as before.
+"""
 
 import math
 from collections.abc import Mapping
-from datetime import date
+from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.audits.checksums import checksums, require_checksums
+from tablesync.errors import TableSyncError
 from tablesync.functions.columns import named
 from tablesync.functions.times import day_of
-from tablesync.session import small_frame
+from tablesync.session import collect_small, small_frame
 from tablesync.sinks.destination import FILE_BYTES, Destination
-from tablesync.sinks.partitioned import DailyDestination
+from tablesync.sinks.partitioned import DailyDestination, PartitionedDestination
 
 
 def compact(
-    destination: Destination, column: str, day_column: str, file_bytes: int = FILE_BYTES
-) -> DailyDestination:
-    """Rewrite a destination in place by the day of ``column``, in files of about ``file_bytes``.
+    destination: Destination,
+    column: str | None = None,
+    day_column: str = "window_day",
+    file_bytes: int = FILE_BYTES,
+) -> PartitionedDestination:
+    """Rewrite a destination at its own address, in files of about ``file_bytes``.
 
-    Each file is written by a task of its own, so a heavy day is shared among many. Readers are
-    switched over only if every day has the same checksum as before.
+    One that is divided into windows or days keeps that layout and its record, so its loads can go
+    on. Only the partitions that would get fewer files are rewritten. An undivided one is arranged
+    by the day of ``column``, which readers then see as ``day_column``.
     """
-    spark, landed = destination.spark, destination.read()
-    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
-    place = F.expr("xxhash64(_metadata.file_path, _metadata.row_index)")
-    dated = landed.withColumns({"_place": place, day_column: day_of(landed.schema, column)})
-    before = checksums(dated.drop("_place"), day_column)
-
-    rows_by_day = {day: checksum.rows for day, checksum in before.items()}
-    shares = _share_files(rows_by_day, destination.size() / file_bytes)
-    by_day = small_frame(spark, shares, "_day date, _first_file int, _files int")
-    file_count = max(1, sum(share["_files"] for share in shares))
-    arranged = (
-        dated.join(F.broadcast(by_day), named(day_column).eqNullSafe(F.col("_day")))
-        .repartitionById(file_count, F.expr("int(_first_file + pmod(_place, _files))"))
-        .drop("_place", *by_day.columns)
+    destination.recover().require_own_layout()
+    if isinstance(destination, PartitionedDestination):
+        _compact_partitions(destination, file_bytes)
+        return destination
+    if column is None:
+        raise TableSyncError(f"name the time column by whose days to arrange {destination.path}")
+    return _arrange_by_day(destination, column, day_column, file_bytes)
+
+
+def files_by_partition(destination: PartitionedDestination) -> DataFrame:
+    """Count, for each partition, the ``files`` that hold rows and their ``bytes``."""
+    files = destination.read_without_values().select(
+        destination.part, "_metadata.file_name", "_metadata.file_size"
     )
+    by_partition = files.distinct().groupBy(destination.part)
+    return by_partition.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def _compact_partitions(destination: PartitionedDestination, file_bytes: int) -> None:
+    needed = F.ceil(F.col("bytes") / file_bytes)
+    scattered = files_by_partition(destination).where(F.col("files") > needed)
+    files = dict(collect_small(scattered.select(destination.part, needed), "partitions"))
+    if not files:
+        return
+    landed, column = destination.read_partitions(files), destination.column
+    before = checksums(landed, column)
+    destination.replace_partitions(
+        _in_files(landed, column, files),
+        before_switch=lambda staged: require_checksums(staged.read(), column, before),
+        arranged=True,
+    )
+
+
+def _arrange_by_day(
+    destination: Destination, column: str, day_column: str, file_bytes: int
+) -> DailyDestination:
+    landed = destination.read()
+    dated = landed.withColumn(day_column, day_of(landed.schema, column))
+    before = checksums(dated, day_column)
+    all_files, all_rows = destination.size() / file_bytes, sum(day.rows for day in before.values())
+    files = {value: math.ceil(all_files * day.rows / all_rows) for value, day in before.items()}
 
     def verify(staged: Destination) -> None:
         require_checksums(staged.read(), day_column, before)
         destination.copy_notes_to(staged)
 
-    compacted = DailyDestination(spark, destination.path, day_column)
-    compacted.replace(arranged, verify, arranged=True)
+    compacted = DailyDestination(destination.spark, destination.path, day_column)
+    compacted.replace(_in_files(dated, day_column, files), verify, arranged=True)
     return compacted
 
 
-def _share_files(rows_by_day: Mapping[date | None, int], files_in_all: float) -> list[dict]:
-    """Give each day its share of consecutively numbered files, at least one."""
-    all_rows, shares, first_file = sum(rows_by_day.values()), [], 0
-    for day, rows in rows_by_day.items():
-        files = math.ceil(files_in_all * rows / all_rows)
-        shares.append({"_day": day, "_first_file": first_file, "_files": files})
-        first_file += files
-    return shares
+def _in_files(landed: DataFrame, column: str, files: Mapping[Any, int]) -> DataFrame:
+    """Deal the rows with each value of ``column`` to as many tasks as it is to have files."""
+    shares, first_file = [], 0
+    for value, count in files.items():
+        shares.append({"_value": value, "_first_file": first_file, "_files": count})
+        first_file += count
+    schema = f"_value {landed.schema[column].dataType.simpleString()}, _first_file int, _files int"
+    by_value = small_frame(landed.sparkSession, shares, schema)
+    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
+    place = F.expr("xxhash64(_metadata.file_path, _metadata.row_index)")
+    return (
+        landed.withColumn("_place", place)
+        .join(F.broadcast(by_value), named(column).eqNullSafe(F.col("_value")))
+        .repartitionById(max(1, first_file), F.expr("int(_first_file + pmod(_place, _files))"))
+        .drop("_place", *by_value.columns)
+    )

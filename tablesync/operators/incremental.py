@@ -9,7 +9,7 @@ from tablesync.errors import LayoutConflict, TableSyncError
 from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.times import DAY, day_of, midnight, time_of, timestamp
 from tablesync.functions.windows import RunTimes, TimeWindow, WindowSeries
-from tablesync.session import collect_small, small_frame
+from tablesync.session import collect_small, materialized, small_frame
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import WindowedDestination
 from tablesync.sources.base import Table
@@ -37,18 +37,24 @@ def append_new_keys(rows: DataFrame, key: str, destination: Destination) -> None
 
     Repeating the call adds nothing, also after one that stopped halfway. Of the destination only
     the key column is read, and only where Parquet's statistics allow keys in the offered range.
+    The rows are fetched once.
     """
     keys = named(key)
-    lowest, highest, keyless = rows.agg(F.min(keys), F.max(keys), F.count_if(keys.isNull())).first()
-    if keyless:
-        raise TableSyncError(f"{keyless} rows have no {key}, so they would land again every time")
-    if not destination.exists():
-        destination.append(rows)
-    elif lowest is not None:
-        # A row outside this range can only have reached a live source just now, after this load.
-        in_range = keys.between(lowest, highest)
-        landed = destination.read().where(in_range)
-        destination.append(rows.where(in_range).join(landed, key, "left_anti"))
+
+    def key_range(fetched: DataFrame) -> list:
+        *bounds, keyless = fetched.agg(F.min(keys), F.max(keys), F.count_if(keys.isNull())).first()
+        if keyless:
+            raise TableSyncError(f"{keyless} rows have no {key}, so they would land every time")
+        return bounds
+
+    if not destination.recover().exists():
+        destination.replace(rows, before_switch=lambda staged: key_range(staged.read()))
+        return
+    with materialized(rows) as fetched:
+        lowest, highest = key_range(fetched)
+        if lowest is not None:
+            landed = destination.read().where(keys.between(lowest, highest))
+            destination.append(fetched.join(landed, key, "left_anti"))
 
 
 def load_with_lookback(
@@ -91,11 +97,11 @@ def append_windows_by_key(
     """
     if allow_switch:
         destination.take_over_full_copy()
-    elif destination.holds_plain_files():
+    elif destination.recover().holds_plain_files():
         raise LayoutConflict(f"{destination.path} holds a full copy; pass allow_switch=True")
     rows = table.read_window(column, windows.span)
     start = windows.first_start_holding(time_of(rows.schema, column))
-    labelled = with_new_column(rows, destination.LABEL, start).dropna(subset=[destination.LABEL])
+    labelled = with_new_column(rows, destination.column, start).dropna(subset=[destination.column])
     append_new_keys(labelled, key, destination)
 
 
@@ -118,7 +124,7 @@ class HighWaterMarkLoad:
 
         A run sees the rows whose ``visible`` time is not after its own; for a table that keeps no
         such time, name ``modified`` twice. A row is taken by the first run that sees it or never,
-        since the mark does not fall, so a whole schedule costs one extract and two narrow scans.
+        since the mark does not fall, so a whole schedule costs one extract.
         The log is written last, and a run that is not in it replaces what it wrote before.
         """
         last_run, mark = self._position()
@@ -132,18 +138,18 @@ class HighWaterMarkLoad:
             is_new = (visible_at > timestamp(last_run)) | (modified_at > timestamp(mark))
             recently = TimeWindow(min(mark, last_run), runs.last)
             rows = table.read_window(visible, recently).where(is_new)
-        label = self.destination.LABEL
+        label = self.destination.column
         seen = with_new_column(rows, label, runs.first_at_or_after(visible_at))
-        newest = dict(collect_small(seen.groupBy(label).agg(F.max(modified_at)), "runs"))
-        marks = self._marks(runs, mark, newest)
-
-        judged = seen.join(F.broadcast(marks.toDF(label, "_before", "_after")), label)
-        passed_over = F.col("_before").isNotNull() & (modified_at <= F.col("_before"))
-        # A row beyond the new mark has reached a live source just now, and is left to the next run.
-        due = judged.where(modified_at <= F.col("_after")).withColumn("_missed", passed_over)
-        taken = due.where("NOT _missed").drop("_before", "_after", "_missed").dropDuplicates([key])
-        self.destination.replace_partitions(taken, clear=runs.to_list())
-        self._record(marks, due.select(F.col(label).alias("run_at"), named(key), "_missed"))
+        due = seen.where(named(label).isNotNull() & modified_at.isNotNull())
+        with materialized(due) as fetched:
+            newest = dict(collect_small(fetched.groupBy(label).agg(F.max(modified_at)), "runs"))
+            marks = self._marks(runs, mark, newest)
+            before = F.broadcast(marks.select(F.col("run_at").alias(label), "mark_before"))
+            passed_over = F.coalesce(modified_at <= before["mark_before"], F.lit(False))
+            judged = fetched.join(before, label).select(fetched["*"], passed_over.alias("_missed"))
+            taken = judged.where("NOT _missed").drop("_missed").dropDuplicates([key])
+            self.destination.replace_partitions(taken, clear=runs.to_list())
+            self._record(marks, judged.select(F.col(label).alias("run_at"), named(key), "_missed"))
 
     def _record(self, marks: DataFrame, verdicts: DataFrame) -> None:
         loaded = F.expr("count_if(NOT _missed) AS rows_loaded")
@@ -152,7 +158,7 @@ class HighWaterMarkLoad:
         self.log.append(marks.join(counts, "run_at", "left").fillna(0).coalesce(1))
 
     def _position(self) -> tuple[datetime | None, datetime | None]:
-        if not self.log.exists():
+        if not self.log.recover().exists():
             return None, None
         return self.log.read().select(F.max("run_at"), F.max("mark")).first()
 

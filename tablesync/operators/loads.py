@@ -1,8 +1,5 @@
 """Single loads. Each is one scan, filter, projection and write, with no shuffle."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,54 +7,26 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.columns import find_field
 from tablesync.functions.times import holds_time, time_of
-from tablesync.functions.windows import TimeWindow
+from tablesync.functions.windows import TimeWindow, WindowSeries
 from tablesync.operators.mapping import Shape
-from tablesync.sinks.destination import BeforeSwitch, Destination
+from tablesync.operators.records import LoadedWindows, Receipt
+from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import WindowedDestination
-from tablesync.sources.base import Table
-
-_RECEIPT_NOTE = "receipt"
-_RECEIPT_TIMES = ("first_time", "last_time", "run_time")
-
-
-@dataclass(frozen=True)
-class Receipt:
-    """What a load wrote: its rows, the range of their window column, and in which run."""
-
-    rows: int
-    first_time: datetime | None = None
-    last_time: datetime | None = None
-    run_time: datetime | None = None
-
-    @classmethod
-    def of(cls, rows: DataFrame, time_column: str | None) -> Receipt:
-        """Measure rows that are already stored."""
-        return cls(**rows.select(*_measures(rows, time_column)).first().asDict())
-
-    @classmethod
-    def stored_in(cls, landed: Destination) -> Receipt | None:
-        """Return the receipt that lies with a full copy or with one window."""
-        note = landed.read_note(_RECEIPT_NOTE)
-        if note is None:
-            return None
-        times = {name: datetime.fromisoformat(note[name]) for name in _RECEIPT_TIMES if note[name]}
-        return cls(note["rows"], **times)
-
-    def store_in(self, landed: Destination) -> None:
-        times = {name: (time := getattr(self, name)) and str(time) for name in _RECEIPT_TIMES}
-        landed.write_note(_RECEIPT_NOTE, {"rows": self.rows, **times})
-
-    def __add__(self, other: Receipt) -> Receipt:
-        bounds = (self.first_time, self.last_time, other.first_time, other.last_time)
-        times = [time for time in bounds if time]
-        return Receipt(self.rows + other.rows, min(times, default=None), max(times, default=None))
+from tablesync.sources.base import Selection, Table
 
 
 def load_full(
     table: Table, destination: Destination, shape: Shape = Shape(), run_time: datetime | None = None
 ) -> Receipt:
     """Replace the destination with the whole table. If that fails, the old copy stays."""
-    rows, attach_receipt = _observed(shape.apply(table.read()), run_time)
+    zero_dates = table.count_zero_dates(shape.sources)
+    rows, measured = _observed(shape.apply(table.read()))
+
+    def attach_receipt(staged: Destination) -> Receipt:
+        receipt = Receipt(**measured.get, run_time=run_time, zero_dates=zero_dates)
+        receipt.store_in(staged)
+        return receipt
+
     return destination.replace(rows, attach_receipt)
 
 
@@ -72,42 +41,44 @@ def load_window(
     """Add the rows whose ``column`` lies in ``window``, creating the destination if it is absent.
 
     The column need not be mapped. An empty window is a valid result and leaves a readable folder.
+    The window is entered in the destination's record once its rows are in place.
     """
     extract = shape.apply(table.read_window(column, window))
-    rows, attach_receipt = _observed(extract, run_time, shape.name_of(column))
-    return destination.write_partition(window.start, rows, attach_receipt)
+    zero_dates = table.count_zero_dates(shape.sources, Selection(column, window))
+    rows, measured = _observed(extract, shape.name_of(column))
+    destination.write_partition(window.start, rows)
+    receipt = Receipt(**measured.get, run_time=run_time, zero_dates=zero_dates)
+    LoadedWindows(WindowSeries(window, 1), column, shape.mapping, receipt).record_in(destination)
+    return receipt
 
 
 def load_snapshot(
     table: Table,
-    label: datetime,
+    gate: TimeWindow,
     destination: WindowedDestination,
     shape: Shape = Shape(),
     run_time: datetime | None = None,
 ) -> Receipt:
-    """Add a copy of the whole table under ``label``, replacing only a copy with the same label."""
-    rows, attach_receipt = _observed(shape.apply(table.read()), run_time)
-    return destination.write_partition(label, rows, attach_receipt)
+    """Add a copy of the whole table, labelled with the start of the window that let it pass."""
+    zero_dates = table.count_zero_dates(shape.sources)
+    rows, measured = _observed(shape.apply(table.read()))
+    destination.write_partition(gate.start, rows)
+    receipt = Receipt(**measured.get, run_time=run_time, zero_dates=zero_dates)
+    LoadedWindows(WindowSeries(gate, 1), None, shape.mapping, receipt).record_in(destination)
+    return receipt
 
 
-def _observed(
-    rows: DataFrame, run_time: datetime | None, time_column: str | None = None
-) -> tuple[DataFrame, BeforeSwitch]:
-    """Have rows measured while they are written, so that their receipt costs no second read."""
-    observation = Observation()
-
-    def attach_receipt(staged: Destination) -> Receipt:
-        receipt = Receipt(**observation.get, run_time=run_time)
-        receipt.store_in(staged)
-        return receipt
-
-    return rows.observe(observation, *_measures(rows, time_column)), attach_receipt
-
-
-def _measures(rows: DataFrame, time_column: str | None) -> list[Column]:
+def receipt_measures(rows: DataFrame, time_column: str | None) -> list[Column]:
+    """Return the aggregates that make up the receipt of some rows."""
     measures = [F.expr("count(*) AS rows")]
     field = find_field(rows.schema, time_column)
     if field and holds_time(field):
         moment = time_of(rows.schema, field.name)
         measures += [F.min(moment).alias("first_time"), F.max(moment).alias("last_time")]
     return measures
+
+
+def _observed(rows: DataFrame, time_column: str | None = None) -> tuple[DataFrame, Observation]:
+    """Have rows measured while they are written, so that their receipt costs no second read."""
+    observation = Observation()
+    return rows.observe(observation, *receipt_measures(rows, time_column)), observation

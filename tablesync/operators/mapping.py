@@ -37,6 +37,11 @@ class Shape:
     transform: Transform | None = None
     gather_files: bool = False
 
+    @property
+    def sources(self) -> list[str] | None:
+        """The source columns that are used, or None for all."""
+        return [source for source, _ in self.mapping] or None
+
     def apply(self, rows: DataFrame) -> DataFrame:
         rows = map_columns(rows, self.mapping)
         if self.transform:

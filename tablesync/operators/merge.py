@@ -1,7 +1,8 @@
 """Keeping one current row for each key: merges, change feeds and differences between copies.
 
-A merge reads only the key column of the whole destination. It then rewrites just the files or
-partitions that hold one of its keys, so a night's changes do not cost a copy of the table.
+A merge takes the same steps at every size. It stores its batch, so that Spark knows whether that
+can be broadcast; stored rows then pass through without a shuffle. An undivided destination is
+switched as a whole, and of a partitioned one only the folders that the batch's keys concern.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,14 +14,12 @@ from pyspark.sql import functions as F
 from tablesync.functions.columns import named, packed, quoted
 from tablesync.operators.dedup import latest_per_key
 from tablesync.session import materialized
-from tablesync.sinks.destination import FILE_BYTES, PART, Destination, distinct_parts
+from tablesync.sinks.destination import Destination
+from tablesync.sinks.partitioned import KeyRangeDestination
 
 LAST_CHANGE = "last_change"
 IS_DELETED = "is_deleted"
 
-# Up to this size, rewriting a destination costs less than finding the parts to rewrite.
-SMALL_DESTINATION_BYTES = FILE_BYTES
-
 
 def merge_by_key(
     destination: Destination, extract: DataFrame, key: str, outcome_as: str | None = None
@@ -30,6 +29,7 @@ def merge_by_key(
     Both sides hold a key once. ``outcome_as`` names a text column of the destination in which an
     extracted row is marked ``inserted``, ``updated`` or ``unchanged``.
     """
+    extract = destination.placed(extract)
     values = [name for name in extract.columns if name != key]
     new = F.col("_new")
     updates = {name: new[name] for name in values}
@@ -45,7 +45,9 @@ def merge_by_key(
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         offered = incoming.select(named(key), packed(values).alias("_new"))
-        both = stored.withColumn("_is_stored", F.lit(True)).join(offered, key, "full")
+        known = stored.withColumn("_is_stored", F.lit(True)).join(offered, key, "left")
+        unknown = offered.join(stored.join(offered, key, "left_semi"), key, "left_anti")
+        both = known.unionByName(unknown, allowMissingColumns=True)
         return both.withColumns(merged).select(*map(quoted, stored.columns))
 
     _rewrite_matching_parts(destination, extract, key, combine)
@@ -106,22 +108,30 @@ class CurrentCopy:
 
     Each row remembers the change that made it, and a deleted row stays as a marker. Batches may
     therefore come late, out of order or twice, and an old change never revives a deleted row.
+
+    With ``keys_per_folder``, the copy is divided into ranges of its integer key, and a batch
+    rewrites only the ranges that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, feed: ChangeFeed):
-        self._stored = Destination(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, feed: ChangeFeed, keys_per_folder: int | None = None
+    ):
+        if keys_per_folder:
+            self._stored = KeyRangeDestination(spark, path, feed.key, keys_per_folder)
+        else:
+            self._stored = Destination(spark, path)
         self._feed = feed
 
     def start_from(self, rows: DataFrame) -> None:
         """Begin with a full copy, which has the feed's ``changed_at`` column and each key once."""
         markers = {LAST_CHANGE: F.lit(None).cast("bigint"), IS_DELETED: F.lit(False)}
-        self._stored.replace(rows.withColumns(markers))
+        self._stored.replace(self._stored.placed(rows.withColumns(markers)))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. If this stops halfway, merging the batch again completes it."""
         feed = self._feed
         markers = {LAST_CHANGE: named(feed.sequence).cast("bigint"), IS_DELETED: feed.is_delete}
-        winners = feed.winners(changes).withColumns(markers)
+        winners = self._stored.placed(feed.winners(changes).withColumns(markers))
         _rewrite_matching_parts(self._stored, winners, feed.key, self._newest)
 
     def read(self) -> DataFrame:
@@ -130,14 +140,20 @@ class CurrentCopy:
 
     def read_with_markers(self) -> DataFrame:
         """Return every key ever seen, with its ``last_change`` and whether it ``is_deleted``."""
-        return self._stored.read()
+        stored = self._stored.file_schema()
+        return self._stored.read(stored).select(*map(quoted, stored.names))
 
     def _newest(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        rivals = stored.unionByName(incoming.select(*map(quoted, stored.columns)))
+        key = self._feed.key
         # Any change is newer than the full copy, whatever their times say.
-        ranked = rivals.withColumn("_is_change", F.col(LAST_CHANGE).isNotNull())
-        order = ["_is_change", self._feed.changed_at, LAST_CHANGE]
-        return latest_per_key(ranked, [self._feed.key], order).drop("_is_change")
+        is_change = F.col(LAST_CHANGE).isNotNull().alias("is_change")
+        age = F.struct(is_change, named(self._feed.changed_at), LAST_CHANGE)
+        rivals = incoming.select(named(key).alias("_key"), age.alias("_age"))
+        same_key, is_outdated = named(key).eqNullSafe(F.col("_key")), age < F.col("_age")
+        staying = stored.join(rivals, same_key & is_outdated, "left_anti")
+        too_late = stored.join(rivals, same_key & ~is_outdated).select("_key")
+        coming = incoming.join(too_late, same_key, "left_anti")
+        return staying.unionByName(coming.select(*map(quoted, stored.columns)))
 
 
 def _rewrite_matching_parts(
@@ -147,12 +163,6 @@ def _rewrite_matching_parts(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
     """Replace the parts that share a key with ``rows`` by their content combined with ``rows``."""
-    if destination.size() <= SMALL_DESTINATION_BYTES:
-        destination.rewrite(lambda stored: combine(stored, rows))
-        return
-    # Stored, the rows cannot change between their two uses, and Spark knows if they are few.
     with materialized(rows) as incoming:
-        placed = destination.read().select(named(key), destination.part.alias(PART))
-        parts = distinct_parts(placed.join(incoming, key, "left_semi"))
-        if parts or not incoming.isEmpty():
+        if parts := destination.recover().parts_with_keys(incoming, key):
             destination.rewrite_parts(parts, lambda stored: combine(stored, incoming))

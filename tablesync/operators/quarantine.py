@@ -1,10 +1,11 @@
 """Loads that set unusable rows aside, raw and with a reason, instead of failing or losing them.
 
-The rows are read twice, once for each side. Pass rows that cannot change in between: files, or a
-database extract that went through ``tablesync.session.materialize``.
+The rows are fetched once, into shared scratch space, and both sides are made from that copy. So a
+row of a live source reaches exactly one of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.columns import named, with_new_column
 from tablesync.functions.text import parse_time, unreadable_time_reason
 from tablesync.operators.mapping import Transform
+from tablesync.session import materialized
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import DailyDestination
 
@@ -30,8 +32,8 @@ def load_complete_rows(
     The others go to the quarantine with the outcome ``no_<column>`` for the first value they lack.
     """
     lacks = (F.when(named(name).isNull(), f"no_{name}") for name in required)
-    accepted = _set_aside(rows, F.coalesce(*lacks, F.lit(None).cast("string")), quarantine)
-    destination.replace(transform(accepted))
+    with _set_aside(rows, F.coalesce(*lacks, F.lit(None).cast("string")), quarantine) as accepted:
+        destination.replace(transform(accepted))
 
 
 def load_by_text_time(
@@ -47,9 +49,11 @@ def load_by_text_time(
     """
     text = named(text_column)
     time = parse_time(text)
-    accepted = _set_aside(rows, F.when(time.isNull(), unreadable_time_reason(text)), quarantine)
-    timed = with_new_column(accepted, time_column, time)
-    destination.replace(with_new_column(timed, destination.column, F.to_date(named(time_column))))
+    reason = F.when(time.isNull(), unreadable_time_reason(text))
+    with _set_aside(rows, reason, quarantine) as accepted:
+        timed = with_new_column(accepted, time_column, time)
+        day = F.to_date(named(time_column))
+        destination.replace(with_new_column(timed, destination.column, day))
 
 
 def read_with_outcomes(destination: Destination, quarantine: Destination) -> DataFrame:
@@ -58,7 +62,9 @@ def read_with_outcomes(destination: Destination, quarantine: Destination) -> Dat
     return loaded.unionByName(quarantine.read(), allowMissingColumns=True)
 
 
-def _set_aside(rows: DataFrame, reason: Column, quarantine: Destination) -> DataFrame:
-    """Quarantine the rows for which there is a reason, and return the others."""
-    quarantine.replace(with_new_column(rows.where(reason.isNotNull()), OUTCOME, reason))
-    return rows.where(reason.isNull())
+@contextmanager
+def _set_aside(rows: DataFrame, reason: Column, quarantine: Destination) -> Iterator[DataFrame]:
+    """Quarantine the rows for which there is a reason, and yield the others."""
+    with materialized(with_new_column(rows, OUTCOME, reason)) as judged:
+        quarantine.replace(judged.where(F.col(OUTCOME).isNotNull()))
+        yield judged.where(F.col(OUTCOME).isNull()).drop(OUTCOME)

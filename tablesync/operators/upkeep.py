@@ -1,26 +1,30 @@
-"""Jobs that take rows out of a destination. Readers keep the old rows until the job is complete."""
+"""Jobs that rework the rows of a destination. Readers keep the old ones until a job is complete."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.errors import VerificationFailed
 from tablesync.functions.columns import named, quoted
-from tablesync.functions.times import DAY, MICROSECOND, microseconds, time_of, timestamp
+from tablesync.functions.times import DAY, EPOCH, MICROSECOND, microseconds, time_of, timestamp
 from tablesync.functions.windows import TimeWindow
 from tablesync.operators.dedup import halve_copies, latest_per_key, subtract_copies
-from tablesync.session import materialized
+from tablesync.session import collect_small, materialized
 from tablesync.sinks.destination import PART, Destination, distinct_parts
 
-_OVERLAP_NOTE = "overlap_undone_before"
+_OVERLAP_JOURNAL = "bounds_undoubled"
 
 
 def deduplicate(
     destination: Destination, key: str, loaded_at: str, count_as: str | None = None
 ) -> None:
     """Keep only the newest copy of each key, optionally with the number of copies it had."""
-    landed = destination.read().drop(count_as) if count_as else destination.read()
-    destination.replace(latest_per_key(landed, [key], [loaded_at], count_as))
+    landed = destination.recover().read()
+    uncounted = landed.drop(count_as) if count_as else landed
+    newest = latest_per_key(uncounted, [key], [loaded_at], count_as)
+    destination.replace(newest, destination.copy_notes_to)
 
 
 def undo_window_overlap(
@@ -35,20 +39,44 @@ def undo_window_overlap(
 
     The bounds lie whole steps from ``any_bound``. Rows on the ``first_start`` and the ``last_end``
     of the loaded windows landed only once and are left alone. Halving twice would lose rows, so
-    the destination remembers how far it was repaired, and a later call goes on from there.
+    the destination remembers each bound that was repaired, and a later call mends only new ones.
     """
-    since = first_start + MICROSECOND if first_start else datetime.min
-    if noted := destination.read_note(_OVERLAP_NOTE):
-        since = datetime.fromisoformat(noted)
-    if since >= last_end:
-        return
-    landed = destination.read()
+    landed = destination.recover().read()
     moment = time_of(landed.schema, column)
     on_bound = F.pmod(microseconds(moment - timestamp(any_bound)), F.lit(step // MICROSECOND)) == 0
-    doubled = on_bound & TimeWindow(since, last_end, closed=False).contains(moment)
-    destination.replace(
-        halve_copies(landed, doubled), lambda new: new.write_note(_OVERLAP_NOTE, str(last_end))
-    )
+    since = first_start + MICROSECOND if first_start else datetime.min
+    is_inner = on_bound & TimeWindow(since, last_end, closed=False).contains(moment)
+    bound = microseconds(moment - timestamp(EPOCH))
+    found = collect_small(landed.where(is_inner).select(bound).distinct(), "bounds")
+    due = sorted({value for (value,) in found}.difference(*destination.entries(_OVERLAP_JOURNAL)))
+    if not due:
+        return
+
+    def remember(repaired: Destination) -> None:
+        destination.copy_notes_to(repaired)
+        repaired.add_entry(_OVERLAP_JOURNAL, due)
+
+    destination.replace(halve_copies(landed, bound.isin(due)), remember)
+
+
+def fill_added_columns(
+    destination: Destination, source: DataFrame, key: str, columns: Sequence[str]
+) -> None:
+    """Give every landed row the ``columns`` that the source now has for its key, or else nulls.
+
+    The source holds each key once, and only these columns of it are read. No row is added or
+    dropped and no other value changes, so filling twice equals filling once.
+    """
+    landed = destination.recover().read().drop(*columns)
+    added = source.select(*map(quoted, [key, *columns]))
+    widened = landed.join(added, key, "left").select(*map(quoted, [*landed.columns, *columns]))
+
+    def require_same_rows(staged: Destination) -> None:
+        if staged.read_without_values().count() != landed.count():
+            raise VerificationFailed(f"the source holds a value of {key} more than once")
+        destination.copy_notes_to(staged)
+
+    destination.replace(widened, require_same_rows)
 
 
 def propagate_deletes(
@@ -56,11 +84,11 @@ def propagate_deletes(
 ) -> None:
     """Move every landed row whose key the source no longer holds to the archive.
 
-    Only keys are compared, and only the files or partitions with such rows are rewritten. The
-    archive is written first, so a stop in between loses nothing, and the next attempt does not
-    archive the same rows again.
+    Only keys are compared, and of a partitioned destination only the folders with such rows are
+    rewritten. The archive is written first, so a stop in between loses nothing, and the next
+    attempt does not archive the same rows again.
     """
-    landed = destination.read()
+    landed = destination.recover().read()
     placed = landed.select(named(key), destination.part.alias(PART))
     gone = placed.where(named(key).isNotNull()).distinct().join(source, key, "left_anti")
     # Stored, the deleted keys have a size: Spark broadcasts few, and splits hot keys against many.
@@ -73,7 +101,7 @@ def propagate_deletes(
             return rows.join(deleted, key, how).select(*map(quoted, landed.columns))
 
         removed = compared(destination.read_parts(parts), "left_semi")
-        if archive.exists():
+        if archive.recover().exists():
             removed = subtract_copies(removed, compared(archive.read(), "left_semi"))
         archive.append(removed)
         destination.rewrite_parts(parts, lambda rows: compared(rows, "left_anti"))
@@ -82,12 +110,12 @@ def propagate_deletes(
 def roll_back_loads(
     destination: Destination, loaded_at: str, to: datetime, window_column: str, undone: Destination
 ) -> None:
-    """Remove the rows loaded after ``to``, rewriting only the files or partitions that hold any.
+    """Remove the rows loaded after ``to``, rewriting only the partitions, if any, that hold some.
 
     Each undone load is first recorded in ``undone`` with its rows and the range of its
     ``window_column``, which is what has to be loaded again.
     """
-    landed = destination.read()
+    landed = destination.recover().read()
     too_late = time_of(landed.schema, loaded_at) > timestamp(to)
     moment = time_of(landed.schema, window_column)
     by_part = (
@@ -104,5 +132,5 @@ def roll_back_loads(
             F.min("first").alias("first_time"),
             F.max("last").alias("last_time"),
         )
-        undone.append(loads.subtract(undone.read()) if undone.exists() else loads)
+        undone.append(loads.subtract(undone.read()) if undone.recover().exists() else loads)
     destination.rewrite_parts(parts, lambda rows: rows.where(~too_late | too_late.isNull()))

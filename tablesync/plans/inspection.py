@@ -1,20 +1,24 @@
 """Looking at the source rows behind configured loads, without loading them.
 
-However many loads share a table, the measures of all of them come from one scan of it.
+However many loads share a table, the measures of all of them come from one scan of it. A database
+works them out itself, and only the results are fetched.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.functions.columns import named, union_all
-from tablesync.functions.times import time_of, timestamp
+from tablesync.functions.times import timestamp
+from tablesync.functions.windows import TimeWindow
 from tablesync.plans.loads import Load
 from tablesync.session import small_frame
-from tablesync.sources.base import Table
+from tablesync.sources.base import Measure, Table
 
 FULL_PREVIEW_ROWS = 20
 WINDOW_PREVIEW_ROWS = 5
@@ -28,8 +32,11 @@ _UNMAPPED = """
     id bigint, table_name string, column_name string, table_rows bigint, filled_rows bigint
 """
 
-# Gives, for a load and its table's schema, the aggregates that make up each of its result rows.
-Measures = Callable[[Load, StructType], Iterable[Sequence[Column]]]
+# Gives the column in which the value of a measure will be.
+Figure = Callable[[Measure], Column]
+
+# Gives, for a load, the values that make up each of its result rows.
+ResultRows = Callable[[Load, Figure], Iterable[Sequence[Column]]]
 
 
 def backlog(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
@@ -39,14 +46,14 @@ def backlog(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
     runs from ``next_time`` to ``newest_time``.
     """
 
-    def measures(load: Load, schema: StructType) -> Iterable[Sequence[Column]]:
-        moment = time_of(schema, load.window_column)
-        before = moment < timestamp(load.window.start)
-        later = F.when(~before & (moment > timestamp(load.window.last)), moment)
-        classes = (moment.isNull(), before, load.window.contains(moment))
-        yield F.lit(load.id), *map(F.count_if, classes), F.count(later), F.min(later), F.max(later)
+    def rows(load: Load, figure: Figure) -> Iterable[Sequence[Column]]:
+        column, window = load.window_column, load.window
+        before, after = window.surroundings()
+        timed = [figure(Measure("count", column, part)) for part in (before, window, after)]
+        backlog_range = (figure(Measure(end, column, after)) for end in ("min", "max"))
+        yield F.lit(load.id), figure(Measure("count")) - sum(timed), *timed, *backlog_range
 
-    return _measure(spark, (load for load in loads if load.selects_by_window), measures, _BACKLOG)
+    return _measure(spark, (load for load in loads if load.selects_by_window), rows, _BACKLOG)
 
 
 def update_times(
@@ -57,31 +64,31 @@ def update_times(
     ``change_columns`` names, for each table, the columns that record when a row changed.
     """
 
-    def measures(load: Load, schema: StructType) -> Iterable[Sequence[Column]]:
-        moments = (time_of(schema, name) for name in change_columns[load.table_name])
-        so_far = (F.when(moment <= timestamp(load.window.last), moment) for moment in moments)
-        latest = F.max(F.greatest(*so_far, timestamp(None)))
+    def rows(load: Load, figure: Figure) -> Iterable[Sequence[Column]]:
+        so_far = TimeWindow(datetime.min, load.window.last)
+        changes = (figure(Measure("max", name, so_far)) for name in change_columns[load.table_name])
+        latest = F.greatest(*changes, timestamp(None))
         gate_open = F.coalesce(latest >= timestamp(load.window.start), F.lit(False))
         yield F.lit(load.id), F.lit(load.table_name), latest, gate_open
 
     gated = (load for load in loads if load.is_incremental and load.window and load.has_table)
     known = (load for load in gated if load.table_name in change_columns)
-    return _measure(spark, known, measures, _UPDATE_TIMES)
+    return _measure(spark, known, rows, _UPDATE_TIMES)
 
 
 def unmapped_columns(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
     """List the source columns that each mapped load leaves behind, and how full they are."""
 
-    def measures(load: Load, schema: StructType) -> Iterable[Sequence[Column]]:
+    def rows(load: Load, figure: Figure) -> Iterable[Sequence[Column]]:
         mapped = {source.lower() for source, _ in load.mapping if source is not None}
-        load_id, table_name, table_rows = F.lit(load.id), F.lit(load.table_name), F.count("*")
-        for name in schema.names:
+        for name in load.table.schema.names:
             if name.lower() not in mapped:
-                yield load_id, table_name, F.lit(name), table_rows, F.count(named(name))
+                counts = figure(Measure("count")), figure(Measure("count", name))
+                yield F.lit(load.id), F.lit(load.table_name), F.lit(name), *counts
 
     active = (load for load in loads if load.is_full or load.is_incremental)
     mapped_loads = (load for load in active if load.has_table and load.mapping)
-    return _measure(spark, mapped_loads, measures, _UNMAPPED)
+    return _measure(spark, mapped_loads, rows, _UNMAPPED)
 
 
 def preview(table: Table, loads: Iterable[Load], order_by: str) -> DataFrame:
@@ -91,32 +98,46 @@ def preview(table: Table, loads: Iterable[Load], order_by: str) -> DataFrame:
     and ``row_no``. Each task keeps only its own first few, so the table is never sorted.
     """
 
-    def first_rows(load_id: int | None, rows: DataFrame, count: int) -> DataFrame:
+    def numbered(load_id: int | None, first: DataFrame) -> DataFrame:
         row_no = F.row_number().over(Window.orderBy(named(order_by)))
-        first = rows.orderBy(named(order_by)).limit(count)
         label = F.lit(load_id).cast("bigint")
         return first.select(label.alias("load_id"), row_no.alias("row_no"), "*")
 
     previews = []
     for load in loads:
         if load.is_full:
-            previews.append(first_rows(load.id, table.read(), FULL_PREVIEW_ROWS))
+            previews.append(numbered(load.id, table.read_first(order_by, FULL_PREVIEW_ROWS)))
         elif load.selects_by_window:
-            rows = table.read_window(load.window_column, load.window)
-            previews.append(first_rows(load.id, rows, WINDOW_PREVIEW_ROWS))
-    return union_all(previews or [first_rows(None, table.read(), 0)])
+            first = table.read_first(order_by, WINDOW_PREVIEW_ROWS, load.selection)
+            previews.append(numbered(load.id, first))
+    return union_all(previews or [numbered(None, table.read_first(order_by, 1).limit(0))])
+
+
+def load_sizes(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
+    """Count as ``load_rows`` the source rows that each of some runnable loads would take."""
+
+    def rows(load: Load, figure: Figure) -> Iterable[Sequence[Column]]:
+        yield F.lit(load.id), figure(Measure("count", *(load.selection or ())))
+
+    return _measure(spark, loads, rows, "id bigint, load_rows bigint")
 
 
 def _measure(
-    spark: SparkSession, loads: Iterable[Load], measures: Measures, schema: str
+    spark: SparkSession, loads: Iterable[Load], rows: ResultRows, schema: str
 ) -> DataFrame:
-    row_type = StructType.fromDDL(schema)
-    by_table = defaultdict(list)
+    row_type, by_table = StructType.fromDDL(schema), defaultdict(list)
     for load in loads:
-        for values in measures(load, load.table.schema):
-            by_table[load.table].append(F.struct(*values).cast(row_type))
-    results = [
-        table.read().agg(F.array(*rows).alias("results")).select(F.inline("results"))
-        for table, rows in by_table.items()
-    ]
-    return union_all(results or [small_frame(spark, [], row_type)])
+        by_table[load.table].append(load)
+    results = [small_frame(spark, [], row_type)]
+    for table, its_loads in by_table.items():
+        names: dict[Measure, str] = {}
+        figure = partial(_column_of, names)
+        found = [F.struct(*row).cast(row_type) for load in its_loads for row in rows(load, figure)]
+        if found:
+            measured = table.measure(list(names)).toDF(*names.values())
+            results.append(measured.select(F.inline(F.array(*found))))
+    return union_all(results)
+
+
+def _column_of(names: dict[Measure, str], measure: Measure) -> Column:
+    return F.col(names.setdefault(measure, f"figure_{len(names)}"))

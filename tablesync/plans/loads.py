@@ -9,7 +9,12 @@ from tablesync.functions.windows import TimeWindow
 from tablesync.plans.catalog import Lookup
 from tablesync.plans.configuration import FULL, INCREMENTAL, Configuration
 from tablesync.plans.validation import check
-from tablesync.sources.base import Source, Table
+from tablesync.sources.base import Selection, Source, Table
+
+# The findings that keep a load from running. The others are only warnings.
+_FATAL = {"unknown_table", "no_destination", "shared_destination"}
+_FATAL_FOR_WINDOWS = {"bad_window_column", "null_bound"}
+_FATAL_IN_MAPPING = {"unknown_source", "no_destination", "repeated_destination"}
 
 
 @dataclass(frozen=True)
@@ -17,6 +22,7 @@ class Load:
     """One control row with its mapping, its source table and the rules that it breaks."""
 
     id: int
+    schema_name: str | None
     table_name: str | None
     source_name: str | None
     source_url: str | None
@@ -53,6 +59,24 @@ class Load:
         """Whether the load has both a time column and a window to apply to it."""
         return self.has_window_column and self.window is not None
 
+    @property
+    def selection(self) -> Selection | None:
+        """The rows of the next window, for a load that selects by one."""
+        return Selection(self.window_column, self.window) if self.selects_by_window else None
+
+    @property
+    def delivered_columns(self) -> list[str]:
+        """The names of the columns after the mapping, as far as they are known."""
+        if self.mapping:
+            return [target for _, target in self.mapping if target]
+        return self.lookup.schema.names if self.lookup.schema else []
+
+    def problems(self, gated: bool = False) -> list[str]:
+        """List the findings that keep the load from running; a gated one needs no window column."""
+        fatal = self.findings & (_FATAL if gated else _FATAL | _FATAL_FOR_WINDOWS)
+        in_mapping = (f"mapping: {name}" for name in self.mapping_findings & _FATAL_IN_MAPPING)
+        return sorted(fatal) + sorted(in_mapping)
+
     @property
     def gate_open(self) -> bool:
         """Whether the table's update time lies in the window."""
@@ -79,6 +103,7 @@ def _to_load(row: Row, lookup: Lookup, closed: bool) -> Load:
     bounded = row.window_start is not None and row.window_end is not None
     return Load(
         id=row.id,
+        schema_name=row.schema_name,
         table_name=row.table_name,
         source_name=row.source_name,
         source_url=row.source_url,

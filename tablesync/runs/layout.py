@@ -1,52 +1,74 @@
-"""Where destinations, control state and reports lie below an output root."""
+"""Where destinations, control state and reports lie below the output roots."""
 
+import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from tablesync.sinks.switch import CHANGES_FOLDER
 
 STATE_FOLDER = "_state"
 
+# The finding for a destination that a run refuses to write to.
+UNSAFE = "unsafe_destination"
+
 _RESERVED = {"..", STATE_FOLDER, CHANGES_FOLDER}
+_ADDRESS = re.compile(r"(?:([A-Za-z][\w+.-]*:)(?://([^/]*)|(?=/)))?(.*)", re.DOTALL)
+
+# A file system, which is empty for the default one, followed by the names of folders.
+Address = tuple[str, ...]
 
 
 class OutputLayout:
-    """Resolves the destinations of control rows, which cannot leave the output root."""
+    """Resolves the destinations of control rows, which cannot leave the roots that a caller allows.
 
-    def __init__(self, root: str):
-        self._root = root.rstrip("/")
-        self.control = f"{self._root}/{STATE_FOLDER}/control"
-        self.reports = f"{self._root}/{STATE_FOLDER}/reports"
+    A destination is a full address inside one of the roots, or a path relative to the first.
+    """
+
+    def __init__(self, root: str, other_roots: Sequence[str] = ()):
+        self._main = _address(root)
+        self._roots = {_address(each): each.rstrip("/") for each in (*other_roots, root)}
+        self.control = f"{self._roots[self._main]}/{STATE_FOLDER}/control"
+        self.reports = f"{self._roots[self._main]}/{STATE_FOLDER}/reports"
 
     def path(self, destination: str) -> str:
-        """Return the folder of a destination given relative to the root or starting with it."""
-        return "/".join([self._root, *self._folders(destination)])
+        """Return the folder of a destination that is not ``unsafe``."""
+        root, folders = self._resolve(destination)
+        return "/".join([self._roots[root], *folders])
 
     def unsafe(self, destinations: Iterable[str]) -> set[str]:
         """Return the destinations that a load could not replace without harming something else.
 
-        These are the root itself, anything outside it or in the library's own folders, and
-        destinations that are, hold, or lie inside the folder of another one.
+        These are a root or what holds one, anything outside the roots or in the library's own
+        folders, and destinations that are, hold, or lie inside the folder of another one.
         """
-        folders = {destination: self._folders(destination) for destination in destinations}
-        inside = {name: parts for name, parts in folders.items() if _stays_inside(parts)}
+        resolved = {destination: self._resolve(destination) for destination in destinations}
+        inside = {
+            name: root + folders
+            for name, (root, folders) in resolved.items()
+            if root and folders and not _RESERVED.intersection(folders)
+        }
         uses = Counter(inside.values())
-        ancestors = {ancestor for parts in uses for ancestor in _ancestors(parts)}
+        ancestors = {above for address in (*uses, *self._roots) for above in _ancestors(address)}
         alone = {
             name
-            for name, parts in inside.items()
-            if uses[parts] == 1 and parts not in ancestors and not uses.keys() & _ancestors(parts)
+            for name, place in inside.items()
+            if uses[place] == 1 and place not in ancestors and not uses.keys() & _ancestors(place)
         }
-        return folders.keys() - alone
+        return resolved.keys() - alone
 
-    def _folders(self, destination: str) -> tuple[str, ...]:
-        relative = f"{destination}/".removeprefix(f"{self._root}/")
-        return tuple(part for part in relative.split("/") if part not in ("", "."))
+    def _resolve(self, destination: str) -> tuple[Address | None, Address]:
+        """Return the innermost root that holds a destination, if any, and the folders below it."""
+        address = _address(destination)
+        for root in sorted(self._roots, key=len, reverse=True):
+            if address[: len(root)] == root:
+                return root, address[len(root) :]
+        return None if address[0] else self._main, address[1:]
 
 
-def _stays_inside(parts: tuple[str, ...]) -> bool:
-    return bool(parts) and not parts[0].endswith(":") and not _RESERVED.intersection(parts)
+def _address(text: str) -> Address:
+    scheme, host, path = _ADDRESS.fullmatch(text).groups(default="")
+    return scheme.lower() + host, *(part for part in path.split("/") if part not in ("", "."))
 
 
-def _ancestors(parts: tuple[str, ...]) -> set[tuple[str, ...]]:
-    return {parts[:length] for length in range(1, len(parts))}
+def _ancestors(address: Address) -> set[Address]:
+    return {address[:length] for length in range(1, len(address))}

@@ -11,29 +11,28 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.errors import TableSyncError
+from tablesync.errors import RecordConflict, TableSyncError
+from tablesync.functions.columns import unused_name
 from tablesync.functions.times import DAY
-from tablesync.functions.windows import WindowSeries
+from tablesync.functions.windows import TimeWindow, WindowSeries
 from tablesync.operators.backfill import backfill
-from tablesync.operators.loads import Receipt, load_full, load_snapshot, load_window
+from tablesync.operators.loads import load_full, load_snapshot, load_window
 from tablesync.operators.mapping import Shape, Transform
+from tablesync.operators.records import LoadedWindows, Receipt, loaded_in_run, loaded_windows
 from tablesync.plans.configuration import Configuration
 from tablesync.plans.loads import Load, plan_loads
-from tablesync.runs.layout import OutputLayout
+from tablesync.runs.layout import UNSAFE, OutputLayout
 from tablesync.runs.report import LoadsFailed, Outcome, RunReport, Status
 from tablesync.runs.state import ControlHistory, ControlStore
 from tablesync.session import CONCURRENT_JOBS, started_concurrently
 from tablesync.sinks.destination import Destination
+from tablesync.sinks.flat_windows import FlatWindowedDestination
 from tablesync.sinks.partitioned import WindowedDestination
-from tablesync.sources.base import Source
+from tablesync.sources.base import Selection, Source
+from tablesync.sources.shared import Demand, shared_scans
 
 log = logging.getLogger(__name__)
 
-# The findings that keep a load from running. The others are only warnings.
-_FATAL = {"unknown_table", "no_destination", "shared_destination"}
-_FATAL_FOR_WINDOWS = {"bad_window_column", "null_bound"}
-_FATAL_IN_MAPPING = {"unknown_source", "no_destination", "repeated_destination"}
-
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -52,6 +51,12 @@ class RunOptions:
         allow_column_changes: Let a window add or leave out columns of its destination.
         transforms: Clean-up for the mapped rows of a load, by load id.
         gather_files: Shuffle the rows of each load into well-sized files; see ``Shape``.
+        rows_per_file: The most rows that a load writes to one file.
+        plain_folders: Keep all windows of a load in one flat folder, so that readers see no label.
+        label: The name under which readers otherwise see the start of a row's window. If a load
+            delivers a column of that name, underscores are added.
+        other_roots: Folders besides the output root in which destinations may lie.
+        share_scans: Let the window loads of one file table read one common extract of it.
         concurrent_loads: How many loads run at a time.
     """
 
@@ -66,11 +71,18 @@ class RunOptions:
     allow_column_changes: bool = False
     transforms: Mapping[int, Transform] = field(default_factory=dict)
     gather_files: bool = False
+    rows_per_file: int | None = None
+    plain_folders: bool = False
+    label: str = WindowedDestination.LABEL
+    other_roots: Sequence[str] = ()
+    share_scans: bool = True
     concurrent_loads: int = CONCURRENT_JOBS
 
     def __post_init__(self) -> None:
         if self.step <= timedelta(0):
             raise TableSyncError("windows have to move forward")
+        if not self.label.isidentifier() or self.label.startswith("_"):
+            raise TableSyncError("the label has to be a plain name that starts with a letter")
 
     def include(self, load: Load) -> bool:
         """Tell whether a run takes up a load rather than skipping it."""
@@ -103,7 +115,7 @@ class Runner:
     ):
         self.spark = spark
         self._source = source
-        self._layout = OutputLayout(output_root)
+        self._layout = OutputLayout(output_root, options.other_roots)
         self._settings = (field_map, connections, connection_id)
         self.options = options
         self.reports = Destination(spark, self._layout.reports)
@@ -121,33 +133,80 @@ class Runner:
             LoadsFailed: At the very end, if some loads failed. They keep their destination and
                 their window, so the next run takes up where they stopped.
         """
-        return self._run_each(lambda load: self._load_once(load, run_time), run_time)
+
+        def reach(load: Load) -> TimeWindow | None:
+            rests = self._has_to_wait(load, run_time) or load.executed_at == run_time
+            return None if rests or self.options.gated else load.window
+
+        return self._run_each(lambda load: self._load_once(load, run_time), reach, run_time)
 
     def catch_up(self, until: datetime, run_time: datetime) -> RunReport:
-        """Load all windows that end at or before ``until``, with one scan for each load."""
+        """Load all windows that end at or before ``until``, with at most one scan for each load."""
         if self.options.gated or self.options.advance_all:
             raise TableSyncError("only loads that select rows by their own window can catch up")
-        return self._run_each(lambda load: self._load_due_windows(load, until), run_time)
 
-    def reload(self, since: datetime, run_time: datetime) -> RunReport:
-        """Load the past windows from ``since`` on again, to pick up rows that came late or changed.
+        def due(load: Load) -> WindowSeries:
+            return WindowSeries.due(load.window, until, self.options.step)
+
+        def carry_out(load: Load) -> Outcome:
+            if load.is_full:
+                return Outcome(load, Status.SKIPPED)
+            windows = due(load)
+            series = [(load.window_column, windows)] if windows.count else []
+            outcome = self._load_series(load, series, run_time)
+            return replace(outcome, passed=windows if windows.count else None)
+
+        def reach(load: Load) -> TimeWindow | None:
+            return due(load).span if due(load).count else None
+
+        return self._run_each(carry_out, reach, run_time)
+
+    def reload(
+        self, since: datetime, run_time: datetime, until: datetime = datetime.max
+    ) -> RunReport:
+        """Load recorded windows again, to pick up rows that came late or changed.
 
-        This costs one scan for each load and leaves the control state alone.
+        They are those that start from ``since`` on and before ``until``, each with the bounds that
+        it was loaded with. A regular series costs one scan, and the control state is left alone.
         """
         if self.options.gated:
             raise TableSyncError("a past snapshot cannot be loaded again")
-        return self._run_each(lambda load: self._load_past_windows(load, since), run_time)
+
+        def carry_out(load: Load) -> Outcome:
+            if load.is_full:
+                return Outcome(load, Status.SKIPPED)
+            past = self.past_windows(load, since, until)
+            return self._load_series(load, [(each.column, each.windows) for each in past], run_time)
+
+        def reach(load: Load) -> TimeWindow:
+            following = load.window.shifted(min(until, load.window.start) - load.window.start)
+            return replace(following, start=since)
+
+        return self._run_each(carry_out, reach, run_time)
 
     def runnable_loads(self) -> list[Load]:
         """Return the loads that a run would neither skip nor find invalid."""
         loads, refusals = self._plan()
         return [load for load in loads if not refusals[load.id]]
 
-    def past_windows(self, load: Load, since: datetime) -> WindowSeries:
-        """Return a load's windows from ``since``, but not before its first, up to its next one."""
-        stored = self.destination(load).window_starts()
-        first_start = max(since, stored[0]) if stored else load.window.start
-        return WindowSeries.before(load.window, first_start, self.options.step)
+    def past_windows(
+        self, load: Load, since: datetime, until: datetime = datetime.max
+    ) -> list[LoadedWindows]:
+        """Return a load's recorded windows that start from ``since`` on and before ``until``.
+
+        Raises:
+            RecordConflict: If this runner would not load the newest of them the way it was loaded,
+                or if the destination holds past windows that are not on record.
+        """
+        destination = self.destination(load)
+        past = loaded_windows(destination, since, until)
+        recorded = {window.start for each in past for window in each.windows}
+        for start in set(destination.window_starts()) - recorded:
+            if since <= start < min(until, load.window.start):
+                raise RecordConflict(f"the window from {start} of load {load.id} is not on record")
+        if past and (how := self._contradiction(load, past)):
+            raise RecordConflict(f"load {load.id} was last carried out {how}")
+        return past
 
     def shape(self, load: Load) -> Shape:
         """Return what a load makes of its source rows."""
@@ -155,23 +214,41 @@ class Runner:
 
     def destination(self, load: Load) -> Destination:
         """Return where a load's rows go: by window if it is incremental, else a plain folder."""
-        kind = WindowedDestination if load.is_incremental else Destination
-        path = self._layout.path(load.destination)
-        return kind(self.spark, path, self.options.allow_column_changes)
+        options, path = self.options, self._layout.path(load.destination)
+        settings = (self.spark, path, options.allow_column_changes, options.rows_per_file)
+        if not load.is_incremental:
+            return Destination(*settings)
+        kind = FlatWindowedDestination if options.plain_folders else WindowedDestination
+        return kind(*settings, label=unused_name(options.label, load.delivered_columns))
 
     def destinations(self, report: RunReport) -> dict[int, Destination]:
         """Return, by load id, the destinations that a run loaded."""
         return {o.load.id: self.destination(o.load) for o in report.having(Status.LOADED)}
 
-    def _run_each(self, carry_out: Callable[[Load], Outcome], run_time: datetime) -> RunReport:
+    def _run_each(
+        self,
+        carry_out: Callable[[Load], Outcome],
+        reach: Callable[[Load], TimeWindow | None],
+        run_time: datetime,
+    ) -> RunReport:
+        """Carry out all loads. ``reach`` tells which stretch of time a window load will read."""
         log.info("run of %s begins", run_time.isoformat())
         loads, refusals = self._plan()
+        demands = self._demands([load for load in loads if not refusals[load.id]], reach)
+
+        def as_writer(load: Load) -> Outcome:
+            self.destination(load).recover()
+            lookup = replace(load.lookup, table=shared.get(load.id, load.lookup.table))
+            return replace(carry_out(replace(load, lookup=lookup)), load=load)
 
         def attempt(load: Load) -> Outcome:
-            return refusals[load.id] or _guarded(carry_out, load)
+            return refusals[load.id] or _guarded(as_writer, load)
 
         workers = self.options.concurrent_loads
-        with started_concurrently(self.spark, attempt, loads, workers) as attempts:
+        with (
+            shared_scans(demands) as shared,
+            started_concurrently(self.spark, attempt, loads, workers) as attempts,
+        ):
             with_state = [future for load, future in zip(loads, attempts) if load.is_incremental]
             for outcomes in _finished_in_order(with_state):
                 self._advance(outcomes, run_time)
@@ -181,6 +258,17 @@ class Runner:
             raise LoadsFailed(report)
         return report
 
+    def _demands(
+        self, loads: Sequence[Load], reach: Callable[[Load], TimeWindow | None]
+    ) -> dict[int, Demand]:
+        return {
+            load.id: Demand(
+                load.table, Selection(load.window_column, span), self.shape(load).sources
+            )
+            for load in (loads if self.options.share_scans else ())
+            if load.selects_by_window and load.lookup.table and (span := reach(load))
+        }
+
     def _plan(self) -> tuple[list[Load], dict[int, Outcome | None]]:
         """Return all loads, and by id the outcome of each that may not run."""
         configuration = Configuration(self.control.read(), *self._settings)
@@ -191,11 +279,9 @@ class Runner:
     def _refusal(self, load: Load, unsafe: set[str]) -> Outcome | None:
         if not self.options.include(load):
             return Outcome(load, Status.SKIPPED)
-        fatal = _FATAL if self.options.gated else _FATAL | _FATAL_FOR_WINDOWS
-        problems = sorted(load.findings & fatal)
-        problems += sorted(f"mapping: {name}" for name in load.mapping_findings & _FATAL_IN_MAPPING)
+        problems = load.problems(self.options.gated)
         if load.destination in unsafe:
-            problems.append("unsafe_destination")
+            problems.append(UNSAFE)
         if not problems:
             return None
         log.warning("load %s of %s is invalid: %s", load.id, load.table_name, ", ".join(problems))
@@ -213,7 +299,7 @@ class Runner:
             return Outcome(load, Status.WAITING, window)
         table, destination = load.table, self._windows(load)
         if self.options.gated:
-            receipt = load_snapshot(table, window.start, destination, shape, run_time)
+            receipt = load_snapshot(table, window, destination, shape, run_time)
         else:
             receipt = load_window(table, load.window_column, window, destination, shape, run_time)
         passed = WindowSeries(window, 1, self.options.step)
@@ -224,39 +310,40 @@ class Runner:
             return True
         return self.options.ended_only and load.window.end > run_time
 
-    def _load_due_windows(self, load: Load, until: datetime) -> Outcome:
-        if load.is_full:
-            return Outcome(load, Status.SKIPPED)
-        due = WindowSeries.due(load.window, until, self.options.step)
-        return replace(self._load_windows(load, due), passed=due if due.count else None)
-
-    def _load_past_windows(self, load: Load, since: datetime) -> Outcome:
-        if load.is_full:
-            return Outcome(load, Status.SKIPPED)
-        return self._load_windows(load, self.past_windows(load, since))
-
-    def _load_windows(self, load: Load, windows: WindowSeries) -> Outcome:
-        if windows.count == 0:
+    def _load_series(
+        self, load: Load, series: Sequence[tuple[str, WindowSeries]], run_time: datetime
+    ) -> Outcome:
+        """Load some series of windows, each on its column."""
+        if not series:
             return Outcome(load, Status.WAITING, load.window)
-        table, column = load.table, load.window_column
-        receipt = backfill(table, column, windows, self._windows(load), self.shape(load))
-        return Outcome(load, Status.LOADED, windows.span, receipt)
+        settings = (self._windows(load), self.shape(load), run_time)
+        receipts = [backfill(load.table, column, windows, *settings) for column, windows in series]
+        (_, first), (_, last) = series[0], series[-1]
+        span = replace(last.span, start=first.span.start)
+        return Outcome(load, Status.LOADED, span, sum(receipts, Receipt(0)))
+
+    def _contradiction(self, load: Load, past: Sequence[LoadedWindows]) -> str | None:
+        newest = past[-1]
+        if any(each.column is None for each in past):
+            return "as a gated copy of the whole table"
+        if newest.windows.first.closed != self.options.closed_windows:
+            return f"with {'closed' if newest.windows.first.closed else 'half-open'} windows"
+        if newest.mapping != load.mapping and not self.options.allow_column_changes:
+            return "with another column mapping"
+        return None
 
     def _finished_earlier(self, load: Load, run_time: datetime) -> Outcome | None:
         """Recognize, by its receipt, a load that an earlier attempt of this run completed."""
-        landed, window = self.destination(load), None
-        if load.is_incremental:
-            if load.executed_at != run_time or load.window is None:
-                return None
-            passed = [start for start in landed.partitions() if start < load.window.start]
-            if not passed:
-                return None
-            landed = landed.partition(passed[-1])
-            window = load.window.shifted(passed[-1] - load.window.start)
-        receipt = Receipt.stored_in(landed)
-        if receipt is None or receipt.run_time != run_time:
+        if load.is_full:
+            receipt = Receipt.stored_in(self.destination(load))
+            is_done = receipt is not None and receipt.run_time == run_time
+            return Outcome(load, Status.LOADED, receipt=receipt) if is_done else None
+        if load.executed_at != run_time or load.window is None:
+            return None
+        done = loaded_in_run(self.destination(load), run_time)
+        if done is None or done.windows.first.start >= load.window.start:
             return None
-        return Outcome(load, Status.LOADED, window, receipt)
+        return Outcome(load, Status.LOADED, done.windows.span, done.receipt)
 
     def _advance(self, outcomes: Sequence[Outcome], run_time: datetime) -> None:
         loaded = {outcome.load.id: outcome.passed for outcome in outcomes if outcome.passed}
@@ -284,6 +371,8 @@ def _guarded(carry_out: Callable[[Load], Outcome], load: Load) -> Outcome:
         problem = " ".join(f"{type(error).__name__}: {error}".splitlines()[:2])
         window = load.window if load.is_incremental else None
         return Outcome(load, Status.FAILED, window, problem=problem)
+    if outcome.receipt and outcome.receipt.zero_dates:
+        log.warning("load %s turned %d zero dates into null", load.id, outcome.receipt.zero_dates)
     seconds = time.monotonic() - began
     log.info("load %s of %s: %s after %.1f s", load.id, load.table_name, outcome.status, seconds)
     return outcome

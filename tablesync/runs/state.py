@@ -16,7 +16,8 @@ from tablesync.plans.configuration import CONTROL_COLUMNS, StoredNames, as_contr
 from tablesync.session import collect_small, small_frame
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import PartitionedDestination
-from tablesync.sources.database import UNSLICED, Database, Transaction
+from tablesync.sources.database import Database, Transaction
+from tablesync.sources.slices import UNSLICED
 
 POSITION_COLUMNS = ("window_start", "window_end", "executed_at")
 VERSION = StructField("version_no", IntegerType())

@@ -1,13 +1,14 @@
 """Checking what runs have left in their destinations against the sources as they are now."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tablesync.audits.checksums import NO_ROWS, checksums
 from tablesync.errors import TableSyncError
-from tablesync.functions.columns import quoted, with_new_column
+from tablesync.functions.columns import quoted, unused_name, with_new_column
 from tablesync.functions.times import timestamp
 from tablesync.operators.backfill import label_windows
 from tablesync.plans.loads import Load
@@ -16,7 +17,6 @@ from tablesync.session import map_concurrently, small_frame
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import WindowedDestination
 
-_LABEL = WindowedDestination.LABEL
 _VERDICT_SCHEMA = """
     id bigint, window_start timestamp_ntz, source_rows bigint, landed_rows bigint, identical boolean
 """
@@ -26,11 +26,12 @@ Starts = list[datetime | None]
 
 
 def verify_loads(runner: Runner, since: datetime = datetime.min) -> DataFrame:
-    """Tell for each full copy and each past window from ``since`` on if it is still up to date.
+    """Tell for each full copy and each recorded window from ``since`` on if it is still up to date.
 
     Returns the load's ``id``, the ``window_start`` (null for a full copy), ``source_rows``,
-    ``landed_rows`` and whether loading it again would give ``identical`` rows. Both sides are
-    reduced to checksums where they are read, so no row is shuffled and nothing is written.
+    ``landed_rows`` and whether loading it again, with the bounds and mapping on record, would give
+    ``identical`` rows. Both sides are reduced to checksums where they are read, so no row is
+    shuffled and nothing is written.
     """
     if runner.options.gated:
         raise TableSyncError("past snapshots cannot be compared with the present source")
@@ -38,7 +39,7 @@ def verify_loads(runner: Runner, since: datetime = datetime.min) -> DataFrame:
     def verdicts_on(load: Load) -> list[dict]:
         verdicts = []
         for starts, extract in _extracts(runner, load, since):
-            wanted = checksums(extract, _LABEL)
+            wanted = checksums(extract, extract.columns[-1])
             found = _stored_checksums(runner.destination(load), starts, extract.columns)
             for start in starts:
                 source, landed = wanted.get(start, NO_ROWS), found.get(start, NO_ROWS)
@@ -54,27 +55,32 @@ def verify_loads(runner: Runner, since: datetime = datetime.min) -> DataFrame:
 
 
 def _extracts(runner: Runner, load: Load, since: datetime) -> Iterator[tuple[Starts, DataFrame]]:
-    """Yield what loading again would write, labelled by window, in as few scans as possible."""
+    """Yield what loading again would write, with the window's start as the last column."""
     shape = runner.shape(load)
     if load.is_full:
-        yield [None], with_new_column(shape.apply(load.table.read()), _LABEL, timestamp(None))
+        rows = shape.apply(load.table.read())
+        yield [None], rows.withColumn(unused_name("start", rows.columns), timestamp(None))
         return
-    windows = runner.past_windows(load, since)
-    if shape.transform:
-        for window in windows:
-            rows = shape.apply(load.table.read_window(load.window_column, window))
-            yield [window.start], with_new_column(rows, _LABEL, timestamp(window.start))
-    elif windows.count:
-        starts = [window.start for window in windows]
-        yield starts, label_windows(load.table, load.window_column, windows, shape.mapping)
+    label = runner.destination(load).column
+    for past in runner.past_windows(load, since):
+        if shape.transform:
+            as_loaded = replace(shape, mapping=past.mapping)
+            for window in past.windows:
+                rows = as_loaded.apply(load.table.read_window(past.column, window))
+                yield [window.start], with_new_column(rows, label, timestamp(window.start))
+        else:
+            starts = [window.start for window in past.windows]
+            yield starts, label_windows(load.table, past.column, past.windows, past.mapping, label)
 
 
 def _stored_checksums(destination: Destination, starts: Starts, columns: list[str]) -> dict:
-    """Return the checksums by window, passing over columns that the load no longer delivers."""
+    """Return the checksums by window, passing over columns that these windows were not given."""
     if not destination.exists():
         return {}
+    label = columns[-1]
     if isinstance(destination, WindowedDestination):
+        destination.require_own_layout()
         landed = destination.read_partitions(starts)
     else:
-        landed = destination.read().withColumn(_LABEL, timestamp(None))
-    return checksums(landed.select(*(quoted(n) for n in landed.columns if n in columns)), _LABEL)
+        landed = destination.read().withColumn(label, timestamp(None))
+    return checksums(landed.select(*(quoted(n) for n in landed.columns if n in columns)), label)

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from tablesync.plans.configuration import StoredNames
-from tablesync.sources.database import Slicing
 from tablesync.sources.files import FileLayout
+from tablesync.sources.slices import Slicing
 
 _SECTIONS = {
     "names": lambda entry: StoredNames(**entry),

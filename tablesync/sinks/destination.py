@@ -1,14 +1,15 @@
 """A Parquet destination: a plain folder that any engine can read.
 
-A ``Destination`` is the writer's handle on its folder, and a folder has one writer at a time.
+A folder has one writer at a time. A change to a flat folder's rows is published by switching the
+whole folder, whatever its size; to rewrite less, choose a layout of ``sinks.partitioned``.
 """
 
 from __future__ import annotations
 
 import copy
+import uuid
 from collections.abc import Callable, Collection
 from typing import Any, Self
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ FILE_BYTES = 128 * 2**20
 # The name under which jobs carry ``Destination.part`` along with rows.
 PART = "_part"
 
-# Spark has to list the files of a folder to read it, which ends at about this many.
-MOST_FILES = 10_000_000
+# How the files begin by which a flat folder tells its windows apart.
+WINDOW_FILES = "window-"
 
 # Called with new content once it is complete. If it raises, readers never see that content;
 # otherwise the write that it was passed to returns its result.
@@ -41,7 +42,7 @@ Rewrite = Callable[[DataFrame], DataFrame]
 
 
 class Destination:
-    """A folder of Parquet files.
+    """A folder of Parquet files, each of at most ``rows_per_file`` rows if that is given.
 
     Rows that are added to it must have its column names and types, in any order, or else
     ``SchemaMismatch`` is raised before anything is written. With ``allow_column_changes``, columns
@@ -50,11 +51,16 @@ class Destination:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | StoragePath, allow_column_changes: bool = False
+        self,
+        spark: SparkSession,
+        path: str | StoragePath,
+        allow_column_changes: bool = False,
+        rows_per_file: int | None = None,
     ):
         self.spark = spark
         self._root = StoragePath.of(spark, path) if isinstance(path, str) else path
         self._allow_column_changes = allow_column_changes
+        self._rows_per_file = rows_per_file
 
     @property
     def path(self) -> str:
@@ -71,10 +77,10 @@ class Destination:
 
     def file_schema(self) -> StructType:
         """Return the columns that the files hold."""
-        return self.read().schema
+        return self.spark.read.parquet(self._folder().pattern).schema
 
     def schema(self) -> StructType:
-        """Return the columns that readers get."""
+        """Return the columns that ``read`` gives."""
         return self.file_schema()
 
     def read(self, file_schema: StructType | None = None) -> DataFrame:
@@ -86,17 +92,26 @@ class Destination:
         """Read none of the files' columns, which is the cheapest way to count rows."""
         return self.read(StructType())
 
+    def recover(self) -> Self:
+        """Become the folder's writer, completing a switch that the one before left half done.
+
+        Every write does this. A job that reads in order to write has to do it before it reads.
+        """
+        self._log.recover()
+        return self
+
     def create(self, schema: StructType) -> None:
         """Make an absent destination readable, with these columns and no rows."""
-        if not self.exists():
+        if not self.recover().exists():
             self._declare_schema(schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the destination if it is absent."""
-        if not self.exists():
+        if not self.recover().exists():
             self.replace(rows)
             return
         in_order = [quoted(name) for name in self._admit(rows.schema).names if name in rows.columns]
+        self._log.note_amendment()
         self._writer(rows.selectExpr(*in_order)).mode("append").parquet(self.path)
 
     def replace(
@@ -108,105 +123,125 @@ class Destination:
         the rows are already divided among tasks the way they should be divided into files.
         """
         change = self._begin_change()
-        result = self._stage(rows, change, before_switch, arranged)
-        change.switch_whole()
+        result = self._stage(rows, change.staged, before_switch, arranged)
+        self._switch_whole(change)
         return result
 
     @property
     def part(self) -> Column:
-        """For a row of ``read``, the part that has to be rewritten to change it: its file."""
-        return F.col("_metadata.file_name")
+        """For a row of ``read``, the folder that has to be rewritten to change it: here, all."""
+        return F.lit(0)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add to rows what the layout derives from their values, if anything."""
+        return rows
+
+    def parts_with_keys(self, rows: DataFrame, key: str) -> list:
+        """List the parts that hold a key of ``rows``, or would take one of them in."""
+        return [] if rows.isEmpty() else [0]
 
     def read_parts(self, parts: Collection) -> DataFrame:
         """Read some parts without listing the others."""
-        return self._read_children([unquote(part) for part in parts])
+        return self.read()
 
     def rewrite(self, change_rows: Rewrite) -> None:
         """Replace all rows by what ``change_rows`` makes of them, keeping columns and notes."""
-        rows = change_rows(self.read())
+        rows = change_rows(self.recover().read())
         self._admit(rows.schema)
         self.replace(rows, self.copy_notes_to)
 
     def rewrite_parts(self, parts: Collection, change_rows: Rewrite) -> None:
         """Like ``rewrite``, for a change that leaves the rows outside ``parts`` as they are."""
-        if len(parts) > self._folder().count(VISIBLE) / 2:
-            # At no more than twice the cost, the switch then takes two renames, not two per file.
-            self.rewrite(change_rows)
-            return
-        rows = change_rows(self.read_parts(parts))
-        self._admit(rows.schema)
-        change = self._begin_change()
-        self._stage(rows, change)
-        change.switch_children(removed=[unquote(part) for part in parts])
+        self.rewrite(change_rows)
+
+    def earlier_copies(self) -> list[Destination]:
+        """Return the contents that ``replace`` took out and that are still kept, oldest first."""
+        self._log.await_switch()
+        return [self._at(folder) for folder in self._log.previous_contents()]
 
-    def previous(self) -> Self | None:
+    def previous(self) -> Destination | None:
         """Return the content that the latest ``replace`` took out, if there was any."""
-        contents = ChangeLog(self._folder()).previous_contents()
-        return self._at(contents[-1]) if contents else None
+        return next(reversed(self.earlier_copies()), None)
 
     def restore_previous(self) -> None:
-        """Undo the latest ``replace`` by renaming alone. What it undoes becomes ``previous``."""
-        previous = self.previous()
+        """Undo the last change, which must be a ``replace``; its content becomes ``previous``."""
+        previous = self.recover().previous()
         if previous is None:
             raise TableSyncError(f"{self.path} has no previous content")
+        if self._log.was_amended(previous._root):
+            raise TableSyncError(f"{self.path} was changed in part since it was last replaced")
         self._begin_change().switch_whole(previous._root)
 
     def leftovers(self) -> list[Leftover]:
         """List what changes have left beside the destination. Readers need none of it."""
-        return ChangeLog(self._root).leftovers()
+        return self._log.leftovers()
 
     def write_note(self, name: str, value: Any) -> None:
         """Keep a small value with the data, in a file that Parquet readers pass over."""
-        (self._folder() / f"_{name}.json").write_json(value)
+        draft = self._folder() / f"_{uuid.uuid4().hex}.draft"
+        draft.write_json(value)
+        draft.move_to(self._root / f"_{name}.json")
 
     def read_note(self, name: str) -> Any:
         return (self._folder() / f"_{name}.json").read_json()
 
+    def add_entry(self, journal: str, value: Any) -> None:
+        """Keep a small value as the next of a series of notes."""
+        self.write_note(f"{journal}-{self._folder().count(f'_{journal}-*.json'):08}", value)
+
+    def entries(self, journal: str) -> list:
+        """Return the values of a series of notes, oldest first."""
+        return [note.read_json() for note in self._folder().find(f"_{journal}-*.json")]
+
     def copy_notes_to(self, other: Destination) -> None:
         for file_name in self._folder().names("_*.json"):
-            (other._folder() / file_name).write_json((self._root / file_name).read_json())
+            (other._root / file_name).write_json((self._root / file_name).read_json())
+
+    def require_own_layout(self) -> None:
+        """Refuse a folder whose layout a write through this handle would spoil."""
+        if self._folder().count(f"{{*=*,{WINDOW_FILES}*}}"):
+            raise LayoutConflict(f"{self.path} is divided into parts and cannot take plain files")
 
-    def _at(self, root: StoragePath) -> Self:
-        """Return a destination with this one's layout in another folder."""
+    @property
+    def _log(self) -> ChangeLog:
+        return ChangeLog(self._root)
+
+    def _at(self, root: StoragePath) -> Destination:
+        """Return a handle on content that this one has written to another folder."""
         other = copy.copy(self)
         other._root = root
         return other
 
     def _folder(self) -> StoragePath:
-        ChangeLog(self._root).settle()
+        self._log.await_switch()
         return self._root
 
     def _begin_change(self) -> Change:
-        return ChangeLog(self._folder()).begin()
+        return self.recover()._log.begin()
 
-    def _read_children(self, names: Collection[str]) -> DataFrame:
-        if not names:
-            return small_frame(self.spark, [], self.schema())
-        reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
-        return reader.parquet(*((self._root / name).pattern for name in sorted(names)))
+    def _switch_whole(self, change: Change) -> None:
+        change.switch_whole()
 
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
-        return rows.write
+        if arranged or not self._rows_per_file:
+            return rows.write
+        return rows.write.option("maxRecordsPerFile", self._rows_per_file)
 
     def _stage(
         self,
         rows: DataFrame,
-        change: Change,
+        folder: StoragePath,
         before_switch: BeforeSwitch | None = None,
         arranged: bool = False,
     ) -> Any:
-        self._writer(rows, arranged).parquet(change.staged.uri)
-        if change.staged.count(VISIBLE) == 0:
-            self._stage_schema_file(rows.schema, change)
-        return before_switch(self._at(change.staged)) if before_switch else None
-
-    def _require_own_layout(self) -> None:
-        if self._folder().count("*=*"):
-            raise LayoutConflict(f"{self.path} has partition folders and cannot take plain files")
+        self._writer(rows, arranged).parquet(folder.uri)
+        if folder.count(VISIBLE) == 0:
+            self._stage_schema_file(rows.schema, folder)
+        return before_switch(self._at(folder)) if before_switch else None
 
     def _admit(self, offered: StructType) -> StructType:
         """Check columns that are about to be added, and return the schema with them."""
-        self._require_own_layout()
+        self.require_own_layout()
         stored = self.schema()
         refuse = clashing_columns if self._allow_column_changes else differing_columns
         if refused := refuse(stored, offered):
@@ -218,15 +253,15 @@ class Destination:
 
     def _declare_schema(self, schema: StructType) -> None:
         change = self._begin_change()
-        self._stage_schema_file(schema, change)
-        change.switch_children([SCHEMA_FILE])
+        self._stage_schema_file(schema, change.staged)
+        change.switch_children({SCHEMA_FILE: change.staged / SCHEMA_FILE})
 
-    def _stage_schema_file(self, schema: StructType, change: Change) -> None:
-        written = change.staged / "_schema"
+    def _stage_schema_file(self, schema: StructType, folder: StoragePath) -> None:
+        written = folder / "_schema"
         small_frame(self.spark, [], schema).write.parquet(written.uri)
-        (written / written.names()[0]).move_to(change.staged / SCHEMA_FILE)
+        (written / written.names()[0]).move_to(folder / SCHEMA_FILE)
 
 
 def distinct_parts(rows: DataFrame) -> list:
-    """List the files or partitions that occur in the column ``PART`` of some rows."""
-    return [part for (part,) in collect_small(rows.select(PART).distinct(), "files", MOST_FILES)]
+    """List the parts that occur in the column ``PART`` of some rows."""
+    return [part for (part,) in collect_small(rows.select(PART).distinct(), "folders")]

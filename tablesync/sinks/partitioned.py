@@ -1,18 +1,35 @@
 """Destinations with one folder for each day, window or number, which can be replaced alone."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date, datetime
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampNTZType
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tablesync.errors import LayoutConflict
 from tablesync.functions.columns import find_field, named
-from tablesync.sinks.destination import SCHEMA_FILE, BeforeSwitch, Destination, Rewrite
+from tablesync.session import small_frame
+from tablesync.sinks.destination import (
+    PART,
+    SCHEMA_FILE,
+    WINDOW_FILES,
+    BeforeSwitch,
+    Destination,
+    Rewrite,
+    distinct_parts,
+)
 from tablesync.sinks.switch import Change
-from tablesync.storage import VISIBLE
+from tablesync.storage import VISIBLE, StoragePath
 
 # The folder name that Spark gives to the null value of a partition column.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -21,24 +38,34 @@ _PARSERS = {
     DateType(): date.fromisoformat,
     TimestampNTZType(): datetime.fromisoformat,
     IntegerType(): int,
+    LongType(): int,
 }
 
 
 class PartitionedDestination(Destination):
-    """A destination with one folder for each value of a date, timestamp or integer ``field``."""
+    """A destination with one folder for each value of a date, timestamp or integer ``field``.
+
+    Changes rewrite the partitions that they concern, and switch each as a whole folder.
+    """
+
+    # Whether a changed row can belong to another partition than before.
+    _ROWS_MOVE = True
 
     def __init__(
-        self, spark: SparkSession, path: str, field: StructField, allow_column_changes: bool = False
+        self,
+        spark: SparkSession,
+        path: str | StoragePath,
+        field: StructField,
+        allow_column_changes: bool = False,
+        rows_per_file: int | None = None,
     ):
-        super().__init__(spark, path, allow_column_changes)
+        super().__init__(spark, path, allow_column_changes, rows_per_file)
         self.column = field.name
         self._field = field
 
     def partitions(self) -> list:
         """List the stored values of the partition column other than null, in order."""
-        parse = _PARSERS[self._field.dataType]
-        texts = (unquote(name.partition("=")[2]) for name in self._partition_names())
-        return sorted(parse(text) for text in texts if text != NULL_PARTITION)
+        return sorted({self._value_of(name) for name in self._partition_names()} - {None})
 
     def partition(self, value: Any) -> Destination:
         """Return one partition for reading on its own, without the partition column."""
@@ -47,20 +74,20 @@ class PartitionedDestination(Destination):
     def file_schema(self) -> StructType:
         # One partition tells the schema without listing the files of all.
         folder = self._folder()
-        names = [] if (folder / SCHEMA_FILE).exists() else self._partition_names()
-        sample = self.spark.read.parquet((folder / names[0] if names else folder).pattern)
+        name = None if (folder / SCHEMA_FILE).exists() else folder.first_name()
+        sample = self.spark.read.parquet((folder / name if name else folder).pattern)
         return StructType([field for field in sample.schema if field.name != self.column])
 
     def schema(self) -> StructType:
         return StructType([*self.file_schema(), self._field])
 
     def read(self, file_schema: StructType | None = None) -> DataFrame:
-        stored = self.file_schema() if file_schema is None else file_schema
-        return super().read(StructType([*stored, self._field]))
+        return self._read_paths([self._folder()], file_schema)
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """Read some partitions without listing the files of the others."""
-        return self._read_children(self._stored_names(values))
+        paths = [self._root / name for name in sorted(self._stored_names(values))]
+        return self._read_paths(paths) if paths else small_frame(self.spark, [], self.schema())
 
     def write_partition(
         self, value: Any, rows: DataFrame, before_switch: BeforeSwitch | None = None
@@ -68,39 +95,62 @@ class PartitionedDestination(Destination):
         """Create or replace one partition, without a shuffle. The rows lack its column."""
         if find_field(rows.schema, self.column):
             raise LayoutConflict(f"column {self.column} is kept for the partitions of {self.path}")
-        if self.exists():
+        if self.recover().exists():
             self._admit(StructType([*rows.schema, self._field]))
         change = self._begin_change()
-        result = self.partition(value)._stage(rows, change, before_switch)
-        change.switch_as_child(self._name_of(value))
+        folder = change.staged / self._name_of(value)
+        one = Destination(self.spark, folder, rows_per_file=self._rows_per_file)
+        result = one._stage(rows, folder, before_switch)
+        self._publish(change, [folder])
         return result
 
     def replace_partitions(
-        self, rows: DataFrame, clear: Iterable = (), before_switch: BeforeSwitch | None = None
+        self,
+        rows: DataFrame,
+        clear: Iterable = (),
+        before_switch: BeforeSwitch | None = None,
+        arranged: bool = False,
     ) -> Any:
         """Replace the partitions that ``rows`` fall into, leaving the files of all others alone.
 
         The partitions in ``clear`` end up empty if no row falls into them, which Spark's dynamic
         partition overwrite cannot do.
         """
-        if not self.exists():
-            return self.replace(rows, before_switch)
-        change, result = self._stage_partitions(rows, before_switch)
-        change.switch_children(removed=self._stored_names(clear))
+        if not self.recover().exists():
+            return self.replace(rows, before_switch, arranged)
+        change, result = self._stage_partitions(rows, before_switch, arranged)
+        self._publish(change, change.staged.find(VISIBLE), clear)
         return result
 
+    def replace_partitions_in_turn(self, rows: DataFrame) -> Iterator:
+        """Write ``rows`` once, then publish their partitions in order, yielding each value."""
+        self.create(rows.schema)
+        change, _ = self._stage_partitions(rows)
+        for value in self._at(change.staged).partitions():
+            self._publish(self._begin_change(), [change.staged / self._name_of(value)])
+            yield value
+
     @property
     def part(self) -> Column:
-        """For a row of ``read``, the part that has to be rewritten to change it: its partition."""
+        """For a row of ``read``, the folder to rewrite in order to change it: its partition."""
         return named(self.column)
 
+    def parts_with_keys(self, rows: DataFrame, key: str) -> list:
+        stored = self.read().select(named(key), self.part.alias(PART))
+        holding = stored.join(rows, key, "left_semi").select(PART)
+        own = self.part if find_field(rows.schema, self.column) else F.lit(None)
+        return distinct_parts(holding.union(rows.select(own)))
+
     def read_parts(self, parts: Collection) -> DataFrame:
         return self.read_partitions(parts)
 
     def rewrite_parts(self, parts: Collection, change_rows: Rewrite) -> None:
-        """Rewrite the partitions ``parts``. Rows that fall into other ones are added to those."""
-        change, _ = self._stage_partitions(change_rows(self.read_partitions(parts)))
-        change.merge_children(replaced=self._stored_names(parts))
+        """Rewrite the partitions ``parts``, and any others that their changed rows move into."""
+        change, _ = self._stage_partitions(change_rows(self.recover().read_partitions(parts)))
+        entered = {self._value_of(name) for name in change.staged.names()} - set(parts)
+        if self._stored_names(entered):
+            self._writer(self.read_partitions(entered)).mode("append").parquet(change.staged.uri)
+        self._publish(change, change.staged.find(VISIBLE), parts)
 
     def holds_plain_files(self) -> bool:
         """Tell whether there is data outside the partition folders, as a full load leaves it."""
@@ -108,30 +158,46 @@ class PartitionedDestination(Destination):
         return folder.count(VISIBLE) > folder.count(f"{self.column}=*")
 
     def adopt_plain_files(self, value: Any) -> None:
-        """Make the data outside the partition folders the partition ``value``, by renaming only."""
-        plain = set(self._folder().names()) - set(self._partition_names())
-        if any("=" in name for name in plain):
-            raise LayoutConflict(f"{self.path} is divided by a column other than {self.column}")
-        self._begin_change().nest_children(sorted(plain), self._name_of(value))
+        """Make a folder of plain files the partition ``value``, by renaming just the folder."""
+        folder = self.recover()._folder()
+        if folder.count(f"{{*=*,{WINDOW_FILES}*}}"):
+            raise LayoutConflict(f"{self.path} is already divided in another way")
+        self._log.note_amendment()
+        self._begin_change().nest(self._name_of(value), staying=folder.names(SCHEMA_FILE))
+
+    def require_own_layout(self) -> None:
+        if self.holds_plain_files():
+            raise LayoutConflict(
+                f"{self.path} has another layout; if it holds a full copy, allow the switch"
+            )
 
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
         # Rebalancing gathers each partition into few files, yet splits a heavy one among tasks.
         gathered = rows if arranged else rows.hint("rebalance", named(self.column))
-        return gathered.write.partitionBy(self.column)
+        return super()._writer(gathered, arranged).partitionBy(self.column)
 
     def _stage_partitions(
-        self, rows: DataFrame, before_switch: BeforeSwitch | None = None
+        self, rows: DataFrame, before_switch: BeforeSwitch | None = None, arranged: bool = False
     ) -> tuple[Change, Any]:
         schema, change = self._admit(rows.schema), self._begin_change()
-        result = self._stage(rows, change, before_switch)
+        result = self._stage(rows, change.staged, before_switch, arranged)
         if change.staged.count(VISIBLE) == 0:
             # The destination has to stay readable even if its last partition goes.
             self._declare_schema(schema)
         return change, result
 
-    def _require_own_layout(self) -> None:
-        if self.holds_plain_files():
-            raise LayoutConflict(f"{self.path} holds a full copy; allow the switch to add to it")
+    def _publish(self, change: Change, staged: list[StoragePath], clear: Iterable = ()) -> None:
+        """Switch to some staged partitions, and take out those with the values in ``clear``."""
+        self._log.note_amendment()
+        incoming = {folder.name: folder for folder in staged}
+        change.switch_children(incoming, set(map(self._name_of, clear)), not self._ROWS_MOVE)
+
+    def _read_paths(
+        self, paths: list[StoragePath], file_schema: StructType | None = None
+    ) -> DataFrame:
+        stored = self.file_schema() if file_schema is None else file_schema
+        reader = self.spark.read.schema(StructType([*stored, self._field]))
+        return reader.option("basePath", self.path).parquet(*(path.pattern for path in paths))
 
     def _partition_names(self) -> list[str]:
         return self._folder().names(f"{self.column}=*")
@@ -147,6 +213,10 @@ class PartitionedDestination(Destination):
             text = text.rstrip("0")
         return f"{self.column}={text.replace(':', '%3A')}"
 
+    def _value_of(self, name: str) -> Any:
+        text = unquote(name.partition("=")[2])
+        return None if text == NULL_PARTITION else _PARSERS[self._field.dataType](text)
+
 
 class DailyDestination(PartitionedDestination):
     """A destination with one folder for each calendar day."""
@@ -155,10 +225,33 @@ class DailyDestination(PartitionedDestination):
         super().__init__(spark, path, StructField(column, DateType()))
 
 
+class KeyRangeDestination(PartitionedDestination):
+    """A destination with one folder for every ``width`` values of an integer key.
+
+    A merge knows from its own keys which folders to rewrite, and reads none of the others.
+    """
+
+    _ROWS_MOVE = False
+
+    def __init__(self, spark: SparkSession, path: str, key: str, width: int):
+        super().__init__(spark, path, StructField(f"key_div_{width:d}", LongType()))
+        self._key = key
+        self._range = F.call_function("div", named(key).cast("long"), F.lit(width))
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.column, self._range)
+
+    def parts_with_keys(self, rows: DataFrame, key: str) -> list:
+        if key != self._key:
+            raise LayoutConflict(f"{self.path} is divided by {self._key}, not by {key}")
+        return distinct_parts(rows.select(self._range.alias(PART)))
+
+
 class WindowedDestination(PartitionedDestination):
     """A destination with one folder for each loaded window, labelled with the window's start.
 
     Because a window has a place of its own, loading it again replaces it instead of doubling it.
+    Readers see the label as one more column, named ``label``.
     """
 
     LABEL = "load_window"
@@ -167,23 +260,30 @@ class WindowedDestination(PartitionedDestination):
     # schedule starts, but not so ancient that readers of the folder would trip over it.
     FULL_COPY = datetime(1901, 1, 1, 1, 1, 1)
 
-    def __init__(self, spark: SparkSession, path: str, allow_column_changes: bool = False):
-        label = StructField(self.LABEL, TimestampNTZType())
-        super().__init__(spark, path, label, allow_column_changes)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | StoragePath,
+        allow_column_changes: bool = False,
+        rows_per_file: int | None = None,
+        label: str = LABEL,
+    ):
+        field = StructField(label, TimestampNTZType())
+        super().__init__(spark, path, field, allow_column_changes, rows_per_file)
 
     def window_starts(self) -> list[datetime]:
-        """List the starts of the stored windows, in order."""
+        """List the starts of the windows that have files, in order."""
         return [label for label in self.partitions() if label != self.FULL_COPY]
 
     def rows(self) -> DataFrame:
         """Read all windows as one table, without their labels."""
-        return self.read().drop(self.LABEL)
+        return self.read().drop(self.column)
 
     def latest(self) -> DataFrame:
         """Read only the newest window, which for a gated load is its current snapshot."""
-        return self.read_partitions(self.partitions()[-1:]).drop(self.LABEL)
+        return self.read_partitions(self.partitions()[-1:]).drop(self.column)
 
     def take_over_full_copy(self) -> None:
         """Let windows be added to what a full load or plain appends left here, if anything."""
-        if self.holds_plain_files():
+        if self.recover().holds_plain_files():
             self.adopt_plain_files(self.FULL_COPY)

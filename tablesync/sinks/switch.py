@@ -6,23 +6,29 @@ new content is complete before renames put it in place, and what it replaces is
     lake/accounts                               the destination
     lake/_changes/accounts/<change>/staged      new content, until the switch
     lake/_changes/accounts/<change>/previous    the whole old content, if all was replaced
-    lake/_changes/accounts/<change>/parts       the old files or partitions, if only some were
+    lake/_changes/accounts/<change>/parts       the old partitions, if only some were
+
+A switch of several renames is noted before it begins. Readers wait for it to end and never rename
+anything. If its writer stops, the next writer completes it.
 """
 
 import time
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from tablesync.errors import SwitchUnfinished
 from tablesync.storage import StoragePath
 
 CHANGES_FOLDER = "_changes"
 
-# A writer that makes no rename for this long in the middle of a switch counts as stopped.
-STALL_SECONDS = 10
+# How long a reader waits for a switch to end, and how often it looks.
+PATIENCE_SECONDS = 300
+POLL_SECONDS = 0.2
 
 _PREVIOUS = "previous"
+_AMENDED = "amended.json"
 _UNFINISHED = "_unfinished.json"
 _TIME_FORMAT = "%Y%m%dT%H%M%S%f"
 
@@ -42,52 +48,40 @@ class Change:
 
     def __init__(self, live: StoragePath, home: StoragePath):
         self.staged = home / "staged"
+        self.previous = home / _PREVIOUS
         self._live = live
         self._home = home
 
     def switch_whole(self, content: StoragePath | None = None) -> None:
         """Put the staged folder, or else ``content``, in the place of the live one."""
-        retired = [(self._live, self._home / _PREVIOUS)] if self._live.exists() else []
+        retired = [(self._live, self.previous)] if self._live.exists() else []
         self._carry_out([*retired, (content or self.staged, self._live)])
 
-    def switch_as_child(self, name: str) -> None:
-        """Make the staged folder the live one's child ``name``."""
-        self._carry_out([*self._retiring(name), (self.staged, self._live / name)])
-
     def switch_children(
-        self, names: Sequence[str] | None = None, removed: Collection[str] = ()
+        self,
+        incoming: Mapping[str, StoragePath],
+        removed: Collection[str] = (),
+        one_by_one: bool = False,
     ) -> None:
-        """Move in the staged children, or only ``names``, and take out the ``removed`` ones."""
-        self._carry_out(self._exchanging(self.staged.names() if names is None else names, removed))
-
-    def merge_children(self, replaced: Collection[str]) -> None:
-        """Replace or take out some folders, and add the files of other staged folders to theirs."""
-        staged = set(self.staged.names())
-        additions = [
-            (self.staged / folder / name, self._live / folder / name)
-            for folder in sorted(staged - set(replaced))
-            for name in (self.staged / folder).names()
-        ]
-        self._carry_out([*additions, *self._exchanging(sorted(staged & set(replaced)), replaced)])
-
-    def nest_children(self, names: Sequence[str], folder: str) -> None:
-        """Move some of the live folder's children down into its child ``folder``."""
-        self._carry_out([(self._live / name, self._live / folder / name) for name in names])
-
-    def _exchanging(self, names: Sequence[str], removed: Collection[str]) -> list[Move]:
-        moves = []
-        for name in names:
-            moves += [*self._retiring(name), (self.staged / name, self._live / name)]
-        for name in sorted(set(removed) - set(names)):
-            moves += self._retiring(name)
-        return moves
-
-    def _retiring(self, name: str) -> list[Move]:
-        child = self._live / name
-        return [(child, self._home / "parts" / name)] if child.exists() else []
+        """Move in children under the given names, and take out the ``removed`` ones.
+
+        All old children leave before the first new one comes, so that a row which moves between
+        two of them is never seen twice. Where no row can, they may be exchanged ``one_by_one``.
+        """
+        stored = [name for name in sorted({*incoming, *removed}) if (self._live / name).exists()]
+        leaving = [(self._live / name, self._home / "parts" / name) for name in stored]
+        moves = [*leaving, *((source, self._live / name) for name, source in incoming.items())]
+        self._carry_out(sorted(moves, key=lambda move: move[1].name) if one_by_one else moves)
+
+    def nest(self, name: str, staying: Collection[str] = ()) -> None:
+        """Make the live folder's content, but for the ``staying`` files, its child ``name``."""
+        nested = self.staged / name
+        self.staged.create()
+        back = [(nested / each, self.staged / each) for each in staying]
+        self._carry_out([(self._live, nested), *back, (self.staged, self._live)])
 
     def _carry_out(self, moves: Sequence[Move]) -> None:
-        """Rename in order. Several renames are noted first, so that a stop cannot strand them."""
+        """Rename in order. The source of the last move has to exist from the start."""
         note, marker = self._home / "moves.json", self._home.parent / _UNFINISHED
         if len(moves) > 1:
             note.write_json({"note": note.uri, "moves": [(old.uri, new.uri) for old, new in moves]})
@@ -102,41 +96,52 @@ class ChangeLog:
     def __init__(self, live: StoragePath):
         self._live = live
         self._folder = live.parent / CHANGES_FOLDER / live.name
+        self._marker = self._folder / _UNFINISHED
 
     def begin(self) -> Change:
         name = f"{datetime.now(UTC):{_TIME_FORMAT}}-{uuid.uuid4().hex[:8]}"
         return Change(self._live, self._folder / name)
 
     def previous_contents(self) -> list[StoragePath]:
-        """List the whole contents that were replaced, oldest first."""
-        folders = (self._folder / name / _PREVIOUS for name in self._folder.names())
-        return [folder for folder in folders if folder.exists()]
+        """List the whole contents that were replaced and are still kept, oldest first."""
+        return self._folder.find(f"*/{_PREVIOUS}")
+
+    def note_amendment(self) -> None:
+        """Remember that the live content is no longer just what the last whole switch put there."""
+        contents = self.previous_contents()
+        if contents and not self.was_amended(contents[-1]):
+            (contents[-1].parent / _AMENDED).write_json(True)
+
+    def was_amended(self, previous: StoragePath) -> bool:
+        """Tell whether what replaced some earlier content was changed in part afterwards."""
+        return (previous.parent / _AMENDED).exists()
 
     def leftovers(self) -> list[Leftover]:
         """List the folders of all changes, oldest first, or none while a switch is unfinished."""
-        if (self._folder / _UNFINISHED).exists():
+        if self._marker.exists():
             return []
         homes = (self._folder / name for name in self._folder.names())
         return [Leftover(home.uri, _begun_at(home), home.size()) for home in homes]
 
-    def settle(self) -> None:
-        """Wait for a switch that is under way, or complete it if its writer has stopped."""
-        marker, last_seen = self._folder / _UNFINISHED, None
-        while (unfinished := marker.read_json()) is not None:
-            moves = [(marker.at(old), marker.at(new)) for old, new in unfinished["moves"]]
-            progress = (unfinished["note"], next(_outstanding(moves), None))
-            if progress == last_seen:
-                for source, target in _outstanding(moves):
-                    source.move_to(target)
-                marker.move_to(marker.at(unfinished["note"]))
-            else:
-                last_seen = progress
-                time.sleep(STALL_SECONDS)
-
-
-def _outstanding(moves: Sequence[Move]) -> Iterator[Move]:
-    """Yield the moves still to be made, looking at each only when its turn has come."""
-    return ((source, target) for source, target in moves if source.exists() and not target.exists())
+    def await_switch(self) -> None:
+        """Wait, as a reader, until no switch is under way."""
+        deadline = time.monotonic() + PATIENCE_SECONDS
+        while self._marker.exists():
+            if time.monotonic() >= deadline:
+                raise SwitchUnfinished(f"{self._live.uri} is being switched, or needs recover()")
+            time.sleep(POLL_SECONDS)
+
+    def recover(self) -> None:
+        """Complete, as the only writer, a switch that the writer before has left half done."""
+        marker, unfinished = self._marker, self._marker.read_json()
+        if unfinished is None:
+            return
+        moves = [(marker.at(old), marker.at(new)) for old, new in unfinished["moves"]]
+        last_source, _ = moves[-1]
+        for source, target in moves if last_source.exists() else []:
+            if source.exists() and not target.exists():
+                source.move_to(target)
+        marker.move_to(marker.at(unfinished["note"]))
 
 
 def _begun_at(home: StoragePath) -> datetime:

@@ -1,15 +1,38 @@
 """What a load needs from a source."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Hashable, Sequence
+from functools import reduce
+from operator import or_
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.functions.columns import named
-from tablesync.functions.times import time_field
+from tablesync.functions.times import time_field, time_of
 from tablesync.functions.windows import TimeWindow
 
 
+class Selection(NamedTuple):
+    """The rows whose ``column``, named in any case, lies in ``window``."""
+
+    column: str
+    window: TimeWindow
+
+
+class Measure(NamedTuple):
+    """The number of rows or of a column's values, or the least or greatest of a time column.
+
+    With a ``window``, only the values inside it count.
+    """
+
+    function: Literal["count", "min", "max"]
+    column: str | None = None
+    window: TimeWindow | None = None
+
+
 class Table(ABC):
     """One source table, which knows the cheapest way to read all of itself or one window."""
 
@@ -23,14 +46,51 @@ class Table(ABC):
 
     def read_window(self, column: str, window: TimeWindow) -> DataFrame:
         """Return the rows whose ``column``, named in any case, lies in ``window``."""
-        return self.read().where(window.selects(time_field(self.schema, column)))
+        return self.read_any([Selection(column, window)])
+
+    def read_any(self, selections: Sequence[Selection]) -> DataFrame:
+        """Return, once, the rows that are in any of some selections."""
+        tests = (window.selects(time_field(self.schema, column)) for column, window in selections)
+        return self._read_around(selections).where(reduce(or_, tests))
 
     def read_modified(self, updated: str, inserted: str, window: TimeWindow) -> DataFrame:
         """Return the rows whose ``updated`` time, or without one ``inserted``, is in ``window``."""
         first, fallback = time_field(self.schema, updated), time_field(self.schema, inserted)
+        rows = self._read_around([Selection(updated, window), Selection(inserted, window)])
         # Unlike a test on the coalesced time, this form can be handed down to the scan.
         never_updated = named(first.name).isNull()
-        return self.read().where(window.selects(first) | never_updated & window.selects(fallback))
+        return rows.where(window.selects(first) | never_updated & window.selects(fallback))
+
+    def read_first(self, order_by: str, count: int, among: Selection | None = None) -> DataFrame:
+        """Return the ``count`` rows that come first by a column, nulls before all others."""
+        rows = self.read_window(*among) if among else self.read()
+        return rows.orderBy(named(order_by)).limit(count)
+
+    def measure(self, measures: Sequence[Measure]) -> DataFrame:
+        """Return one row with a column for each measure; times are ``timestamp_ntz``."""
+        return self.read().agg(*map(self._aggregate, measures))
+
+    def count_zero_dates(
+        self, columns: Sequence[str] | None, among: Selection | None = None
+    ) -> int:
+        """Count the values of some columns, or of all, that are read as null for being no date."""
+        return 0
+
+    def scan_for(self, column: str) -> Hashable | None:
+        """Name the scan that a window on ``column`` may need, if loads do well to share it."""
+        return None
+
+    def _read_around(self, selections: Sequence[Selection]) -> DataFrame:
+        """Return the rows of the selections, and as few others as is cheap."""
+        return self.read()
+
+    def _aggregate(self, measure: Measure) -> Column:
+        function, column, window = measure
+        if function == "count" and window is None:
+            return F.count(named(column) if column else "*")
+        moment = time_of(self.schema, column)
+        counted = F.when(window.contains(moment), moment) if window else moment
+        return F.call_function(function, counted)
 
 
 class FrameTable(Table):

@@ -1,18 +1,20 @@
 """Source tables kept as files: Parquet, ORC, or any other format that Spark reads."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tablesync.errors import TableSyncError
 from tablesync.functions.columns import named
 from tablesync.functions.times import time_field, timestamp
 from tablesync.functions.windows import TimeWindow
-from tablesync.sources.base import Source, Table
+from tablesync.sources.base import Selection, Source, Table
+from tablesync.sources.row_groups import skipping_options
 from tablesync.storage import StoragePath
 
 
@@ -21,8 +23,7 @@ class FileLayout:
     """How the files of a table are read.
 
     Text formats should be given their ``schema``. ``day_partitions`` maps a time column to the
-    partition column that holds its calendar day. Declare it for large tables: Spark does not
-    skip Parquet row groups by ``timestamp_ntz`` bounds, but it does skip folders.
+    partition column that holds its calendar day, so that a window opens only its own folders.
     """
 
     format: str = "parquet"
@@ -32,7 +33,11 @@ class FileLayout:
 
 
 class FileTable(Table):
-    """A file or a folder of files. They are listed once, so all reads see the same rows."""
+    """A file or a folder of files.
+
+    A window passes over the day folders outside it and, in Parquet, over the row groups and pages
+    whose statistics rule it out.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: FileLayout = FileLayout()):
         self._spark = spark
@@ -41,19 +46,36 @@ class FileTable(Table):
 
     @cached_property
     def _rows(self) -> DataFrame:
-        layout = self._layout
-        return self._spark.read.load(self._path, layout.format, layout.schema, **layout.options)
+        return self._load(self._layout.schema)
 
     def read(self) -> DataFrame:
         return self._rows
 
-    def read_window(self, column: str, window: TimeWindow) -> DataFrame:
-        rows = super().read_window(column, window)
-        day = self._layout.day_partitions.get(time_field(self.schema, column).name)
-        if day is None:
-            return rows
-        first_day, last_day = F.to_date(timestamp(window.start)), F.to_date(timestamp(window.last))
-        return rows.where(named(day).between(first_day, last_day))
+    def scan_for(self, column: str) -> str | None:
+        has_folders = column.lower() in map(str.lower, self._layout.day_partitions)
+        return None if has_folders else self._path
+
+    def _read_around(self, selections: Sequence[Selection]) -> DataFrame:
+        exact = [Selection(time_field(self.schema, name).name, span) for name, span in selections]
+        rows, day_columns = self._rows, self._layout.day_partitions
+        if all(self._needs_own_filter(name) for name, _ in exact):
+            rows = self._load(self.schema, **skipping_options(self._spark, exact))
+        if all(name in day_columns for name, _ in exact):
+            rows = rows.where(reduce(or_, (_on_days(day_columns[n], span) for n, span in exact)))
+        return rows
+
+    def _needs_own_filter(self, name: str) -> bool:
+        """Tell whether the files themselves declare a column as a timestamp without a zone."""
+        if self._layout.format != "parquet" or self._layout.schema or "." in name:
+            return False
+        # Only under this setting could a column that comes from folder names have that type too.
+        if self._spark.conf.get("spark.sql.timestampType").upper() == "TIMESTAMP_NTZ":
+            return False
+        return isinstance(self.schema[name].dataType, TimestampNTZType)
+
+    def _load(self, schema: StructType | str | None, **options: str) -> DataFrame:
+        layout = self._layout
+        return self._spark.read.load(self._path, layout.format, schema, **layout.options, **options)
 
 
 class FileSource(Source):
@@ -87,3 +109,8 @@ class FileSource(Source):
         else:
             raise TableSyncError(f"there is no folder {self._folder.uri}")
         return FileTable(self._spark, path.pattern, layout) if known else None
+
+
+def _on_days(day_column: str, window: TimeWindow) -> Column:
+    first_day, last_day = F.to_date(timestamp(window.start)), F.to_date(timestamp(window.last))
+    return named(day_column).between(first_day, last_day)

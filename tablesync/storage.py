@@ -57,7 +57,7 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def count(self, wildcard: str) -> int:
+    def count(self, wildcard: str = VISIBLE) -> int:
         """Count the children whose names match ``wildcard``."""
         return len(self._matches(wildcard))
 
@@ -65,6 +65,17 @@ class StoragePath:
         """List the names of the children that match ``wildcard``, sorted."""
         return sorted(status.getPath().getName() for status in self._matches(wildcard))
 
+    def first_name(self, wildcard: str = VISIBLE) -> str | None:
+        """Return the first of ``names``, without fetching the others."""
+        matches = self._matches(wildcard)
+        return matches[0].getPath().getName() if len(matches) else None
+
+    def find(self, wildcard: str) -> list[StoragePath]:
+        """List the paths that match ``wildcard``, which may have several levels, sorted."""
+        levels = wildcard.count("/") + 1
+        found = (status.getPath().toString().split("/") for status in self._matches(wildcard))
+        return [self / name for name in sorted("/".join(parts[-levels:]) for parts in found)]
+
     def size(self) -> int:
         """Return the bytes stored at and below this path."""
         return self._file_system.getContentSummary(self._path).getLength()
@@ -98,25 +109,30 @@ class StoragePath:
                 raise
             return None
 
+    def create(self) -> None:
+        """Create this folder; one that is there already is refused."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._file_system.mkdirs(self._path)
+
+    def delete(self) -> None:
+        """Remove this folder, which the running job must have named and filled itself."""
+        self._file_system.delete(self._path, True)
+
     @contextmanager
     def temporary(self) -> Iterator[None]:
-        """Create this folder for the length of a block; one that is there already is refused."""
-        self._create()
+        """Create this folder for the length of a block."""
+        self.create()
         try:
             yield
         finally:
-            self._file_system.delete(self._path, True)
+            self.delete()
 
     def create_until_exit(self) -> None:
-        """Create this folder until the application ends; one that is there already is refused."""
-        self._create()
+        """Create this folder until the application ends."""
+        self.create()
         self._file_system.deleteOnExit(self._path)
 
-    def _create(self) -> None:
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._file_system.mkdirs(self._path)
-
     @property
     def _path(self) -> Any:
         return self._path_class(self.uri)

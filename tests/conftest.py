@@ -44,7 +44,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(autouse=True)
 def no_waiting_for_stopped_writers(monkeypatch):
-    monkeypatch.setattr("tablesync.sinks.switch.STALL_SECONDS", 0)
+    monkeypatch.setattr("tablesync.sinks.switch.PATIENCE_SECONDS", 0)
 
 
 @pytest.fixture
@@ -55,6 +55,8 @@ def frame(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

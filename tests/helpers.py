@@ -1,12 +1,13 @@
 """Short ways to build small tables and to look at results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -72,7 +73,7 @@ def values(result: DataFrame, column: str) -> list:
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*.parquet"))
+    return set(folder.rglob("*part-*.parquet"))
 
 
 def plan_of(result: DataFrame) -> str:
@@ -81,6 +82,24 @@ def plan_of(result: DataFrame) -> str:
     )
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a result without a shuffle, and return how many rows its scan had to decode."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def counting(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """Return the same rows, each of which adds one to ``reads`` whenever it is read."""
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """Return rows with the same schema whose tasks fail."""
     return rows.repartition(2).where("assert_true(spark_partition_id() < 0, 'unreadable') IS NULL")
@@ -101,5 +120,19 @@ def stopped_at(owner: type, method: str, calls_before: int = 0) -> Iterator[None
         yield
 
 
+@contextmanager
+def after_each_rename(look: Callable[[], object]) -> Iterator[list]:
+    """Call ``look`` after every rename of a block, and yield the list of what it returned."""
+    move, seen = StoragePath.move_to, []
+
+    def watched(source: StoragePath, target: StoragePath) -> None:
+        move(source, target)
+        seen.append(look())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoragePath, "move_to", watched)
+        yield seen
+
+
 def stopped_after_renames(count: int):
     return stopped_at(StoragePath, "move_to", calls_before=count)

@@ -50,6 +50,22 @@ def test_looking_at_the_loads_writes_nothing(call, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_validate_shows_the_destinations_that_a_run_would_refuse(spark, call, store):
+    elsewhere = full_load(1, "events", dest_location="hdfs://other/lake/")
+    store("load_control", control_table(spark, elsewhere))
+    assert "unsafe_destination" in call("validate")
+    assert "unsafe_destination" not in call("validate --other-root hdfs://other/lake")
+
+
+def test_plain_folders_are_compacted_between_runs(call, store, frame, tmp_path, landed):
+    store("events", frame(TIMED, EVENTS * 3))
+    call("run --plain-folders --rows-per-file 1 --run-time 2024-03-10T02:00")
+    call("compact --plain-folders")
+    assert len(list((tmp_path / "out" / "lake" / "load_1").glob("*.parquet"))) == 1
+    call("run --plain-folders")
+    assert landed(1) == [1, 1, 1, 2, 2, 2]
+
+
 def test_nightly_runs_catch_up_and_rewind(call, landed):
     call("run --run-time 2024-03-10T02:00")
     assert (landed(1), landed(2)) == ([1], [1, 2, 3])

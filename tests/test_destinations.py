@@ -8,12 +8,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tablesync.errors import LayoutConflict, SchemaMismatch, TableSyncError
+from tablesync.errors import LayoutConflict, SchemaMismatch, SwitchUnfinished, TableSyncError
 from tablesync.session import started_concurrently
 from tablesync.sinks.destination import Destination
+from tablesync.sinks.flat_windows import FlatWindowedDestination
 from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
+from tablesync.sinks.retention import RetainingDestination
 from tablesync.storage import StoragePath
-from tests.helpers import assert_rows, data_files, failing, march, stopped_after_renames, values
+from tests.helpers import (
+    after_each_rename,
+    assert_rows,
+    data_files,
+    failing,
+    march,
+    stopped_after_renames,
+    values,
+)
 
 MONDAY, TUESDAY, WEDNESDAY = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 6)
 DATED = "id int, window_day date"
@@ -105,7 +115,56 @@ def test_replaced_content_can_be_listed_and_restored(plain, frame):
 def test_replace_that_stops_while_switching_is_all_or_nothing(spark, plain, frame, renames):
     with stopped_after_renames(renames):
         plain.replace(frame("other int", [(7,)]))
-    assert_rows(Destination(spark, plain.path).read(), [(7,)] if renames else [(1, "a")])
+    next_writer = Destination(spark, plain.path).recover()
+    assert_rows(next_writer.read(), [(7,)] if renames else [(1, "a")])
+
+
+def test_a_reader_never_finishes_a_switch_however_long_it_takes(spark, plain, frame, tmp_path):
+    with stopped_after_renames(2):
+        plain.replace(frame("other int", [(7,)]))
+    half_done = data_files(tmp_path)
+    with pytest.raises(SwitchUnfinished):
+        Destination(spark, plain.path).read()
+    assert data_files(tmp_path) == half_done
+
+    Destination(spark, plain.path).append(frame("other int", [(8,)]))
+    assert values(plain.read(), "other") == [7, 8]
+
+
+def test_restoring_is_refused_after_a_change_that_it_would_not_undo(spark, frame, tmp_path):
+    def replaced_twice(kind: type) -> Destination:
+        destination = kind(spark, f"{tmp_path}/{kind.__name__}")
+        for version in (0, 1):
+            destination.replace(frame(DATED, [(version, MONDAY)]))
+        return destination
+
+    flat, by_day = replaced_twice(Destination), replaced_twice(DailyDestination)
+    more = [(2, TUESDAY)]
+    flat.append(frame(DATED, more))
+    by_day.replace_partitions(frame(DATED, more))
+    for destination in (flat, by_day):
+        with pytest.raises(TableSyncError, match="changed in part"):
+            destination.restore_previous()
+        assert values(destination.read(), "id") == [1, 2]
+
+
+def test_ten_copies_with_a_retention_of_two_leave_two_old_ones(spark, frame, folder):
+    destination = RetainingDestination(spark, str(folder), keep=2)
+    for number in range(1, 11):
+        destination.replace(frame("id int", [(number,)]))
+    assert [values(copy.read(), "id") for copy in destination.earlier_copies()] == [[8], [9]]
+    assert len(data_files(folder.parent)) == 3
+    destination.restore_previous()
+    assert values(destination.read(), "id") == [9]
+
+
+def test_retention_spares_copies_that_hold_files_of_another_writer(spark, plain, frame):
+    destination = RetainingDestination(spark, plain.path, keep=1)
+    destination.replace(frame("id int", [(2,)]))
+    plain.append(frame("id int", [(20,)]))
+    for number in (3, 4, 5):
+        destination.replace(frame("id int", [(number,)]))
+    assert [values(c.read(), "id") for c in destination.earlier_copies()] == [[1], [2, 20], [4]]
 
 
 def test_a_reader_waits_for_a_switch_that_is_under_way(spark, plain, frame, monkeypatch):
@@ -117,7 +176,7 @@ def test_a_reader_waits_for_a_switch_that_is_under_way(spark, plain, frame, monk
         time.sleep(0.2)
 
     monkeypatch.setattr(StoragePath, "move_to", slow_move)
-    monkeypatch.setattr("tablesync.sinks.switch.STALL_SECONDS", 2)
+    monkeypatch.setattr("tablesync.sinks.switch.PATIENCE_SECONDS", 60)
     with started_concurrently(spark, plain.replace, [frame("other int", [(7,)])]) as (writer,):
         under_way.wait(timeout=60)
         assert_rows(Destination(spark, plain.path).read(), [(7,)])
@@ -137,7 +196,8 @@ def test_partition_switch_that_stops_is_all_or_nothing(spark, daily, frame, rena
     with stopped_after_renames(renames):
         daily.replace_partitions(frame(DATED, [(10, MONDAY)]), clear=[TUESDAY])
     switched = [(10, MONDAY), (3, WEDNESDAY), (4, None)]
-    assert_rows(DailyDestination(spark, daily.path).read(), switched if renames else THREE_DAYS)
+    next_writer = DailyDestination(spark, daily.path).recover()
+    assert_rows(next_writer.read(), switched if renames else THREE_DAYS)
 
 
 def test_rows_that_leave_a_rewritten_partition_are_added_to_their_new_one(daily):
@@ -187,6 +247,58 @@ def test_windows_join_a_full_copy_only_once_it_is_taken_over(spark, plain, frame
     assert destination.window_starts() == [march(9)]
 
 
+def test_taking_over_needs_the_same_renames_for_any_number_of_files(spark, tmp_path):
+    def renames(files: int) -> int:
+        spark.range(files, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+        with after_each_rename(lambda: None) as seen:
+            WindowedDestination(spark, f"{tmp_path}/{files}").take_over_full_copy()
+        return len(seen)
+
+    assert renames(1) == renames(30)
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_take_over_that_stops_is_completed_once(spark, plain, renames):
+    with stopped_after_renames(renames):
+        WindowedDestination(spark, plain.path).take_over_full_copy()
+    destination = WindowedDestination(spark, plain.path)
+    destination.take_over_full_copy()
+    assert_rows(destination.read(), [(1, "a", destination.FULL_COPY)])
+
+
+@pytest.mark.parametrize("clock", ["00:00", "02:30:00.000001"])
+def test_flat_windows_are_replaced_alone_and_show_no_label(spark, frame, tmp_path, clock):
+    path, start = f"{tmp_path}/flat", march(10, clock)
+    labelled = "id int, load_window timestamp_ntz"
+    destination = FlatWindowedDestination(spark, path)
+    destination.replace_partitions(frame(labelled, []))
+    assert spark.read.parquet(path).columns == ["id"]
+
+    destination.write_partition(march(9), frame("id int", [(1,)]))
+    untouched = data_files(tmp_path / "flat")
+    destination.replace_partitions(frame(labelled, [(2, start), (3, march(11))]))
+    destination.write_partition(start, frame("id int", [(4,), (5,)]))
+    destination.replace_partitions(frame(labelled, []), clear=[march(11)])
+    destination.append(frame(labelled, [(6, start)]))
+    assert_rows(spark.read.parquet(path), [(1,), (4,), (5,), (6,)])
+    assert_rows(destination.read_partitions([start]), [(4, start), (5, start), (6, start)])
+    assert destination.window_starts() == [march(9), start]
+    assert untouched < data_files(tmp_path / "flat")
+
+
+def test_flat_windows_join_other_files_without_renaming_them(spark, plain, frame, folder):
+    destination, files = FlatWindowedDestination(spark, plain.path), data_files(folder)
+    rows = frame("id int, name string", [(2, "b")])
+    with pytest.raises(LayoutConflict):
+        destination.write_partition(march(9), rows)
+    destination.take_over_full_copy()
+    destination.write_partition(march(9), rows)
+    assert_rows(destination.read(), [(1, "a", destination.FULL_COPY), (2, "b", march(9))])
+    assert files < data_files(folder)
+    with pytest.raises(LayoutConflict):
+        WindowedDestination(spark, plain.path).take_over_full_copy()
+
+
 def test_a_folder_divided_by_day_takes_neither_plain_files_nor_windows(spark, daily):
     with pytest.raises(LayoutConflict):
         Destination(spark, daily.path).append(daily.read())

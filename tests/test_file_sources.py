@@ -1,13 +1,19 @@
 """Tables in folders of files, and how much of them a load reads."""
 
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from tablesync.errors import TableSyncError
+from tablesync.functions.times import DAY, EPOCH, HOUR
 from tablesync.functions.windows import TimeWindow
 from tablesync.operators.mapping import map_columns
+from tablesync.sources.base import Table
 from tablesync.sources.files import FileLayout, FileSource
-from tests.helpers import assert_rows, march, plan_of, values
+from tests.helpers import assert_rows, march, plan_of, rows_scanned, values
 
 SCHEMA = "id int, note string, at timestamp_ntz"
 ROWS = [(day, f"day {day}", march(day, "02:30")) for day in (8, 9, 10, 11)]
@@ -21,15 +27,38 @@ def test_window_of_any_format(spark, frame, tmp_path, file_format):
     assert_rows(source.find("events").read_window("at", TENTH), [ROWS[2]])
 
 
-def test_only_the_window_and_the_mapped_columns_are_asked_of_the_scan(spark, frame, tmp_path):
+def test_only_the_mapped_columns_are_asked_of_the_scan(spark, frame, tmp_path):
     frame(SCHEMA, ROWS).write.parquet(f"{tmp_path}/events.parquet")
     rows = FileSource(spark, str(tmp_path)).find("events").read_window("at", TENTH)
     plan = plan_of(map_columns(rows, [("id", "event_id")]))
-    assert "GreaterThanOrEqual(at,2024-03-10T00:00)" in plan
     assert "ReadSchema: struct<id:int,at:timestamp_ntz>" in plan
     assert "Exchange" not in plan
 
 
+@pytest.fixture(params=["us", "ms"])
+def hundred_days_from(request, spark, tmp_path):
+    """Makes a table with a row for every hour and a row group for every day."""
+
+    def make(first: datetime) -> Table:
+        times = [first + HOUR * hour for hour in range(100 * 24)]
+        rows = pa.table({"at": pa.array(times, pa.timestamp(request.param))})
+        pq.write_table(rows, tmp_path / "events.parquet", row_group_size=24)
+        return FileSource(spark, str(tmp_path)).find("events")
+
+    return make
+
+
+def test_a_window_decodes_only_the_row_groups_that_it_touches(hundred_days_from):
+    rows = hundred_days_from(march(1)).read_window("AT", TimeWindow(march(10), march(11)))
+    assert (rows.count(), rows_scanned(rows)) == (25, 2 * 24)
+
+
+def test_skipping_loses_no_row_where_times_are_small_numbers(hundred_days_from):
+    table = hundred_days_from(EPOCH - 9 * DAY)
+    for start in (EPOCH - DAY, EPOCH, EPOCH + DAY):
+        assert table.read_window("at", TimeWindow(start, start + DAY)).count() == 25
+
+
 def test_declared_day_folders_outside_the_window_are_not_opened(spark, frame, tmp_path):
     dated = frame(SCHEMA, ROWS).selectExpr("*", "to_date(at) AS day")
     dated.write.partitionBy("day").parquet(f"{tmp_path}/events.parquet")

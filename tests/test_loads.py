@@ -5,10 +5,11 @@ from datetime import date, datetime
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablesync.errors import MappingError
 from tablesync.functions.text import tidy_code
-from tablesync.functions.windows import TimeWindow, WindowSeries
+from tablesync.functions.windows import RunTimes, TimeWindow, WindowSeries
 from tablesync.operators.backfill import (
     MonthlyBackfill,
     backfill,
@@ -16,13 +17,19 @@ from tablesync.operators.backfill import (
     load_history,
     reload_days,
 )
-from tablesync.operators.loads import Receipt, load_full, load_window
+from tablesync.operators.incremental import (
+    HighWaterMarkLoad,
+    append_windows_by_key,
+    load_with_lookback,
+)
+from tablesync.operators.loads import load_full, load_window
 from tablesync.operators.mapping import Shape, map_columns
-from tablesync.operators.quarantine import load_complete_rows
+from tablesync.operators.quarantine import load_by_text_time, load_complete_rows
+from tablesync.operators.records import LoadedWindows, Receipt, loaded_in_run, loaded_windows
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
 from tablesync.sources.base import FrameTable
-from tests.helpers import assert_rows, data_files, march, stopped_at, values
+from tests.helpers import assert_rows, counting, data_files, march, stopped_at, values
 
 TIMED = "id int, at timestamp_ntz"
 EVENTS = [
@@ -76,7 +83,7 @@ def test_loading_a_window_twice_equals_loading_it_once(events, windows):
         receipt = load_window(events, "at", NINTH, windows, shape, run_time=march(11))
     assert values(windows.rows(), "event_id") == [1, 2, 3, 3]
     assert receipt == Receipt(4, march(9), march(10), run_time=march(11))
-    assert Receipt.stored_in(windows.partition(march(9))) == receipt
+    assert loaded_in_run(windows, march(11)).receipt == receipt
 
 
 def test_an_empty_first_window_leaves_a_readable_destination(spark, events, windows):
@@ -85,16 +92,43 @@ def test_an_empty_first_window_leaves_a_readable_destination(spark, events, wind
     assert windows.rows().isEmpty()
 
 
-def test_a_load_reads_each_source_row_once(spark, tmp_path):
-    reads = spark.sparkContext.accumulator(0)
+def _full(spark, table, folder):
+    assert load_full(table, Destination(spark, f"{folder}/rows")).rows == len(EVENTS)
+
+
+def _marked(spark, table, folder):
+    load = HighWaterMarkLoad(spark, f"{folder}/rows", f"{folder}/log")
+    load.run(table, "id", "at", "at", RunTimes(march(10), march(14)))
+
+
+def _looking_back(spark, table, folder):
+    destination = Destination(spark, f"{folder}/rows")
+    destination.create(StructType.fromDDL(f"{TIMED}, run_day date"))
+    load_with_lookback(table, "id", "at", "at", 3, RunTimes(march(10), march(14)), destination)
+
+
+def _cut_over(spark, table, folder):
+    destination = WindowedDestination(spark, f"{folder}/rows")
+    append_windows_by_key(table, "id", "at", WindowSeries(NINTH, 5), destination)
 
-    def counted(batches):
-        for batch in batches:
-            reads.add(batch.num_rows)
-            yield batch
 
-    table = FrameTable(spark.range(100, numPartitions=2).mapInArrow(counted, "id bigint"))
-    assert load_full(table, Destination(spark, f"{tmp_path}/copy")).rows == reads.value == 100
+def _with_required_values(spark, table, folder):
+    sides = (Destination(spark, f"{folder}/{name}") for name in ("good", "bad"))
+    load_complete_rows(table.read(), ["at"], lambda rows: rows, *sides)
+
+
+def _by_text_time(spark, table, folder):
+    sides = DailyDestination(spark, f"{folder}/good"), Destination(spark, f"{folder}/bad")
+    load_by_text_time(table.read().selectExpr("string(at) AS text"), "text", "at", *sides)
+
+
+@pytest.mark.parametrize(
+    "load", [_full, _marked, _looking_back, _cut_over, _with_required_values, _by_text_time]
+)
+def test_a_load_reads_each_source_row_once(spark, events, tmp_path, load):
+    reads = spark.sparkContext.accumulator(0)
+    load(spark, FrameTable(counting(events.read(), reads)), tmp_path)
+    assert reads.value == len(EVENTS)
 
 
 def test_tasks_that_fail_halfway_and_run_again_count_and_land_once(spark, tmp_path):
@@ -126,6 +160,8 @@ def test_backfill_equals_one_load_for_each_window(spark, events, windows, tmp_pa
     receipts = [load_window(events, "at", window, one_by_one, shape) for window in series]
     assert backfill(events, "at", series, windows, shape) == sum(receipts, Receipt(0))
     assert_rows(windows.read(), one_by_one.read().collect())
+    recorded = [LoadedWindows(series, "at", tuple(shape.mapping))]
+    assert loaded_windows(windows) == loaded_windows(one_by_one) == recorded
 
 
 def test_backfill_empties_its_own_windows_but_no_others(events, windows):
@@ -168,7 +204,7 @@ def test_monthly_backfill_resumes_without_redoing_or_doubling(spark, frame, tmp_
     rows = [(month, datetime(2024, month, day)) for month in (1, 2, 4) for day in (1, 29, 29)]
     table, paths = FrameTable(frame(TIMED, rows)), (f"{tmp_path}/data", f"{tmp_path}/progress")
     with stopped_at(MonthlyBackfill, "record", calls_before=1):
-        MonthlyBackfill(spark, *paths).run(table, "at", months_per_step=1)
+        MonthlyBackfill(spark, *paths).run(table, "at")
     january = data_files(tmp_path / "data" / "window_month=2024-01-01")
 
     resumed = MonthlyBackfill(spark, *paths)

@@ -1,17 +1,23 @@
 """Merges by key, and current copies kept from a feed of changes."""
 
 from datetime import date
+from functools import partial
 from itertools import permutations
 
 import pytest
 
 from tablesync.errors import SchemaMismatch
-from tablesync.jobs import changes
 from tablesync.operators.merge import ChangeFeed, CurrentCopy, diff_snapshots, merge_by_key
 from tablesync.sinks.destination import Destination
-from tablesync.sinks.partitioned import DailyDestination
-from tests.comparison import assert_matches_sql
-from tests.helpers import assert_rows, data_files, march, stopped_after_renames
+from tablesync.sinks.partitioned import DailyDestination, KeyRangeDestination
+from tests.helpers import (
+    after_each_rename,
+    assert_rows,
+    data_files,
+    march,
+    stopped_after_renames,
+    values,
+)
 
 FEED = ChangeFeed(key="id", changed_at="at", sequence="no", operation="op")
 ROW = "id int, tier string, at timestamp_ntz"
@@ -25,45 +31,56 @@ BATCHES = [
 CURRENT = [(1, None, march(2)), (3, "old", march(1)), (4, "back", march(3))]
 
 
-@pytest.fixture(autouse=True)
-def large_destinations(monkeypatch):
-    """Has every merge search for the parts to rewrite. The jobs' tests cover small destinations."""
-    monkeypatch.setattr("tablesync.operators.merge.SMALL_DESTINATION_BYTES", 0)
-
-
-@pytest.fixture
-def copy(spark, frame, tmp_path):
-    copy = CurrentCopy(spark, f"{tmp_path}/copy", FEED)
+@pytest.fixture(params=[None, 2], ids=["undivided", "by key range"])
+def copy(request, spark, frame, tmp_path):
+    copy = CurrentCopy(spark, f"{tmp_path}/copy", FEED, keys_per_folder=request.param)
     copy.start_from(frame(ROW, COPY))
     return copy
 
 
-def test_merge_replaces_values_and_rewrites_only_files_with_extracted_keys(spark, frame, tmp_path):
+def test_merge_replaces_values_and_rewrites_only_ranges_with_extracted_keys(spark, frame, tmp_path):
     stored = "id int, tier string, outcome string"
-    destination = Destination(spark, f"{tmp_path}/rows")
-    destination.append(frame(stored, [(0, "far", None)]))
-    untouched = data_files(tmp_path / "rows")
-    destination.append(frame(stored, [(1, "a", None), (2, None, None), (3, "c", None)]).coalesce(1))
+    destination = KeyRangeDestination(spark, f"{tmp_path}/rows", "id", width=100)
+    rows = [(-100, "far", None), (1, "a", None), (2, None, None), (3, "c", None)]
+    destination.replace(destination.placed(frame(stored, rows)))
+    untouched = data_files(tmp_path / "rows" / "key_div_100=-1")
     extract = frame("tier string, id int", [(None, 1), (None, 2), ("d", 4)])
 
     merge_by_key(destination, extract, "id", outcome_as="outcome")
     marked = [(1, None, "updated"), (2, None, "unchanged"), (4, "d", "inserted")]
-    assert_rows(destination.read(), [(0, "far", None), (3, "c", None), *marked])
+    assert_rows(destination.read().drop(destination.column), [rows[0], rows[3], *marked])
     merge_by_key(destination, extract, "id")
-    assert_rows(destination.read(), [(0, "far", None), (3, "c", None), *marked])
-    assert untouched < data_files(tmp_path / "rows")
+    assert_rows(destination.read().drop(destination.column), [rows[0], rows[3], *marked])
+    assert untouched and untouched < data_files(tmp_path / "rows")
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (changes.merge_changed_transfers, changes.MERGED_TRANSFERS_SQL),
-        (changes.upsert_accounts, changes.CURRENT_ACCOUNTS_SQL),
-    ],
-    ids=["transfers", "accounts"],
+    "layout", [Destination, DailyDestination, partial(KeyRangeDestination, key="id", width=2)]
 )
-def test_wallet_merges_do_not_depend_on_the_size_of_the_destination(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+def test_a_plain_reader_never_sees_a_key_twice(spark, frame, tmp_path, layout):
+    dated, days = "id int, tier string, window_day date", [date(2024, 3, 1), date(2024, 3, 2)]
+    destination = layout(spark, f"{tmp_path}/rows")
+    stored = frame(dated, [(n, "old", days[n % 2]) for n in range(8)])
+    destination.replace(destination.placed(stored))
+    swapped = [(0, "new", days[1]), (5, "new", days[0]), (8, "new", days[0])]
+
+    def plain_ids() -> list[int]:
+        has_files = data_files(tmp_path / "rows")
+        return values(spark.read.parquet(destination.path), "id") if has_files else []
+
+    with after_each_rename(plain_ids) as seen:
+        merge_by_key(destination, frame(dated, swapped), "id")
+    assert all(len(ids) == len(set(ids)) for ids in seen)
+    assert seen[-1] == list(range(9))
+
+
+def test_restoring_after_a_merge_undoes_just_that_merge(spark, frame, tmp_path):
+    destination = Destination(spark, f"{tmp_path}/rows")
+    for version in ("v0", "v1"):
+        destination.replace(frame("id int, tier string", [(n, version) for n in range(8)]))
+    merge_by_key(destination, frame("id int, tier string", [(0, "merged")]), "id")
+    destination.restore_previous()
+    assert values(destination.read(), "tier") == ["v1"] * 8
 
 
 def test_merge_moves_a_row_to_another_day_without_losing_that_day(spark, frame, tmp_path):

@@ -3,17 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.errors import TableSyncError
-from tablesync.functions.times import HOUR
+from tablesync.errors import RecordConflict, TableSyncError
+from tablesync.functions.times import DAY, HOUR
+from tablesync.operators.compaction import compact
 from tablesync.runs.layout import OutputLayout
 from tablesync.runs.report import LoadsFailed
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.runs.state import ControlHistory
 from tablesync.runs.verification import verify_loads
+from tablesync.sources.files import FileSource, FileTable
 from tests.helpers import (
     Tables,
     assert_rows,
     control_table,
+    counting,
     data_files,
     failing,
     full_load,
@@ -25,6 +28,7 @@ from tests.helpers import (
 
 TIMED = "id int, at timestamp_ntz"
 EVENTS = [(1, march(9, "08:00")), (2, march(10)), (3, march(10, "02:30")), (4, march(11, "09:00"))]
+ENTRY = "table_id int, pos int, source_field string, destination_field string"
 FIRST_NIGHT, SECOND_NIGHT, THIRD_NIGHT = (march(day, "02:00") for day in (10, 11, 12))
 
 
@@ -68,8 +72,7 @@ def test_run_stores_a_report_on_every_control_row(spark, frame, source, tmp_path
         window_load(5, "events", window_column="id", window_end=None),
         full_load(6, "offices"),
     )
-    entry = "table_id int, pos int, source_field string, destination_field string"
-    field_map = frame(entry, [(6, 1, "name", "name")])
+    field_map = frame(ENTRY, [(6, 1, "name", "name")])
     connections = frame("id int, jdbc_url string", [(1, "jdbc:one/"), (2, "jdbc:two/")])
     runner = Runner(spark, source, str(tmp_path), control, field_map, connections, connection_id=2)
     runner.run(FIRST_NIGHT)
@@ -236,6 +239,99 @@ def test_verify_finds_outdated_windows_and_reload_mends_them(runner_for, source,
     assert positions(runner)[1] == march(12)
 
 
+def test_late_rows_of_empty_windows_are_found_and_loaded(runner_for, source, frame, landed):
+    rows = [(day, march(day, "12:00")) for day in (1, 2, 3)]
+    source.tables["events"] = frame(TIMED, rows[2:])
+    runner = runner_for(window_load(1, "events", window_start=march(1), window_end=march(2)))
+    runner.catch_up(march(4), FIRST_NIGHT)
+    source.tables["events"] = frame(TIMED, rows)
+    lacking = [(1, march(1), 1, 0, False), (1, march(2), 1, 0, False)]
+    assert_rows(verify_loads(runner, since=march(1)), [*lacking, (1, march(3), 1, 1, True)])
+    runner.reload(march(1), SECOND_NIGHT)
+    assert landed(1) == [1, 2, 3]
+
+
+def test_past_windows_keep_the_width_that_they_were_loaded_with(runner_for, source, frame, landed):
+    source.tables["events"] = frame(TIMED, [(day, march(day, "12:00")) for day in range(1, 9)])
+    week = window_load(1, "events", window_start=march(1), window_end=march(8))
+    runner_for(week, step=7 * DAY).run(FIRST_NIGHT)
+    daily = runner_for()
+    daily.control.update(lambda rows: rows.withColumn("window_end", F.col("window_start") + DAY))
+    daily.run(SECOND_NIGHT)
+    assert_rows(verify_loads(daily), [(1, march(1), 7, 7, True), (1, march(8), 1, 1, True)])
+    daily.reload(march(1), THIRD_NIGHT)
+    assert landed(1) == list(range(1, 9))
+
+
+def test_options_that_contradict_the_record_are_refused(spark, runner_for, source, frame, tmp_path):
+    runner_for(window_load(1, "events"), closed_windows=False).catch_up(march(12), FIRST_NIGHT)
+    files = data_files(tmp_path / "lake")
+    with pytest.raises(LoadsFailed, match="half-open"):
+        runner_for().reload(march(1), SECOND_NIGHT)
+    with pytest.raises(RecordConflict, match="half-open"):
+        verify_loads(runner_for())
+    field_map, options = frame(ENTRY, [(1, 1, "id", "id")]), RunOptions(closed_windows=False)
+    with pytest.raises(RecordConflict, match="mapping"):
+        verify_loads(Runner(spark, source, str(tmp_path), field_map=field_map, options=options))
+    assert data_files(tmp_path / "lake") == files
+
+
+def test_past_windows_that_are_not_on_record_are_not_passed_over(runner_for, frame):
+    runner = runner_for(window_load(1, "events"))
+    runner.destinations(runner.run(FIRST_NIGHT))[1].write_partition(march(2), frame(TIMED, []))
+    with pytest.raises(RecordConflict, match="not on record"):
+        verify_loads(runner)
+    assert verify_loads(runner, since=march(3)).count() == 1
+
+
+@pytest.mark.parametrize("plain_folders", [False, True])
+def test_runs_go_on_after_a_compaction(runner_for, landed, tmp_path, plain_folders):
+    runner = runner_for(window_load(1, "events"), rows_per_file=1, plain_folders=plain_folders)
+    destination = runner.destinations(runner.catch_up(march(11), SECOND_NIGHT))[1]
+    assert len(data_files(tmp_path / "lake" / "load_1")) == 4
+    compact(destination)
+    compacted = data_files(tmp_path / "lake" / "load_1")
+    assert len(compacted) == 2
+
+    compact(destination)
+    runner.run(THIRD_NIGHT)
+    assert compacted < data_files(tmp_path / "lake" / "load_1")
+    runner.reload(march(9), march(13), until=march(10))
+    assert landed(1) == [1, 2, 2, 3, 4]
+    assert values(verify_loads(runner), "identical") == [True] * 3
+
+
+@pytest.mark.parametrize(("plain_folders", "labels"), [(False, ["load_window_"]), (True, [])])
+def test_a_mapping_may_deliver_the_name_of_the_label(
+    spark, source, frame, tmp_path, plain_folders, labels
+):
+    field_map = frame(ENTRY, [(1, 1, "id", "load_window")])
+    tables = control_table(spark, window_load(1, "events")), field_map
+    options = RunOptions(plain_folders=plain_folders)
+    runner = Runner(spark, source, str(tmp_path), *tables, options=options)
+    runner.run(FIRST_NIGHT)
+    runner.catch_up(march(12), THIRD_NIGHT)
+    rows = spark.read.parquet(f"{tmp_path}/lake/load_1")
+    assert rows.columns == ["load_window", *labels]
+    assert values(rows, "load_window") == [1, 2, 2, 3, 4]
+    assert values(verify_loads(runner), "identical") == [True] * 3
+
+
+@pytest.mark.parametrize(("share_scans", "scans"), [(True, 1), (False, 3)])
+def test_the_window_loads_of_a_file_table_share_one_scan(
+    spark, frame, landed, tmp_path, monkeypatch, share_scans, scans
+):
+    frame(TIMED, EVENTS).coalesce(1).write.parquet(f"{tmp_path}/in/events.parquet")
+    load, reads = FileTable._load, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(FileTable, "_load", lambda *a, **k: counting(load(*a, **k), reads))
+    windows = [{"window_start": march(9 + n), "window_end": march(10 + n)} for n in range(3)]
+    control = control_table(spark, *(window_load(n, "events", **w) for n, w in enumerate(windows)))
+    source, options = FileSource(spark, f"{tmp_path}/in"), RunOptions(share_scans=share_scans)
+    Runner(spark, source, str(tmp_path), control, options=options).run(THIRD_NIGHT)
+    assert [landed(n) for n in range(3)] == [[1, 2], [2, 3], [4]]
+    assert reads.value == scans * len(EVENTS)
+
+
 def test_gated_loads_have_no_past_to_load_or_verify(runner_for):
     runner = runner_for(window_load(1, "events"), gated=True)
     for action in (runner.catch_up, runner.reload, lambda *_: verify_loads(runner)):
@@ -260,6 +356,21 @@ def test_destinations_that_could_harm_others_are_unsafe(unsafe):
     assert OutputLayout("/output").unsafe({"lake/fine", "/output/lake/t2", *unsafe}) == unsafe
 
 
+def test_a_destination_may_lie_in_another_root_but_not_hold_one():
+    layout = OutputLayout("hdfs://one/out", ["s3a://two/", "hdfs://one/out/a/inner"])
+    fine, unsafe = {"t", "s3a://two/t", "hdfs://one/out/a/inner/t"}, {"a", "s3a://three/t"}
+    assert layout.unsafe(fine | {"s3a://three/t"}) | layout.unsafe({"a"}) == unsafe
+    assert [layout.path("t"), layout.path("s3a://two//t")] == ["hdfs://one/out/t", "s3a://two/t"]
+
+
+def test_a_second_root_is_written_to_only_if_allowed(spark, runner_for, tmp_path_factory):
+    elsewhere = tmp_path_factory.mktemp("elsewhere").as_uri()
+    runner = runner_for(full_load(1, "offices", dest_location=f"{elsewhere}/"))
+    assert statuses(runner.run(FIRST_NIGHT)) == ["invalid"]
+    assert statuses(runner_for(other_roots=[elsewhere]).run(FIRST_NIGHT)) == ["loaded"]
+    assert values(spark.read.parquet(f"{elsewhere}/load_1"), "id") == [7, 8]
+
+
 def test_load_with_an_unsafe_destination_is_invalid(runner_for):
     report = runner_for(full_load(1, "offices", dest_location="../")).run(FIRST_NIGHT)
     assert [(o.status, o.problem) for o in report.outcomes] == [("invalid", "unsafe_destination")]

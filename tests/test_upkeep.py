@@ -1,24 +1,29 @@
 """Jobs that rework a destination: they touch no more than they must and can be repeated."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablesync.audits.checksums import checksums, require_checksums
-from tablesync.errors import VerificationFailed
+from tablesync.errors import LayoutConflict, VerificationFailed
 from tablesync.operators import dedup
 from tablesync.operators.backfill import load_by_day
 from tablesync.operators.compaction import compact
 from tablesync.operators.repair import repair
 from tablesync.operators.upkeep import (
     deduplicate,
+    fill_added_columns,
     propagate_deletes,
     roll_back_loads,
     undo_window_overlap,
 )
 from tablesync.sinks.destination import Destination
-from tablesync.sinks.partitioned import DailyDestination, PartitionedDestination
+from tablesync.sinks.partitioned import (
+    DailyDestination,
+    PartitionedDestination,
+    WindowedDestination,
+)
 from tablesync.sources.base import FrameTable
 from tests.helpers import assert_rows, data_files, march, stopped_at, values
 
@@ -49,6 +54,19 @@ def first_load_files(destination, frame, folder):
     return files
 
 
+@pytest.fixture(params=["undivided", "by load"])
+def loaded(request, spark, frame, folder):
+    """A destination with both loads, and the files that a change to the second must leave alone."""
+    if request.param == "undivided":
+        destination = Destination(spark, str(folder))
+    else:
+        destination = WindowedDestination(spark, str(folder), label="loaded_at")
+    destination.append(frame(LANDED, LOADS[0]))
+    first_files = data_files(folder) if request.param == "by load" else set()
+    destination.append(frame(LANDED, LOADS[1]))
+    return destination, first_files
+
+
 @pytest.fixture
 def lossy_writes(monkeypatch):
     """Has partitioned writes lose the row with id 1 from now on, when called."""
@@ -79,6 +97,27 @@ def test_overlap_is_undone_once_for_each_bound(destination, frame):
     assert_rows(destination.read(), [first, noon, second, third] * 2)
 
 
+def test_a_second_repair_mends_new_bounds_and_leaves_old_ones_alone(destination, frame):
+    repeated, placeholder, new = (1, march(1)), (2, datetime(2099, 1, 1)), (3, march(2))
+    destination.append(frame(TIMED, [repeated, repeated, placeholder] * 2))
+    undo_window_overlap(destination, "at", march(9))
+    destination.append(frame(TIMED, [new] * 2))
+    undo_window_overlap(destination, "at", march(9))
+    assert_rows(destination.read(), [repeated, repeated, placeholder, new])
+
+
+def test_added_columns_are_filled_by_key_and_nothing_else_changes(destination, frame):
+    destination.append(frame("id int, size int", [(1, 10), (1, 10), (2, 20), (None, 30)]))
+    source = frame("id int, size int, color string", [(1, 99, "red"), (3, 99, "blue")])
+    for _ in range(2):
+        fill_added_columns(destination, source, "id", ["color"])
+        filled = [(1, 10, "red"), (1, 10, "red"), (2, 20, None), (None, 30, None)]
+        assert_rows(destination.read(), filled)
+    with pytest.raises(VerificationFailed):
+        fill_added_columns(destination, source.union(source), "id", ["color"])
+    assert_rows(destination.read(), filled)
+
+
 def test_copies_are_halved_exactly_when_tasks_share_them(frame, monkeypatch):
     monkeypatch.setattr(dedup, "COPIES_PER_SHARE", 3)
     rows = frame("id int, doubled boolean", [(None, True)] * 20 + [(1, False), (2, None)] * 2)
@@ -94,9 +133,10 @@ def test_the_copies_of_one_row_are_written_out_by_all_tasks(spark):
     assert len(by_task) == min(100, spark.sparkContext.defaultParallelism)
 
 
-def test_deletes_are_archived_once_despite_a_stop(spark, destination, first_load_files, folder):
+def test_deletes_are_archived_once_despite_a_stop(spark, loaded, folder):
+    destination, first_load_files = loaded
     source, archive = spark.range(1, 3), Destination(spark, f"{folder.parent}/archive")
-    with stopped_at(Destination, "rewrite_parts"):
+    with stopped_at(type(destination), "rewrite_parts"):
         propagate_deletes(destination, source, "id", archive)
     for _ in range(2):
         propagate_deletes(destination, source, "id", archive)
@@ -105,9 +145,10 @@ def test_deletes_are_archived_once_despite_a_stop(spark, destination, first_load
     assert first_load_files < data_files(folder)
 
 
-def test_rollback_is_recorded_once_despite_a_stop(spark, destination, first_load_files, folder):
+def test_rollback_is_recorded_once_despite_a_stop(spark, loaded, folder):
+    destination, first_load_files = loaded
     undone = Destination(spark, f"{folder.parent}/undone")
-    with stopped_at(Destination, "rewrite_parts"):
+    with stopped_at(type(destination), "rewrite_parts"):
         roll_back_loads(destination, "loaded_at", march(2), "at", undone)
     for _ in range(2):
         roll_back_loads(destination, "loaded_at", march(2), "at", undone)
@@ -155,6 +196,12 @@ def test_compaction_sizes_files_by_day_and_keeps_rows_and_notes(destination, fra
     assert compacted.read_note("origin") == "nightly"
 
 
+def test_compaction_refuses_to_lay_out_a_divided_folder_anew(spark, destination, frame):
+    WindowedDestination(spark, destination.path).write_partition(march(1), frame(TIMED, []))
+    with pytest.raises(LayoutConflict):
+        compact(destination, "at", "day")
+
+
 def test_compaction_that_does_not_verify_is_not_published(
     destination, first_load_files, lossy_writes
 ):

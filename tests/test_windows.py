@@ -102,13 +102,12 @@ def test_due_windows_are_exactly_those_that_have_ended(end, until, step):
     assert first.shifted(step * due.count).end > until
 
 
-@given(times, times, steps)
-def test_past_windows_reach_from_a_time_up_to_the_next_one(start, since, step):
-    following = TimeWindow(start, start + DAY)
-    past = WindowSeries.before(following, since, step)
-    assert past.first.shifted(step * past.count) == following
-    assert all(window.start >= since and past.starts_at(window.start) for window in past)
-    assert past.first.start - step < since and not past.starts_at(start)
+@given(times, times, times)
+def test_a_window_and_its_surroundings_hold_every_time_once(start, end, moment):
+    for window in (TimeWindow(start, end), TimeWindow(start, end, closed=False)):
+        parts = (window, *window.surroundings())
+        for time in (start, end, moment):
+            assert sum(part.start <= time <= part.last for part in parts) == 1
 
 
 @given(times, times, times, steps)

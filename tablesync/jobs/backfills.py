@@ -1,23 +1,31 @@
 """Jobs that load long stretches of history, or load them again."""
 
+from collections import Counter
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.errors import VerificationFailed
 from tablesync.functions.times import DAY, local_midnight_in_utc, timestamp
 from tablesync.jobs import wallet
-from tablesync.jobs.wallet import APRIL, FEBRUARY, LANDED_COLUMNS, NIGHTLY_WAIT
+from tablesync.jobs.wallet import APRIL, FEBRUARY, LANDED_COLUMNS, MARCH, NIGHTLY_WAIT
 from tablesync.operators.backfill import load_by_day, load_history, reload_days
+from tablesync.operators.compaction import compact, files_by_partition
+from tablesync.operators.records import loaded_windows
 from tablesync.plans.configuration import CONTROL_SCHEMA, INCREMENTAL
 from tablesync.plans.slicing import split_heavy_days
 from tablesync.runs.runner import Runner, RunOptions
-from tablesync.session import scratch_folder, small_frame
+from tablesync.runs.verification import verify_loads
+from tablesync.session import collect_small, scratch_folder, small_frame
 from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
 
 LOCAL_ZONE = "America/New_York"
 TRANSFERS_LOAD = 1
 
+# A load in small files would write the whole table to about this many.
+SMALL_FILES = 250
+
 
 def backfill_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load February's and March's transfers as sixty nightly runs with closed windows would."""
@@ -36,6 +44,62 @@ JOIN transfers ON booked_at BETWEEN start AND start + INTERVAL 1 DAY
 """
 
 
+def run_after_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load February's windows in small files, compact them, load March, and load a day again.
+
+    Every window is verified against the source at the end.
+    """
+    source, output = wallet.source(spark, data_dir), scratch_folder(spark, "compacted-run")
+    all_rows = wallet.read(spark, data_dir, "transfers").count()
+    small_files = RunOptions(rows_per_file=1 + all_rows // SMALL_FILES)
+    runner = Runner(spark, source, output, _nightly_transfers(spark, FEBRUARY), options=small_files)
+    destination = runner.destinations(runner.catch_up(MARCH, MARCH + NIGHTLY_WAIT))[TRANSFERS_LOAD]
+
+    def count_files() -> Counter:
+        counts = files_by_partition(destination).drop("bytes")
+        return Counter(dict(collect_small(counts, "windows")))
+
+    before = count_files()
+    compact(destination)
+    after = count_files()
+
+    runner = Runner(spark, source, output, options=small_files)
+    runner.catch_up(APRIL, APRIL + NIGHTLY_WAIT)
+    runner.reload(MARCH - DAY, APRIL + DAY, until=MARCH)
+    if outdated := verify_loads(runner).where("NOT identical").count():
+        raise VerificationFailed(f"{outdated} windows differ from the source")
+
+    starts = [window.start for past in loaded_windows(destination) for window in past.windows]
+    files = (
+        {"start": start}
+        | ({"files_before": before[start], "files_after": after[start]} if start < MARCH else {})
+        for start in starts
+    )
+    windows = small_frame(spark, files, "start timestamp_ntz, files_before long, files_after long")
+    landed = destination.read().groupBy(destination.part.alias("start"))
+    totals = landed.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+    return windows.join(totals, "start", "left").selectExpr(
+        "date(start) AS window_day",
+        "coalesce(rows, 0) AS row_count",
+        "coalesce(amount, 0) AS amount_total",
+        "files_before",
+        "files_after",
+    )
+
+
+# The file counts hold as long as one task writes a day and a day is below the target file size.
+COMPACTED_WINDOWS_SQL = f"""
+SELECT start::DATE AS window_day, count(transfer_id) AS row_count,
+       coalesce(sum(amount), 0)::DECIMAL(24, 2) AS amount_total,
+       if(month(start) = 2, ceil(row_count / (SELECT 1 + count(*) // {SMALL_FILES} FROM transfers)),
+          NULL)::BIGINT AS files_before,
+       if(month(start) = 2, sign(row_count), NULL)::BIGINT AS files_after
+FROM generate_series(TIMESTAMP '2024-02-01', TIMESTAMP '2024-03-31', INTERVAL 1 DAY) w(start)
+LEFT JOIN transfers ON booked_at BETWEEN start AND start + INTERVAL 1 DAY
+GROUP BY start
+"""
+
+
 def take_over_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry on the folder that another loader has appended to, without rewriting its files.
 

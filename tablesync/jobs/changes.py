@@ -157,7 +157,8 @@ UNION ALL SELECT *, 'updated' FROM (FROM new EXCEPT FROM old) SEMI JOIN old USIN
 
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current copy of the accounts by merging three batches of their edits."""
-    copy = CurrentCopy(spark, f"{scratch_folder(spark, 'upsert')}/accounts", ACCOUNT_EDITS)
+    path = f"{scratch_folder(spark, 'upsert')}/accounts"
+    copy = CurrentCopy(spark, path, ACCOUNT_EDITS, wallet.ACCOUNTS_PER_FOLDER)
     copy.start_from(wallet.read(spark, data_dir, "accounts"))
     for batch in wallet.deliveries(wallet.read(spark, data_dir, "account_edits"), "committed_at"):
         copy.merge(batch)

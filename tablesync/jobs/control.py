@@ -10,6 +10,7 @@ from tablesync.jobs.wallet import CONTROL_SQL, SOURCE_TABLES
 from tablesync.plans import inspection
 from tablesync.plans.configuration import INCREMENTAL, Configuration
 from tablesync.plans.loads import Load, plan_loads
+from tablesync.plans.statements import extract_statements
 from tablesync.plans.validation import control_findings, mapping_findings
 from tablesync.runs.gates import refresh_update_times
 from tablesync.runs.state import ControlHistory
@@ -39,6 +40,12 @@ WHERE is_incremental IN (0, 1)
 """
 
 
+def mysql_extract_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the queries and connection settings of each load against MySQL, without connecting."""
+    loads = _loads(spark, data_dir, "load_control", "field_map", "source_conn")
+    return extract_statements(spark, loads)
+
+
 def validate_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the control rows that cannot run, or whose daily windows would double or lose rows."""
     control = wallet.read(spark, data_dir, "load_control")

@@ -16,6 +16,7 @@ from tablesync.plans.loads import Load
 from tablesync.session import map_concurrently, scratch_folder
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
+from tablesync.sources.shared import Demand, shared_scans
 
 
 def full_load_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +114,14 @@ FROM embeddings WHERE coalesce(len(embedding), 0) = 0
 
 
 def window_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each configured window of the transfers into a destination of its own."""
+    """Load each configured window of the transfers into a destination of its own, from one scan."""
     loads = wallet.loads_of(spark, data_dir, "transfers")
     output = scratch_folder(spark, "window-loads")
 
     def land(load: Load) -> DataFrame:
         destination = WindowedDestination(spark, f"{output}/load-{load.id}")
         if load.window:
-            load_window(load.table, load.window_column, load.window, destination)
+            load_window(shared.get(load.id, load.table), *load.selection, destination)
         else:
             destination.create(load.table.schema)
         return destination.rows().selectExpr(f"{load.id}L AS load_id", "*")
@@ -128,7 +129,9 @@ def window_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = [load for load in loads if load.has_window_column]
     if not timed:
         return wallet.read(spark, data_dir, "transfers").selectExpr("0L AS load_id", "*").limit(0)
-    return union_all(map_concurrently(spark, land, timed))
+    demands = {load.id: Demand(load.table, load.selection) for load in timed if load.window}
+    with shared_scans(demands) as shared:
+        return union_all(map_concurrently(spark, land, timed))
 
 
 TRANSFERS_IN_WINDOWS_SQL = """

@@ -9,7 +9,12 @@ from tablesync.functions.columns import union_all
 from tablesync.functions.windows import RunTimes
 from tablesync.jobs import wallet
 from tablesync.jobs.wallet import CONTROL_SQL
-from tablesync.runs.readback import after_run, columns_by_load, rows_by_window
+from tablesync.runs.readback import (
+    after_run,
+    columns_by_load,
+    plain_columns_by_load,
+    rows_by_window,
+)
 from tablesync.runs.report import Status
 from tablesync.runs.runner import Runner, RunOptions
 from tablesync.session import scratch_folder, small_frame
@@ -256,9 +261,63 @@ GROUP BY ALL
 """
 
 
-def _runner(spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()) -> Runner:
+def run_plain_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two nights' windows into flat folders, replay the second, and read them plainly.
+
+    The result lists every column that an ordinary reader finds, and how full it is.
+    """
+    options = RunOptions(full_loads=False, plain_folders=True)
+    runner = _runner(spark, data_dir, options, wallet.read(spark, data_dir, "field_map"))
+    runner.run(NIGHTS[0])
+    before_second = runner.control.current_version()
+    runner.run(NIGHTS[1])
+    runner.control.roll_back(before_second)
+    destinations = runner.destinations(runner.run(NIGHTS[1]))
+    return plain_columns_by_load(spark, {key: each.path for key, each in destinations.items()})
+
+
+_FILLED_BY_TIME_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS tbl, '{column}' AS col, *
+        FROM (UNPIVOT (SELECT {column}::TIMESTAMP AS t, COLUMNS(*) IS NOT NULL FROM {table})
+              ON COLUMNS(* EXCLUDE t))"""
+    for table, columns in wallet.TIME_COLUMNS.items()
+    for column in columns
+)
+
+PLAIN_COLUMNS_SQL = f"""
+WITH {CONTROL_SQL}, filled AS ({_FILLED_BY_TIME_SQL}),
+loaded AS (
+    SELECT * FROM usable WHERE is_incremental = 1
+    AND id IN (SELECT id FROM ({MAPPED_RUN_SQL}) WHERE status = 'loaded')
+),
+delivered AS (
+    SELECT id, pos, lower(source_field) AS name, destination_field AS column_name
+    FROM loaded JOIN field_map ON table_id = id
+    UNION ALL
+    SELECT id, pos, col, col FROM loaded JOIN cols ON tbl = table_name
+    WHERE id NOT IN (SELECT table_id FROM field_map)
+),
+landed AS (
+    SELECT id, name, count(*) AS row_count, count(*) FILTER (value) AS filled_rows
+    FROM (SELECT *, to_days(unnest([0, 1])) AS shift FROM loaded)
+    JOIN filled ON tbl = table_name AND col = lower(window_column)
+        AND t BETWEEN window_start + shift AND window_end + shift
+    GROUP BY ALL
+)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY pos))::INT AS column_no, column_name,
+       coalesce(row_count, 0) AS row_count, coalesce(filled_rows, 0) AS filled_rows
+FROM delivered LEFT JOIN landed USING (id, name)
+"""
+
+
+def _runner(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    field_map: DataFrame | None = None,
+) -> Runner:
     source, control = wallet.source(spark, data_dir), wallet.read(spark, data_dir, "load_control")
-    return Runner(spark, source, scratch_folder(spark, "run"), control, options=options)
+    return Runner(spark, source, scratch_folder(spark, "run"), control, field_map, options=options)
 
 
 def _run_nightly(runner: Runner) -> DataFrame:

@@ -10,7 +10,12 @@ from tablesync.jobs import wallet
 from tablesync.jobs.wallet import LANDED_COLUMNS, LOADED_THROUGH
 from tablesync.operators.dedup import latest_per_key
 from tablesync.operators.repair import repair
-from tablesync.operators.upkeep import deduplicate, propagate_deletes, roll_back_loads
+from tablesync.operators.upkeep import (
+    deduplicate,
+    fill_added_columns,
+    propagate_deletes,
+    roll_back_loads,
+)
 from tablesync.session import scratch_folder
 from tablesync.sinks.destination import Destination
 
@@ -29,6 +34,20 @@ QUALIFY row_number() OVER (PARTITION BY transfer_id ORDER BY loaded_at DESC) = 1
 """
 
 
+def backfill_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the channel and the value date into the transfers that landed without them."""
+    landed = wallet.read(spark, data_dir, "landed_transfers")
+    destination = wallet.stored(landed, f"{scratch_folder(spark, 'added-columns')}/transfers")
+    transfers = wallet.read(spark, data_dir, "transfers")
+    fill_added_columns(destination, transfers, "transfer_id", ["channel", "value_date"])
+    return destination.read()
+
+
+WIDENED_TRANSFERS_SQL = """
+SELECT l.*, channel, value_date FROM landed_transfers l LEFT JOIN transfers USING (transfer_id)
+"""
+
+
 def propagate_source_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the landed transfers that the source has deleted to an archive."""
     output = scratch_folder(spark, "deletes")

@@ -19,6 +19,15 @@ from tablesync.sources.files import FileSource, FileTable
 
 SOURCE_TABLES = ("branches", "accounts", "account_edits", "transfers", "access_log", "case_notes")
 
+TIME_COLUMNS = {
+    "branches": ["opened_on", "updated_at"],
+    "accounts": ["updated_at"],
+    "account_edits": ["updated_at", "committed_at"],
+    "transfers": ["value_date", "booked_at", "inserted_at", "updated_at"],
+    "access_log": ["received_at"],
+    "case_notes": ["created_at"],
+}
+
 # The columns that record when a row of each source table changed.
 CHANGE_COLUMNS = {
     "branches": ["updated_at"],
@@ -33,6 +42,9 @@ ACCOUNT_EDITS = ChangeFeed(
     key="account_id", changed_at="updated_at", sequence="edit_id", operation="op"
 )
 
+# The current copy of the accounts has a folder for every so many ids.
+ACCOUNTS_PER_FOLDER = 4_000_000
+
 # What the nightly load of transfers carries besides the key, when it runs, and how far it has got.
 LANDED_VALUES = ("account_id", "status", "amount", "memo", "booked_at")
 LANDED_COLUMNS = ("transfer_id", *LANDED_VALUES)

@@ -29,6 +29,7 @@ SQL_BY_JOB = {
     runs.run_gated_loads: runs.GATED_RUN_SQL,
     runs.run_daily_sequence: runs.DAILY_SEQUENCE_SQL,
     runs.run_catch_up: runs.CATCH_UP_SQL,
+    runs.run_plain_folders: runs.PLAIN_COLUMNS_SQL,
     runs.run_gated_sequence: runs.GATED_SEQUENCE_SQL,
     runs.run_gated_snapshots: runs.GATED_SNAPSHOTS_SQL,
     loads.full_load_overwrite: loads.ALL_TRANSFERS_SQL,
@@ -50,6 +51,7 @@ SQL_BY_JOB = {
     control.load_backlog: control.BACKLOG_SQL,
     control.preview_rows: control.PREVIEWS_SQL,
     backfills.backfill_closed_windows: backfills.CLOSED_DAILY_WINDOWS_SQL,
+    backfills.run_after_compaction: backfills.COMPACTED_WINDOWS_SQL,
     backfills.take_over_destination: backfills.CONTINUED_DESTINATION_SQL,
     backfills.backfill_half_open: backfills.HALF_OPEN_WINDOWS_SQL,
     backfills.local_day_load: backfills.LOCAL_DAYS_SQL,
@@ -64,6 +66,7 @@ SQL_BY_JOB = {
     changes.account_history: changes.VALIDITY_INTERVALS_SQL,
     upkeep.dedup_landed_rows: upkeep.NEWEST_COPIES_SQL,
     upkeep.propagate_source_deletes: upkeep.KEPT_OR_ARCHIVED_SQL,
+    upkeep.backfill_added_columns: upkeep.WIDENED_TRANSFERS_SQL,
     upkeep.rollback_loads: upkeep.LEFT_AFTER_ROLLBACK_SQL,
     upkeep.repair_destination: upkeep.REPAIRS_BY_DAY_SQL,
     audits.source_profile: audits.COLUMN_PROFILES_SQL,
@@ -119,8 +122,8 @@ def test_job_copes_with_an_empty_control_table(spark, tmp_path, job):
     assert_matches_sql(job(spark, str(tmp_path)), SQL_BY_JOB[job], str(tmp_path))
 
 
-def test_only_the_estimates_have_no_sql():
-    without_sql = set(all_jobs().values()) - SQL_BY_JOB.keys()
+def test_only_the_estimates_and_the_statement_texts_have_no_sql():
+    without_sql = set(all_jobs().values()) - SQL_BY_JOB.keys() - {control.mysql_extract_statements}
     assert {inspect.getmodule(job) for job in without_sql} == {estimates}
 
 

@@ -1,5 +1,6 @@
 """Histogram gradient-boosted trees for a binary label, stored as flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,7 +63,7 @@ def fit_forest(
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T)], np.int32)
     logits, random = np.full(len(rows), base), np.random.default_rng(0)
     for tree in range(count):
-        offered = random.permutation(len(edges))[: max(1, round(len(edges) * boosting.feature_share))]
+        offered = random.permutation(len(edges))[: math.ceil(len(edges) * boosting.feature_share)]
         chances = sigmoid(logits)
         slopes, curvatures = weights * (chances - labels), weights * chances * (1 - chances)
         features, bins, reached = _grow(binned[offered], slopes, curvatures, boosting)
@@ -94,7 +95,8 @@ def _grow(
         shape = (2**level, boosting.bins)
         slope, curvature = (_left_sums(binned, nodes, each, shape) for each in (slopes, curvatures))
         other_slope, other_curvature = slope[..., -1:] - slope, curvature[..., -1:] - curvature
-        worth = slope**2 / (curvature + boosting.l2) + other_slope**2 / (other_curvature + boosting.l2)
+        worth = slope**2 / (curvature + boosting.l2)
+        worth += other_slope**2 / (other_curvature + boosting.l2)
         allowed = np.minimum(curvature, other_curvature) >= boosting.least_leaf_weight
         gains = np.where(allowed, worth - worth[..., -1:], 0).reshape(2**level, -1)
         feature, last_bin = np.divmod(gains.argmax(axis=1), boosting.bins)

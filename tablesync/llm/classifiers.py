@@ -13,7 +13,7 @@ from tablesync.llm.execution import sliced_function, whole_text, with_fields
 def with_scores(
     docs: DataFrame, model: Callable[[pa.Array], pa.Array], threshold: float, text: str, size: int
 ) -> DataFrame:
-    """Add the model's ``score`` of each text, and ``predicted``: 1 from the threshold on, else 0."""
+    """Add the model's ``score`` of each text, and ``predicted``: 1 from the threshold on."""
     score = sliced_function(docs.sparkSession, model, "double", size)(whole_text(text))
     scored = with_fields(docs, F.struct(score.alias("score"))).drop("predicted")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

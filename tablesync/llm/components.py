@@ -31,7 +31,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def local_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join trees inside one task: ``roots[i]`` is the smallest index known to be linked to ``i``."""
+    """Join trees inside one task; ``roots[i]`` is the smallest index linked to ``i`` so far."""
     while True:
         apart = roots[left] != roots[right]
         if not apart.any():
@@ -62,5 +62,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_stars(links: DataFrame) -> bool:
     """Tell whether every node that points to a smaller one has no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.some("points").alias("points"))
+    measures = F.count("*").alias("links"), F.some("points").alias("points")
+    degrees = ends.groupBy("node").agg(*measures)
     return degrees.where("points AND links > 1").count() == 0

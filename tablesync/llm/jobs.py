@@ -112,15 +112,17 @@ WITH split AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, place, words[place:place + 2] AS three
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS place FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+    SELECT doc_id, place, [word, lead(word) OVER in_order, lead(word, 2) OVER in_order] AS three
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
 ),
+twins AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
 repeats AS (
     SELECT doc_id, count(DISTINCT word_no) AS n
-    FROM (SELECT doc_id, place + unnest([0, 1, 2]) AS word_no FROM windows) GROUP BY doc_id
+    FROM (SELECT doc_id, place + unnest([0, 1, 2]) AS word_no FROM twins) GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, coalesce(len(list_aggr(words, 'string_agg', '')), 0) AS word_chars,
+SELECT doc_id, len(words) AS n_words,
+       coalesce(len(list_aggr(words, 'string_agg', '')), 0) AS word_chars,
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed

@@ -1,7 +1,6 @@
 """Strict parsing, canonical writing and schema checks of single JSON values."""
 
 import json
-import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
@@ -128,7 +127,7 @@ def _object(pairs: list[tuple[str, object]]) -> dict:
 
 def _number(text: str) -> int | float:
     number = float(text)
-    return int(number) if math.isfinite(number) and number.is_integer() and abs(number) < 2**53 else number
+    return int(number) if number.is_integer() and abs(number) < 2**53 else number
 
 
 def _members(value: object) -> list:

@@ -17,7 +17,7 @@ MOST_CLASSES = 1000
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most texts that a classifier learns from, and the most bytes of all and of one of them."""
+    """The most texts that a classifier learns from, and the most bytes of all and of each."""
 
     rows: int
     text_bytes: int

@@ -45,7 +45,7 @@ _PIVOTS_AT_ONCE = 8
 
 @dataclass(frozen=True)
 class Nearness:
-    """When two texts are near duplicates. ``piece_rows`` only divides work, and changes no result."""
+    """When two texts are near duplicates. ``piece_rows`` divides work, and changes no result."""
 
     shingle_words: int = 4
     max_distance: int = 4
@@ -106,7 +106,8 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
         bits = np.unpackbits(part.view(np.uint8), bitorder="little").reshape(-1, BITS)
         votes += bits.sum(axis=0, dtype=np.uint16)
         shingles += len(part)
-    return int.from_bytes(np.packbits(2 * votes > shingles, bitorder="little"), "little", signed=True)
+    majority = np.packbits(2 * votes > shingles, bitorder="little")
+    return int.from_bytes(majority, "little", signed=True)
 
 
 def fingerprint_links(fingerprints: DataFrame, nearness: Nearness) -> DataFrame:
@@ -186,7 +187,9 @@ def _grouped(rows: DataFrame, nearness: Nearness) -> DataFrame:
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         classes = materialize(
             with_group_minimum(rooted, "root", "first_id", spread_by="fingerprint").select(
-                "fingerprint", F.explode("salts").alias("salt"), F.col("minimum").alias("component_id")
+                "fingerprint",
+                F.explode("salts").alias("salt"),
+                F.col("minimum").alias("component_id"),
             )
         )
     labelled = prints.join(classes, ["fingerprint", "salt"])
@@ -201,7 +204,8 @@ def _fingerprints(nearness: Nearness, texts: pa.Array) -> pa.Array:
 def _in_bounded_shards(sharded: DataFrame, piece_rows: int) -> DataFrame:
     """Cut each crowded shard into pieces, and make a shard of every two of its pieces."""
     sizes = sharded.groupBy("shard").count().where(F.col("count") > 2 * piece_rows)
-    crowded = materialize(sizes.select("shard", F.ceil(F.col("count") / piece_rows).alias("pieces")))
+    pieces = F.ceil(F.col("count") / piece_rows).alias("pieces")
+    crowded = materialize(sizes.select("shard", pieces))
     own = F.pmod(F.xxhash64("fingerprint"), "pieces")
     partners = F.array_remove(F.sequence(F.lit(0), F.col("pieces") - 1), own)
     pair = F.xxhash64("shard", F.least(own, "partner"), F.greatest(own, "partner"))

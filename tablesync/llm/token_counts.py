@@ -79,7 +79,7 @@ def frequent_lengths(
 
 @dataclass(frozen=True)
 class LengthTable:
-    """An open-addressing hash table from short pre-tokens to their token counts: 17 bytes a slot."""
+    """An open-addressing hash table of the token counts of short pre-tokens: 17 bytes a slot."""
 
     keys: np.ndarray
     lengths: np.ndarray  # 0 marks a free slot

@@ -185,7 +185,7 @@ def _bags(texts: pa.Array) -> SparseRows:
 
 
 def _telling_buckets(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining) -> np.ndarray:
-    """Choose buckets by a likelihood-ratio test on the number of texts of each class they are in."""
+    """Choose buckets by a likelihood-ratio test on how many texts of each class hold them."""
     holders, done = np.zeros((2, 1 << BUCKET_BITS), np.int32), 0
     for part in slices(texts, _TRAINING_SLICE_BYTES):
         bags = _bags(part)

@@ -17,36 +17,29 @@ from tablesync.llm.classifiers import log_softmax, sigmoid, with_scores
 from tablesync.llm.execution import slices
 from tablesync.llm.ngrams import folded, ngram_buckets, whole_buckets
 from tablesync.llm.sampling import SampleBound, binary_labels, training_sample
-from tablesync.llm.segments import (
-    Coded,
-    SparseRows,
-    gathered,
-    offsets_of,
-    owners_of,
-    runs_of,
-    sums_of,
-)
+from tablesync.llm.segments import Coded, SparseRows, gathered, offsets_of, owners_of, sums_of
 
 NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
 
 _WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 _SLICE_BYTES = 2 << 20
-_TRAINING_SLICE_BYTES = 1 << 19
+_TRAINING_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """How the model is fitted.
 
-    Up to ``subwords`` get an embedding: those that toxic texts hold ``lift`` times as often as
-    others, with a likelihood-ratio statistic of ``evidence`` or more. All other embeddings are
-    zero, so that the model cannot tell its examples apart by their harmless rare words.
+    Up to ``subwords`` get an embedding: those that are in several toxic texts, and in ``lift``
+    times as many of their distinct words as in other texts, with a likelihood-ratio statistic of
+    ``evidence`` or more. All other embeddings are zero, so that the model cannot tell its examples
+    apart by their harmless rare words.
     """
 
     sample: SampleBound = SampleBound(rows=6000, text_bytes=24 << 20)
     subwords: int = 1 << 14
-    evidence: float = 10.0
+    evidence: float = 12.0
     lift: float = 5.0
     dimensions: int = 16
     learning_rate: float = 0.03
@@ -170,31 +163,12 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(buckets)
 
 
-def _bags(texts: pa.Array) -> SparseRows:
-    """Return each bucket's share of the subwords of each text."""
-    words = Coded.of_parts(pc.ascii_split_whitespace(texts))
-    owners, buckets = _subwords(words.distinct)
-    by_word = offsets_of(np.bincount(owners, minlength=len(words.distinct)))
-    places, offsets = gathered(by_word, words.indices)
-    buckets, offsets = buckets[np.argsort(owners, kind="stable")][places], offsets[words.offsets]
-    keys = np.sort(owners_of(offsets).astype(np.int64) << BUCKET_BITS | buckets)
-    runs = runs_of(keys)
-    rows, columns = np.divmod(keys[runs[:-1]], 1 << BUCKET_BITS)
-    shares = (np.diff(runs) / np.diff(offsets)[rows]).astype(np.float32)
-    return SparseRows(np.searchsorted(runs, offsets), columns.astype(np.int32), shares)
-
-
 def _telling_buckets(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining) -> np.ndarray:
-    """Choose buckets by a likelihood-ratio test on how many texts of each class hold them."""
-    holders, done = np.zeros((2, 1 << BUCKET_BITS), np.int32), 0
-    for part in slices(texts, _TRAINING_SLICE_BYTES):
-        bags = _bags(part)
-        cells = toxic[done + owners_of(bags.offsets)] << BUCKET_BITS | bags.columns
-        np.add.at(holders.ravel(), cells, np.int32(1))
-        done += len(part)
-    exposure = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
-    buckets = np.flatnonzero(holders[1])
-    seen = holders[:, buckets]
+    """Choose buckets by a likelihood-ratio test on their uses in each class."""
+    uses, in_several = _bucket_uses(texts, toxic)
+    exposure = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+    buckets = np.flatnonzero(in_several)
+    seen = uses[:, buckets]
     expected = seen.sum(axis=0) * exposure
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     rates = (seen + 0.5) / exposure
@@ -203,12 +177,50 @@ def _telling_buckets(texts: pa.Array, toxic: np.ndarray, training: ToxicityTrain
     return np.sort(buckets[is_telling][best_first[: training.subwords]])
 
 
-def _subword_shares(texts: pa.Array, buckets: np.ndarray) -> SparseRows:
-    """Return the bags of texts with just the given buckets, by their place in that list."""
-    place_of = np.full(1 << BUCKET_BITS, -1, np.int32)
-    place_of[buckets] = np.arange(len(buckets))
+def _bucket_uses(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count by class the words with each bucket, and tell if two or more toxic texts hold it.
+
+    A word counts once in a text, however often that repeats it.
+    """
+    uses, done = np.zeros((2, 1 << BUCKET_BITS), np.int32), 0
+    first_toxic = np.full(1 << BUCKET_BITS, len(texts), np.int32)
+    last_toxic = np.zeros(1 << BUCKET_BITS, np.int32)
+    for part in slices(texts, _TRAINING_SLICE_BYTES):
+        words, buckets, by_word = _bags(part)
+        pairs = np.unique(owners_of(words.offsets).astype(np.int64) << 32 | words.indices)
+        users, used = (done + (pairs >> 32)).astype(np.int32), pairs.astype(np.int32)
+        for label in (0, 1):
+            counts = np.bincount(used[toxic[users] == label], minlength=len(words.distinct))
+            np.add.at(uses[label], buckets, np.repeat(counts.astype(np.int32), np.diff(by_word)))
+        places, offsets = gathered(by_word, used[toxic[users] == 1])
+        holders = np.repeat(users[toxic[users] == 1], np.diff(offsets))
+        np.minimum.at(first_toxic, buckets[places], holders)
+        np.maximum.at(last_toxic, buckets[places], holders)
+        done += len(part)
+    return uses, first_toxic < last_toxic
+
+
+def _subword_shares(texts: pa.Array, chosen: np.ndarray) -> SparseRows:
+    """Return the share that each of the chosen buckets has among all subwords of each text."""
+    column_of = np.full(1 << BUCKET_BITS, -1, np.int32)
+    column_of[chosen] = np.arange(len(chosen))
     parts = []
-    for bags in map(_bags, slices(texts, _TRAINING_SLICE_BYTES)):
-        places = place_of[bags.columns]
-        parts.append(replace(bags, columns=places).where(places >= 0).to_arrow())
+    for words, buckets, by_word in map(_bags, slices(texts, _TRAINING_SLICE_BYTES)):
+        sizes = sums_of(np.diff(by_word)[words.indices], words.offsets)
+        kept = np.flatnonzero(column_of[buckets] >= 0)
+        places, offsets = gathered(np.searchsorted(kept, by_word), words.indices)
+        cells = owners_of(offsets[words.offsets]) * np.int64(len(chosen))
+        cells, counts = np.unique(cells + column_of[buckets[kept[places]]], return_counts=True)
+        rows, columns = np.divmod(cells, len(chosen))
+        by_text = offsets_of(np.bincount(rows, minlength=len(sizes)))
+        shares = (counts / sizes[rows]).astype(np.float32)
+        parts.append(SparseRows(by_text, columns.astype(np.int32), shares).to_arrow())
     return SparseRows.from_arrow(pa.concat_arrays(parts))
+
+
+def _bags(texts: pa.Array) -> tuple[Coded, np.ndarray, np.ndarray]:
+    """Return the words of some texts, and the buckets of each distinct word with their offsets."""
+    words = Coded.of_parts(pc.ascii_split_whitespace(texts))
+    owners, buckets = _subwords(words.distinct)
+    by_word = offsets_of(np.bincount(owners, minlength=len(words.distinct)))
+    return words, buckets[np.argsort(owners, kind="stable")], by_word

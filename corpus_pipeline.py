@@ -6,6 +6,7 @@ whatever else is in its input. Every stage passes an empty table on as an empty
 filters return all columns of their input as they were, whatever their names.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tablesync.llm import jobs
 from tablesync.llm.quality import score_quality
 from tablesync.llm.simhash import drop_near_duplicates
 from tablesync.llm.toxicity import score_toxicity
-from tablesync.session import ScratchTable, materialize
+from tablesync.session import ScratchTable, build_session, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +76,15 @@ def _where_predicted(
 ) -> DataFrame:
     scored = score(docs.select(F.struct("*").alias("document"), "text"))
     return scored.where(F.col("predicted") == wanted).select("document.*")
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("batches", help="new folder for the place of every sequence")
+    given = parser.parse_args()
+    run(build_session(), given.tables).write.parquet(given.batches)
+
+
+if __name__ == "__main__":
+    main()

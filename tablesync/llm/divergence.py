@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.columns import named, unused_name
 from tablesync.llm.execution import whole_text, with_fields
-from tablesync.session import collect_small
+from tablesync.session import collect_small, materialized
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
+SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 SYMBOLS = r"[#*$%&|<>]+"
 
-# The character classes are white space, small letters, each of the rare ones, and all the rest.
-SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-RARE_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"[.,;:]+", SYMBOLS)
-CLASS_COUNT = len(RARE_CLASSES) + 3
+# The character classes; one more holds all other characters.
+CLASSES = (WHITE_SPACE, SMALL_LETTERS, r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"[.,;:]+", SYMBOLS)
 
 MOST_LANGUAGES = 1000
 
@@ -83,30 +82,27 @@ def language_references(
     of equally frequent ones, the first by name is taken.
     """
     known = docs.select(named(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
-    known = _with(known.where("lang IS NOT NULL"), words=_words(F.col("text")))
-    sums = [F.sum(F.col("classes")[place]) for place in range(CLASS_COUNT)]
-    totals = (
-        _with_character_classes(known)
-        .groupBy("lang")
-        .agg(F.array(*sums).alias("classes"), F.sum(F.size("words")).alias("n_words"))
-        .where(F.col("n_words") >= max(min_words, 1))
-    )
-    languages = sorted(collect_small(totals, "languages", MOST_LANGUAGES))
-
-    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    common = (
-        known.where(F.col("lang").isin([row.lang for row in languages]))
-        .select("lang", F.explode("words").alias("word"))
-        .where(F.col("word").rlike(rf"^{SMALL_LETTERS}\z"))
-        .groupBy("lang", "word")
-        .count()
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= common_words)
-    )
-    counts = {row.lang: {} for row in languages}
-    for row in sorted(collect_small(common, "common words", MOST_LANGUAGES * common_words)):
-        counts[row.lang][row.word] = row["count"]
-    return [_reference(*row, counts[row.lang]) for row in languages]
+    known = known.where("lang IS NOT NULL")
+    candidate = F.when(F.col("word").rlike(rf"^{SMALL_LETTERS}\z"), F.col("word"))
+    words = known.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    with materialized(words.groupBy("lang", candidate.alias("word")).count()) as counted:
+        sizes = counted.groupBy("lang").agg(F.sum("count").alias("n_words"))
+        large = sizes.where(F.col("n_words") >= min_words)
+        n_words = dict(collect_small(large, "languages", MOST_LANGUAGES))
+        is_large = F.col("lang").isin(*n_words)
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+        ranked = counted.where(is_large).dropna().withColumn("rank", rank)
+        top = ranked.where(F.col("rank") <= common_words)
+        common = {name: {} for name in n_words}
+        for name, word, count, _ in sorted(collect_small(top, "words", len(common) * common_words)):
+            common[name][word] = count
+
+    sums = F.array(*(F.sum(F.col("classes")[place]) for place in range(len(CLASSES) + 1)))
+    by_class = _with_character_classes(known.where(is_large)).groupBy("lang").agg(sums)
+    return [
+        _reference(name, classes, n_words[name], common[name])
+        for name, classes in sorted(collect_small(by_class, "languages", MOST_LANGUAGES))
+    ]
 
 
 def apply_rules(
@@ -132,11 +128,20 @@ def apply_rules(
         whole_text(text).alias("text"),
         named(lang).cast("string").alias("lang"),
     )
-    rows = _with_character_classes(_with(rows, words=_words(F.col("text"))))
-    rows = _with(rows, windows=_sorted_windows(F.col("words")), lines=_lines(F.col("text")))
+    rows = _with(_with_character_classes(rows), words=_words(F.col("text")))
+    words, vocabulary = F.col("words"), {word for each in references for word in each.words}
+    rows = _with(
+        rows,
+        windows=_sorted_windows(words),
+        lines=_sorted_lines(F.col("text")),
+        common=F.sort_array(F.filter(words, lambda word: word.isin(*sorted(vocabulary)))),
+    )
+    rows = _with(rows, common=_counted(F.col("common")))
     rows = _with(
         rows,
         n_words=F.size("words").cast("long"),
+        word_chars=(F.col("n_chars") - F.col("classes")[CLASSES.index(WHITE_SPACE)]).cast("long"),
+        n_symbols=F.col("classes")[CLASSES.index(SYMBOLS)].cast("long"),
         n_dup_lines=_repeats(F.col("lines")).cast("long"),
         n_repeat_words=_words_in_repeats(F.col("windows")).cast("long"),
         nearest=F.when(F.size("words") > 0, _nearest(references, rules)),
@@ -165,7 +170,8 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
         own = count / total
         return _plogp(own) + _plogp(share) - 2 * _plogp((own + share) / 2)
 
-    return F.sqrt(F.greatest(_total(F.zip_with(counts, shares, term)) / 2, F.lit(0.0)))
+    terms = F.aggregate(F.zip_with(counts, shares, term), F.lit(0.0), lambda done, one: done + one)
+    return F.sqrt(F.greatest(terms / 2, F.lit(0.0)))
 
 
 def _with(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -174,50 +180,74 @@ def _with(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
-def _lines(text: Column) -> Column:
-    """Return the lines that have a word, sorted."""
-    return F.sort_array(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+def _sorted_lines(text: Column) -> Column:
+    """Return the lines that have a word."""
+    blank = rf"^({WHITE_SPACE})?\z"
+    return F.sort_array(F.filter(F.split(text, "\n"), lambda line: ~line.rlike(blank)))
 
 
 def _repeats(ordered: Column) -> Column:
     return F.size(F.filter(ordered, lambda value, place: value == F.get(ordered, place - 1)))
 
 
+def _counted(ordered: Column) -> Column:
+    """Return a map from each value of a sorted array to the length of its run."""
+
+    def is_last(place: Column) -> Column:
+        return ~ordered[place].eqNullSafe(F.get(ordered, place + 1))
+
+    def runs(lasts: Column) -> Column:
+        starts = F.transform(lasts, lambda _, run: F.nvl(F.get(lasts, run - 1) + 1, F.lit(0)))
+        lengths = F.zip_with(starts, lasts, lambda start, last: last + 1 - start)
+        return F.map_from_arrays(F.transform(lasts, lambda last: ordered[last]), lengths)
+
+    return _let(F.filter(_places(F.size(ordered)), is_last), runs)
+
+
 def _with_character_classes(rows: DataFrame) -> DataFrame:
-    """Add ``classes`` and related counts. One pass leaves the few characters of the rare ones."""
-    rows = _with(rows, packed=F.concat_ws("", "words"), n_chars=F.length("text"))
-    rest = F.regexp_replace("packed", SMALL_LETTERS, "")
-    rows = _with(rows, word_chars=F.length("packed").cast("long"), rest=rest)
-    left = F.length("rest")
-    rare = [left - F.length(F.regexp_replace("rest", pattern, "")) for pattern in RARE_CLASSES]
-    rows = _with(rows, rare=F.array(*rare))
-    large = F.array(F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - left)
-    other = F.array(left - _total(F.col("rare")).cast("long"))
-    n_symbols = F.col("rare")[RARE_CLASSES.index(SYMBOLS)].cast("long")
-    return _with(rows, classes=F.concat(large, "rare", other), n_symbols=n_symbols)
+    """Add ``n_chars`` and ``classes``. Spaces and a to z go first, which leaves little to match."""
+    n_chars, rest = F.col("n_chars"), F.col("rest")
+    rows = _with(
+        rows,
+        n_chars=F.length("text"),
+        spaces=F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
+        rest=F.regexp_replace("text", "[a-z ]+", ""),
+    )
+    counts = {each: F.length(rest) - F.length(F.regexp_replace(rest, each, "")) for each in CLASSES}
+    counts[WHITE_SPACE] += F.col("spaces")
+    counts[SMALL_LETTERS] += n_chars - F.col("spaces") - F.length(rest)
+    rows = _with(rows, classes=F.array(*counts.values()))
+    return _with(rows, classes=_with_others(F.col("classes"), n_chars))
 
 
 def _sorted_windows(words: Column) -> Column:
     """Return the three-word windows with their places, sorted, so that equal ones are adjacent."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    shifted = (F.slice(words, start, count) for start in (1, 2, 3))
+    return F.sort_array(F.arrays_zip(*shifted, _places(count)))
 
-    def window(first: Column, place: Column) -> Column:
-        spelled = F.concat_ws(" ", first, words[place + 1], words[place + 2])
-        return F.struct(spelled.alias("words"), place.alias("place"))
 
-    return F.sort_array(F.transform(firsts, window))
+def _words_in_repeats(windows: Column) -> Column:
+    def equals_next(at: Column) -> Column:
+        last, middle, first = (windows[at][word] == windows[at + 1][word] for word in "210")
+        return last & middle & first
 
+    def covered(at: Column) -> Column:
+        return F.array(*(windows[at + twin]["3"] + step for twin in (0, 1) for step in range(3)))
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, at: Column) -> Column:
-        before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-        return (window.words == before.words) | (window.words == after.words)
+    twins = F.filter(_places(F.greatest(F.size(windows) - 1, F.lit(0))), equals_next)
+    return F.size(F.array_distinct(F.flatten(F.transform(twins, covered))))
 
-    covered = F.transform(F.filter(windows, has_twin), lambda w: F.sequence(w.place, w.place + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+
+def _places(count: Column) -> Column:
+    return F.slice(F.sequence(F.lit(0), count), 1, count)
+
+
+def _with_others(counts: Column, total: Column) -> Column:
+    return F.array_append(counts, F.aggregate(counts, total, lambda left, count: left - count))
 
 
 def _nearest(references: Sequence[LanguageReference], rules: Rules) -> Column:
@@ -233,9 +263,9 @@ def _nearest(references: Sequence[LanguageReference], rules: Rules) -> Column:
 
 
 def _compared(reference: Column, rules: Rules) -> Column:
-    words, n_words, n_chars = F.col("words"), F.size("words"), F.col("n_chars")
-    common = F.transform(reference.words, lambda w: n_words - F.size(F.array_remove(words, w)))
-    counts = _let(common, lambda found: F.concat(found, F.array(n_words - _total(found))))
+    n_words, n_chars = F.size("words"), F.col("n_chars")
+    common = F.transform(reference.words, lambda word: F.nvl(F.col("common")[word], F.lit(0)))
+    counts = _let(common, lambda found: _with_others(found, n_words))
     distances = F.array(
         jensen_shannon_distance(counts, n_words, reference.shares),
         jensen_shannon_distance(F.col("classes"), n_chars, reference.classes),
@@ -274,7 +304,3 @@ def _reference(lang: str, classes: list[int], n_words: int, common: dict) -> Lan
 
 def _plogp(share: Column) -> Column:
     return F.when(share > 0, share * F.log2(share)).otherwise(0.0)
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

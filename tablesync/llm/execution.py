@@ -37,7 +37,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     copying its expression into every later filter and lambda that uses a field.
     """
     held = unused_name("record", rows.columns)
-    rows = rows.withColumn(held, F.explode(F.array(record)))
+    rows = rows.withColumn(held, record).withColumn(held, F.explode(F.array(held)))
     return rows.drop(*rows.schema[held].dataType.names).select("*", f"{held}.*").drop(held)
 
 

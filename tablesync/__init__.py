@@ -12,7 +12,6 @@ from tablesync.runs.state import ControlHistory, DatabaseControl
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.flat_windows import FlatWindowedDestination
 from tablesync.sinks.partitioned import DailyDestination, KeyRangeDestination, WindowedDestination
-from tablesync.sinks.retention import RetainingDestination
 from tablesync.sources.base import FrameTable
 from tablesync.sources.database import Database, DatabaseSource
 from tablesync.sources.files import FileLayout, FileSource, FileTable
@@ -33,7 +32,6 @@ __all__ = [
     "FrameTable",
     "KeyRangeDestination",
     "LoadsFailed",
-    "RetainingDestination",
     "RunOptions",
     "RunReport",
     "RunTimes",

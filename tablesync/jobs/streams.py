@@ -67,7 +67,8 @@ SELECT DISTINCT edit_id, account_id, op, balance, updated_at, committed_at FROM
 def stream_upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the accounts current from a feed of their edits, marking the deleted ones."""
     output = scratch_folder(spark, "stream-upsert")
-    copy = CurrentCopy(spark, f"{output}/accounts", ACCOUNT_EDITS, wallet.ACCOUNTS_PER_FOLDER)
+    path = f"{output}/accounts"
+    copy = CurrentCopy(spark, path, ACCOUNT_EDITS, wallet.ACCOUNTS_PER_FOLDER, keep_batches=2)
     copy.start_from(wallet.read(spark, data_dir, "accounts"))
     load = Upsert(FileFeed(spark, f"{output}/feed", EDIT_SCHEMA), f"{output}/progress", copy)
     _follow(load, wallet.read(spark, data_dir, "account_edits"), "committed_at")

@@ -110,16 +110,24 @@ class CurrentCopy:
     therefore come late, out of order or twice, and an old change never revives a deleted row.
 
     With ``keys_per_folder``, the copy is divided into ranges of its integer key, and a batch
-    rewrites only the ranges that it touches.
+    rewrites only the ranges that it touches. With ``keep_batches``, what this object wrote is
+    deleted once that many later batches have replaced something.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, feed: ChangeFeed, keys_per_folder: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        feed: ChangeFeed,
+        keys_per_folder: int | None = None,
+        keep_batches: int | None = None,
     ):
         if keys_per_folder:
             self._stored = KeyRangeDestination(spark, path, feed.key, keys_per_folder)
         else:
             self._stored = Destination(spark, path)
+        if keep_batches is not None:
+            self._stored.keeping(keep_batches)
         self._feed = feed
 
     def start_from(self, rows: DataFrame) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tablesync.errors import LayoutConflict, SchemaMismatch, TableSyncError
 from tablesync.functions.columns import quoted
 from tablesync.session import collect_small, small_frame
+from tablesync.sinks.retention import Retention
 from tablesync.sinks.schemas import clashing_columns, differing_columns, widened
 from tablesync.sinks.switch import Change, ChangeLog, Leftover
 from tablesync.storage import VISIBLE, StoragePath
@@ -61,6 +62,7 @@ class Destination:
         self._root = StoragePath.of(spark, path) if isinstance(path, str) else path
         self._allow_column_changes = allow_column_changes
         self._rows_per_file = rows_per_file
+        self._retention: Retention | None = None
 
     @property
     def path(self) -> str:
@@ -92,6 +94,11 @@ class Destination:
         """Read none of the files' columns, which is the cheapest way to count rows."""
         return self.read(StructType())
 
+    def keeping(self, copies: int) -> Self:
+        """From now on keep only so many earlier ``copies`` of what this handle writes."""
+        self._retention = Retention(copies)
+        return self
+
     def recover(self) -> Self:
         """Become the folder's writer, completing a switch that the one before left half done.
 
@@ -124,7 +131,7 @@ class Destination:
         """
         change = self._begin_change()
         result = self._stage(rows, change.staged, before_switch, arranged)
-        self._switch_whole(change)
+        change.switch_whole()
         return result
 
     @property
@@ -217,10 +224,7 @@ class Destination:
         return self._root
 
     def _begin_change(self) -> Change:
-        return self.recover()._log.begin()
-
-    def _switch_whole(self, change: Change) -> None:
-        change.switch_whole()
+        return self.recover()._log.begin(self._retention)
 
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
         if arranged or not self._rows_per_file:

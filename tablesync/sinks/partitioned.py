@@ -228,15 +228,17 @@ class DailyDestination(PartitionedDestination):
 class KeyRangeDestination(PartitionedDestination):
     """A destination with one folder for every ``width`` values of an integer key.
 
-    A merge knows from its own keys which folders to rewrite, and reads none of the others.
+    A merge knows from its own keys which folders to rewrite, and reads none of the others. After
+    so many ``folders`` the ranges start over, so that scattered keys cannot make more of them.
     """
 
     _ROWS_MOVE = False
 
-    def __init__(self, spark: SparkSession, path: str, key: str, width: int):
-        super().__init__(spark, path, StructField(f"key_div_{width:d}", LongType()))
+    def __init__(self, spark: SparkSession, path: str, key: str, width: int, folders: int = 512):
+        field = StructField(f"key_div_{width:d}_mod_{folders:d}", LongType())
+        super().__init__(spark, path, field)
         self._key = key
-        self._range = F.call_function("div", named(key).cast("long"), F.lit(width))
+        self._range = F.pmod(F.call_function("div", named(key).cast("long"), F.lit(width)), folders)
 
     def placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.column, self._range)

@@ -1,41 +1,44 @@
-"""A destination for repeated full loads that keeps only a set number of its earlier copies."""
+"""Expiring the content that a long-running job has written and later replaced."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
 
 from tablesync.errors import TableSyncError
-from tablesync.sinks.destination import Destination
-from tablesync.sinks.switch import Change
 from tablesync.storage import StoragePath
 
 
-class RetainingDestination(Destination):
-    """Keeps the ``keep`` copies before the current one, and deletes older ones that it wrote.
+class Retention:
+    """Keeps what the last ``keep`` changes replaced, and deletes what this job wrote before that.
 
-    A copy is deleted only if this very object wrote all its data files and then moved it out of
-    the destination. Whatever an earlier process or another writer left stays among ``leftovers``.
+    A folder is deleted only if this object saw it written, and then moved out of the destination
+    with the same data files. What an earlier process or another writer left stays as a leftover.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int):
+    def __init__(self, keep: int):
         if keep < 1:
-            raise TableSyncError("keep at least one earlier copy, so that a load can be undone")
-        super().__init__(spark, path)
+            raise TableSyncError("keep at least one earlier copy, so that a change can be undone")
         self._keep = keep
-        self._own_contents: set[tuple[int, str]] = set()
-        self._own_copies: list[StoragePath] = []
-
-    def _switch_whole(self, change: Change) -> None:
-        if mark := _mark_of(change.staged):
-            self._own_contents.add(mark)
-        super()._switch_whole(change)
-        if _mark_of(change.previous) in self._own_contents:
-            self._own_copies.append(change.previous)
-        kept = self._log.previous_contents()[-self._keep :]
-        for expired in [folder for folder in self._own_copies if folder not in kept]:
-            expired.delete()
-            self._own_copies.remove(expired)
+        self._written: set[tuple[int, str]] = set()
+        self._own: set[StoragePath] = set()
+        self._retired: list[list[StoragePath]] = []
+
+    def note_written(self, folders: Iterable[StoragePath]) -> None:
+        """Take note of new folders, and of the partitions in them."""
+        for folder in folders:
+            self._written.update(filter(None, map(_mark_of, [folder, *folder.find("*=*")])))
+
+    def note_retired(self, folders: list[StoragePath]) -> None:
+        """Take note of what one change replaced, and expire what that pushes over the limit."""
+        marks = {folder: mark for folder in folders if (mark := _mark_of(folder))}
+        self._own.update(folder for folder, mark in marks.items() if mark in self._written)
+        # Content that was restored is no longer among the earlier copies.
+        kept = [change for change in [*self._retired, list(marks)] if change and change[0].exists()]
+        expired, self._retired = kept[: -self._keep], kept[-self._keep :]
+        for folder in self._own.intersection(folder for change in expired for folder in change):
+            folder.delete()
+            self._own.remove(folder)
 
 
 def _mark_of(folder: StoragePath) -> tuple[int, str] | None:
-    """Identify a copy by its number of data files and one of their names, which are unique."""
-    count = folder.count()
-    return (count, folder.first_name()) if count else None
+    """Identify a folder by its bytes and by the name of one data file, which is unique."""
+    name = folder.first_name("*.parquet") or folder.first_name("*=*/*.parquet")
+    return name and (folder.size(), name)

@@ -14,11 +14,13 @@ anything. If its writer stops, the next writer completes it.
 
 import time
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from tablesync.errors import SwitchUnfinished
+from tablesync.sinks.retention import Retention
 from tablesync.storage import StoragePath
 
 CHANGES_FOLDER = "_changes"
@@ -46,16 +48,17 @@ class Leftover(NamedTuple):
 class Change:
     """One change to the folder ``live``, with room for its new and its old content."""
 
-    def __init__(self, live: StoragePath, home: StoragePath):
+    def __init__(self, live: StoragePath, home: StoragePath, retention: Retention | None):
         self.staged = home / "staged"
-        self.previous = home / _PREVIOUS
+        self._retention = retention
         self._live = live
         self._home = home
 
     def switch_whole(self, content: StoragePath | None = None) -> None:
         """Put the staged folder, or else ``content``, in the place of the live one."""
-        retired = [(self._live, self.previous)] if self._live.exists() else []
-        self._carry_out([*retired, (content or self.staged, self._live)])
+        leaving = [(self._live, self._home / _PREVIOUS)] if self._live.exists() else []
+        with self._expiring([] if content else [self.staged], leaving):
+            self._carry_out([*leaving, (content or self.staged, self._live)])
 
     def switch_children(
         self,
@@ -71,7 +74,8 @@ class Change:
         stored = [name for name in sorted({*incoming, *removed}) if (self._live / name).exists()]
         leaving = [(self._live / name, self._home / "parts" / name) for name in stored]
         moves = [*leaving, *((source, self._live / name) for name, source in incoming.items())]
-        self._carry_out(sorted(moves, key=lambda move: move[1].name) if one_by_one else moves)
+        with self._expiring(incoming.values(), leaving):
+            self._carry_out(sorted(moves, key=lambda move: move[1].name) if one_by_one else moves)
 
     def nest(self, name: str, staying: Collection[str] = ()) -> None:
         """Make the live folder's content, but for the ``staying`` files, its child ``name``."""
@@ -80,6 +84,14 @@ class Change:
         back = [(nested / each, self.staged / each) for each in staying]
         self._carry_out([(self._live, nested), *back, (self.staged, self._live)])
 
+    @contextmanager
+    def _expiring(self, written: Iterable[StoragePath], leaving: list[Move]) -> Iterator[None]:
+        if self._retention:
+            self._retention.note_written(written)
+        yield
+        if self._retention:
+            self._retention.note_retired([retired for _, retired in leaving])
+
     def _carry_out(self, moves: Sequence[Move]) -> None:
         """Rename in order. The source of the last move has to exist from the start."""
         note, marker = self._home / "moves.json", self._home.parent / _UNFINISHED
@@ -98,9 +110,9 @@ class ChangeLog:
         self._folder = live.parent / CHANGES_FOLDER / live.name
         self._marker = self._folder / _UNFINISHED
 
-    def begin(self) -> Change:
+    def begin(self, retention: Retention | None = None) -> Change:
         name = f"{datetime.now(UTC):{_TIME_FORMAT}}-{uuid.uuid4().hex[:8]}"
-        return Change(self._live, self._folder / name)
+        return Change(self._live, self._folder / name, retention)
 
     def previous_contents(self) -> list[StoragePath]:
         """List the whole contents that were replaced and are still kept, oldest first."""

@@ -13,7 +13,6 @@ from tablesync.session import started_concurrently
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.flat_windows import FlatWindowedDestination
 from tablesync.sinks.partitioned import DailyDestination, WindowedDestination
-from tablesync.sinks.retention import RetainingDestination
 from tablesync.storage import StoragePath
 from tests.helpers import (
     after_each_rename,
@@ -149,7 +148,7 @@ def test_restoring_is_refused_after_a_change_that_it_would_not_undo(spark, frame
 
 
 def test_ten_copies_with_a_retention_of_two_leave_two_old_ones(spark, frame, folder):
-    destination = RetainingDestination(spark, str(folder), keep=2)
+    destination = Destination(spark, str(folder)).keeping(2)
     for number in range(1, 11):
         destination.replace(frame("id int", [(number,)]))
     assert [values(copy.read(), "id") for copy in destination.earlier_copies()] == [[8], [9]]
@@ -159,7 +158,7 @@ def test_ten_copies_with_a_retention_of_two_leave_two_old_ones(spark, frame, fol
 
 
 def test_retention_spares_copies_that_hold_files_of_another_writer(spark, plain, frame):
-    destination = RetainingDestination(spark, plain.path, keep=1)
+    destination = Destination(spark, plain.path).keeping(1)
     destination.replace(frame("id int", [(2,)]))
     plain.append(frame("id int", [(20,)]))
     for number in (3, 4, 5):

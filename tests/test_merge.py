@@ -43,7 +43,7 @@ def test_merge_replaces_values_and_rewrites_only_ranges_with_extracted_keys(spar
     destination = KeyRangeDestination(spark, f"{tmp_path}/rows", "id", width=100)
     rows = [(-100, "far", None), (1, "a", None), (2, None, None), (3, "c", None)]
     destination.replace(destination.placed(frame(stored, rows)))
-    untouched = data_files(tmp_path / "rows" / "key_div_100=-1")
+    untouched = data_files(tmp_path / "rows" / "key_div_100_mod_512=511")
     extract = frame("tier string, id int", [(None, 1), (None, 2), ("d", 4)])
 
     merge_by_key(destination, extract, "id", outcome_as="outcome")
@@ -113,6 +113,16 @@ def test_merge_that_stopped_while_switching_is_completed_by_the_next(copy, frame
     assert_rows(copy.read(), CURRENT)
 
 
+@pytest.mark.parametrize("keys_per_folder", [None, 100])
+def test_old_batches_need_not_pile_up(spark, frame, tmp_path, keys_per_folder):
+    copy = CurrentCopy(spark, f"{tmp_path}/copy", FEED, keys_per_folder, keep_batches=1)
+    copy.start_from(frame(ROW, COPY))
+    for batch in BATCHES:
+        copy.merge(frame(CHANGE, batch))
+    assert_rows(copy.read(), CURRENT)
+    assert len({file.parent for file in data_files(tmp_path / "_changes")}) == 1
+
+
 def test_empty_batch_writes_nothing(copy, frame, tmp_path):
     files = data_files(tmp_path)
     copy.merge(frame(CHANGE, []))

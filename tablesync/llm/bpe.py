@@ -27,7 +27,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
     No begin or end token is added, and nothing is cut off or padded. A special token's string
     inside a text becomes that token. Null and empty texts give no ids. Every row is encoded by
-    itself, so repeated rows stay repeated and an empty table stays empty.
+    itself, so repeated rows stay repeated and an empty table stays empty. Of equal pairs in a word
+    the leftmost merges first. An input column named like the new one is replaced.
     """
     work = sliced_function(docs.sparkSession, partial(encode_texts, vocabulary), "array<int>")
     return with_fields(docs, F.struct(work(whole_text(text)).alias("token_ids")))
@@ -37,7 +38,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
     """Add ``decoded``: the text that the ``tokenizers`` library gives for each list of ids.
 
     Special tokens are spelled out. Null and unknown ids are passed over, a null or empty list
-    gives the empty text, and bytes that are not UTF-8 become U+FFFD.
+    gives the empty text, and bytes that are not UTF-8 become U+FFFD. Rows and other columns are
+    treated as by ``encode``.
     """
     work = sliced_function(rows.sparkSession, partial(decode_ids, vocabulary), "string")
     return with_fields(rows, F.struct(work(named(ids)).alias("decoded")))

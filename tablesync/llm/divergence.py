@@ -120,7 +120,8 @@ def apply_rules(
 
     A null text is an empty one: it counts 0 of everything, has null distances and fails the base
     rules. Without references the base rules decide alone. A value equal to its limit passes.
-    Repeated rows stay repeated, and an empty table stays empty. Nothing is shuffled.
+    Repeated rows stay repeated, an empty table stays empty, and input columns named like the new
+    ones are replaced. Nothing is shuffled.
     """
     original = unused_name("original", docs.columns)
     rows = docs.select(

@@ -114,7 +114,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """Add ``lang_pred``, the likeliest language of each whole text, and ``score``, its chance.
 
     A text that is null or has no letter gets ``und`` and 0. Of languages that tie, the first by
-    name wins. Repeated rows stay repeated, and an empty table stays empty. Nothing is shuffled.
+    name wins. Repeated rows stay repeated, an empty table stays empty, and input columns named
+    like the new ones are replaced. Nothing is shuffled.
     """
     returns = "struct<lang_pred: string, score: double>"
     work = sliced_function(docs.sparkSession, model, returns, _SLICE_BYTES)

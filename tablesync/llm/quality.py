@@ -79,8 +79,8 @@ def score_quality(
     """Add ``score``, the chance that each whole text is good, and ``predicted``, 0 or 1.
 
     A score equal to the threshold counts as good. A null text scores as the empty one, all of
-    whose statistics are 0. Repeated rows stay repeated, and an empty table stays empty. Nothing is
-    shuffled.
+    whose statistics are 0. Repeated rows stay repeated, an empty table stays empty, and input
+    columns named like the new ones are replaced. Nothing is shuffled.
     """
     return with_scores(docs, partial(_scored, model), threshold, text, _SLICE_BYTES)
 

@@ -99,7 +99,8 @@ def score_toxicity(
     """Add ``score``, the chance that each whole text is toxic, and ``predicted``, 0 or 1.
 
     A score equal to the threshold counts as toxic. A text that is null or has no word scores 0.
-    Repeated rows stay repeated, and an empty table stays empty. Nothing is shuffled.
+    Repeated rows stay repeated, an empty table stays empty, and input columns named like the new
+    ones are replaced. Nothing is shuffled.
     """
     return with_scores(docs, model, threshold, text, _SLICE_BYTES)
 

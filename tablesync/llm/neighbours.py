@@ -79,7 +79,9 @@ def nearest_neighbours(
     smallest vector counts. Other columns are ignored, and an empty table gives no rows.
     """
     index = VectorIndex.build(_usable(vectors, key, vector), search)
-    asked = materialize(_usable(queries, key, vector))
+    # Routing a query costs far more than its bytes suggest, so every core gets its share of them.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    asked = materialize(_one_for_each_id(_usable(queries, key, vector)).repartition(cores))
     calibration = index.calibrate(asked)
     _log.info("searching %d leaves with %s", index.tree.leaves, calibration)
     return index.find(asked, calibration.visits)
@@ -87,7 +89,7 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table of ``id``, ``vector`` and ``leaf``, with its tree and the size of each leaf."""
+    """A stored table of ``id``, ``vector`` and ``leaf``, with its tree and its leaves' sizes."""
 
     rows: DataFrame
     tree: KMeansTree
@@ -97,7 +99,7 @@ class VectorIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, search: Search) -> VectorIndex:
-        """Index every row of a table of distinct ``id`` and finite ``vector``."""
+        """Index every ``id`` of a table by its finite ``vector``."""
         count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         dimensions = dimensions or 1
         sample = _sample(vectors, count, max(search.sample_values // dimensions, 1))
@@ -106,7 +108,7 @@ class VectorIndex:
         tree = KMeansTree.fit(_matrix(sample["vector"], dimensions), search.branching, leaf_rows)
 
         leaf_of = sliced_function(vectors.sparkSession, partial(_leaves, tree, dimensions), "int")
-        rows = materialize(vectors.withColumn("leaf", leaf_of(F.col("vector"))))
+        rows = materialize(_one_for_each_id(vectors).withColumn("leaf", leaf_of(F.col("vector"))))
         return cls(rows, tree, _counts(rows, "leaf", tree.leaves), dimensions, search)
 
     def calibrate(self, queries: DataFrame) -> Calibration:
@@ -260,12 +262,13 @@ def _short_list(
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     values = F.col("vector")
     finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
-    return (
-        rows.select(named(key).cast("long").alias("id"), named(vector).alias("vector"))
-        .where(F.col("id").isNotNull() & finite & F.exists(values, lambda value: value != 0))
-        .groupBy("id")
-        .agg(F.min("vector").alias("vector"))
-    )
+    chosen = rows.select(named(key).cast("long").alias("id"), named(vector).alias("vector"))
+    not_zero = F.exists(values, lambda value: value != 0)
+    return chosen.where(F.col("id").isNotNull() & finite & not_zero)
+
+
+def _one_for_each_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _sample(rows: DataFrame, count: int, most: int) -> pa.Table:
@@ -277,7 +280,8 @@ def _sample(rows: DataFrame, count: int, most: int) -> pa.Table:
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Return vectors as rows of doubles. Components that no indexed vector has add nothing."""
-    values, offsets = from_lists(lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists)
+    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    values, offsets = from_lists(whole)
     lengths = np.diff(offsets)
     matrix = np.zeros((len(lengths), max(lengths.max(initial=0), dimensions)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values

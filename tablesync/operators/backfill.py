@@ -47,13 +47,13 @@ def backfill(
         # A transform may combine rows, so it has to see one window at a time.
         loads = (load_window(table, column, one, destination, shape, run_time) for one in windows)
         return sum(loads, Receipt(0))
-    labelled = label_windows(table, column, windows, shape.mapping, destination.column)
-    zero_dates = table.count_zero_dates(shape.sources, Selection(column, windows.span))
+    extract = table.extract(shape.sources, Selection(column, windows.span))
+    labelled = label_windows(extract.rows, column, windows, shape.mapping, destination.column)
 
     def measure(staged: Destination) -> Receipt:
         written = staged.read(labelled.drop(destination.column).schema)
         measured = written.select(*receipt_measures(written, shape.name_of(column))).first()
-        return Receipt(**measured.asDict(), run_time=run_time, zero_dates=zero_dates)
+        return Receipt(**measured.asDict(), run_time=run_time, zero_dates=extract.zero_dates())
 
     receipt = destination.replace_partitions(labelled, (one.start for one in windows), measure)
     LoadedWindows(windows, column, shape.mapping, receipt).record_in(destination)
@@ -61,10 +61,9 @@ def backfill(
 
 
 def label_windows(
-    table: Table, column: str, windows: WindowSeries, mapping: ColumnMapping, label: str
+    rows: DataFrame, column: str, windows: WindowSeries, mapping: ColumnMapping, label: str
 ) -> DataFrame:
     """Return the mapped rows of all windows, each with the start of its window as ``label``."""
-    rows = table.read_window(column, windows.span)
     start = unused_name(label, [*rows.columns, *(target or "" for _, target in mapping)])
     labelled = windows.label(rows, time_of(rows.schema, column), start)
     mapped = map_columns(labelled, mapping, keep=[start])

@@ -1,6 +1,8 @@
 """Single loads. Each is one scan, filter, projection and write, with no shuffle."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,22 +14,16 @@ from tablesync.operators.mapping import Shape
 from tablesync.operators.records import LoadedWindows, Receipt
 from tablesync.sinks.destination import Destination
 from tablesync.sinks.partitioned import WindowedDestination
-from tablesync.sources.base import Selection, Table
+from tablesync.sources.base import Extract, Selection, Table
 
 
 def load_full(
     table: Table, destination: Destination, shape: Shape = Shape(), run_time: datetime | None = None
 ) -> Receipt:
     """Replace the destination with the whole table. If that fails, the old copy stays."""
-    zero_dates = table.count_zero_dates(shape.sources)
-    rows, measured = _observed(shape.apply(table.read()))
-
-    def attach_receipt(staged: Destination) -> Receipt:
-        receipt = Receipt(**measured.get, run_time=run_time, zero_dates=zero_dates)
-        receipt.store_in(staged)
-        return receipt
-
-    return destination.replace(rows, attach_receipt)
+    rows, receipt = _observed(table.extract(shape.sources), shape, run_time)
+    destination.replace(rows, before_switch=lambda staged: receipt().store_in(staged))
+    return receipt()
 
 
 def load_window(
@@ -43,13 +39,8 @@ def load_window(
     The column need not be mapped. An empty window is a valid result and leaves a readable folder.
     The window is entered in the destination's record once its rows are in place.
     """
-    extract = shape.apply(table.read_window(column, window))
-    zero_dates = table.count_zero_dates(shape.sources, Selection(column, window))
-    rows, measured = _observed(extract, shape.name_of(column))
-    destination.write_partition(window.start, rows)
-    receipt = Receipt(**measured.get, run_time=run_time, zero_dates=zero_dates)
-    LoadedWindows(WindowSeries(window, 1), column, shape.mapping, receipt).record_in(destination)
-    return receipt
+    extract = table.extract(shape.sources, Selection(column, window))
+    return _add(extract, column, window, destination, shape, run_time)
 
 
 def load_snapshot(
@@ -60,12 +51,7 @@ def load_snapshot(
     run_time: datetime | None = None,
 ) -> Receipt:
     """Add a copy of the whole table, labelled with the start of the window that let it pass."""
-    zero_dates = table.count_zero_dates(shape.sources)
-    rows, measured = _observed(shape.apply(table.read()))
-    destination.write_partition(gate.start, rows)
-    receipt = Receipt(**measured.get, run_time=run_time, zero_dates=zero_dates)
-    LoadedWindows(WindowSeries(gate, 1), None, shape.mapping, receipt).record_in(destination)
-    return receipt
+    return _add(table.extract(shape.sources), None, gate, destination, shape, run_time)
 
 
 def receipt_measures(rows: DataFrame, time_column: str | None) -> list[Column]:
@@ -78,7 +64,28 @@ def receipt_measures(rows: DataFrame, time_column: str | None) -> list[Column]:
     return measures
 
 
-def _observed(rows: DataFrame, time_column: str | None = None) -> tuple[DataFrame, Observation]:
+def _add(
+    extract: Extract,
+    column: str | None,
+    window: TimeWindow,
+    destination: WindowedDestination,
+    shape: Shape,
+    run_time: datetime | None,
+) -> Receipt:
+    rows, receipt = _observed(extract, shape, run_time, column and shape.name_of(column))
+    destination.write_partition(window.start, rows)
+    LoadedWindows(WindowSeries(window, 1), column, shape.mapping, receipt()).record_in(destination)
+    return receipt()
+
+
+def _observed(
+    extract: Extract, shape: Shape, run_time: datetime | None, time_column: str | None = None
+) -> tuple[DataFrame, Callable[[], Receipt]]:
     """Have rows measured while they are written, so that their receipt costs no second read."""
-    observation = Observation()
-    return rows.observe(observation, *receipt_measures(rows, time_column)), observation
+    rows, observation = shape.apply(extract.rows), Observation()
+
+    @cache
+    def receipt() -> Receipt:
+        return Receipt(**observation.get, run_time=run_time, zero_dates=extract.zero_dates())
+
+    return rows.observe(observation, *receipt_measures(rows, time_column)), receipt

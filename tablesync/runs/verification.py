@@ -70,7 +70,8 @@ def _extracts(runner: Runner, load: Load, since: datetime) -> Iterator[tuple[Sta
                 yield [window.start], with_new_column(rows, label, timestamp(window.start))
         else:
             starts = [window.start for window in past.windows]
-            yield starts, label_windows(load.table, past.column, past.windows, past.mapping, label)
+            rows = load.table.read_window(past.column, past.windows.span)
+            yield starts, label_windows(rows, past.column, past.windows, past.mapping, label)
 
 
 def _stored_checksums(destination: Destination, starts: Starts, columns: list[str]) -> dict:

@@ -1,7 +1,7 @@
 """What a load needs from a source."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from functools import reduce
 from operator import or_
 from typing import Literal, NamedTuple
@@ -33,6 +33,13 @@ class Measure(NamedTuple):
     window: TimeWindow | None = None
 
 
+class Extract(NamedTuple):
+    """The rows of a load, and a way to ask, once they are written, how many dates were zero."""
+
+    rows: DataFrame
+    zero_dates: Callable[[], int]
+
+
 class Table(ABC):
     """One source table, which knows the cheapest way to read all of itself or one window."""
 
@@ -48,6 +55,10 @@ class Table(ABC):
         """Return the rows whose ``column``, named in any case, lies in ``window``."""
         return self.read_any([Selection(column, window)])
 
+    def extract(self, columns: Sequence[str] | None, among: Selection | None = None) -> Extract:
+        """Return all rows, or a selection, for a load that uses some ``columns`` or all of them."""
+        return Extract(self.read_window(*among) if among else self.read(), lambda: 0)
+
     def read_any(self, selections: Sequence[Selection]) -> DataFrame:
         """Return, once, the rows that are in any of some selections."""
         tests = (window.selects(time_field(self.schema, column)) for column, window in selections)
@@ -63,19 +74,12 @@ class Table(ABC):
 
     def read_first(self, order_by: str, count: int, among: Selection | None = None) -> DataFrame:
         """Return the ``count`` rows that come first by a column, nulls before all others."""
-        rows = self.read_window(*among) if among else self.read()
-        return rows.orderBy(named(order_by)).limit(count)
+        return self.extract(None, among).rows.orderBy(named(order_by)).limit(count)
 
     def measure(self, measures: Sequence[Measure]) -> DataFrame:
         """Return one row with a column for each measure; times are ``timestamp_ntz``."""
         return self.read().agg(*map(self._aggregate, measures))
 
-    def count_zero_dates(
-        self, columns: Sequence[str] | None, among: Selection | None = None
-    ) -> int:
-        """Count the values of some columns, or of all, that are read as null for being no date."""
-        return 0
-
     def scan_for(self, column: str) -> Hashable | None:
         """Name the scan that a window on ``column`` may need, if loads do well to share it."""
         return None

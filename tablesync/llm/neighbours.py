@@ -143,8 +143,8 @@ class VectorIndex:
         """Let each query search its best ``visits`` leaves, and more if they hold too few rows."""
         spark, block = self.rows.sparkSession, self.search.block_rows
         starts = offsets_of(self.leaf_sizes)
-        cells = int(max(-(-starts[-1] // block), 1))
-        cell_of = np.unique(starts[:-1] * cells // (starts[-1] + 1), return_inverse=True)[1]
+        cell_rows = (starts[-1] + 1) / np.ceil((starts[-1] + 1) / block)
+        cell_of = np.unique(starts[:-1] // cell_rows, return_inverse=True)[1]
         router = _Router(self.tree, self.leaf_sizes, cell_of, self.dimensions, visits, self.search)
         route = sliced_function(spark, router, _VISITS, _ELEMENTS_AT_ONCE)
         visitors = materialize(queries.select("id", "vector", F.inline(route(F.col("vector")))))

@@ -23,7 +23,7 @@ from tablesync.llm import json_values
 from tablesync.llm.execution import sliced_function
 from tablesync.llm.json_values import Schema, canonical
 from tablesync.llm.skew import numbered, salt_of
-from tablesync.session import materialize
+from tablesync.session import materialize, materialized
 
 TOOL_ROLE = "tool"
 ITEMS_PER_PART = 1000
@@ -57,38 +57,29 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Schema]) -> DataF
     """
     for schema in schemas.values():
         json_values.check_schema(schema)
-    rows = _normalised(messages)
-    is_result = F.col("role").eqNullSafe(TOOL_ROLE)
+    rows, is_result = _normalised(messages), F.col("role").eqNullSafe(TOOL_ROLE)
     check = sliced_function(rows.sparkSession, partial(_checked, schemas), _CHECKED_CALLS_DDL)
-    calls = materialize(
-        rows.where(F.size("tool_calls") > 0)
-        .select("conversation", "turn", "digest", F.posexplode(check(F.to_json("tool_calls"))))
-        .select("conversation", "col.*", _place(F.col("pos") + 1).alias("place"))
-    )
-    results = rows.where(is_result).withColumn("place", _place(F.lit(0)))
-    identifiers = materialize(_identifiers(calls, results))
-
     write = sliced_function(rows.sparkSession, _canonical_texts, "string")
 
-    def written(kind: str, *fields: str) -> Column:
+    def items(kind: str, source: DataFrame, *fields: str) -> DataFrame:
         item = F.struct(F.lit(kind).alias("type"), F.col("text").alias("content"), *fields)
-        return write(F.to_json(item, {"ignoreNullFields": "false"}))
-
-    plain = rows.where(~is_result).withColumns(
-        {
-            "place": _place(F.lit(0)),
-            "json": written("message", "role"),
-            "problems": F.array().cast("array<string>"),
-        }
+        text = write(F.to_json(item, {"ignoreNullFields": "false"})) if fields else F.col("json")
+        described = F.lit(kind).alias("kind"), text.alias("json"), "problems"
+        return source.select("conversation.conv_id", "place", *described)
+
+    checked = (
+        rows.where(F.size("tool_calls") > 0)
+        .select("conversation", "turn", "digest", F.posexplode(check(F.to_json("tool_calls"))))
+        .select("conversation", "col.*", _place(F.col("pos") + 1).alias("place"))
     )
-    answers = _linked_results(results, identifiers)
-    items = {
-        "message": plain,
-        "tool_call": _linked_calls(calls, identifiers),
-        "tool_result": answers.withColumn("json", written("tool_result", "call_id")),
-    }
-    columns = ["conversation.conv_id", "place", "kind", "json", "problems"]
-    return union_all([each.withColumn("kind", F.lit(kind)).select(columns) for kind, each in items.items()])
+    placed = rows.withColumn("place", _place(F.lit(0)))
+    results = placed.where(is_result)
+    with materialized(checked) as calls, materialized(_identifiers(calls, results)) as identifiers:
+        asked = items("tool_call", _linked_calls(calls, identifiers))
+        answered = items("tool_result", _linked_results(results, identifiers), "call_id")
+        linked = materialize(asked.union(answered))
+    plain = placed.where(~is_result).withColumn("problems", F.array().cast("array<string>"))
+    return items("message", plain, "role").union(linked)
 
 
 def serialise_conversations(items: DataFrame, items_per_part: int = ITEMS_PER_PART) -> DataFrame:
@@ -98,7 +89,8 @@ def serialise_conversations(items: DataFrame, items_per_part: int = ITEMS_PER_PA
     ``problems`` and ``json``. A conversation of more than ``items_per_part`` items is written in
     several parts, numbered from 0. An item that is repeated exactly is written once.
     """
-    items = items.select(F.struct("conv_id").alias("conversation"), "place", "kind", "json", "problems")
+    conversation = F.struct("conv_id").alias("conversation")
+    items = items.select(conversation, "place", "kind", "json", "problems")
     sizes = items.groupBy("conversation").count()
     long = materialize(sizes.where(F.col("count") > items_per_part).drop("count"))
     parts = items.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
@@ -194,7 +186,8 @@ def _uses(calls: DataFrame) -> DataFrame:
 
 def _with_firsts(rows: DataFrame, identifiers: DataFrame) -> DataFrame:
     salted = rows.withColumn("salt", salt_of("place"))
-    return salted.join(identifiers.hint("shuffle_hash"), ["conversation", "call_id", "salt"], "left")
+    keys = ["conversation", "call_id", "salt"]
+    return salted.join(identifiers.hint("shuffle_hash"), keys, "left")
 
 
 def _linked_calls(calls: DataFrame, identifiers: DataFrame) -> DataFrame:
@@ -218,7 +211,8 @@ def _linked_results(results: DataFrame, identifiers: DataFrame) -> DataFrame:
         no_call=F.isnull("first_call"), repeated_result=F.col("first_result") != F.col("place")
     )
     after_call = F.coalesce(F.concat("first_call", "place"), "place")
-    return _with_firsts(results, identifiers).withColumns({"problems": problems, "place": after_call})
+    linked = _with_firsts(results, identifiers)
+    return linked.withColumns({"problems": problems, "place": after_call})
 
 
 def _flagged(**conditions: Column) -> Column:
@@ -231,10 +225,11 @@ def _canonical_texts(texts: pa.Array) -> pa.Array:
 
 def _checked(schemas: Mapping[str, Schema], messages: pa.Array) -> pa.Array:
     lists = (json.loads(calls or "[]") for calls in messages.to_pylist())
-    return pa.array([_ordered([_call(schemas, **c) for c in each]) for each in lists], _CHECKED_CALLS)
+    checked = [_ordered([_call(schemas, call or {}) for call in calls]) for calls in lists]
+    return pa.array(checked, _CHECKED_CALLS)
 
 
-def _call(schemas: Mapping[str, Schema], **call: str) -> dict:
+def _call(schemas: Mapping[str, Schema], call: Mapping[str, str]) -> dict:
     """Check and write one call. Arguments that cannot be parsed are kept as a string."""
     call_id, name, arguments = call.get("id"), call.get("name"), call.get("arguments")
     problems = ["missing_id"] * (call_id is None) + ["unknown_tool"] * (name not in schemas)

@@ -1,8 +1,8 @@
 """Keeping one current row for each key: merges, change feeds and differences between copies.
 
 A merge takes the same steps at every size. It stores its batch, so that Spark knows whether that
-can be broadcast; stored rows then pass through without a shuffle. An undivided destination is
-switched as a whole, and of a partitioned one only the folders that the batch's keys concern.
+can be broadcast; stored rows then need not be shuffled or sorted by key. An undivided destination
+is switched as a whole, and of a partitioned one only the folders that the batch's keys concern.
 """
 
 from collections.abc import Callable, Sequence

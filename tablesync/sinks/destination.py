@@ -153,8 +153,9 @@ class Destination:
 
     def rewrite(self, change_rows: Rewrite) -> None:
         """Replace all rows by what ``change_rows`` makes of them, keeping columns and notes."""
-        rows = change_rows(self.recover().read())
-        self._admit(rows.schema)
+        stored = self.recover().read()
+        rows = change_rows(stored)
+        self._admit(rows.schema, stored.schema)
         self.replace(rows, self.copy_notes_to)
 
     def rewrite_parts(self, parts: Collection, change_rows: Rewrite) -> None:
@@ -243,10 +244,10 @@ class Destination:
             self._stage_schema_file(rows.schema, folder)
         return before_switch(self._at(folder)) if before_switch else None
 
-    def _admit(self, offered: StructType) -> StructType:
+    def _admit(self, offered: StructType, stored: StructType | None = None) -> StructType:
         """Check columns that are about to be added, and return the schema with them."""
         self.require_own_layout()
-        stored = self.schema()
+        stored = stored or self.schema()
         refuse = clashing_columns if self._allow_column_changes else differing_columns
         if refused := refuse(stored, offered):
             raise SchemaMismatch(self.path, refused)

@@ -146,7 +146,8 @@ class PartitionedDestination(Destination):
 
     def rewrite_parts(self, parts: Collection, change_rows: Rewrite) -> None:
         """Rewrite the partitions ``parts``, and any others that their changed rows move into."""
-        change, _ = self._stage_partitions(change_rows(self.recover().read_partitions(parts)))
+        stored = self.recover().read_partitions(parts)
+        change, _ = self._stage_partitions(change_rows(stored), stored=stored.schema)
         entered = {self._value_of(name) for name in change.staged.names()} - set(parts)
         if self._stored_names(entered):
             self._writer(self.read_partitions(entered)).mode("append").parquet(change.staged.uri)
@@ -177,9 +178,13 @@ class PartitionedDestination(Destination):
         return super()._writer(gathered, arranged).partitionBy(self.column)
 
     def _stage_partitions(
-        self, rows: DataFrame, before_switch: BeforeSwitch | None = None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        before_switch: BeforeSwitch | None = None,
+        arranged: bool = False,
+        stored: StructType | None = None,
     ) -> tuple[Change, Any]:
-        schema, change = self._admit(rows.schema), self._begin_change()
+        schema, change = self._admit(rows.schema, stored), self._begin_change()
         result = self._stage(rows, change.staged, before_switch, arranged)
         if change.staged.count(VISIBLE) == 0:
             # The destination has to stay readable even if its last partition goes.

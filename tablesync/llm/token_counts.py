@@ -26,12 +26,13 @@ from tablesync.llm.vocabulary import Vocabulary
 TABLE_ENTRIES = 1 << 16
 CACHE_ENTRIES = 1 << 19
 LONGEST_CACHED = 64
+MERGED_AT_ONCE = 32
 
 # A key is a pre-token's own bytes and their number, in two machine words, so it is never mistaken.
 KEY_BYTES = 15
 
 _SUMMARY = "words array<binary>, counts array<long>"
-_MERGED_AT_ONCE = 8
+_FILES_PER_SUMMARY = 16
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -54,8 +55,8 @@ def frequent_lengths(
 ) -> LengthTable:
     """Find up to ``entries`` frequent pre-tokens in all of ``docs`` and encode them once.
 
-    Each task sums up what it read in one row of bounded size. These summaries are merged in a
-    tree, so that only a handful of them is collected.
+    Each task sums up many files in one row of bounded size. At most ``MERGED_AT_ONCE`` of these
+    summaries are collected; more than that are first merged in a tree.
     """
     spark = docs.sparkSession
     splitter = share(spark, vocabulary.splitter)
@@ -68,10 +69,12 @@ def frequent_lengths(
         rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
         return _summary(map(_unpacked, rows), entries)
 
-    summaries = docs.select(whole_text(text)).mapInArrow(summarise, _SUMMARY)
-    for width in _tree_widths(spark.sparkContext.defaultParallelism):
-        branch = F.pmod(F.spark_partition_id(), F.lit(width))
-        summaries = summaries.repartitionById(width, branch).mapInArrow(merge, _SUMMARY)
+    tasks = max(spark.sparkContext.defaultParallelism, len(docs.inputFiles()) // _FILES_PER_SUMMARY)
+    summaries = docs.select(whole_text(text)).coalesce(tasks).mapInArrow(summarise, _SUMMARY)
+    while tasks > MERGED_AT_ONCE:
+        tasks = -(-tasks // MERGED_AT_ONCE)
+        branch = F.pmod(F.spark_partition_id(), F.lit(tasks))
+        summaries = summaries.repartitionById(tasks, branch).mapInArrow(merge, _SUMMARY)
     words = [_unpacked(row)["word"] for row in merge(summaries.toArrow().to_batches())]
     frequent = words[0].combine_chunks() if words else pa.array([], pa.binary())
     return LengthTable.of(frequent, encode_words(vocabulary, frequent).value_lengths().to_numpy())
@@ -182,11 +185,3 @@ def _summary(tallies: Iterable[pa.Table], entries: int) -> Iterator[pa.RecordBat
 
 def _unpacked(summary: pa.RecordBatch) -> pa.Table:
     return pa.table({"word": summary["words"].flatten(), "count": summary["counts"].flatten()})
-
-
-def _tree_widths(tasks: int) -> Iterator[int]:
-    """Yield the number of summaries that each level of the tree leaves."""
-    yield tasks
-    while tasks > _MERGED_AT_ONCE:
-        tasks = -(-tasks // _MERGED_AT_ONCE)
-        yield tasks

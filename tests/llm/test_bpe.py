@@ -135,7 +135,9 @@ def test_the_table_finds_exactly_the_short_words_that_it_was_given(stored, other
     assert table.look_up(pa.array(asked, pa.binary())).tolist() == expected
 
 
-def test_the_table_holds_what_is_frequent_in_all_partitions_together(spark):
+@pytest.mark.parametrize("merged_at_once", [2, 1000], ids=["in a tree", "collected"])
+def test_the_table_holds_what_is_frequent_in_all_partitions(spark, monkeypatch, merged_at_once):
+    monkeypatch.setattr(token_counts, "MERGED_AT_ONCE", merged_at_once)
     texts = [f" zqzq zqzq kxkx kxkx own{letter * 3}" for letter in string.ascii_lowercase]
     docs, tokens = documents(spark, texts).repartition(5), vocabulary(jobs.BYTE_TOKENIZER)
     table = frequent_lengths(docs, tokens, entries=2)

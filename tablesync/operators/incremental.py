@@ -40,19 +40,14 @@ def append_new_keys(rows: DataFrame, key: str, destination: Destination) -> None
     The rows are fetched once.
     """
     keys = named(key)
-
-    def key_range(fetched: DataFrame) -> list:
-        *bounds, keyless = fetched.agg(F.min(keys), F.max(keys), F.count_if(keys.isNull())).first()
+    with materialized(rows) as fetched:
+        measures = F.min(keys), F.max(keys), F.count_if(keys.isNull())
+        lowest, highest, keyless = fetched.agg(*measures).first()
         if keyless:
             raise TableSyncError(f"{keyless} rows have no {key}, so they would land every time")
-        return bounds
-
-    if not destination.recover().exists():
-        destination.replace(rows, before_switch=lambda staged: key_range(staged.read()))
-        return
-    with materialized(rows) as fetched:
-        lowest, highest = key_range(fetched)
-        if lowest is not None:
+        if not destination.recover().exists():
+            destination.append(fetched)
+        elif lowest is not None:
             landed = destination.read().where(keys.between(lowest, highest))
             destination.append(fetched.join(landed, key, "left_anti"))
 

@@ -201,9 +201,12 @@ class Runner:
         destination = self.destination(load)
         past = loaded_windows(destination, since, until)
         recorded = {window.start for each in past for window in each.windows}
-        for start in set(destination.window_starts()) - recorded:
+        for start in sorted(set(destination.window_starts()) - recorded, reverse=True):
             if since <= start < min(until, load.window.start):
-                raise RecordConflict(f"the window from {start} of load {load.id} is not on record")
+                raise RecordConflict(
+                    f"the window from {start} of load {load.id} is not on record; "
+                    "begin after it, or move the load back and catch up"
+                )
         if past and (how := self._contradiction(load, past)):
             raise RecordConflict(f"load {load.id} was last carried out {how}")
         return past

@@ -26,7 +26,7 @@ from tablesync.storage import StoragePath
 CHANGES_FOLDER = "_changes"
 
 # How long a reader waits for a switch to end, and how often it looks.
-PATIENCE_SECONDS = 300
+PATIENCE_SECONDS = 60
 POLL_SECONDS = 0.2
 
 _PREVIOUS = "previous"

@@ -5,7 +5,8 @@ inequality two fingerprints are at least as far apart as any two entries of thei
 is discarded when its largest coordinate difference exceeds the limit. Survivors are verified.
 
 Distances to pivots crowd around 32 and cannot divide a corpus among tasks. The table is therefore
-sharded by blocks of bits, such that fingerprints within the limit share at least one shard.
+sharded by blocks of bits, such that fingerprints within the limit share at least one shard. A
+crowded shard is sharded again by its other bits, and what stays crowded is cut into pieces.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,7 +25,7 @@ from tablesync.functions.columns import named, row_hash
 from tablesync.llm.components import local_roots, smallest_reachable
 from tablesync.llm.execution import ship_library, sliced_function, whole_text
 from tablesync.llm.skew import salt_of, with_group_minimum
-from tablesync.session import materialize, materialized
+from tablesync.session import collect_small, materialize, materialized
 
 BITS = 64
 HASH_SEED = 42
@@ -39,6 +40,10 @@ PIVOTS = np.array(
 SHARD_ROWS = 64
 MOST_SHARDS_EACH = 256
 
+# A shard of more than so many pieces is sharded again, up to so many times.
+MOST_PIECES = 12
+REFINEMENTS = 2
+
 _SHINGLES_AT_ONCE = 1 << 15
 _PIVOTS_AT_ONCE = 8
 
@@ -118,10 +123,9 @@ def fingerprint_links(fingerprints: DataFrame, nearness: Nearness) -> DataFrame:
     """
     ship_library(fingerprints.sparkSession)
     masks = shard_masks(fingerprints.count(), nearness.max_distance)
-    shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    sharded = fingerprints.select(F.explode(F.array(*shards)).alias("shard"), "fingerprint")
+    masked = fingerprints.select(F.explode(_listed(masks)).alias("mask"), "fingerprint")
     return (
-        _in_bounded_shards(sharded, nearness.piece_rows)
+        _in_bounded_shards(masked, nearness)
         .repartition("shard")
         .sortWithinPartitions("shard", F.bit_count("fingerprint"))
         .mapInArrow(partial(_link_shards, nearness.max_distance), "one long, other long")
@@ -141,9 +145,7 @@ def shard_masks(fingerprints: int, max_distance: int) -> list[int]:
         and comb(blocks + 1, max_distance) <= MOST_SHARDS_EACH
     ):
         blocks += 1
-    block_masks = [sum(1 << bit for bit in range(first, BITS, blocks)) for first in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(block_masks, blocks - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return [sum(chosen) for chosen in combinations(_blocks(-1, blocks), blocks - max_distance)]
 
 
 def pivot_table(fingerprints: np.ndarray) -> np.ndarray:
@@ -152,12 +154,13 @@ def pivot_table(fingerprints: np.ndarray) -> np.ndarray:
 
 
 def surviving_pairs(
-    table: np.ndarray, shards: np.ndarray, max_distance: int
+    table: np.ndarray, shards: np.ndarray, roots: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the pairs of a shard whose coordinates all differ by at most ``max_distance``.
 
     The columns are in order of shard and first coordinate, so each is held against its successors
-    only until that coordinate alone rules them out.
+    only until that coordinate alone rules them out. Pairs that have the same ``roots`` by the time
+    of their turn are connected already, and are passed over.
     """
     left, gap = np.arange(len(shards)), 0
     while len(left):
@@ -165,7 +168,7 @@ def surviving_pairs(
         left = left[left + gap < len(shards)]
         in_reach = table[0, left + gap] - table[0, left] <= max_distance
         left = left[in_reach & (shards[left + gap] == shards[left])]
-        survivors = left
+        survivors = left[roots[left] != roots[left + gap]]
         for first in range(0, len(table), _PIVOTS_AT_ONCE):
             rows = table[first : first + _PIVOTS_AT_ONCE]
             differences = np.abs(rows.take(survivors, axis=1) - rows.take(survivors + gap, axis=1))
@@ -201,27 +204,53 @@ def _fingerprints(nearness: Nearness, texts: pa.Array) -> pa.Array:
     return pa.array([fingerprint_of(text, nearness.shingle_words) for text in encoded], pa.int64())
 
 
-def _in_bounded_shards(sharded: DataFrame, piece_rows: int) -> DataFrame:
-    """Cut each crowded shard into pieces, and make a shard of every two of its pieces."""
-    sizes = sharded.groupBy("shard").count().where(F.col("count") > 2 * piece_rows)
-    pieces = F.ceil(F.col("count") / piece_rows).alias("pieces")
-    crowded = materialize(sizes.select("shard", pieces))
+def _blocks(mask: int, count: int) -> list[int]:
+    """Deal the bits of a signed mask into ``count`` masks."""
+    bits = [bit for bit in np.left_shift(1, np.arange(BITS)).tolist() if mask & bit]
+    return [sum(bits[first::count]) for first in range(count)]
+
+
+def _listed(masks: list[int]) -> Column:
+    return F.lit(masks).cast("array<long>")
+
+
+def _in_bounded_shards(
+    masked: DataFrame, nearness: Nearness, refinements: int = REFINEMENTS
+) -> DataFrame:
+    """Return ``shard`` and ``fingerprint``, in shards of at most about twice ``piece_rows``."""
+    shared_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    sharded = masked.withColumn("shard", F.xxhash64("mask", shared_bits))
+    pieces = F.ceil(F.count("*") / nearness.piece_rows).alias("pieces")
+    crowded = materialize(sharded.groupBy("shard", "mask").agg(pieces).where("pieces > 2"))
+    sized = sharded.join(crowded, ["shard", "mask"], "left")
+    too_many = F.col("pieces") > MOST_PIECES
+    coarse = collect_small(crowded.where(too_many).select("mask").distinct(), "masks")
+    if not coarse or not refinements:
+        return _in_pairs_of_pieces(sized)
+
+    # Fingerprints that are near and equal under a mask are also equal in a block of the other bits.
+    masks, count = [mask for (mask,) in coarse], nearness.max_distance + 1
+    longer = F.array(*(_listed([mask | bits for bits in _blocks(~mask, count)]) for mask in masks))
+    finer = F.when(too_many, F.map_from_arrays(_listed(masks), longer)[F.col("mask")])
+    refined = sized.select(F.explode(finer.otherwise(F.array("mask"))).alias("mask"), "fingerprint")
+    return _in_bounded_shards(refined, nearness, refinements - 1)
+
+
+def _in_pairs_of_pieces(sized: DataFrame) -> DataFrame:
+    """Make a shard of every two ``pieces`` of a crowded one, and leave the others as they are."""
     own = F.pmod(F.xxhash64("fingerprint"), "pieces")
     partners = F.array_remove(F.sequence(F.lit(0), F.col("pieces") - 1), own)
     pair = F.xxhash64("shard", F.least(own, "partner"), F.greatest(own, "partner"))
-    return (
-        sharded.join(crowded, "shard", "left")
-        .withColumn("partner", F.explode_outer(partners))
-        .select(pair.alias("shard"), "fingerprint")
-    )
+    paired = sized.withColumn("partner", F.explode_outer(partners))
+    return paired.select(pair.alias("shard"), "fingerprint")
 
 
 def _link_shards(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shards, signed in _whole_shards(batches):
         prints, roots = signed.view(np.uint64), np.arange(len(signed))
-        for left, right in surviving_pairs(pivot_table(prints), shards, max_distance):
+        for left, right in surviving_pairs(pivot_table(prints), shards, roots, max_distance):
             near = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
-            roots = local_roots(roots, left[near], right[near])
+            roots[:] = local_roots(roots, left[near], right[near])
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         yield pa.record_batch([signed[linked], signed[roots[linked]]], ["one", "other"])
 

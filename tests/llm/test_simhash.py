@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tablesync.llm import jobs
 from tablesync.llm.components import local_roots, smallest_reachable
 from tablesync.llm.simhash import (
     Nearness,
+    _in_bounded_shards,
     drop_near_duplicates,
     fingerprint_links,
     fingerprint_of,
@@ -22,7 +24,7 @@ from tablesync.llm.simhash import (
     shard_masks,
     surviving_pairs,
 )
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, values
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, with_clashes
 
 
@@ -70,7 +72,7 @@ def test_a_very_long_text_is_fingerprinted_whole():
 def test_pivots_discard_nearly_all_far_pairs_and_no_near_one():
     prints = np.array(clustered_prints(1, 500)).view(np.uint64)
     prints = prints[np.argsort(np.bitwise_count(prints))]
-    found = surviving_pairs(pivot_table(prints), np.zeros(len(prints)), 4)
+    found = surviving_pairs(pivot_table(prints), np.zeros(len(prints)), np.arange(len(prints)), 4)
     survivors = {pair for ends in found for pair in zip(*(prints[end].tolist() for end in ends))}
     assert set(near_pairs(prints.tolist())) <= survivors <= set(near_pairs(prints.tolist(), 16))
 
@@ -87,7 +89,7 @@ def test_shards_stay_small_as_the_corpus_grows():
         assert corpus / 2**bits < 128
 
 
-@pytest.mark.parametrize(("distance", "piece_rows"), [(4, 1024), (4, 8), (1, 8)])
+@pytest.mark.parametrize(("distance", "piece_rows"), [(4, 1024), (4, 30), (4, 2), (1, 2)])
 def test_links_connect_exactly_the_chains_of_near_fingerprints(frame, distance, piece_rows):
     prints = clustered_prints(2, 700)
     stored = frame("fingerprint bigint", [(each,) for each in prints])
@@ -95,6 +97,14 @@ def test_links_connect_exactly_the_chains_of_near_fingerprints(frame, distance,
     assert plain_roots(links.collect()) == plain_roots(near_pairs(prints, distance))
 
 
+def test_a_shard_with_most_of_the_rows_is_divided_without_multiplying_them(spark):
+    crowded = F.xxhash64("id").bitwiseAND(~shard_masks(3000, 4)[0]).alias("fingerprint")
+    masked = spark.range(3000).select(F.lit(shard_masks(3000, 4)[0]).alias("mask"), crowded)
+    sharded = _in_bounded_shards(masked, Nearness(piece_rows=10))
+    sizes = values(sharded.groupBy("shard").count(), "count")
+    assert sum(sizes) == 5 * 3000 and max(sizes) <= 20
+
+
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 20))))
 def test_a_task_finds_the_roots_of_its_own_links(links):
     left, right = np.array(links, np.int64).reshape(-1, 2).T

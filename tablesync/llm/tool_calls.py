@@ -48,8 +48,8 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Schema]) -> DataF
     Nothing is dropped for being faulty. Calls can have the problems ``missing_id``,
     ``repeated_id`` (the first call of an identifier owns it), ``unknown_tool``,
     ``malformed_arguments``, ``path: keyword`` for each broken schema rule, ``cycle``,
-    ``unresolved_reference`` and ``no_result``. Results can have ``repeated_result`` and
-    ``no_call``; such a result stays where it was.
+    ``unresolved_reference`` and ``no_result``. Results can have ``repeated_result``, or
+    ``no_call``, in which case they stay where they were.
 
     A null ``conv_id`` is a conversation of its own, null turns come last, and a null role or text
     is written as null. Messages with the same turn are ordered by a hash of their content.

@@ -8,6 +8,7 @@ import pytest
 from tablesync.errors import TableSyncError, TooManyRows
 from tablesync.session import (
     SCRATCH_SETTING,
+    ScratchTable,
     collect_small,
     materialized,
     scratch_folder,
@@ -40,8 +41,20 @@ def test_scratch_tables_lie_in_the_shared_folder_for_the_length_of_a_block(spark
     assert data_files(shared) == before
 
 
-def test_a_cluster_without_a_shared_folder_gets_no_local_one():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    shared = Path(spark.conf.get(SCRATCH_SETTING))
+    before, rows = data_files(shared), spark.range(1, numPartitions=1)
+    with ScratchTable() as state:
+        for _ in range(3):
+            rows = state.replace(rows.selectExpr("id + 1 AS id"))
+            assert len(data_files(shared) - before) == 1
+        assert values(rows, "id") == [3]
+    assert data_files(shared) == before
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
+    cluster = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(TableSyncError, match=SCRATCH_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "anything")
 

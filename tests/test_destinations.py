@@ -285,6 +285,18 @@ def test_flat_windows_are_replaced_alone_and_show_no_label(spark, frame, tmp_pat
     assert untouched < data_files(tmp_path / "flat")
 
 
+@pytest.mark.parametrize("renames", range(6))
+def test_a_flat_window_that_stops_while_switching_is_never_doubled(spark, tmp_path, renames):
+    path, rows = f"{tmp_path}/flat", spark.range(2, numPartitions=2)
+    for day in (8, 9):
+        FlatWindowedDestination(spark, path).write_partition(march(day), rows)
+    with stopped_after_renames(renames):
+        FlatWindowedDestination(spark, path).write_partition(march(9), rows)
+    assert spark.read.parquet(path).count() <= 4
+    FlatWindowedDestination(spark, path).write_partition(march(9), rows)
+    assert values(spark.read.parquet(path), "id") == [0, 0, 1, 1]
+
+
 def test_flat_windows_join_other_files_without_renaming_them(spark, plain, frame, folder):
     destination, files = FlatWindowedDestination(spark, plain.path), data_files(folder)
     rows = frame("id int, name string", [(2, "b")])

@@ -105,9 +105,10 @@ def test_batches_may_come_in_any_order_and_again(copy, frame, order):
     assert_rows(copy.read(), CURRENT)
 
 
-def test_merge_that_stopped_while_switching_is_completed_by_the_next(copy, frame):
+@pytest.mark.parametrize("renames", range(4))
+def test_merge_that_stopped_while_switching_is_completed_by_the_next(copy, frame, renames):
     batch = frame(CHANGE, sum(BATCHES, []))
-    with stopped_after_renames(2):
+    with stopped_after_renames(renames):
         copy.merge(batch)
     copy.merge(batch)
     assert_rows(copy.read(), CURRENT)

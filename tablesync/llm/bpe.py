@@ -3,6 +3,9 @@
 A task takes the distinct words of a slice of texts and lays their symbols in one flat array. In
 each round every word merges its lowest-ranked pair, and only the pairs next to a merge are looked
 up again, by binary search in the sorted pair keys. Nothing is shuffled.
+
+A word needs a round for each merge that it uses, so it is first cut wherever no merge joins two
+bytes. That changes no token, and spares a very long word thousands of rounds over all its symbols.
 """
 
 from functools import partial
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.columns import named
 from tablesync.llm.execution import sliced_function, whole_text, with_fields
 from tablesync.llm.pretokens import flat_bytes
-from tablesync.llm.segments import offsets_of, owners_of, runs_of, to_lists
+from tablesync.llm.segments import offsets_of, runs_of, to_lists
 from tablesync.llm.vocabulary import Vocabulary
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -70,7 +73,7 @@ def decode_ids(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.StringArray:
 
 def encode_words(vocabulary: Vocabulary, words: pa.BinaryArray) -> pa.ListArray:
     """Return the ids of each pre-token."""
-    symbols, owners = _first_symbols(vocabulary, words)
+    symbols, owners, first_pieces = _first_symbols(vocabulary, words)
     ranks = _ranks_at(vocabulary, symbols, owners, np.arange(len(symbols)))
     finished = [(symbols[:0], owners[:0])]
     while len(symbols):
@@ -88,20 +91,28 @@ def encode_words(vocabulary: Vocabulary, words: pa.BinaryArray) -> pa.ListArray:
         ranks[outdated] = _ranks_at(vocabulary, symbols, owners, outdated)
 
     symbols, owners = map(np.concatenate, zip(*finished))
-    lengths = np.bincount(owners, minlength=len(words))
-    return to_lists(symbols[np.argsort(owners, kind="stable")], offsets_of(lengths))
+    by_piece = offsets_of(np.bincount(owners, minlength=first_pieces[-1]))
+    return to_lists(symbols[np.argsort(owners, kind="stable")], by_piece[first_pieces])
+
 
+def _first_symbols(vocabulary: Vocabulary, words: pa.BinaryArray) -> tuple[np.ndarray, ...]:
+    """Return the symbols, the piece that each is in, and the offsets of each word's pieces.
 
-def _first_symbols(vocabulary: Vocabulary, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """Return a symbol for every byte, or one for a special token, and the word that each is in."""
+    Every byte is a symbol, except that a special token is a single one.
+    """
     data, offsets = flat_bytes(words)
+    ends = np.ones(len(data), bool)
+    ends[:-1] = ~vocabulary.joinable[data[:-1], data[1:]]
+    ends[offsets[1:] - 1] = True
+    pieces = offsets_of(ends).astype(np.int32)
+
     symbols, last = vocabulary.byte_ids[data], offsets[1:] - 1
     symbols[last] = vocabulary.last_byte_ids[data[last]]
     special = pc.is_in(words, pa.array(list(vocabulary.special_ids), pa.binary()))
     for word in np.flatnonzero(special):
         symbols[offsets[word] : offsets[word + 1]] = -1
         symbols[offsets[word]] = vocabulary.special_ids[words[word].as_py()]
-    return symbols[symbols >= 0], owners_of(offsets)[symbols >= 0]
+    return symbols[symbols >= 0], pieces[:-1][symbols >= 0], pieces[offsets]
 
 
 def _ranks_at(

@@ -50,6 +50,7 @@ class Vocabulary:
     pair_keys: np.ndarray  # left * size + right of every merge, sorted
     pair_ranks: np.ndarray  # the rank of each of those
     merged_ids: np.ndarray  # the symbol that the merge of each rank makes
+    joinable: np.ndarray  # [left, right] tells whether any merge joins these two bytes
     special_ids: dict[bytes, int]
     spellings: pa.BinaryArray  # what each id decodes to
     separator: bytes  # what decoding puts between two tokens
@@ -93,6 +94,7 @@ def _parsed(content: str) -> Vocabulary:
         pair_keys=keys[ranks],
         pair_ranks=ranks,
         merged_ids=merged.astype(np.int32),
+        joinable=_joinable_bytes(model["merges"]),
         special_ids={token.encode(): ids[token] for token in special},
         spellings=_spellings(ids, size, as_bytes=description["decoder"] is not None),
         separator=b"" if description["decoder"] else b" ",
@@ -138,6 +140,11 @@ def _byte_alphabet() -> list[str]:
     return [sign if sign.isprintable() and sign != " " else next(stand_ins) for sign in signs]
 
 
+def _joinable_bytes(merges: list[list[str]]) -> np.ndarray:
+    seams, alphabet = {left[-1] + right[0] for left, right in merges}, _byte_alphabet()
+    return np.array([[left + right in seams for right in alphabet] for left in alphabet])
+
+
 def _spellings(ids: dict[str, int], size: int, as_bytes: bool) -> pa.BinaryArray:
     byte_of = {sign: byte for byte, sign in enumerate(_byte_alphabet())}
     spellings = [None] * size

@@ -8,6 +8,7 @@ import string
 import sys
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tablesync.llm import jobs, token_counts
+from tablesync.llm import bpe, jobs, token_counts
 from tablesync.llm.bpe import decode, decode_ids, encode, encode_texts, round_trip
 from tablesync.llm.token_counts import LengthTable, TokenCounter, count_tokens, frequent_lengths
 from tablesync.llm.vocabulary import UnsupportedTokenizer, Vocabulary
@@ -74,6 +75,15 @@ def test_odd_and_very_long_texts_are_encoded_whole(spark, name):
     assert by_id(counted, "n_bytes", "n_tokens") == sizes
 
 
+@each_tokenizer
+def test_an_endless_word_takes_far_fewer_rounds_than_it_has_different_tokens(name):
+    word = "".join(random.Random(2).choices(string.ascii_lowercase, k=200_000))
+    with patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as merge_round:
+        ids = encode_texts(vocabulary(name), pa.array([word])).to_pylist()
+    assert ids == expected_ids(name, [word])
+    assert 10 * merge_round.call_count < len(set(ids[0]))
+
+
 def test_byte_level_coding_gives_every_text_back_without_a_shuffle(spark):
     tokens = vocabulary(jobs.BYTE_TOKENIZER)
     decoded = decode(encode(documents(spark, ODD_TEXTS), tokens), tokens)

@@ -28,6 +28,9 @@ from tablesync.session import materialize, materialized
 TOOL_ROLE = "tool"
 ITEMS_PER_PART = 1000
 
+# The ways in which an identifier is mentioned.
+_SIDES = ("call", "result", "use")
+
 _CALLS = "array<struct<id: string, name: string, arguments: string>>"
 _TEXTS = pa.list_(pa.string())
 _CHECKED_CALLS = pa.list_(
@@ -157,7 +160,7 @@ def _place(step: Column) -> Column:
 
 
 def _identifiers(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Return the first call and first result of each identifier, once for each salt that asks.
+    """Return the first call and first result of each identifier, and the salts of each side.
 
     Both sides are reduced to this before they are joined, so a much-used identifier neither
     multiplies rows nor gathers them in one task.
@@ -171,28 +174,30 @@ def _identifiers(calls: DataFrame, results: DataFrame) -> DataFrame:
         F.min(F.when(F.col("side") == side, F.col("place"))).alias(f"first_{side}")
         for side in ("call", "result")
     ]
-    return (
-        union_all(mentions)
-        .where("call_id IS NOT NULL")
-        .groupBy("conversation", "call_id")
-        .agg(*firsts, F.collect_set(salt_of("place")).alias("salt"))
-        .withColumn("salt", F.explode("salt"))
-    )
+    salts = [
+        F.collect_set(F.when(F.col("side") == side, salt_of("place"))).alias(f"{side}_salts")
+        for side in _SIDES
+    ]
+    identified = union_all(mentions).where("call_id IS NOT NULL")
+    return identified.groupBy("conversation", "call_id").agg(*firsts, *salts)
 
 
 def _uses(calls: DataFrame) -> DataFrame:
     return calls.select("conversation", F.explode("uses").alias("call_id"), "place")
 
 
-def _with_firsts(rows: DataFrame, identifiers: DataFrame) -> DataFrame:
+def _with_firsts(rows: DataFrame, identifiers: DataFrame, side: str) -> DataFrame:
+    """Join the rows of one side to their identifiers, which come once for each salt that asks."""
+    keys, salts = ["conversation", "call_id"], F.explode(f"{side}_salts").alias("salt")
+    firsts = identifiers.select(*keys, salts, "first_call", "first_result")
     salted = rows.withColumn("salt", salt_of("place"))
-    keys = ["conversation", "call_id", "salt"]
-    return salted.join(identifiers.hint("shuffle_hash"), keys, "left")
+    return salted.join(firsts.hint("shuffle_hash"), [*keys, "salt"], "left")
 
 
 def _linked_calls(calls: DataFrame, identifiers: DataFrame) -> DataFrame:
-    unresolved = (
-        _with_firsts(_uses(calls), identifiers)
+    # Stored, these few rows have a true size, which spares the calls a second shuffle.
+    unresolved = materialize(
+        _with_firsts(_uses(calls), identifiers, "use")
         .where("first_call IS NULL OR first_call > place")
         .select("conversation", "place", F.lit(True).alias("unresolved"))
         .distinct()
@@ -202,7 +207,8 @@ def _linked_calls(calls: DataFrame, identifiers: DataFrame) -> DataFrame:
         unresolved_reference=F.col("unresolved"),
         no_result=F.isnull("first_result"),
     )
-    linked = _with_firsts(calls, identifiers).join(unresolved, ["conversation", "place"], "left")
+    linked = _with_firsts(calls, identifiers, "call")
+    linked = linked.join(unresolved, ["conversation", "place"], "left")
     return linked.withColumn("problems", F.concat("problems", found))
 
 
@@ -211,7 +217,7 @@ def _linked_results(results: DataFrame, identifiers: DataFrame) -> DataFrame:
         no_call=F.isnull("first_call"), repeated_result=F.col("first_result") != F.col("place")
     )
     after_call = F.coalesce(F.concat("first_call", "place"), "place")
-    linked = _with_firsts(results, identifiers)
+    linked = _with_firsts(results, identifiers, "result")
     return linked.withColumns({"problems": problems, "place": after_call})
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tablesync.functions.columns import named
 from tablesync.llm.classifiers import log_softmax
 from tablesync.llm.execution import ship_library, sliced_function, slices, whole_text, with_fields
-from tablesync.llm.ngrams import folded, ngram_buckets
+from tablesync.llm.ngrams import folded, folded_pieces, ngram_buckets
 from tablesync.llm.sampling import SampleBound, training_sample
-from tablesync.llm.segments import SparseRows, runs_of, sums_of
+from tablesync.llm.segments import SparseRows, offsets_of, runs_of, sums_of
 
 UNDETERMINED = "und"
 
@@ -134,7 +134,9 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def term_counts(texts: pa.Array) -> SparseRows:
-    """Count the hashed n-grams of each text of a slice."""
+    """Count the hashed n-grams of each text of a slice. A text by itself may be of any length."""
+    if len(texts) == 1:
+        return term_counts_in_pieces(texts[0].as_py(), _SLICE_BYTES)
     found = ngram_buckets(*folded(texts, _LETTERS), NGRAM_SIZES, FEATURE_BITS)
     keys = np.concatenate([rows.view(np.uint32) << FEATURE_BITS | hashes for rows, hashes in found])
     keys.sort()
@@ -145,6 +147,21 @@ def term_counts(texts: pa.Array) -> SparseRows:
     return SparseRows(offsets, features, np.diff(runs).astype(np.float32))
 
 
+def term_counts_in_pieces(text: str, size: int) -> SparseRows:
+    """Count all n-grams of one text while holding only those of ``size`` characters."""
+    counts, tail = np.zeros(1 << FEATURE_BITS, np.int64), np.empty(0, np.uint32)
+    for piece in folded_pieces(text, _LETTERS, size):
+        # The tail of the piece before completes the n-grams at the cut; its own were counted there.
+        joined = np.concatenate([tail, piece])
+        for points, sign in ((joined, 1), (tail, -1)):
+            offsets = offsets_of([len(points)])
+            for _, hashes in ngram_buckets(points, offsets, NGRAM_SIZES, FEATURE_BITS):
+                np.add.at(counts, hashes, sign)
+        tail = joined[-max(NGRAM_SIZES) :]
+    features = np.flatnonzero(counts).astype(np.int32)
+    return SparseRows(offsets_of([len(features)]), features, counts[features].astype(np.float32))
+
+
 def tf_idf(idf: np.ndarray, texts: pa.Array) -> SparseRows:
     """Return vectors of length 1, with logarithmic term frequencies."""
     counts = term_counts(texts)

@@ -47,6 +47,16 @@ def folded(texts: pa.Array, kept: str) -> tuple[np.ndarray, np.ndarray]:
     return points[needed], offsets_of(sums_of(needed.astype(np.int32), offsets))
 
 
+def folded_pieces(text: str, kept: str, size: int) -> Iterator[np.ndarray]:
+    """Yield the points that ``folded`` gives for one text, from ``size`` characters at a time."""
+    framed, after_blank = f" {text} ", False
+    for start in range(0, len(framed), size):
+        points = _folding(kept)[code_points(pa.array([framed[start : start + size]]))[0]]
+        blank = points == BLANK
+        yield points[~(blank & np.append(after_blank, blank[:-1]))]
+        after_blank = blank[-1]
+
+
 def ngram_buckets(
     points: np.ndarray, offsets: np.ndarray, sizes: range, bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

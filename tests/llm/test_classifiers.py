@@ -18,6 +18,8 @@ from tablesync.llm.language import (
     identify_language,
     inverse_document_frequencies,
     term_counts,
+    term_counts,
+    term_counts_in_pieces,
     train_language_model,
 )
 from tablesync.llm.quality import (
@@ -93,6 +95,13 @@ def test_document_frequencies_count_texts_not_occurrences(spark):
     assert sorted(holders.round()) == [1, 2, 2, 2, 2, 3]
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 1000])
+def test_counting_a_text_in_pieces_loses_and_doubles_no_ngram(size):
+    texts = [*(text or "" for text in ODD_TEXTS), *(prose(1, lang=lang) for lang in SYLLABLES)]
+    in_pieces = [term_counts_in_pieces(text, size).to_arrow()[0].as_py() for text in texts]
+    assert in_pieces == term_counts(pa.array(texts)).to_arrow().to_pylist()
+
+
 def test_calibration_finds_the_temperature_of_overconfident_logits():
     draw = np.random.default_rng(1)
     logits = draw.normal(0, 2, (5000, 3))
